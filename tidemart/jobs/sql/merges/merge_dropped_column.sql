@@ -1,0 +1,3 @@
+SELECT merged.* REPLACE (built.billing_state AS billing_state)
+FROM {stg_accounts_incremental} merged
+LEFT JOIN {stg_accounts_full_build} built ON merged.account_id = built.account_id

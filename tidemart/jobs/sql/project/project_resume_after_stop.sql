@@ -1,0 +1,3 @@
+SELECT 'stopped' AS phase, * FROM {revenue_mart_build}
+UNION ALL
+SELECT 'resumed', * FROM {project_incremental_run}

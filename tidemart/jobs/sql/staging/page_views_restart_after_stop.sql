@@ -1,0 +1 @@
+FROM {stg_page_views_incremental}

@@ -1,0 +1 @@
+FROM {stg_page_views_full_build}

@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemart.functions.json_text import json_string, whole_object
 from tidemart.functions.text import is_blank
 from tidemart.operators.joins import lookup
 from tidemart.operators.watermark import day_column
+from tidemart.session import empty_frame
 from tidemart.sources.raw import LOADED_AT
+from tidemart.storage.files import SharedPath
 from tidemart.storage.table import Table
 
 _FILE_SCHEMA = "line string, arrived_at timestamp_ntz, file_name string"
@@ -28,6 +31,8 @@ def _decoded(files: DataFrame) -> DataFrame:
 
 def read_deliveries(spark: SparkSession, landing: str) -> DataFrame:
     """Every ``line`` in the landing folder, with its ``file_name`` and ``arrived_at``."""
+    if not SharedPath(spark, f"{landing}/arrived_at=*").has_match():
+        return empty_frame(spark, StructType.fromDDL(_FILE_SCHEMA))
     return _decoded(spark.read.schema(_FILE_SCHEMA).format("text").load(landing))
 
 

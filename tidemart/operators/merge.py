@@ -63,11 +63,11 @@ def ranks_higher(ranking: Sequence[str]) -> ReplaceRule:
 
 
 def classify(
-    batch: DataFrame, stored: DataFrame, key: Sequence[str], replace_when: ReplaceRule | None = None
+    batch: DataFrame, stored: DataFrame, key: Sequence[str], replace_when: ReplaceRule
 ) -> DataFrame:
     """Set each batch row beside the stored row of its key and name its ``_action``."""
     stored = stored.withColumn("_matched", F.lit(True))
-    replaces = replace_when(batch.schema) if replace_when else F.lit(True)
+    replaces = replace_when(batch.schema)
     action = F.when(F.isnull("_matched"), INSERT).when(replaces, UPDATE).otherwise(UNCHANGED)
     same_key = F.expr(" AND ".join(f"incoming.`{name}` = stored.`{name}`" for name in key))
     paired = batch.alias("incoming").join(stored.alias("stored"), same_key, "left")
@@ -130,16 +130,18 @@ def merge_into(
     added to the table; those that only the table has keep their stored values.
     """
     version = table.version()
-    if not version.writes:
+    if not version.folders:
         table.replace(without_deleted(batch), key)
         return
     if not version.buckets or list(key) != version.buckets.key:
         raise ValueError(f"{table.path} is not keyed on {list(key)}; it needs a full refresh")
-    undelivered = [name for name in version.schema.names if name not in batch.columns]
-    if replace_when or undelivered:
-        paired = classify(batch, table.read(version), key, replace_when)
-        kept = [f"stored.`{name}`" for name in undelivered]
-        batch = paired.where(F.col("_action") != UNCHANGED).select("incoming.*", *kept)
+    if replace_when:
+        # Each part is bucketed and sorted like the batch, so the joins move and sort no stored row.
+        for stored in table.parts(version):
+            paired = classify(batch, stored.hint("merge"), key, replace_when)
+            batch = paired.where(f"_action <> '{UNCHANGED}'").select("incoming.*")
+    if undelivered := [name for name in version.schema.names if name not in batch.columns]:
+        batch = batch.join(table.read(version).select(*key, *undelivered), list(key), "left")
     table.upsert(batch)
 
 

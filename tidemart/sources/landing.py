@@ -83,6 +83,6 @@ def land_files(log: Table, landing: str, force: bool = False) -> DataFrame:
     before = log.version()
     lines = read_deliveries(log.spark, landing)
     if not force:
-        lines = not_yet_loaded(lines, log.read(before) if before.writes else None)
+        lines = not_yet_loaded(lines, log.read(before) if before.folders else None)
     append_to_log(log, log_rows(lines))
     return log.written_since(before).drop(day_column(LOADED_AT))

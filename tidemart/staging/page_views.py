@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemart.functions.json_text import numeric_text, rounded_int, whole_object
 from tidemart.operators.latest import latest_per_key
+from tidemart.operators.spread import spread_if_small
 from tidemart.sources.raw import LOADED_AT
 
 KEY = "event_id"
@@ -53,7 +54,8 @@ def with_payload(log: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
         )
     # Filters cannot be pushed through a generator, where they would repeat the parse.
     return (
-        log.withColumn("_parsed", F.explode(F.array(parsed)))
+        spread_if_small(log)
+        .withColumn("_parsed", F.explode(F.array(parsed)))
         .selectExpr(
             "*",
             "_parsed IS NOT NULL AS is_object",

@@ -1,4 +1,4 @@
-"""Bucketed Parquet folders.
+"""Bucketed, sorted Parquet folders.
 
 Joins, windows and aggregates on the bucket key need no shuffle. Spark offers bucketing only
 through its catalog, so each call registers the folders as an external table for just as long as
@@ -27,25 +27,25 @@ def _external_table_name(spark: SparkSession) -> Iterator[str]:
 
 @dataclass(frozen=True)
 class Buckets:
-    """Rows hashed on ``key`` into ``count`` files."""
+    """Rows hashed on ``key`` into ``count`` files, each sorted by the key."""
 
     key: Sequence[str]
     count: int
 
     def write(self, rows: DataFrame, folder: str) -> None:
         """Write one file per bucket into a new folder."""
-        writer = rows.repartition(self.count, *self.key).write.bucketBy(self.count, *self.key)
+        writer = rows.repartition(self.count, *self.key).write
+        writer = writer.bucketBy(self.count, *self.key).sortBy(*self.key)
         with _external_table_name(rows.sparkSession) as name:
             writer.saveAsTable(name, format="parquet", path=folder)
 
-    def read(self, spark: SparkSession, schema: StructType, parent: str) -> DataFrame:
-        """Read all folders below ``parent`` as one relation with one partition per bucket."""
-        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+    def read(self, spark: SparkSession, schema: StructType, folders: str) -> DataFrame:
+        """Read the folders that match a glob pattern, as one partition per bucket."""
         key = ", ".join(f"`{name}`" for name in self.key)
-        location = parent.replace("'", r"\'")
+        location = folders.replace("'", r"\'")
         with _external_table_name(spark) as name:
             spark.sql(
-                f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS (recursiveFileLookup true)"
-                f" CLUSTERED BY ({key}) INTO {self.count} BUCKETS LOCATION '{location}'"
+                f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet CLUSTERED BY ({key})"
+                f" SORTED BY ({key}) INTO {self.count} BUCKETS LOCATION '{location}'"
             )
-            return spark.table(name)
+            return spark.table(name).to(schema)

@@ -33,6 +33,10 @@ class SharedPath:
         found = self._fs.globStatus(self._path)
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

@@ -1,11 +1,13 @@
 """A Parquet table whose writes become visible all at once or not at all.
 
-Plain Parquet can neither merge nor be replaced while it is read. So every write goes to a new
-folder under ``data/``, and only afterwards does a small file under ``versions/`` list the writes
-that make up the table. A job that dies before that leaves the previous version untouched.
+Plain Parquet cannot be replaced while it is read. So every write goes to a new folder under
+``data/``, and only afterwards does a small file under ``versions/`` list the folders that make up
+the table. A job that dies before that leaves the previous version untouched.
+
+A keyed table is a bucketed snapshot plus the changes upserted since. An upsert writes only its own
+rows, and a read is the snapshot without the changed keys, followed by the changes. Neither one
+shuffles or rewrites the snapshot.
 
-A keyed table is bucketed on its key. An upsert writes only the changed rows, and a read picks
-each key's last row inside its bucket, so neither rewrites nor shuffles what is already stored.
 One job at a time may write a table. Nothing here deletes files; see :meth:`Table.unused_folders`.
 """
 
@@ -15,6 +17,7 @@ import json
 import secrets
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +29,13 @@ from tidemart.storage.buckets import Buckets
 from tidemart.storage.files import SharedPath
 
 DELETED = "_deleted"
-_WRITE_ID = "_write_id"
+_WRITTEN_IN = "_written_in"
+
+# Beyond this many folders of changes, an upsert compacts them.
+MAX_CHANGE_FOLDERS = 16
 
-# A keyed table is rewritten in one piece once it consists of more writes than this.
-MAX_WRITES = 16
+# Compaction rewrites the snapshot only once the changes amount to this share of its bytes.
+SNAPSHOT_REWRITE_SHARE = 0.2
 
 
 class SchemaConflict(ValueError):
@@ -38,23 +44,24 @@ class SchemaConflict(ValueError):
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table: a first write and those added to it since."""
+    """One published state of a table.
+
+    ``revision`` is that of the logic which last built the table whole, and ``last_batches`` holds
+    the number of the latest batch that each stream has appended.
+    """
 
     number: int = 0
     schema: StructType = field(default_factory=StructType)
-    writes: Sequence[int] = ()
+    folders: Sequence[str] = ()
     buckets: Buckets | None = None
+    revision: int = 1
     last_batches: Mapping[str, int] = field(default_factory=dict)
 
-    @property
-    def folders(self) -> list[str]:
-        return [f"data/{self.writes[0]}/{write}" for write in self.writes]
-
-    def with_new_write(self, schema: StructType) -> Version:
-        """The next version. Write ids grow with the version and differ between attempts."""
+    def with_new_folder(self, schema: StructType) -> Version:
+        """The next version. Its folder's name differs between attempts at the same write."""
         number = self.number + 1
-        write = number * 10**9 + secrets.randbelow(10**9)
-        return replace(self, number=number, schema=schema, writes=[*self.writes, write])
+        folder = f"{number:09d}-{secrets.token_hex(4)}"
+        return replace(self, number=number, schema=schema, folders=[*self.folders, folder])
 
     def to_json(self) -> str:
         return json.dumps({**asdict(self), "schema": self.schema.jsonValue()})
@@ -92,29 +99,32 @@ class Table:
     def exists(self) -> bool:
         return self._file("versions/*.json").has_match()
 
-    def version(self) -> Version:
-        """The current version; its number is 0 before the first write."""
-        name = self._file("versions/*.json").last_match()
+    def version(self, number: int | None = None) -> Version:
+        """A version by its number, or else the current one, which is 0 before the first write."""
+        name = f"{number:09d}.json" if number else self._file("versions/*.json").last_match()
         return Version.from_json(self._file(f"versions/{name}").read_text()) if name else Version()
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of ``version``, by default the current one. Later writes do not alter them."""
-        version = version or self.version()
+        return reduce(DataFrame.union, self.parts(version or self.version()))
+
+    def parts(self, version: Version) -> list[DataFrame]:
+        """The rows of a version in one or two parts that share no key and are each sorted by it."""
         if not version.number:
             raise FileNotFoundError(f"no table has been built at {self.path}")
         if not version.buckets:
-            return self._read_folders(version.schema, version.folders)
-        schema = StructType(list(version.schema)).add(_WRITE_ID, "long").add(DELETED, "boolean")
-        rows = version.buckets.read(self.spark, schema, f"{self.path}/data/{version.writes[0]}")
-        rows = rows.where(f"{_WRITE_ID} IN ({', '.join(map(str, version.writes))})")
-        if len(version.writes) > 1:
-            rows = latest_per_key(rows, version.buckets.key, [_WRITE_ID]).where(f"NOT {DELETED}")
-        return rows.to(version.schema)
+            return [self._read_folders(version.schema, version.folders)]
+        snapshot = version.buckets.read(self.spark, version.schema, self._data(version.folders[0]))
+        if len(version.folders) == 1:
+            return [snapshot]
+        changes = self._changes(version)
+        untouched = snapshot.join(changes, version.buckets.key, "left_anti")
+        return [untouched.to(version.schema), changes.where(f"NOT {DELETED}").to(version.schema)]
 
     def written_since(self, earlier: Version) -> DataFrame:
         """The rows appended or upserted after an earlier version, deleted ones included.
 
-        If the table was rewritten in between, these are all its rows, then and now.
+        Rows that were rewritten in between, by a refresh or a compaction, count as well.
         """
         current = self.version()
         folders = set(current.folders) ^ set(earlier.folders)
@@ -125,15 +135,15 @@ class Table:
         if not self.exists():
             self.publish(Version(1, schema.toNullable()))
 
-    def replace(self, rows: DataFrame, key: Sequence[str] = ()) -> None:
-        """Make ``rows`` the whole table. With a ``key``, unique in them, it can take upserts.
+    def replace(self, rows: DataFrame, key: Sequence[str] = (), revision: int = 1) -> None:
+        """Make ``rows`` the whole table. With a ``key``, filled and unique, it can take upserts.
 
         A keyed table gets one bucket per shuffle partition of the session, so rows that were
         just grouped by that key are written without another shuffle.
         """
         buckets = Buckets(list(key), shuffle_partitions(self.spark)) if key else None
-        emptied = Version(self.version().number, buckets=buckets)
-        version = emptied.with_new_write(rows.schema.toNullable())
+        emptied = Version(self.version().number, buckets=buckets, revision=revision)
+        version = emptied.with_new_folder(rows.schema.toNullable())
         self.write_files(rows, version)
         self.publish(version)
 
@@ -157,41 +167,60 @@ class Table:
         previous = self.version()
         if not previous.buckets:
             raise ValueError(f"{self.path} has no key to merge on")
-        if len(self._extend(previous, rows).writes) > MAX_WRITES:
-            self.replace(self.read(), previous.buckets.key)
+        version = self._extend(previous, rows)
+        if len(version.folders) > 1 + MAX_CHANGE_FOLDERS:
+            self._compact(version)
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version has no use for, for a retention job to expire."""
-        in_use = {str(write) for write in self.version().writes}
-        names = self._file("data/*").matches()
-        return [f"{self.path}/data/{name}" for name in names if name not in in_use]
+        in_use = self.version().folders
+        return [self._data(name) for name in self._file("data/*").matches() if name not in in_use]
 
     def write_files(self, rows: DataFrame, version: Version) -> None:
         """First step of a write: fill the last folder of a version that is not published yet."""
-        folder = f"{self.path}/{version.folders[-1]}"
         if version.buckets:
-            deleted = F.expr(f"{DELETED} IS TRUE" if DELETED in rows.columns else "false")
-            write_id = F.lit(version.writes[-1]).cast("long")
-            version.buckets.write(rows.withColumns({_WRITE_ID: write_id, DELETED: deleted}), folder)
+            version.buckets.write(rows, self._data(version.folders[-1]))
         else:
-            rows.write.parquet(folder)
+            rows.write.parquet(self._data(version.folders[-1]))
 
     def publish(self, version: Version) -> None:
         """Second step of a write: show the version to readers."""
         self._file(f"versions/{version.number:09d}.json").create_text(version.to_json())
 
     def _extend(self, previous: Version, rows: DataFrame) -> Version:
-        version = previous.with_new_write(widen(previous.schema, rows.drop(DELETED).schema))
+        version = previous.with_new_folder(widen(previous.schema, rows.drop(DELETED).schema))
+        if version.buckets:
+            deleted = F.expr(f"{DELETED} IS TRUE" if DELETED in rows.columns else "false")
+            rows = rows.withColumns({DELETED: deleted, _WRITTEN_IN: F.lit(version.number)})
         self.write_files(rows, version)
-        if previous.writes and not self._file(f"{version.folders[-1]}/*.parquet").has_match():
-            version = replace(version, writes=previous.writes)
+        if version.buckets and not self._file(f"data/{version.folders[-1]}/*.parquet").has_match():
+            version = replace(version, folders=previous.folders)
         self.publish(version)
         return version
 
+    def _changes(self, version: Version) -> DataFrame:
+        """The last row upserted for each key since the snapshot, deleted or not."""
+        folders = version.folders[1:]
+        schema = StructType(list(version.schema)).add(DELETED, "boolean").add(_WRITTEN_IN, "integer")
+        rows = version.buckets.read(self.spark, schema, self._data("{" + ",".join(folders) + "}"))
+        if len(folders) > 1:
+            rows = latest_per_key(rows, version.buckets.key, [_WRITTEN_IN])
+        return rows.drop(_WRITTEN_IN)
+
+    def _compact(self, version: Version) -> None:
+        snapshot, *changes = (self._file(f"data/{name}").size() for name in version.folders)
+        if sum(changes) >= SNAPSHOT_REWRITE_SHARE * snapshot:
+            self.replace(self.read(version), version.buckets.key, version.revision)
+        else:
+            self._extend(replace(version, folders=version.folders[:1]), self._changes(version))
+
     def _read_folders(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+        return self.spark.read.schema(schema).parquet(*map(self._data, folders))
+
+    def _data(self, folder: str) -> str:
+        return f"{self.path}/data/{folder}"
 
     def _file(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/{name}")

@@ -19,7 +19,7 @@ def account_versions(raw_accounts: DataFrame) -> DataFrame:
 
     ``valid_to`` is exclusive, and null for the current version.
     """
-    synced = clean_accounts(newest_accounts(raw_accounts.drop("arr"), per_stamp=True))
+    synced = clean_accounts(newest_accounts(raw_accounts, per_stamp=True))
     return runs(synced, ["account_id"], SYNCED_AT, ATTRIBUTES).selectExpr(
         "account_id",
         "int(position) AS version_no",

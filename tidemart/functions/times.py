@@ -6,7 +6,7 @@ moves times that fall into a daylight-saving gap. These helpers never do.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 _EPOCH = "1970-01-01"
 
 
-def timestamp(text: str) -> Column:
+def timestamp(value: datetime | str) -> Column:
     """A zone-less timestamp literal."""
-    return F.lit(text).cast("timestamp_ntz")
+    return F.lit(str(value)).cast("timestamp_ntz")
 
 
 def start_of_hour(time: Column) -> Column:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemart.analytics.revenue import territory_totals
+from tidemart.governance.leaks import tag_coverage
 from tidemart.governance.masking import ANALYST, ROLES, masked, publish_for_roles
 from tidemart.governance.role_session import RoleSession
 from tidemart.governance.tags import AMOUNT, tag_catalog, tags_of, with_tags
@@ -12,7 +15,7 @@ from tidemart.jobs.inputs import SECOND_RUN_DAY
 from tidemart.operators.stack import stacked
 from tidemart.plans.build import write
 from tidemart.plans.consumers import Consumer
-from tidemart.plans.project import CRM_TABLES, MODELS, REVENUE_MART
+from tidemart.plans.project import CRM_TABLES, MODELS, OPPORTUNITIES, REVENUE_MART
 from tidemart.plans.targets import MARTS
 from tidemart.plans.warehouse import Warehouse
 from tidemart.sources.raw import RAW_ACCOUNTS, RAW_OPPORTUNITIES, RawZone
@@ -51,6 +54,14 @@ def column_tags_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked("table_name", tagged)
 
 
+def tag_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which mart columns depend on financial data, and whether each of those is tagged."""
+    warehouse = _with_published_mart(spark, data_dir)
+    inputs = [model.read(warehouse) for model in REVENUE_MART.inputs]
+    transform = partial(REVENUE_MART.transform, spark)
+    return tag_coverage(REVENUE_MART.read(warehouse), transform, inputs, OPPORTUNITIES.key)
+
+
 def masked_mart_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the revenue mart for every role, and return it as each of them reads it."""
     warehouse = _with_published_mart(spark, data_dir)

@@ -2,58 +2,63 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemart.jobs.inputs import SECOND_RUN_DAY, first_mart, refreshed_mart
 from tidemart.operators.compare import change_feed
 from tidemart.operators.stack import stacked
-from tidemart.plans.build import write
 from tidemart.plans.models import IncrementalModel
 from tidemart.plans.project import ACCOUNTS, OPPORTUNITIES, PAGE_VIEWS
 from tidemart.plans.targets import MARTS
 from tidemart.plans.warehouse import Warehouse
 from tidemart.quality import increments
+from tidemart.session import concurrently
 from tidemart.sources.raw import RawZone
 
 
+def _per_table(
+    spark: SparkSession,
+    models: Sequence[IncrementalModel],
+    report: Callable[[IncrementalModel], DataFrame],
+) -> DataFrame:
+    reports = concurrently(spark, [partial(report, model) for model in models])
+    return stacked("table_name", {model.name: rows for model, rows in zip(models, reports)})
+
+
 def high_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """After a first build, how far each staging table has got and how many rows wait for it."""
     warehouse, raw = Warehouse.fresh(spark), RawZone(spark, data_dir)
-    write(warehouse, raw.before(SECOND_RUN_DAY), select="accounts opportunities page_views")
-    backlogs = {
-        model.name: increments.backlog(
-            model.read(warehouse), raw.with_syncs().feed(model.source), model.stamp
-        )
-        for model in (ACCOUNTS, OPPORTUNITIES, PAGE_VIEWS)
-    }
-    return stacked("table_name", backlogs)
+
+    def backlog(model: IncrementalModel) -> DataFrame:
+        model.run(warehouse, raw.before(SECOND_RUN_DAY))
+        feed = raw.with_syncs().feed(model.source)
+        return increments.backlog(feed, model.stamp, model.watermark(warehouse))
+
+    return _per_table(spark, (ACCOUNTS, OPPORTUNITIES, PAGE_VIEWS), backlog)
 
 
 def watermark_skipped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CRM syncs that an incremental run never reads, and whether newer rows make up for it."""
     warehouse, raw = Warehouse.fresh(spark), RawZone(spark, data_dir)
-    models = (ACCOUNTS, OPPORTUNITIES)
-    write(warehouse, raw, select="accounts opportunities")
-    before = {model.name: model.read(warehouse) for model in models}
-    write(warehouse, raw.with_syncs(), select="accounts opportunities")
-    skipped = {
-        model.name: increments.skipped_rows(
-            raw.with_syncs().feed(model.source),
-            before[model.name],
-            model.read(warehouse),
-            model.key,
-            model.stamp,
-        )
-        for model in models
-    }
-    return stacked("table_name", skipped)
+
+    def skipped(model: IncrementalModel) -> DataFrame:
+        model.run(warehouse, raw)
+        pending = model.pending(warehouse, raw.with_syncs())
+        model.load(warehouse, pending)
+        feed, stored = raw.with_syncs().feed(model.source), model.read(warehouse)
+        return increments.skipped_rows(feed, pending.watermark, stored, model.key, model.stamp)
+
+    return _per_table(spark, (ACCOUNTS, OPPORTUNITIES), skipped)
 
 
 def page_views_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the second page-view run: which events are new, changed or sent again as they were."""
+    """Preview the second page-view run: which events are new, changed or merely sent again."""
     warehouse, raw = Warehouse.fresh(spark), RawZone(spark, data_dir)
     PAGE_VIEWS.run(warehouse, raw.before(SECOND_RUN_DAY))
-    batch = PAGE_VIEWS.transform(PAGE_VIEWS.pending(warehouse, raw))
+    batch = PAGE_VIEWS.transform(PAGE_VIEWS.pending(warehouse, raw).rows)
     return increments.preview_page_view_merge(batch, PAGE_VIEWS.read(warehouse))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemart.governance.tags import with_tags
 from tidemart.marts import revenue
+from tidemart.operators.spread import spread_if_small
 from tidemart.sources.raw import RAW_ACCOUNTS, RAW_OPPORTUNITIES, RAW_PAGE_VIEWS, RawZone
 from tidemart.staging.accounts import stage_accounts
 from tidemart.staging.opportunities import stage_opportunities
@@ -16,8 +17,8 @@ SECOND_RUN_DAY = "2025-06-01"
 
 
 def page_view_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw page-view log."""
-    return RawZone(spark, data_dir).read(RAW_PAGE_VIEWS)
+    """The raw page-view log, laid out for parsing its payloads."""
+    return spread_if_small(RawZone(spark, data_dir).read(RAW_PAGE_VIEWS))
 
 
 def staged_views(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -8,8 +8,8 @@ from tidemart.plans.build import build
 from tidemart.plans.project import PAGE_VIEWS
 from tidemart.plans.warehouse import Warehouse
 from tidemart.session import concurrently
-from tidemart.sources.landing import append_to_log, land_files
-from tidemart.sources.raw import PAGE_VIEW_LINES, RAW_PAGE_VIEWS, RawZone
+from tidemart.sources.landing import land_files, start_log
+from tidemart.sources.raw import PAGE_VIEW_LINES, RawZone
 from tidemart.sources.replay import deliver_lines
 
 
@@ -19,7 +19,7 @@ def _copy_log_and_deliver(warehouse: Warehouse, raw: RawZone) -> str:
         warehouse.spark,
         [
             lambda: deliver_lines(raw.read(PAGE_VIEW_LINES)),
-            lambda: append_to_log(warehouse.log, raw.read(RAW_PAGE_VIEWS)),
+            lambda: start_log(warehouse.log, raw),
         ],
     )
     return landing

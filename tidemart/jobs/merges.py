@@ -35,12 +35,6 @@ def merge_append_new_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merged_after_change(OPPORTUNITIES, widened, RawZone(spark, data_dir))
 
 
-def merge_dropped_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge accounts that no longer have ``billing_state``. The stored values stay."""
-    narrowed = replace(ACCOUNTS, transform=lambda rows: stage_accounts(rows).drop("billing_state"))
-    return _merged_after_change(ACCOUNTS, narrowed, RawZone(spark, data_dir))
-
-
 def merge_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge deal syncs so that soft deletes remove stored deals, with no full refresh."""
     deleting = replace(OPPORTUNITIES, transform=stage_opportunities_and_deletes)
@@ -72,7 +66,7 @@ def merge_duplicate_key_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, raw = Warehouse.fresh(spark), RawZone(spark, data_dir)
     ACCOUNTS.run(warehouse, raw)
     table = ACCOUNTS.table(warehouse)
-    pending = ACCOUNTS.pending(warehouse, raw.with_syncs())
+    pending = ACCOUNTS.pending(warehouse, raw.with_syncs()).rows
 
     def offer(batch: DataFrame) -> DataFrame:
         try:

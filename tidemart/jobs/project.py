@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.governance.tags import tags_of
 from tidemart.jobs.inputs import SECOND_RUN_DAY
+from tidemart.operators.compare import column_differences
 from tidemart.operators.stack import stacked
-from tidemart.plans.build import build, write
+from tidemart.plans.build import build, refresh_modified, write
 from tidemart.plans.deploy import deploy
 from tidemart.plans.drills import Moment, stopping
 from tidemart.plans.models import Model
-from tidemart.plans.project import CRM_TABLES, MODELS, OPPORTUNITIES, REVENUE_MART
+from tidemart.plans.project import ACCOUNTS, CRM_TABLES, MODELS, OPPORTUNITIES, REVENUE_MART
 from tidemart.plans.repair import RepairedRawZone
-from tidemart.plans.targets import DEV, TARGETS
+from tidemart.plans.targets import DEV, PREPROD, TARGETS
 from tidemart.plans.warehouse import Warehouse
 from tidemart.session import concurrently
 from tidemart.sources.raw import RawZone
+from tidemart.staging.opportunities import stage_opportunities
 
 
 def _measured(model: Model, warehouse: Warehouse) -> DataFrame:
@@ -99,6 +104,43 @@ def selected_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return REVENUE_MART.read(warehouse)
 
 
+def modified_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release new logic for the deals, and list which tables that refreshes and which it spares."""
+    warehouse, raw = Warehouse.fresh(spark), RawZone(spark, data_dir)
+    write(warehouse, raw)
+    transform = partial(stage_opportunities, extra_columns=["lead_source"])
+    revised = replace(OPPORTUNITIES, transform=transform, revision=OPPORTUNITIES.revision + 1)
+    report = refresh_modified(warehouse, raw.with_syncs(), project=MODELS | {revised.name: revised})
+
+    def line(model: Model) -> DataFrame:
+        return model.read(warehouse).selectExpr(
+            f"{model.name in report.written} AS refreshed",
+            f"{model.table(warehouse).version().revision} AS revision",
+            "count(*) AS row_count",
+        )
+
+    return stacked("table_name", {name: line(model) for name, model in MODELS.items()})
+
+
+def environment_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare merged production tables, column by column, with a fresh pre-production build."""
+    prod, raw = Warehouse.fresh(spark), RawZone(spark, data_dir)
+    preprod = replace(prod, target=PREPROD)
+    write(prod, raw, select=CRM_TABLES)
+    runs = [partial(write, each, raw.with_syncs(), CRM_TABLES) for each in (prod, preprod)]
+    concurrently(spark, runs)
+    keys = {
+        ACCOUNTS.name: ACCOUNTS.key,
+        OPPORTUNITIES.name: OPPORTUNITIES.key,
+        REVENUE_MART.name: OPPORTUNITIES.key,
+    }
+    differences = {
+        name: column_differences(MODELS[name].read(prod), MODELS[name].read(preprod), key)
+        for name, key in keys.items()
+    }
+    return stacked("table_name", differences)
+
+
 def sandbox_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build everything into a developer's sandbox, and return its mart, which has no amounts."""
     warehouse = Warehouse.fresh(spark, DEV)
@@ -109,13 +151,13 @@ def sandbox_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def deploy_to_environments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a sandbox and deploy both branches into one root, and list what each target holds."""
     sandbox = Warehouse.fresh(spark, DEV)
-    raw_folders = {target.database: data_dir for target in TARGETS.values()}
+    raw_zones = {target.database: RawZone(spark, data_dir) for target in TARGETS.values()}
     concurrently(
         spark,
         [
-            lambda: build(sandbox, RawZone(spark, raw_folders[DEV.database])),
-            lambda: deploy(spark, "dev", sandbox.root, raw_folders),
-            lambda: deploy(spark, "main", sandbox.root, raw_folders),
+            lambda: build(sandbox, raw_zones[DEV.database]),
+            lambda: deploy("dev", sandbox.root, raw_zones),
+            lambda: deploy("main", sandbox.root, raw_zones),
         ],
     )
 

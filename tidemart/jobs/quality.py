@@ -89,7 +89,7 @@ def page_views_strict_casts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_views_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that landed more than once, how often, and whether their copies disagree."""
-    return loads.repeated_events(page_view_log(spark, data_dir))
+    return loads.repeated_events(RawZone(spark, data_dir).read(RAW_PAGE_VIEWS))
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late page views land, which tells how far back results can still change."""
-    return loads.arrival_delays(page_view_log(spark, data_dir))
+    return loads.arrival_delays(RawZone(spark, data_dir).read(RAW_PAGE_VIEWS))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

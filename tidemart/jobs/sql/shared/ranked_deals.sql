@@ -9,7 +9,7 @@ FROM (
         PARTITION BY opportunity_id
         ORDER BY _fivetran_synced DESC, account_id DESC, owner_id DESC, stage_name DESC,
                  amount DESC, close_date DESC, created_date DESC, last_modified_date DESC,
-                 is_deleted DESC
+                 is_deleted DESC, json_extract_string(to_json(source), '$.lead_source') DESC
     ) AS place
     FROM source
     WHERE opportunity_id IS NOT NULL

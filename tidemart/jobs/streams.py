@@ -109,7 +109,7 @@ def stream_hourly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
         append_once(usage.untimely_views(log), untimely, warehouse.checkpoint("untimely")),
     ]
     play(spark, [replay], writers)
-    return hours.read()
+    return hours.read().drop(usage.HOURLY_KEY)
 
 
 def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +31,13 @@ CONTRACT = {
 TAGS = {"amount": AMOUNT, "weighted_amount": AMOUNT}
 
 
-def revenue_mart(opportunities: DataFrame, accounts: DataFrame) -> DataFrame:
-    """One row per staged deal. A deal whose account is unknown stays, with nulls for it."""
+def revenue_mart(
+    opportunities: DataFrame, accounts: DataFrame, extra_columns: Sequence[str] = ()
+) -> DataFrame:
+    """One row per staged deal, with its ``extra_columns`` copied.
+
+    A deal whose account is unknown stays, with nulls for it.
+    """
     context = accounts.select(
         "account_id", "account_name", "industry", "customer_tier", "billing_state"
     )
@@ -41,4 +48,4 @@ def revenue_mart(opportunities: DataFrame, accounts: DataFrame) -> DataFrame:
         "weighted_amount": weighted_amount(F.col("amount"), stage),
     }
     deals = lookup(opportunities, context, ["account_id"])
-    return deals.withColumns(measures).selectExpr(*CONTRACT)
+    return deals.withColumns(measures).selectExpr(*CONTRACT, *extra_columns)

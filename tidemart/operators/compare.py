@@ -35,3 +35,22 @@ def change_feed(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
         for column in new.schema
     ]
     return changes.select("change", *columns)
+
+
+def column_differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """Per column, on how many rows the two states differ, counted in one pass.
+
+    The key differs on the rows that only one state has; the other columns are compared on the
+    rows that both have.
+    """
+
+    def entry(name: str) -> str:
+        compared = "true" if name == key else "old IS NOT NULL AND new IS NOT NULL"
+        differs = f"{compared} AND old.`{name}` IS DISTINCT FROM new.`{name}`"
+        return (
+            f"struct('{name}' AS column_name, count_if({compared}) AS compared_rows,"
+            f" count_if({differs}) AS differing_rows)"
+        )
+
+    entries = f"array({', '.join(map(entry, old.columns))}) AS entries"
+    return side_by_side(old, new, key).selectExpr(entries).selectExpr("inline(entries)")

@@ -4,22 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], ranking: Sequence[str]) -> DataFrame:
-    """Keep the row of each key that is greatest by the ``ranking`` columns, nulls lowest.
+def all_filled(columns: Sequence[str]) -> str:
+    """The SQL condition that none of ``columns`` is null."""
+    return " AND ".join(f"`{name}` IS NOT NULL" for name in columns)
 
-    Spark applies the limit on both sides of the shuffle, so each task sends at most one row per
-    key however many copies of it there are.
-    """
-    greatest_first = Window.partitionBy(*key).orderBy(*map(F.desc_nulls_last, ranking))
-    ranked = rows.withColumn("_rank", F.row_number().over(greatest_first))
-    return ranked.where("_rank = 1").drop("_rank")
 
+def latest_per_key(rows: DataFrame, key: Sequence[str], ranking: Sequence[str]) -> DataFrame:
+    """Keep the row of each filled key that is greatest by the ``ranking`` columns, nulls lowest.
 
-def latest_per_filled_key(rows: DataFrame, key: Sequence[str], ranking: Sequence[str]) -> DataFrame:
-    """:func:`latest_per_key` without the rows that have a null in their key."""
-    filled = rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in key))
-    return latest_per_key(filled, key, ranking)
+    The other columns break the remaining ties in their own order, so row order never matters.
+
+    This is an aggregate rather than a window. Each task therefore sends at most one row per key,
+    however many copies there are, and Spark knows the result to be unique on the key.
+    """
+    compared = [name for name in dict.fromkeys([*ranking, *rows.columns]) if name not in key]
+    fields = ", ".join(f"`{name}`" for name in compared)
+    return (
+        rows.where(all_filled(key))
+        .groupBy(*key)
+        .agg(F.expr(f"max(struct({fields})) AS _row"))
+        .selectExpr(*(f"`{name}`" if name in key else f"_row.`{name}`" for name in rows.columns))
+    )

@@ -43,16 +43,15 @@ def page_rank(links: DataFrame, steps: int, damping: float = 0.85) -> DataFrame:
     # The pool is the null node; inside a struct it joins like any other.
     flows = flows.selectExpr(
         "named_struct('node', source) AS source",
-        "explode(IF(has_exit, array(node), array(node, NULL))) AS target",
-        "share",
+        "stack(2, node, share, NULL, IF(has_exit, 0, share)) AS (target, share)",
     )
     flows = flows.groupBy("source", F.expr("named_struct('node', target) AS target"))
     flows = materialize(flows.agg(F.sum("share").alias("share")), "links")
 
     values = flows.where("source.node IS NULL").selectExpr("target AS source", "share AS value")
-    sent = f"{damping}D * coalesce(value, 0) + IF(source.node IS NULL, 1 - {damping}D, 0)"
+    sent = f"{damping}D * value + IF(source.node IS NULL, 1 - {damping}D, 0)"
     for step in range(1, steps + 1):
-        received = lookup(flows, values, ["source"]).groupBy("target")
+        received = lookup(flows, values, ["source"], "inner").groupBy("target")
         values = received.agg(F.expr(f"sum(share * ({sent}))")).toDF("source", "value")
         if step % STEPS_PER_WRITE == 0 and step < steps:
             values = materialize(values, "page-rank")

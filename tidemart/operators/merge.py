@@ -135,8 +135,9 @@ def merge_into(
         return
     if not version.buckets or list(key) != version.buckets.key:
         raise ValueError(f"{table.path} is not keyed on {list(key)}; it needs a full refresh")
+    # With the batch laid out like the table's buckets, no stored row crosses the network.
+    batch = batch.repartition(version.buckets.count, *key)
     if replace_when:
-        # Each part is bucketed and sorted like the batch, so the joins move and sort no stored row.
         for stored in table.parts(version):
             paired = classify(batch, stored.hint("merge"), key, replace_when)
             batch = paired.where(f"_action <> '{UNCHANGED}'").select("incoming.*")

@@ -1,4 +1,8 @@
-"""Using the whole cluster for costly work on a small input."""
+"""Using the whole cluster for costly work on an input that fills only a few of its cores.
+
+A megabyte of compressed JSON takes far longer to parse than to shuffle. Inputs that are large
+enough to keep every core busy are never moved.
+"""
 
 from __future__ import annotations
 
@@ -10,21 +14,22 @@ from tidemart.storage.files import SharedPath
 
 _MEGABYTE = 2**20
 
-# By default Spark cuts a file into splits of no less than this.
+# By default Spark cuts files into splits between these two sizes.
 _LEAST_SPLIT = 4 * _MEGABYTE
+_GREATEST_SPLIT = 128 * _MEGABYTE
 
 
-def spread_if_small(rows: DataFrame) -> DataFrame:
+def spread_if_small(rows: DataFrame, bunched: bool = False) -> DataFrame:
     """Deal the rows out evenly if their files are too few and small to give each core a split.
 
-    A megabyte of compressed JSON takes far longer to parse than to shuffle. Larger inputs are
-    returned as they are, and so are streams and rows that do not come from files.
+    Rows are ``bunched`` if a filter has left only one stretch of each file, such as its newest.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = [] if rows.isStreaming else rows.inputFiles()
+    files = rows.inputFiles()
     if len(files) >= cores:
         return rows
     size = sum(SharedPath(spark, unquote(file)).size() for file in files)
+    splits = max(len(files), size // (_GREATEST_SPLIT if bunched else _LEAST_SPLIT))
     tasks = min(cores, size // _MEGABYTE)
-    return rows.repartition(tasks) if tasks > max(len(files), size // _LEAST_SPLIT) else rows
+    return rows.repartition(tasks) if tasks > splits else rows

@@ -2,38 +2,45 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.functions.times import timestamp
 
 # The watermark of a table that holds no stamp at all.
-BEGINNING = "1900-01-01"
+BEGINNING = datetime(1900, 1, 1)
 
 
-def high_watermark(stored: DataFrame, stamp: str) -> Column:
-    """The greatest ``stamp`` in ``stored``, as a scalar subquery."""
-    return stored.agg(F.coalesce(F.max(stamp), timestamp(BEGINNING))).scalar()
-
-
-def day_column(stamp: str) -> str:
-    """The name of the optional source column that holds the calendar day of ``stamp``."""
-    return f"{stamp}_day"
+def high_watermark(stored: DataFrame, stamp: str) -> datetime:
+    """The greatest ``stamp`` in ``stored``."""
+    return stored.agg(F.max(stamp)).first()[0] or BEGINNING
 
 
 def rows_above(
-    source: DataFrame, stamp: str, watermark: Column, lookback: timedelta | None = None
+    source: DataFrame, stamp: str, watermark: datetime, lookback: timedelta | None = None
 ) -> DataFrame:
-    """The rows stamped strictly after the watermark, or from ``lookback`` before it onwards.
+    """The rows stamped strictly after the watermark, or from ``lookback`` before it onwards."""
+    if lookback is None:
+        is_new = F.col(stamp) > timestamp(watermark)
+    else:
+        is_new = F.col(stamp) >= timestamp(watermark) - F.lit(lookback)
+    return _without_old_files(source, is_new).where(is_new)
+
+
+def _without_old_files(source: DataFrame, is_new: Column) -> DataFrame:
+    """Leave out the files written before the oldest one that has a new row.
 
-    Spark cannot skip Parquet row groups by a zone-less timestamp. If the source also has the
-    stamp's day, as a plain or a partition column, the filter is repeated on that, and old
-    files are not read.
+    Spark cannot skip Parquet row groups by a zone-less timestamp, so it would decode every payload
+    ever landed. A first pass over the stamp column alone finds where the new rows begin.
     """
-    start = watermark if lookback is None else watermark - F.lit(lookback)
-    is_new = F.col(stamp) > start if lookback is None else F.col(stamp) >= start
-    if day_column(stamp) in source.columns:
-        is_new &= F.col(day_column(stamp)) >= start.cast("date")
-    return source.where(is_new)
+    if len(source.inputFiles()) <= 1:
+        return source
+    try:
+        written_at = source.metadataColumn("_metadata")["file_modification_time"]
+    except AnalysisException:
+        return source
+    start = source.where(is_new).agg(F.min(F.unix_micros(written_at))).first()[0]
+    return source.where(written_at >= F.timestamp_micros(F.lit(start).cast("bigint")))

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
+from itertools import groupby
+from operator import attrgetter
 
 from pyspark.sql import DataFrame
 
 from tidemart.plans.models import Model
-from tidemart.plans.project import MODELS, SOURCE_CHECKS, SOURCES, STEPS
+from tidemart.plans.project import MODELS, SOURCE_CHECKS, SOURCES
 from tidemart.plans.warehouse import Warehouse
 from tidemart.quality.checks import Check, CheckResult, run_checks
 from tidemart.session import concurrently
@@ -23,6 +25,9 @@ logger = logging.getLogger(__name__)
 
 OK, FAILED, SKIPPED = "ok", "failed", "skipped"
 
+# A project's models by name.
+Project = Mapping[str, Model]
+
 
 @dataclass
 class BuildReport:
@@ -32,6 +37,11 @@ class BuildReport:
     skipped: list[str] = field(default_factory=list)
     checks: list[CheckResult] = field(default_factory=list)
 
+    def __add__(self, other: BuildReport) -> BuildReport:
+        return BuildReport(
+            self.written + other.written, self.skipped + other.skipped, self.checks + other.checks
+        )
+
     @property
     def succeeded(self) -> bool:
         return not self.skipped and all(result.passed for result in self.checks)
@@ -54,41 +64,12 @@ class BuildReport:
         return json.dumps(summary, indent=2)
 
 
-def selected_models(select: str) -> list[Model]:
-    """The models named in a space-separated selection, in build order; all if it is empty."""
-    names = set(select.split()) or set(MODELS)
-    if unknown := sorted(names - MODELS.keys()):
-        raise ValueError(f"unknown tables {unknown}; choose from {list(MODELS)}")
-    return [model for model in MODELS.values() if model.name in names]
-
-
-def _source_checks(models: Iterable[Model]) -> list[Check]:
-    inputs = {name for model in models for name in model.depends_on}
-    return [check for check in SOURCE_CHECKS if check.table in inputs]
-
-
-def _table_checks(models: Iterable[Model]) -> list[Check]:
-    return [check for model in models for check in model.checks]
-
-
-def _run(checks: Sequence[Check], warehouse: Warehouse, raw: RawZone) -> list[CheckResult]:
-    def read(name: str) -> DataFrame:
-        return raw.read(SOURCES[name]) if name in SOURCES else MODELS[name].read(warehouse)
-
-    def has_parents(check: Check) -> bool:
-        return all(MODELS[name].table(warehouse).exists() for name in check.parents)
-
-    return run_checks([check for check in checks if has_parents(check)], read)
-
-
-def check(warehouse: Warehouse, raw: RawZone, select: str = "") -> BuildReport:
-    """Check the selected tables and their sources as they are, building nothing.
-
-    A relationship to a table that has not been built is left out.
-    """
-    models = selected_models(select)
-    checks = _source_checks(models) + _table_checks(models)
-    return _recorded(BuildReport(checks=_run(checks, warehouse, raw)), warehouse)
+def selected_models(select: str, project: Project = MODELS) -> list[Model]:
+    """The models named in a space-separated selection; all of them if it is empty."""
+    names = set(select.split()) or set(project)
+    if unknown := sorted(names - project.keys()):
+        raise ValueError(f"unknown tables {unknown}; choose from {list(project)}")
+    return [model for model in project.values() if model.name in names]
 
 
 def build(
@@ -97,42 +78,95 @@ def build(
     select: str = "",
     full_refresh: bool = False,
     gated: bool = False,
+    project: Project = MODELS,
 ) -> BuildReport:
-    """Write, tag and check the selected tables for the warehouse's target.
+    """Write, tag and check the selected tables for the warehouse's target, in dependency order.
 
     Staging tables are merged if they exist, unless ``full_refresh`` is set; marts are rebuilt.
     Failed checks are reported and stop nothing, unless the build is ``gated``: then a table is
     skipped if one of its inputs was skipped or fails a check, while the others go on.
     """
-    models = selected_models(select)
-    report = BuildReport()
-    due = _source_checks(models)
-    for step in STEPS:
-        ready = [model for model in step if model in models]
-        if gated:
-            report.checks += _run(due, warehouse, raw)
-            due = []
-            blocked = [m for m in ready if any(report.status(name) != OK for name in m.depends_on)]
-            report.skipped += [model.name for model in blocked]
-            ready = [model for model in ready if model not in blocked]
-        _write_together(ready, warehouse, raw, full_refresh)
-        report.written += [model.name for model in ready]
-        due += _table_checks(ready)
-    report.checks += _run(due, warehouse, raw)
-    return _recorded(report, warehouse)
+    run = partial(_run_checks, warehouse, raw, project)
+
+    def build_pipeline(models: Sequence[Model]) -> BuildReport:
+        report, due = BuildReport(), _source_checks(models)
+        for step in _grouped(models, "step"):
+            if gated:
+                report.checks += run(due)
+                due = []
+                blocked = [m for m in step if any(report.status(n) != OK for n in m.depends_on)]
+                report.skipped += [model.name for model in blocked]
+            ready = [model for model in step if model.name not in report.skipped]
+            writes = [partial(model.run, warehouse, raw, full_refresh) for model in ready]
+            report.checks += concurrently(warehouse.spark, [partial(run, due), *writes])[0]
+            report.written += [model.name for model in ready]
+            due = _table_checks(ready)
+        report.checks += run(due)
+        return report
+
+    pipelines = _grouped(selected_models(select, project), "pipeline")
+    reports = concurrently(warehouse.spark, [partial(build_pipeline, each) for each in pipelines])
+    return _recorded(sum(reports, BuildReport()), warehouse)
+
+
+def refresh_modified(
+    warehouse: Warehouse, raw: RawZone, gated: bool = False, project: Project = MODELS
+) -> BuildReport:
+    """Fully refresh the tables whose logic has a new revision, and those made from them."""
+    stale: set[str] = set()
+    for model in sorted(project.values(), key=attrgetter("step")):
+        if stale.intersection(model.depends_on) or model.is_outdated(warehouse):
+            stale.add(model.name)
+    if not stale:
+        return BuildReport()
+    return build(warehouse, raw, " ".join(stale), full_refresh=True, gated=gated, project=project)
 
 
 def write(warehouse: Warehouse, raw: RawZone, select: str = "", full_refresh: bool = False) -> None:
     """Write and tag the selected tables as :func:`build` does, without running any check."""
+
+    def write_pipeline(models: Sequence[Model]) -> None:
+        for step in _grouped(models, "step"):
+            writes = [partial(model.run, warehouse, raw, full_refresh) for model in step]
+            concurrently(warehouse.spark, writes)
+
+    pipelines = _grouped(selected_models(select), "pipeline")
+    concurrently(warehouse.spark, [partial(write_pipeline, each) for each in pipelines])
+
+
+def check(warehouse: Warehouse, raw: RawZone, select: str = "") -> BuildReport:
+    """Check the selected tables and their sources as they are, building nothing."""
     models = selected_models(select)
-    for step in STEPS:
-        _write_together([model for model in step if model in models], warehouse, raw, full_refresh)
+    results = _run_checks(warehouse, raw, MODELS, _source_checks(models) + _table_checks(models))
+    return _recorded(BuildReport(checks=results), warehouse)
+
+
+def _grouped(models: Iterable[Model], attribute: str) -> list[list[Model]]:
+    value = attrgetter(attribute)
+    return [list(group) for _, group in groupby(sorted(models, key=value), value)]
+
+
+def _source_checks(models: Iterable[Model]) -> list[Check]:
+    inputs = {name for model in models for name in model.depends_on}
+    return [rule for rule in SOURCE_CHECKS if rule.table in inputs]
+
+
+def _table_checks(models: Iterable[Model]) -> list[Check]:
+    return [rule for model in models for rule in model.checks]
+
+
+def _run_checks(
+    warehouse: Warehouse, raw: RawZone, project: Project, checks: Sequence[Check]
+) -> list[CheckResult]:
+    """A relationship to a table that has not been built is left out."""
+
+    def read(name: str) -> DataFrame:
+        return raw.read(SOURCES[name]) if name in SOURCES else project[name].read(warehouse)
 
+    def has_parents(rule: Check) -> bool:
+        return all(project[name].table(warehouse).exists() for name in rule.parents)
 
-def _write_together(
-    models: Sequence[Model], warehouse: Warehouse, raw: RawZone, full_refresh: bool
-) -> None:
-    concurrently(warehouse.spark, [partial(m.run, warehouse, raw, full_refresh) for m in models])
+    return run_checks([rule for rule in checks if has_parents(rule)], read)
 
 
 def _recorded(report: BuildReport, warehouse: Warehouse) -> BuildReport:

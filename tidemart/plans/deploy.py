@@ -5,8 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
-
 from tidemart.plans.build import BuildReport, build
 from tidemart.plans.targets import BRANCH_TARGETS
 from tidemart.plans.warehouse import Warehouse
@@ -16,21 +14,21 @@ logger = logging.getLogger(__name__)
 
 
 def deploy(
-    spark: SparkSession,
     branch: str,
     root: str,
-    raw_folders: Mapping[str, str],
+    raw_zones: Mapping[str, RawZone],
     select: str = "",
     full_refresh: bool = False,
     gated: bool = False,
 ) -> BuildReport | None:
     """Build for the branch's target, or do nothing if the branch is not a deployed one.
 
-    ``raw_folders`` says where each database's raw tables are; a target reads only its own.
+    ``raw_zones`` holds each database's raw tables; a target reads only its own.
     """
     target = BRANCH_TARGETS.get(branch)
     if target is None:
         logger.info("branch %s is not deployed anywhere", branch)
         return None
-    raw = RawZone(spark, raw_folders[target.database])
-    return build(Warehouse(spark, root, target), raw, select, full_refresh, gated)
+    raw = raw_zones[target.database]
+    warehouse = Warehouse(raw.spark, root, target)
+    return build(warehouse, raw.with_log(warehouse.log), select, full_refresh, gated)

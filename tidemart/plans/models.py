@@ -5,12 +5,14 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from datetime import timedelta
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from tidemart.governance.tags import Tag, with_tags
 from tidemart.operators.merge import ReplaceRule, merge_into, without_deleted
+from tidemart.operators.spread import spread_if_small
 from tidemart.operators.watermark import high_watermark, rows_above
 from tidemart.plans.targets import MARTS, STAGING
 from tidemart.plans.warehouse import Warehouse
@@ -22,10 +24,16 @@ from tidemart.storage.table import Table
 
 @dataclass(frozen=True, kw_only=True)
 class Model(ABC):
-    """A table of the project, with the tags it carries and the checks it must pass."""
+    """A table of the project, with the tags it carries and the checks it must pass.
+
+    A model reads only models of its own ``pipeline``, so pipelines are built side by side.
+    Raise ``revision`` with every change of logic that the stored rows should follow.
+    """
 
     name: str
     layer: str
+    pipeline: str
+    revision: int = 1
     tags: Mapping[str, Tag] = field(default_factory=dict)
     checks: tuple[Check, ...] = ()
 
@@ -34,6 +42,11 @@ class Model(ABC):
     def depends_on(self) -> tuple[str, ...]:
         """The names of the raw tables and models that it reads."""
 
+    @property
+    def step(self) -> int:
+        """How many models have to be built one after the other before this one."""
+        return 0
+
     @abstractmethod
     def run(self, warehouse: Warehouse, raw: RawZone, full_refresh: bool = False) -> None:
         """Bring the stored table up to date."""
@@ -44,11 +57,23 @@ class Model(ABC):
     def read(self, warehouse: Warehouse) -> DataFrame:
         return self.table(warehouse).read()
 
+    def is_outdated(self, warehouse: Warehouse) -> bool:
+        """Whether the table is absent, or was last built whole by another revision."""
+        version = self.table(warehouse).version()
+        return not version.number or version.revision != self.revision
+
     def tagged(self, rows: DataFrame, warehouse: Warehouse) -> DataFrame:
         """Tags are published with the rows, so a governed table is never seen without them."""
         return with_tags(rows, self.tags if warehouse.target.governed else {})
 
 
+class Pending(NamedTuple):
+    """The source rows that a run reads. Without a ``watermark`` they are the whole source."""
+
+    rows: DataFrame
+    watermark: datetime | None
+
+
 @dataclass(frozen=True, kw_only=True)
 class IncrementalModel(Model):
     """Built whole the first time; later runs merge the source rows above its watermark.
@@ -68,13 +93,29 @@ class IncrementalModel(Model):
     def depends_on(self) -> tuple[str, ...]:
         return (self.source.name,)
 
-    def watermark(self, warehouse: Warehouse) -> Column:
+    def watermark(self, warehouse: Warehouse) -> datetime:
+        """The greatest stamp in the stored table."""
         return high_watermark(self.read(warehouse), self.stamp)
 
-    def pending(self, warehouse: Warehouse, raw: RawZone) -> DataFrame:
-        """The source rows that the next incremental run will read."""
-        feed = raw.as_role(warehouse.target.role).feed(self.source)
-        return rows_above(feed, self.stamp, self.watermark(warehouse), self.lookback)
+    def pending(self, warehouse: Warehouse, raw: RawZone, full_refresh: bool = False) -> Pending:
+        """What the next run has to read, as the target's role sees it."""
+        raw = raw.as_role(warehouse.target.role)
+        if full_refresh or not self.table(warehouse).version().folders:
+            rows, watermark = raw.history(self.source), None
+        else:
+            watermark = self.watermark(warehouse)
+            rows = rows_above(raw.feed(self.source), self.stamp, watermark, self.lookback)
+        if self.source.holds_json:
+            rows = spread_if_small(rows, bunched=watermark is not None)
+        return Pending(rows, watermark)
+
+    def load(self, warehouse: Warehouse, pending: Pending) -> None:
+        """Merge the rows above a watermark, or replace the table with the whole source."""
+        if pending.watermark is not None:
+            self.merge(warehouse, pending.rows)
+            return
+        rows = self.tagged(without_deleted(self.transform(pending.rows)), warehouse)
+        self.table(warehouse).replace(rows, [self.key], self.revision)
 
     def merge(self, warehouse: Warehouse, source_rows: DataFrame) -> None:
         """Transform some source rows and merge them, whatever their stamps."""
@@ -82,17 +123,15 @@ class IncrementalModel(Model):
         merge_into(self.table(warehouse), batch, [self.key], self.replace_when)
 
     def run(self, warehouse: Warehouse, raw: RawZone, full_refresh: bool = False) -> None:
-        table = self.table(warehouse)
-        if table.exists() and not full_refresh:
-            self.merge(warehouse, self.pending(warehouse, raw))
-        else:
-            rows = self.transform(raw.as_role(warehouse.target.role).history(self.source))
-            table.replace(self.tagged(without_deleted(rows), warehouse), [self.key])
+        self.load(warehouse, self.pending(warehouse, raw, full_refresh))
 
 
 @dataclass(frozen=True, kw_only=True)
 class MartModel(Model):
-    """Rebuilt on every run by ``transform(spark, *inputs)`` from the stored input tables."""
+    """Rebuilt on every run by ``transform(spark, *inputs)`` from the stored input tables.
+
+    Only a ``public`` mart can be read by other teams.
+    """
 
     layer: str = MARTS
     inputs: tuple[Model, ...] = ()
@@ -104,13 +143,17 @@ class MartModel(Model):
     def depends_on(self) -> tuple[str, ...]:
         return tuple(model.name for model in self.inputs)
 
+    @property
+    def step(self) -> int:
+        return max((model.step + 1 for model in self.inputs), default=0)
+
     def conformed(self, rows: DataFrame, warehouse: Warehouse) -> DataFrame:
         """The rows as they are stored: held to the contract, in its column order, and tagged."""
         return self.tagged(enforce(rows, self.contract) if self.contract else rows, warehouse)
 
     def publish(self, warehouse: Warehouse, rows: DataFrame) -> None:
         """Replace the table. The old one stays readable until the new one is complete."""
-        self.table(warehouse).replace(self.conformed(rows, warehouse))
+        self.table(warehouse).replace(self.conformed(rows, warehouse), revision=self.revision)
 
     def run(self, warehouse: Warehouse, raw: RawZone, full_refresh: bool = False) -> None:
         inputs = [model.read(warehouse) for model in self.inputs]

@@ -19,6 +19,7 @@ from tidemart.staging import accounts, opportunities, page_views
 
 
 def key_checks(table: str, key: str) -> tuple[Check, ...]:
+    """The checks that a key is filled and unique."""
     return NotNull(table, key), Unique(table, key)
 
 
@@ -30,6 +31,7 @@ SOURCE_CHECKS = (
 
 ACCOUNTS = IncrementalModel(
     name="accounts",
+    pipeline="revenue",
     source=RAW_ACCOUNTS,
     key=accounts.KEY,
     stamp=SYNCED_AT,
@@ -39,6 +41,7 @@ ACCOUNTS = IncrementalModel(
 
 OPPORTUNITIES = IncrementalModel(
     name="opportunities",
+    pipeline="revenue",
     source=RAW_OPPORTUNITIES,
     key=opportunities.KEY,
     stamp=SYNCED_AT,
@@ -53,6 +56,7 @@ OPPORTUNITIES = IncrementalModel(
 
 PAGE_VIEWS = IncrementalModel(
     name="page_views",
+    pipeline="product_usage",
     source=RAW_PAGE_VIEWS,
     key=page_views.KEY,
     stamp=LOADED_AT,
@@ -63,6 +67,7 @@ PAGE_VIEWS = IncrementalModel(
 
 REVENUE_MART = MartModel(
     name="revops_pipeline",
+    pipeline="revenue",
     inputs=(OPPORTUNITIES, ACCOUNTS),
     transform=lambda spark, *inputs: revenue.revenue_mart(*inputs),
     contract=revenue.CONTRACT,
@@ -74,14 +79,13 @@ REVENUE_MART = MartModel(
     ),
 )
 
-TAG_DEMO = MartModel(name="tag_demo", transform=tag_demo.tag_demo, tags=tag_demo.TAGS)
-
-# The tables in build order. Those of one step do not depend on each other.
-STEPS: tuple[tuple[Model, ...], ...] = (
-    (ACCOUNTS, OPPORTUNITIES, PAGE_VIEWS),
-    (REVENUE_MART, TAG_DEMO),
+TAG_DEMO = MartModel(
+    name="tag_demo", pipeline="tag_demo", transform=tag_demo.tag_demo, tags=tag_demo.TAGS
 )
-MODELS = {model.name: model for step in STEPS for model in step}
+
+MODELS: dict[str, Model] = {
+    model.name: model for model in (ACCOUNTS, OPPORTUNITIES, PAGE_VIEWS, REVENUE_MART, TAG_DEMO)
+}
 
 # The selection that builds the revenue mart and everything it needs.
 CRM_TABLES = f"{ACCOUNTS.name} {OPPORTUNITIES.name} {REVENUE_MART.name}"

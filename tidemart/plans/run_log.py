@@ -2,58 +2,65 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tidemart.plans.build import BuildReport, build
+from tidemart.functions.times import timestamp
+from tidemart.plans.build import BuildReport, check
 from tidemart.plans.project import PAGE_VIEWS
 from tidemart.plans.targets import AUDIT
 from tidemart.plans.warehouse import Warehouse
-from tidemart.sources.raw import RawZone
+from tidemart.session import concurrently, small_frame
+from tidemart.sources.raw import LOADED_AT, RawZone
 from tidemart.staging.page_views import KEY, is_valid, with_payload
 from tidemart.storage.table import Table
 
+_SCHEMA = (
+    "run_no int, watermark timestamp_ntz, rows_read bigint, valid_rows bigint,"
+    " inserted bigint, updated bigint, unchanged bigint, table_rows bigint"
+)
+
 
 def run_log_table(warehouse: Warehouse) -> Table:
+    """The table with one line per logged run."""
     return warehouse.table(AUDIT, "page_view_runs")
 
 
-def _size(rows: DataFrame) -> Column:
-    return rows.agg(F.count("*")).scalar()
+def _source_counts(log: DataFrame) -> Row:
+    valid_event = F.when(is_valid(), F.col(KEY))
+    counts = F.count("*"), F.count(valid_event), F.count_distinct(valid_event)
+    return with_payload(log).agg(*counts).first()
 
 
 def logged_page_view_run(warehouse: Warehouse, raw: RawZone) -> BuildReport:
-    """Run and check the page-view table, then add a line about that run to the log."""
-    if PAGE_VIEWS.table(warehouse).exists():
-        watermark = PAGE_VIEWS.watermark(warehouse)
-        source_rows = PAGE_VIEWS.pending(warehouse, raw)
-        size_before = _size(PAGE_VIEWS.read(warehouse))
-    else:
-        watermark = F.lit(None).cast("timestamp_ntz")
-        source_rows = raw.history(PAGE_VIEWS.source)
-        size_before = F.lit(0)
-    report = build(warehouse, raw, select=PAGE_VIEWS.name)
+    """Run and check the page-view table, then add a line about that run to the log.
 
-    # Every row that the run wrote, and no other, lies above the watermark that it started from.
-    stored = PAGE_VIEWS.read(warehouse)
-    written = stored.where(F.coalesce(F.col(PAGE_VIEWS.stamp) > watermark, F.lit(True)))
-    counts = with_payload(source_rows).agg(
-        F.count("*").alias("rows_read"),
-        F.count_if(is_valid()).alias("valid_rows"),
-        F.count_distinct(F.when(is_valid(), F.col(KEY))).alias("events"),
+    The figures come from queries of their own, since task metrics count a rerun stage twice.
+    """
+    spark, table, log = warehouse.spark, PAGE_VIEWS.table(warehouse), run_log_table(warehouse)
+    before = table.version()
+    pending = PAGE_VIEWS.pending(warehouse, raw)
+    _, (rows_read, valid_rows, events), size_before = concurrently(
+        spark,
+        [
+            lambda: PAGE_VIEWS.load(warehouse, pending),
+            lambda: _source_counts(pending.rows),
+            lambda: table.read(before).count() if before.number else 0,
+        ],
     )
-    sizes = {"before": size_before, "written": _size(written), "table_rows": _size(stored)}
-    log = run_log_table(warehouse)
-    log.append(
-        counts.withColumns({"watermark": watermark, **sizes}).selectExpr(
-            f"{log.version().number + 1} AS run_no",
-            "watermark",
-            "rows_read",
-            "valid_rows",
-            "table_rows - before AS inserted",
-            "written - inserted AS updated",
-            "events - written AS unchanged",
-            "table_rows",
-        )
+
+    # Every row that the run wrote, and no other, lies above the watermark that it started from.
+    is_written = F.col(LOADED_AT) > timestamp(pending.watermark) if pending.watermark else True
+    report, (size, written) = concurrently(
+        spark,
+        [
+            lambda: check(warehouse, raw, select=PAGE_VIEWS.name),
+            lambda: table.read().agg(F.count("*"), F.count_if(F.lit(is_written))).first(),
+        ],
     )
+
+    inserted = size - size_before
+    outcome = (inserted, written - inserted, events - written, size)
+    line = (log.version().number + 1, pending.watermark, rows_read, valid_rows, *outcome)
+    log.append(small_frame(spark, [line], _SCHEMA))
     return report

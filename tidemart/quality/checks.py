@@ -1,14 +1,16 @@
 """Declared data checks.
 
-A check looks at how often each value of one column occurs and picks out the offending values.
-Counting first means that a value on a third of all rows costs no more than any other.
+A check looks at how often each value of one column occurs and flags the offending values.
+Counting first means that a value on a third of all rows costs no more than any other, and that all
+checks of a column share one pass over it.
 """
 
 from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, reduce
 from typing import ClassVar, NamedTuple
@@ -36,13 +38,8 @@ class Check(ABC):
         return ()
 
     @abstractmethod
-    def offenders(self, counts: DataFrame, read: TableReader) -> DataFrame:
-        """Narrow ``counts``, one row per ``value`` with its ``count``, to those that fail."""
-
-    def failures(self, read: TableReader) -> DataFrame:
-        """Each failing ``value`` with the ``count`` of its rows."""
-        counts = read(self.table).selectExpr(f"`{self.column}` AS value").groupBy("value").count()
-        return self.offenders(counts, read)
+    def flagged(self, counts: DataFrame, flag: str, read: TableReader) -> DataFrame:
+        """Add to ``counts``, each ``value`` with its ``count``, a ``flag`` that is true if it fails."""
 
 
 @dataclass(frozen=True)
@@ -51,8 +48,8 @@ class NotNull(Check):
 
     name = "not_null"
 
-    def offenders(self, counts: DataFrame, read: TableReader) -> DataFrame:
-        return counts.where("value IS NULL")
+    def flagged(self, counts: DataFrame, flag: str, read: TableReader) -> DataFrame:
+        return counts.withColumn(flag, F.expr("value IS NULL"))
 
 
 @dataclass(frozen=True)
@@ -61,8 +58,8 @@ class Unique(Check):
 
     name = "unique"
 
-    def offenders(self, counts: DataFrame, read: TableReader) -> DataFrame:
-        return counts.where("value IS NOT NULL AND count > 1")
+    def flagged(self, counts: DataFrame, flag: str, read: TableReader) -> DataFrame:
+        return counts.withColumn(flag, F.expr("value IS NOT NULL AND count > 1"))
 
 
 @dataclass(frozen=True)
@@ -72,8 +69,8 @@ class AcceptedValues(Check):
     name = "accepted_values"
     values: tuple[str, ...]
 
-    def offenders(self, counts: DataFrame, read: TableReader) -> DataFrame:
-        return counts.where(~F.col("value").isin(*self.values))
+    def flagged(self, counts: DataFrame, flag: str, read: TableReader) -> DataFrame:
+        return counts.withColumn(flag, ~F.col("value").isin(*self.values))
 
 
 @dataclass(frozen=True)
@@ -88,12 +85,15 @@ class Relationship(Check):
     def parents(self) -> tuple[str, ...]:
         return (self.parent,)
 
-    def offenders(self, counts: DataFrame, read: TableReader) -> DataFrame:
-        known = read(self.parent).selectExpr(f"`{self.parent_column}` AS value")
-        return counts.where("value IS NOT NULL").join(known, "value", "left_anti")
+    def flagged(self, counts: DataFrame, flag: str, read: TableReader) -> DataFrame:
+        known = read(self.parent).selectExpr(f"`{self.parent_column}` AS value").distinct()
+        matched = counts.join(known.withColumn(flag, F.lit(False)), "value", "left")
+        return matched.withColumn(flag, F.expr(f"coalesce({flag}, value IS NOT NULL)"))
 
 
 class CheckResult(NamedTuple):
+    """The outcome of one check. ``failing_values`` counts distinct values other than null."""
+
     table_name: str
     check_name: str
     column_name: str
@@ -108,22 +108,35 @@ RESULT_SCHEMA = (
 )
 
 
+def _offenders(table: str, column: str, checks: Mapping[int, Check], read: TableReader) -> DataFrame:
+    """One row per offending value of a column and ``number`` of the check that it fails."""
+    counts = read(table).selectExpr(f"`{column}` AS value").groupBy("value").count()
+    for number, check in checks.items():
+        counts = check.flagged(counts, f"fails_{number}", read)
+    numbers = ", ".join(f"IF(fails_{number}, {number}, NULL)" for number in checks)
+    return (
+        counts.where(f"coalesce({numbers}) IS NOT NULL")
+        .selectExpr(f"explode(array({numbers})) AS number", "count", "value IS NOT NULL AS filled")
+        .where("number IS NOT NULL")
+    )
+
+
 def run_checks(checks: Sequence[Check], read: TableReader) -> list[CheckResult]:
     """Run all checks as one Spark query and log those that fail. A failure stops nothing."""
     if not checks:
         return []
+    by_column = defaultdict(dict)
+    for number, check in enumerate(checks):
+        by_column[check.table, check.column][number] = check
     read = cache(read)
-    failures = [
-        check.failures(read).selectExpr(f"{i} AS check", "count", "value IS NOT NULL AS filled")
-        for i, check in enumerate(checks)
-    ]
-    totals = reduce(DataFrame.union, failures).groupBy("check")
+    offenders = [_offenders(*column, group, read) for column, group in by_column.items()]
+    totals = reduce(DataFrame.union, offenders).groupBy("number")
     totals = totals.agg(F.sum("count"), F.count_if("filled"))
-    found = {i: (rows, values) for i, rows, values in totals.collect()}
+    found = {number: (rows, values) for number, rows, values in totals.collect()}
 
     results = []
-    for i, check in enumerate(checks):
-        rows, values = found.get(i, (0, 0))
+    for number, check in enumerate(checks):
+        rows, values = found.get(number, (0, 0))
         results.append(CheckResult(check.table, check.name, check.column, rows, values, rows == 0))
         if rows:
             logger.warning("%s.%s fails %s on %d rows", check.table, check.column, check.name, rows)

@@ -2,47 +2,48 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemart.functions.times import timestamp
 from tidemart.operators.compare import differences
 from tidemart.operators.joins import lookup
+from tidemart.operators.latest import all_filled
 from tidemart.operators.merge import UPDATE, changed_columns, classify, content_changed
-from tidemart.operators.watermark import high_watermark
 from tidemart.staging import opportunities, page_views
 
 
-def backlog(stored: DataFrame, source: DataFrame, stamp: str) -> DataFrame:
-    """One row: the table's watermark, and how many source rows lie above it or have no stamp."""
-    watermark = high_watermark(stored, stamp)
-    waiting = source.select(stamp, (F.col(stamp) > watermark).alias("pending")).agg(
+def backlog(source: DataFrame, stamp: str, watermark: datetime) -> DataFrame:
+    """One row: a table's watermark, and how many source rows lie above it or have no stamp."""
+    return source.agg(
+        timestamp(watermark).alias("watermark"),
         F.max(stamp).alias("newest_source_stamp"),
-        F.count_if("pending").alias("pending_rows"),
+        F.count_if(F.col(stamp) > timestamp(watermark)).alias("pending_rows"),
         F.count_if(F.isnull(stamp)).alias("unstamped_rows"),
     )
-    return waiting.select(watermark.alias("watermark"), "*")
 
 
 def skipped_rows(
-    feed: DataFrame, before: DataFrame, after: DataFrame, key: str, stamp: str
+    feed: DataFrame, watermark: datetime, stored: DataFrame, key: str, stamp: str
 ) -> DataFrame:
-    """The feed rows that a run which took the table from ``before`` to ``after`` did not read.
+    """The feed rows not read by a run that began at ``watermark`` and left the table ``stored``.
 
     A skipped row does no harm if it is ``superseded``: the table holds a newer row of its key.
     """
+    reason = (
+        F.when(F.isnull(stamp), "no_stamp")
+        .when(F.col(stamp) == timestamp(watermark), "at_watermark")
+        .when(F.col(stamp) < timestamp(watermark), "late")
+    )
     skipped = (
-        feed.select(key, stamp, high_watermark(before, stamp).alias("watermark"))
-        .where(f"{key} IS NOT NULL AND ({stamp} > watermark) IS NOT TRUE")
-        .selectExpr(
-            key,
-            stamp,
-            f"CASE WHEN {stamp} IS NULL THEN 'no_stamp' WHEN {stamp} = watermark"
-            " THEN 'at_watermark' ELSE 'late' END AS reason",
-        )
+        feed.select(key, stamp, reason.alias("reason"))
+        .where(all_filled([key, "reason"]))
         .groupBy(key, stamp, "reason")
         .count()
     )
-    return lookup(skipped, after.selectExpr(key, f"{stamp} AS stored_stamp"), [key]).selectExpr(
+    return lookup(skipped, stored.selectExpr(key, f"{stamp} AS stored_stamp"), [key]).selectExpr(
         f"{key} AS record_id",
         stamp,
         "reason",

@@ -7,14 +7,8 @@ from pyspark.sql import functions as F
 
 from tidemart.operators.joins import lookup
 from tidemart.sources.raw import LOADED_AT
-from tidemart.staging.page_views import (
-    CONTENT,
-    KEY,
-    is_valid,
-    stage_page_views,
-    valid_views,
-    with_payload,
-)
+from tidemart.staging.page_views import CONTENT, KEY, RANKING, is_valid, typed_views, valid_views
+from tidemart.storage.scratch import materialize
 
 
 def repeated_events(log: DataFrame) -> DataFrame:
@@ -39,24 +33,38 @@ def repeated_events(log: DataFrame) -> DataFrame:
 
 
 def reconcile_loads(log: DataFrame) -> DataFrame:
-    """Split the rows of each file load into invalid, superseded and kept by a full build."""
-    landed = with_payload(log).select(
-        "_filename", LOADED_AT, F.when(is_valid(), "valid").otherwise("invalid").alias("kind")
+    """Split the rows of each file load into invalid, superseded and kept by a full build.
+
+    One aggregate serves both counts that need the payloads, so these are parsed once: it groups
+    the valid rows by event, to find the one that is kept, and the invalid rows by load.
+    """
+    load = ["_source_file", LOADED_AT]
+    judged = (
+        typed_views(log)
+        .groupBy(F.when(is_valid(), F.col(KEY)).alias("event"), F.when(~is_valid(), F.struct(*load)))
+        .agg(F.max(F.struct(*RANKING)).alias("best"), F.count("*").alias("rows"))
+        .selectExpr(
+            *(f"best.{name}" for name in load),
+            "IF(event IS NULL, rows, 0) AS invalid_rows",
+            "IF(event IS NULL, 0, 1) AS kept_rows",
+        )
     )
-    kept = stage_page_views(log, ["_source_file", LOADED_AT]).withColumn("kind", F.lit("kept"))
+    landed = log.groupBy("_filename", LOADED_AT).count().toDF(*load, "raw_rows")
+    landed = materialize(landed, "loads")
+    measures = ("raw_rows", "invalid_rows", "kept_rows")
     counts = (
-        landed.union(kept)
-        .groupBy("_filename", LOADED_AT)
-        .agg(*(F.expr(f"count_if(kind = '{k}') AS {k}") for k in ("valid", "invalid", "kept")))
+        landed.unionByName(judged, allowMissingColumns=True)
+        .groupBy(*load)
+        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in measures))
     )
-    first_loads = log.groupBy("_filename").agg(F.min(LOADED_AT).alias("first_loaded_at"))
-    return lookup(counts, first_loads, ["_filename"]).selectExpr(
-        "_filename",
+    first_loads = landed.groupBy("_source_file").agg(F.min(LOADED_AT).alias("first_loaded_at"))
+    return lookup(counts, first_loads, ["_source_file"]).selectExpr(
+        "_source_file AS _filename",
         LOADED_AT,
-        "valid + invalid AS raw_rows",
-        "invalid AS invalid_rows",
-        "valid - kept AS superseded_rows",
-        "kept AS kept_rows",
+        "raw_rows",
+        "invalid_rows",
+        "raw_rows - invalid_rows - kept_rows AS superseded_rows",
+        "kept_rows",
         f"({LOADED_AT} > first_loaded_at) IS TRUE AS is_reload",
     )
 

@@ -52,17 +52,29 @@ def _typed_fields(level: str, members: Column) -> Column:
     return F.coalesce(F.transform(F.map_entries(members), describe), F.array())
 
 
+def _payload_shapes(log: DataFrame) -> DataFrame:
+    """One example ``payload`` per set of keys and types, with its ``rows`` and their load times.
+
+    Text that has no schema, being malformed or having a key twice, stands only for itself.
+    """
+    whole = F.concat(F.lit('{"body":'), "payload", F.lit(',"end":0}'))
+    shaped = log.withColumn("shape", F.schema_of_variant(F.try_parse_json(whole)))
+    return shaped.groupBy("shape", F.expr("IF(shape IS NULL, payload, NULL)")).agg(
+        F.any_value("payload").alias("payload"),
+        F.count("*").alias("rows"),
+        F.min(LOADED_AT).alias("first"),
+        F.max(LOADED_AT).alias("last"),
+    )
+
+
 def payload_fields(log: DataFrame) -> DataFrame:
     """Every key and JSON type found at the top of a payload or in its properties."""
     members = "map<string, variant>"
-    parsed = log.select(LOADED_AT, F.explode(F.array(whole_object("payload", members))).alias("top"))
+    parsed = _payload_shapes(log).withColumn("top", whole_object("payload", members))
     properties = F.col("top")["properties"].try_cast(members)
-    shape = F.concat(_typed_fields("top", F.col("top")), _typed_fields("properties", properties))
-    shapes = parsed.groupBy(shape.alias("shape")).agg(
-        F.count("*").alias("rows"), F.min(LOADED_AT).alias("first"), F.max(LOADED_AT).alias("last")
-    )
+    fields = F.concat(_typed_fields("top", F.col("top")), _typed_fields("properties", properties))
     return (
-        shapes.select(F.inline(F.array_distinct("shape")), "rows", "first", "last")
+        parsed.select(F.inline(F.array_distinct(fields)), "rows", "first", "last")
         .groupBy("level", "field_name", "json_type")
         .agg(
             F.sum("rows").alias("row_count"),

@@ -14,10 +14,10 @@ from pyspark.sql.types import StructType
 from tidemart.functions.json_text import json_string, whole_object
 from tidemart.functions.text import is_blank
 from tidemart.operators.joins import lookup
-from tidemart.operators.watermark import day_column
 from tidemart.session import empty_frame
-from tidemart.sources.raw import LOADED_AT
+from tidemart.sources.raw import LOADED_AT, RAW_PAGE_VIEWS, RawZone
 from tidemart.storage.files import SharedPath
+from tidemart.storage.scratch import materialize
 from tidemart.storage.table import Table
 
 _FILE_SCHEMA = "line string, arrived_at timestamp_ntz, file_name string"
@@ -62,17 +62,22 @@ def log_rows(lines: DataFrame) -> DataFrame:
 
 
 def not_yet_loaded(lines: DataFrame, log: DataFrame | None) -> DataFrame:
-    """The lines of the earliest delivery of each file name that ``log`` does not hold."""
+    """The lines of the earliest delivery of each file name that ``log`` does not hold.
+
+    The list of due deliveries is written down first. Spark then knows its size and, unless it is
+    very long, sends it to the lines instead of shuffling those.
+    """
     due = lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
     if log is not None:
         loaded = log.selectExpr("_filename AS file_name").distinct()
         due = due.join(loaded, "file_name", "left_anti")
-    return lookup(lines, due, ["file_name", "arrived_at"], "left_semi")
+    return lookup(lines, materialize(due, "due-files"), ["file_name", "arrived_at"], "left_semi")
 
 
-def append_to_log(log: Table, rows: DataFrame, batch: tuple[str, int] | None = None) -> None:
-    """Append log rows along with their load day, by which incremental runs skip old files."""
-    log.append(rows.withColumn(day_column(LOADED_AT), F.col(LOADED_AT).cast("date")), batch)
+def start_log(log: Table, raw: RawZone) -> None:
+    """Begin a log that does not exist yet as a copy of the raw one, which is never written to."""
+    if not log.exists() and raw.has(RAW_PAGE_VIEWS):
+        log.append(raw.read(RAW_PAGE_VIEWS))
 
 
 def land_files(log: Table, landing: str, force: bool = False) -> DataFrame:
@@ -84,5 +89,5 @@ def land_files(log: Table, landing: str, force: bool = False) -> DataFrame:
     lines = read_deliveries(log.spark, landing)
     if not force:
         lines = not_yet_loaded(lines, log.read(before) if before.folders else None)
-    append_to_log(log, log_rows(lines))
-    return log.written_since(before).drop(day_column(LOADED_AT))
+    log.append(log_rows(lines))
+    return log.written_since(before)

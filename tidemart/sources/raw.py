@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidemart.functions.times import timestamp
 from tidemart.governance.masking import ADMIN, masked
 from tidemart.governance.tags import AMOUNT, ARR, Tag, with_tags
+from tidemart.storage.files import SharedPath
 from tidemart.storage.table import Table
 
 SYNCED_AT = "_fivetran_synced"
@@ -24,6 +25,7 @@ class RawTable:
     name: str
     columns: Mapping[str, str]
     tags: Mapping[str, Tag] = field(default_factory=dict)
+    holds_json: bool = False
 
     @property
     def schema(self) -> str:
@@ -78,6 +80,7 @@ RAW_PAGE_VIEWS = RawTable(
         "_filename": "string",
         LOADED_AT: "timestamp_ntz",
     },
+    holds_json=True,
 )
 PAGE_VIEW_LINES = RawTable(
     "page_view_lines",
@@ -92,7 +95,7 @@ SYNC_FEEDS = {RAW_ACCOUNTS.name: ACCOUNT_SYNCS, RAW_OPPORTUNITIES.name: OPPORTUN
 class RawZone:
     """The raw tables in ``folder``, as one run gets to see them.
 
-    ``syncs`` says whether the CRM's sync feeds have started, and ``loaded_before`` hides later
+    ``syncs`` says whether the CRM's sync feeds are visible, and ``loaded_before`` hides later
     page views; together they rerun a build as of an earlier date. ``log`` is the page-view log
     kept by the landing job; once it exists it stands in for the one in the folder.
     """
@@ -104,6 +107,15 @@ class RawZone:
     loaded_before: str | None = None
     log: Table | None = None
 
+    @classmethod
+    def current(cls, spark: SparkSession, folder: str, log: Table | None = None) -> RawZone:
+        """Everything that has landed so far, the sync feeds included if they have started."""
+        return cls(spark, folder, syncs=True, log=log)
+
+    def has(self, table: RawTable) -> bool:
+        """Whether the loader has landed this table in the folder."""
+        return SharedPath(self.spark, self._path(table)).exists()
+
     def as_role(self, role: str) -> RawZone:
         return replace(self, role=role)
 
@@ -121,19 +133,23 @@ class RawZone:
         if table is RAW_PAGE_VIEWS and self.log and self.log.exists():
             rows = self.log.read()
         else:
-            reader = self.spark.read.schema(table.schema)
-            rows = reader.parquet(f"{self.folder}/{table.name}.parquet")
+            rows = self.spark.read.schema(table.schema).parquet(self._path(table))
         if table is RAW_PAGE_VIEWS and self.loaded_before:
             rows = rows.where(F.col(LOADED_AT) < timestamp(self.loaded_before))
         return masked(with_tags(rows, table.tags), self.role)
 
     def history(self, table: RawTable) -> DataFrame:
         """Every visible row of a source, snapshot and syncs together: what a full build reads."""
-        rows = self.read(table)
-        if self.syncs and table.name in SYNC_FEEDS:
-            return rows.unionByName(self.feed(table), allowMissingColumns=True)
-        return rows
+        rows, syncs = self.read(table), self._syncs_of(table)
+        return rows.unionByName(self.read(syncs), allowMissingColumns=True) if syncs else rows
 
     def feed(self, table: RawTable) -> DataFrame:
         """The table in which a source's new rows arrive: what an incremental run reads."""
-        return self.read(SYNC_FEEDS.get(table.name, table) if self.syncs else table)
+        return self.read(self._syncs_of(table) or table)
+
+    def _syncs_of(self, table: RawTable) -> RawTable | None:
+        syncs = SYNC_FEEDS.get(table.name)
+        return syncs if self.syncs and syncs and self.has(syncs) else None
+
+    def _path(self, table: RawTable) -> str:
+        return f"{self.folder}/{table.name}.parquet"

@@ -12,6 +12,9 @@ from tidemart.storage.scratch import new_folder
 # A longer file is written in several parts, by several tasks.
 LINES_PER_PART = 20_000
 
+# Small row groups let all cores share a delivery, even one that only a few tasks wrote.
+ROW_GROUP_BYTES = 4 * 2**20
+
 
 def deliver_lines(lines: DataFrame) -> str:
     """Write archived telemetry lines as text files into a new landing folder, and return it."""
@@ -44,8 +47,8 @@ class Replay:
         self._spark = rows.sparkSession
         self._schema = rows.schema
         self._folder = new_folder(self._spark, "replay")
-        numbered = rows.withColumn("delivery", delivery.cast("int"))
-        numbered.write.partitionBy("delivery").parquet(f"{self._folder}/waiting")
+        writer = rows.withColumn("delivery", delivery.cast("int")).write.partitionBy("delivery")
+        writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(f"{self._folder}/waiting")
         SharedPath(self._spark, f"{self._folder}/landing").make_folder()
 
     @classmethod

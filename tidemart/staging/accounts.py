@@ -5,21 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tidemart.functions.text import clean_label
-from tidemart.operators.latest import latest_per_filled_key
+from tidemart.operators.latest import latest_per_key
 from tidemart.sources.raw import SYNCED_AT
 
 KEY = "account_id"
 ATTRIBUTES = ("account_name", "industry", "billing_state", "customer_tier")
 
 # The newest sync wins; raw values break ties, so that row order never matters.
-RANKING = (SYNCED_AT, *ATTRIBUTES, "created_date", "arr")
+RANKING = (SYNCED_AT, *ATTRIBUTES, "created_date")
 
 
 def newest_accounts(raw: DataFrame, per_stamp: bool = False) -> DataFrame:
-    """The winning raw row of each account, or of each account and sync stamp."""
+    """The winning raw row of each account, or of each account and sync stamp.
+
+    Rows that tie up to the restricted ``arr`` stage alike, so that column is never read.
+    """
     key = [KEY, SYNCED_AT] if per_stamp else [KEY]
-    ranking = [name for name in RANKING if name in raw.columns]
-    return latest_per_filled_key(raw, key, ranking)
+    return latest_per_key(raw.drop("arr"), key, RANKING)
 
 
 def clean_accounts(raw: DataFrame) -> DataFrame:
@@ -36,5 +38,5 @@ def clean_accounts(raw: DataFrame) -> DataFrame:
 
 
 def stage_accounts(raw: DataFrame) -> DataFrame:
-    """One clean row per account. Rows that tie up to ``arr`` stage alike, so it is never read."""
-    return clean_accounts(newest_accounts(raw.drop("arr")))
+    """One clean row per account."""
+    return clean_accounts(newest_accounts(raw))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemart.functions.deals import MONEY
 from tidemart.functions.text import clean_label
-from tidemart.operators.latest import latest_per_filled_key
+from tidemart.operators.latest import latest_per_key
 from tidemart.sources.raw import SYNCED_AT
 from tidemart.storage.table import DELETED
 
@@ -32,7 +32,7 @@ RANKING = (
 def newest_opportunities(raw: DataFrame, per_stamp: bool = False) -> DataFrame:
     """The winning raw row, deleted or not, of each deal, or of each deal and sync stamp."""
     key = [KEY, SYNCED_AT] if per_stamp else [KEY]
-    return latest_per_filled_key(raw, key, RANKING)
+    return latest_per_key(raw, key, RANKING)
 
 
 def live_only(raw: DataFrame) -> DataFrame:

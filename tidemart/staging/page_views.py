@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.functions.json_text import numeric_text, rounded_int, whole_object
-from tidemart.operators.latest import latest_per_key
-from tidemart.operators.spread import spread_if_small
+from tidemart.operators.latest import all_filled, latest_per_key
 from tidemart.sources.raw import LOADED_AT
 
 KEY = "event_id"
@@ -29,8 +28,7 @@ RANKING = ("event_timestamp", LOADED_AT, "account_id", *TOP_FIELDS, *PROPERTIES,
 
 def is_valid() -> Column:
     """The event contract, for rows from :func:`with_payload`. Empty text counts as filled."""
-    required = (KEY, "account_id", "event_timestamp", "user_id")
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in required))
+    return F.expr(all_filled([KEY, "account_id", "event_timestamp", "user_id"]))
 
 
 def _as_text(names: Sequence[str]) -> str:
@@ -54,8 +52,7 @@ def with_payload(log: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
         )
     # Filters cannot be pushed through a generator, where they would repeat the parse.
     return (
-        spread_if_small(log)
-        .withColumn("_parsed", F.explode(F.array(parsed)))
+        log.withColumn("_parsed", F.explode(F.array(parsed)))
         .selectExpr(
             "*",
             "_parsed IS NOT NULL AS is_object",
@@ -71,13 +68,19 @@ def duration_digits() -> Column:
     return numeric_text(F.col("duration_ms"), "payload", DURATION_PATH)
 
 
-def valid_views(log: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
-    """The typed ``columns`` of every log row that keeps the event contract, repeats included."""
+def typed_views(log: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
+    """Every log row, valid or not, with at least the typed ``columns``."""
     log = log.withColumnRenamed("_filename", "_source_file")
     views = with_payload(log, [name for name in columns if name not in log.columns])
     if "duration_ms" in columns:
         views = views.withColumn("duration_ms", rounded_int(duration_digits()))
-    return views.where(is_valid()).selectExpr(*(f"`{name}`" for name in columns))
+    return views
+
+
+def valid_views(log: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
+    """The typed ``columns`` of every log row that keeps the event contract, repeats included."""
+    views = typed_views(log, columns).where(is_valid())
+    return views.selectExpr(*(f"`{name}`" for name in columns))
 
 
 def stage_page_views(log: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:

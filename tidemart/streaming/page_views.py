@@ -13,7 +13,7 @@ from tidemart.plans.project import PAGE_VIEWS
 from tidemart.plans.warehouse import Warehouse
 from tidemart.quality.payloads import rejected_views
 from tidemart.session import concurrently
-from tidemart.sources.landing import append_to_log, log_rows
+from tidemart.sources.landing import log_rows
 from tidemart.staging.page_views import RANKING
 from tidemart.streaming.runner import for_each_batch
 
@@ -38,7 +38,7 @@ def ingest_line_stream(lines: DataFrame, warehouse: Warehouse, checkpoint: str)
         batch.persist()
         try:
             writes = [
-                lambda: append_to_log(warehouse.log, batch, (checkpoint, number)),
+                lambda: warehouse.log.append(batch, (checkpoint, number)),
                 lambda: warehouse.quarantine.append(rejected_views(batch), (checkpoint, number)),
                 lambda: ORDER_FREE_PAGE_VIEWS.merge(warehouse, batch),
             ]

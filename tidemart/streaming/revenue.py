@@ -18,6 +18,7 @@ from tidemart.plans.warehouse import Warehouse
 from tidemart.session import concurrently
 from tidemart.sources.raw import RAW_ACCOUNTS, RAW_OPPORTUNITIES, SYNCED_AT, RawZone
 from tidemart.staging import accounts, opportunities
+from tidemart.storage.scratch import materialize
 from tidemart.storage.table import DELETED
 from tidemart.streaming.runner import for_each_batch
 
@@ -25,14 +26,16 @@ from tidemart.streaming.runner import for_each_batch
 # stay too, so that an older row arriving late cannot bring them back.
 NEWEST_ACCOUNTS = IncrementalModel(
     name="newest_account_rows",
+    pipeline=REVENUE_MART.pipeline,
     source=RAW_ACCOUNTS,
     key=accounts.KEY,
     stamp=SYNCED_AT,
-    transform=lambda rows: accounts.newest_accounts(rows.drop("arr")),
-    replace_when=ranks_higher([name for name in accounts.RANKING if name != "arr"]),
+    transform=accounts.newest_accounts,
+    replace_when=ranks_higher(accounts.RANKING),
 )
 NEWEST_DEALS = IncrementalModel(
     name="newest_opportunity_rows",
+    pipeline=REVENUE_MART.pipeline,
     source=RAW_OPPORTUNITIES,
     key=opportunities.KEY,
     stamp=SYNCED_AT,
@@ -42,6 +45,11 @@ NEWEST_DEALS = IncrementalModel(
 )
 
 
+def _synced_keys(syncs: DataFrame, key: str, flag: str) -> DataFrame:
+    """Written down, so that Spark knows their size and moves no deal to meet a few keys."""
+    return materialize(syncs.selectExpr(key, f"true AS {flag}").distinct(), "synced-keys")
+
+
 @dataclass(frozen=True)
 class LiveMart:
     """A revenue mart that equals a full refresh after every batch, whatever their order."""
@@ -56,29 +64,36 @@ class LiveMart:
             lambda: NEWEST_DEALS.run(warehouse, raw, full_refresh=True),
         ]
         concurrently(warehouse.spark, builds)
-        rows = self._mart_rows(NEWEST_DEALS.read(warehouse))
-        REVENUE_MART.table(warehouse).replace(rows, [opportunities.KEY])
+        deals = opportunities.clean_opportunities(
+            opportunities.live_only(NEWEST_DEALS.read(warehouse))
+        )
+        rows = REVENUE_MART.conformed(revenue_mart(deals, self._accounts()), warehouse)
+        REVENUE_MART.table(warehouse).replace(rows, [opportunities.KEY], REVENUE_MART.revision)
 
     def apply(self, account_syncs: DataFrame, deal_syncs: DataFrame) -> None:
-        """Take in one batch of each feed, and rewrite only the mart rows that it can affect."""
+        """Take in one batch of each feed, and rewrite only the mart rows that it can affect.
+
+        Those rows follow from the batch's keys, not from what the merges changed, so a batch that
+        comes again after a crash between the writes completes the mart.
+        """
         warehouse = self.warehouse
-        merges = [
-            lambda: NEWEST_ACCOUNTS.merge(warehouse, account_syncs),
-            lambda: NEWEST_DEALS.merge(warehouse, deal_syncs),
-        ]
-        concurrently(warehouse.spark, merges)
-
-        deals = NEWEST_DEALS.read(warehouse)
-        synced_deals = deal_syncs.selectExpr(opportunities.KEY, "true AS deal_synced").distinct()
-        synced_accounts = account_syncs.selectExpr(accounts.KEY, "true AS account_synced")
-        affected = lookup(
-            deals.join(synced_deals, opportunities.KEY, "left"),
-            synced_accounts.distinct(),
-            [accounts.KEY],
-        ).where("deal_synced OR account_synced")
-        gone = deals.join(synced_deals, opportunities.KEY).where("is_deleted IS NOT FALSE")
-        removals = gone.selectExpr(opportunities.KEY, f"true AS {DELETED}")
-        changes = self._mart_rows(affected).unionByName(removals, allowMissingColumns=True)
+        *_, synced_accounts, synced_deals = concurrently(
+            warehouse.spark,
+            [
+                lambda: NEWEST_ACCOUNTS.merge(warehouse, account_syncs),
+                lambda: NEWEST_DEALS.merge(warehouse, deal_syncs),
+                lambda: _synced_keys(account_syncs, accounts.KEY, "account_synced"),
+                lambda: _synced_keys(deal_syncs, opportunities.KEY, "deal_synced"),
+            ],
+        )
+        deals = NEWEST_DEALS.read(warehouse).join(synced_deals, opportunities.KEY, "left")
+        affected = (
+            lookup(deals, synced_accounts, [accounts.KEY])
+            .where("deal_synced OR (account_synced AND NOT is_deleted)")
+            .withColumn(DELETED, F.expr("is_deleted IS NOT FALSE"))
+        )
+        staged = opportunities.clean_opportunities(affected, [DELETED])
+        changes = REVENUE_MART.tagged(revenue_mart(staged, self._accounts(), [DELETED]), warehouse)
         merge_into(REVENUE_MART.table(warehouse), changes, [opportunities.KEY])
 
     def follow(
@@ -97,7 +112,5 @@ class LiveMart:
 
         return for_each_batch(both, checkpoint, handle)
 
-    def _mart_rows(self, newest_deals: DataFrame) -> DataFrame:
-        staged_deals = opportunities.clean_opportunities(opportunities.live_only(newest_deals))
-        staged_accounts = accounts.clean_accounts(NEWEST_ACCOUNTS.read(self.warehouse))
-        return REVENUE_MART.conformed(revenue_mart(staged_deals, staged_accounts), self.warehouse)
+    def _accounts(self) -> DataFrame:
+        return accounts.clean_accounts(NEWEST_ACCOUNTS.read(self.warehouse))

@@ -23,6 +23,7 @@ from tidemart.streaming.runner import append_once, for_each_batch
 
 ON_TIME_HOURS = 24
 VISIT_GAP = "30 minutes"
+HOURLY_KEY = "hour_and_module"
 
 _VIEW = ["account_id", "user_id", "event_id", "event_timestamp"]
 
@@ -61,10 +62,15 @@ def hourly_usage(log: DataFrame) -> DataFrame:
 
 
 def keep_hourly_usage(log: DataFrame, table: Table, checkpoint: str) -> DataStreamWriter:
-    """Keep :func:`hourly_usage` current in a table; running hours are updated by every batch."""
-    hours, key = hourly_usage(log), ["hour_start", "module"]
+    """Keep :func:`hourly_usage` current in a table; running hours are updated by every batch.
+
+    A null module would never match in a merge, so the table gets a surrogate key, ``HOURLY_KEY``.
+    """
+    hours = hourly_usage(log).withColumn(HOURLY_KEY, F.to_json(F.struct("hour_start", "module")))
     table.create_if_absent(hours.schema)
-    return for_each_batch(hours, checkpoint, lambda rows, _: merge_into(table, rows, key), "update")
+    return for_each_batch(
+        hours, checkpoint, lambda rows, _: merge_into(table, rows, [HOURLY_KEY]), "update"
+    )
 
 
 def visits(log: DataFrame) -> DataFrame:

@@ -17,6 +17,11 @@ def expand(statement: str) -> str:
     return re.sub(r"\{([a-z_]+)\}", lambda name: f"({expected_sql(name[1])})", statement)
 
 
+def has_expected_sql(name: str) -> bool:
+    """Whether there is a statement called ``name``. Estimates and learned results have none."""
+    return name in _FILES
+
+
 def expected_sql(name: str) -> str:
     """The complete statement called ``name``, over views named like the raw tables."""
     return expand(_FILES[name].read_text(encoding="utf-8"))

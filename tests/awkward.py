@@ -118,10 +118,12 @@ def _lines(pick) -> list[dict]:
         *("2025-02-30T10:00:00", "2025-07-01T24:00:00", "2025-07-01 10:00:00", 17, None),
         *("2025-07-01T10:00:00.1234567", "2025-07-01T10:00:00+02:00"),
     ]
-    faults = [*filter(None, BROKEN_PAYLOADS), "", "   ", "\t", line("wrapped").replace(", ", ",\r\n")]
+    wrapped = line("wrapped").replace(", ", ",\r\n")
+    faults = [*filter(None, BROKEN_PAYLOADS), "", "   ", "\t", wrapped]
+    ids = ["e1", "e2", "n1", "n2", "n3", 5, None]
 
     def lines() -> list[str]:
-        events = [line(pick(["e1", "e2", "n1", "n2", "n3", 5, None]), pick(times)) for _ in range(25)]
+        events = [line(pick(ids), pick(times)) for _ in range(25)]
         return events + [pick(faults) for _ in range(10)]
 
     names = ["known.jsonl", "twice.jsonl", "twice.jsonl", "_hidden", "a/b c%2F=é*.jsonl", "007", ""]

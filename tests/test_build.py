@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import account, deal, payload, raw_zone, tuples, view
 from tidemart.governance.tags import AMOUNT, ARR, tags_of
-from tidemart.plans.build import build, check, refresh_modified, write
+from tidemart.plans.build import build, check, refresh_modified
 from tidemart.plans.deploy import deploy
 from tidemart.plans.drills import Moment, stopping
 from tidemart.plans.project import (
@@ -63,12 +63,12 @@ def test_a_clean_build_passes_all_checks_and_keeps_its_tags_through_a_merge(ware
 
 
 def test_a_deleted_deal_lingers_until_a_full_refresh(warehouse, raw):
-    write(warehouse, raw, CRM_TABLES)
+    build(warehouse, raw, CRM_TABLES, checked=False)
     for _ in range(2):
-        write(warehouse, raw.with_syncs(), CRM_TABLES)
+        build(warehouse, raw.with_syncs(), CRM_TABLES, checked=False)
         mart = tuples(REVENUE_MART.read(warehouse), "opportunity_id", "account_name")
         assert mart == [("d", "Renamed"), ("new", "Renamed")]
-    write(warehouse, raw.with_syncs(), CRM_TABLES, full_refresh=True)
+    build(warehouse, raw.with_syncs(), CRM_TABLES, full_refresh=True, checked=False)
     assert tuples(REVENUE_MART.read(warehouse), "opportunity_id") == [("new",)]
 
 
@@ -100,7 +100,11 @@ def test_only_selected_tables_are_written_and_inputs_come_first(warehouse, raw):
     ("faulty", "failed", "skipped"),
     [
         ({"raw_accounts": [account("a")] * 2}, [], ["accounts", "revops_pipeline"]),
-        ({"raw_opportunities": [deal("d", stage_name="x")]}, ["opportunities"], ["revops_pipeline"]),
+        (
+            {"raw_opportunities": [deal("d", stage_name="discovery")]},
+            ["opportunities"],
+            ["revops_pipeline"],
+        ),
         ({}, [], []),
     ],
 )
@@ -114,7 +118,7 @@ def test_gates_stop_only_what_lies_downstream(warehouse, tmp_path, faulty, faile
 
 def test_a_new_revision_stays_due_until_it_has_been_refreshed(warehouse, raw):
     project = MODELS | {ACCOUNTS.name: replace(ACCOUNTS, revision=2)}
-    write(warehouse, raw)
+    build(warehouse, raw, checked=False)
     project[ACCOUNTS.name].run(warehouse, raw.with_syncs())
     report = refresh_modified(warehouse, raw, project=project)
     assert report.written == ["accounts", "revops_pipeline"]
@@ -132,8 +136,8 @@ def test_table_names_by_target():
 
 def test_a_sandbox_holds_no_amounts_or_tags_and_touches_nothing_shared(spark, raw):
     sandbox = Warehouse.fresh(spark, sandbox_of("kim"))
-    write(sandbox, raw)
-    write(sandbox, raw.with_syncs(), CRM_TABLES)
+    build(sandbox, raw, checked=False)
+    build(sandbox, raw.with_syncs(), CRM_TABLES, checked=False)
     assert [path.name for path in Path(sandbox.root).glob("*/*")] == ["REVOPS_DEV_KIM"]
     assert stored_tags(sandbox) == {}
     assert tuples(OPPORTUNITIES.read(sandbox), "amount") == [(None,)] * 2

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import account, deal, raw_zone, tuples
 from tidemart.marts.revenue import CONTRACT
-from tidemart.plans.build import write
+from tidemart.plans.build import build
 from tidemart.plans.offers import offer_replacement
 from tidemart.plans.project import CRM_TABLES, REVENUE_MART
 from tidemart.quality.checks import AcceptedValues, NotNull, Relationship, Unique, run_checks
@@ -62,7 +62,7 @@ def test_a_contract_names_every_breach(spark):
 
 def test_the_mart_is_replaced_only_by_rows_that_keep_its_contract(spark, warehouse, tmp_path):
     raw = raw_zone(spark, tmp_path, raw_accounts=[account("a")], raw_opportunities=[deal("d")])
-    write(warehouse, raw, CRM_TABLES)
+    build(warehouse, raw, CRM_TABLES, checked=False)
     mart, table = REVENUE_MART.read(warehouse), REVENUE_MART.table(warehouse)
 
     refused = offer_replacement(REVENUE_MART, warehouse, mart.withColumn("amount", F.lit(1.0)))

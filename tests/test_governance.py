@@ -4,14 +4,13 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from tests.support import account, deal, raw_zone, tuples
 from tidemart.governance.leaks import tag_coverage
 from tidemart.governance.masking import ADMIN, ANALYST, READER, masked, publish_for_roles
 from tidemart.governance.role_session import RoleSession
 from tidemart.governance.tags import AMOUNT, ARR, Tag, tags_of, with_tags
-from tidemart.plans.build import write
+from tidemart.plans.build import build
 from tidemart.plans.consumers import Consumer
 from tidemart.plans.project import CRM_TABLES, TAG_DEMO
 from tidemart.session import small_frame
@@ -89,7 +88,7 @@ def test_a_role_cannot_reach_the_files_or_change_settings(spark, table, figures)
 
 def test_a_measure_derived_from_a_tagged_column_leaks_unless_it_is_tagged(figures):
     def transform(rows):
-        return rows.select("id", (F.col("amount") * 2).alias("double"), F.expr("arr > 150 AS large"))
+        return rows.selectExpr("id", "amount * 2 AS double", "arr > 150 AS large")
 
     published = with_tags(transform(figures), {"double": AMOUNT})
     assert tuples(tag_coverage(published, transform, [figures], "id")) == [
@@ -101,7 +100,7 @@ def test_a_measure_derived_from_a_tagged_column_leaks_unless_it_is_tagged(figure
 
 def test_a_consumer_reads_only_public_marts_and_writes_only_its_schema(spark, warehouse, tmp_path):
     raw = raw_zone(spark, tmp_path, raw_accounts=[account("a")], raw_opportunities=[deal("d")])
-    write(warehouse, raw, CRM_TABLES)
+    build(warehouse, raw, CRM_TABLES, checked=False)
     team = Consumer(warehouse, "support", READER)
     assert tuples(team.read("revops_pipeline"), "opportunity_id", "amount") == [("d", None)]
     assert team.table("cases").path == f"{warehouse.root}/prod_db/MARTS_SUPPORT/cases"

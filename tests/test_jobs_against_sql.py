@@ -31,9 +31,10 @@ def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
     def run(tables: str, name: str) -> list[dict]:
         return dicts(JOBS[name](spark.newSession(), folders[tables]))
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["tables"], item.callspec.params["name"]) for item in selected]
     pool = ThreadPoolExecutor(4)
-    yield {(c["tables"], c["name"]): pool.submit(run, c["tables"], c["name"]) for c in cases}
+    yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 

@@ -13,7 +13,8 @@ def landing_with(spark, *deliveries):
 def test_lines_come_back_from_their_files_as_they_were(spark, monkeypatch):
     monkeypatch.setattr(replay, "LINES_PER_PART", 2)
     names = ["plain.jsonl", "_hidden", ".dot", "a/b=c %41+é*", "007", ""]
-    rows = sum((delivery(n, "2025-03-09 02:30:00.5", "é", " x ", "x", "x", "\t") for n in names), [])
+    texts = ["é", " x ", "x", "x", "\t"]
+    rows = [row for name in names for row in delivery(name, "2025-03-09 02:30:00.5", *texts)]
     found = read_deliveries(spark, landing_with(spark, rows))
     columns = ("file_name", "arrived_at", "line")
     assert tuples(found, *columns) == sorted(tuple(row[name] for name in columns) for row in rows)
@@ -27,7 +28,8 @@ def test_only_the_first_delivery_of_a_name_is_loaded_unless_forced(spark, table)
     )
     assert tuples(land_files(table, landing), "event_id") == [("first",)] * 2
     assert land_files(table, landing).isEmpty()
-    assert land_files(table, landing, force=True).count() == 3
+    again = land_files(table, landing, force=True, now=at("2025-08-01"))
+    assert tuples(again, "_loaded_at") == [(at("2025-08-01"),)] * 3
     assert table.read().count() == 5
 
 
@@ -42,8 +44,8 @@ def test_malformed_lines_are_kept_with_what_can_be_read_of_them(spark, table):
         line("e") + "}": (None, None),
         "\t": (None, None),
     }
-    gained = land_files(table, landing_with(spark, delivery("f", "2025-07-01", "", "  ", *expected)))
-    found = tuples(gained, "payload", "event_id", "event_timestamp")
+    landing = landing_with(spark, delivery("f", "2025-07-01", "", "  ", *expected))
+    found = tuples(land_files(table, landing), "payload", "event_id", "event_timestamp")
     assert found == sorted((text, *fields) for text, fields in expected.items())
 
 

@@ -21,9 +21,9 @@ from tidemart.ml.segments import LEADING_MODULES, usage_segments
 from tidemart.session import small_frame
 
 
-@pytest.fixture(scope="module")
-def large(sample_data):
-    return str(sample_data / "sf0.1")
+@pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
+def large(request, sample_data):
+    return str(sample_data / request.param)
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +35,10 @@ def of_split(rows, split):
     return [row for row in rows if row["split"] == split]
 
 
+def by_deal(rows):
+    return {row["opportunity_id"]: row for row in dicts(rows)}
+
+
 def test_win_probabilities_rank_later_deals_and_are_calibrated(spark, large):
     test = of_split(dicts(predictions.win_probability_model(spark, large)), "test")
     assert len(test) >= 500
@@ -58,8 +62,8 @@ def test_inactivity_risks_rank_accounts_at_the_later_cutoff(spark, large):
 
 
 def test_every_deal_gets_its_split_and_a_usable_prediction(spark, awkward):
-    chances = {r["opportunity_id"]: r for r in dicts(predictions.win_probability_model(spark, awkward))}
-    cycles = {r["opportunity_id"]: r for r in dicts(predictions.days_to_close_model(spark, awkward))}
+    chances = by_deal(predictions.win_probability_model(spark, awkward))
+    cycles = by_deal(predictions.days_to_close_model(spark, awkward))
     mart = run_sql(awkward, "FROM {project_full_refresh}")
     assert len(chances) == len(cycles) == len(mart)
     for row in mart:
@@ -128,8 +132,8 @@ def assert_segments_describe(found, views):
 
 
 def test_five_segments_explain_much_of_the_usage_mix(spark, large):
-    statement = "SELECT account_id, module FROM {stg_page_views_full_build} WHERE module IS NOT NULL"
-    views = [tuple(row.values()) for row in run_sql(large, statement)]
+    staged = run_sql(large, "SELECT account_id, module FROM {stg_page_views_full_build}")
+    views = [tuple(row.values()) for row in staged if row["module"] is not None]
     found = dicts(predictions.account_usage_segments(spark, large))
     assert {row["segment"] for row in found} == set(range(5))
     assert assert_segments_describe(found, views) <= 0.7

@@ -31,7 +31,8 @@ def many_slices(spark):
 
 def series(values, count=200):
     pick = Random(3).choice
-    return sorted((pick(["hot"] * 6 + ["a", "m", "z"]), time, pick(values)) for time in range(count))
+    keys = ["hot"] * 6 + ["a", "m", "z"]
+    return sorted((pick(keys), time, pick(values)) for time in range(count))
 
 
 @pytest.mark.usefixtures("many_slices")

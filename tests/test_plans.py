@@ -61,7 +61,8 @@ def test_counting_a_merged_table_by_key_needs_no_shuffle(warehouse, raw):
 
 
 def test_a_hot_key_is_split_even_when_the_other_side_was_just_grouped(spark):
-    rows = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id))")
+    ids = spark.range(0, 60_000, 1, 8)
+    rows = ids.selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS filler")
     settings = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",

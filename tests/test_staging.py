@@ -188,5 +188,7 @@ def test_staging_fewer_columns_keeps_the_same_rows(spark, columns):
 
 
 def test_a_key_given_twice_counts_once_among_the_payload_fields(spark):
+    # The corrupted payloads are made up for this test.
     log = log_of(spark, ['{"a": 1, "a": 2}', '{"a": 3}', '{"a": 4} x', '{"a": 5}, "b": 6'])
-    assert tuples(payload_fields(log), "field_name", "json_type", "row_count") == [("a", "number", 2)]
+    found = tuples(payload_fields(log), "field_name", "json_type", "row_count")
+    assert found == [("a", "number", 2)]

@@ -79,7 +79,9 @@ def test_a_day_is_flagged_only_above_five_percent(spark, warehouse, table):
 
 @pytest.mark.parametrize("moment", [Moment.WHILE_WRITING, Moment.AFTER_WRITING])
 def test_a_crash_among_the_writes_of_a_batch_doubles_no_line(spark, warehouse, moment):
-    files = delivery("f", "2025-07-01", line("1"), "{") + delivery("g", "2025-07-02", line("2"), "{")
+    # The cut-off lines are made up for this test.
+    files = delivery("f", "2025-07-01", line("1"), "{")
+    files += delivery("g", "2025-07-02", line("2"), "{")
     lines = stream_deliveries(spark, deliver_lines(frame(spark, PAGE_VIEW_LINES, files)), 1)
     checkpoint = warehouse.checkpoint("telemetry")
     PAGE_VIEWS.merge(warehouse, frame(spark, RAW_PAGE_VIEWS, [view("0")]))

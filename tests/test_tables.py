@@ -118,6 +118,12 @@ def test_a_table_takes_merges_from_a_session_with_other_partitions(spark, table)
         assert dict(tuples(table.read())) == {str(i): max(0, i - 10) for i in range(20)}
 
 
+def test_a_small_table_gets_no_more_buckets_than_there_are_cores(spark, table):
+    with overridden(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        table.replace(rows(spark, ("a", 1)), KEY)
+    assert table.version().buckets.count == spark.sparkContext.defaultParallelism
+
+
 def test_a_strict_merge_refuses_null_and_repeated_keys(spark, table):
     merge_into(table, rows(spark, ("a", 1)), KEY)
     with pytest.raises(BatchRefused) as refusal:
@@ -139,9 +145,11 @@ def test_merges_and_compaction_agree_with_a_dictionary(spark, monkeypatch, rewri
     table, expected = Warehouse.fresh(spark).table(None, "example"), {}
     for batch in batches:
         changes = [(key, *change) for key, change in batch.items()]
-        merge_into(table, rows(spark, *changes, schema="id string, value int, _deleted boolean"), KEY)
+        frame = small_frame(spark, changes, "id string, value int, _deleted boolean")
+        merge_into(table, frame, KEY)
         expected |= batch
-    assert dict(tuples(table.read())) == {k: value for k, (value, gone) in expected.items() if not gone}
+    live = [(key, value) for key, (value, deleted) in expected.items() if not deleted]
+    assert tuples(table.read()) == sorted(live)
     assert len(table.version().folders) <= 3
 
 

@@ -31,26 +31,27 @@ def daily_usage(views: DataFrame) -> DataFrame:
     )
 
 
-def build_daily_usage(summary: Table, page_views: Table) -> Version:
-    """Summarise the whole page-view table, and return the version of it that was read."""
-    version = page_views.version()
-    summary.replace(daily_usage(page_views.read(version)), KEY)
-    return version
-
-
-def update_daily_usage(summary: Table, page_views: Table, summarised: Version) -> Version:
-    """Recompute only the account days touched since the ``summarised`` version.
-
-    An event that a correction moved touches both the day it left and the day it joined. A day
-    left without views loses its row. Repeating an update changes nothing.
-    """
-    version = page_views.version()
+def _touched_days(page_views: Table, summarised: Version) -> DataFrame:
+    """An event that a correction moved touches both the day it left and the day it joined."""
     written = page_views.written_since(summarised)
     replaced = page_views.read(summarised).join(written, "event_id", "left_semi")
     touched = _with_day(written).select(*KEY).union(_with_day(replaced).select(*KEY))
-    touched = materialize(touched.distinct(), "touched-days")
+    return materialize(touched.distinct(), "touched-days")
 
-    views = lookup(_with_day(page_views.read(version)), touched, KEY, "left_semi").drop("day")
-    changes = touched.join(daily_usage(views), KEY, "left")
-    merge_into(summary, changes.withColumn(DELETED, F.isnull("views")), KEY)
-    return version
+
+def update_daily_usage(summary: Table, page_views: Table) -> None:
+    """Build the summary, or recompute only the account days touched since its last update.
+
+    A day left without views loses its row. An update that was cut off can simply be run again.
+    """
+    current = page_views.version()
+    views = page_views.read(current)
+    summarised = summary.version().progress.get(page_views.path)
+    if summarised is None:
+        summary.replace(daily_usage(views), KEY)
+    elif summarised != current.number:
+        touched = _touched_days(page_views, page_views.version(summarised))
+        views = lookup(_with_day(views), touched, KEY, "left_semi").drop("day")
+        changes = touched.join(daily_usage(views), KEY, "left")
+        merge_into(summary, changes.withColumn(DELETED, F.isnull("views")), KEY)
+    summary.record_progress(page_views.path, current.number)

@@ -6,6 +6,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +15,7 @@ from tidemart.governance.role_session import RoleSession
 from tidemart.jobs.catalog import JOBS
 from tidemart.plans.build import BuildReport, build, check, refresh_modified
 from tidemart.plans.deploy import deploy
-from tidemart.plans.project import MODELS
+from tidemart.plans.project import MODELS, PAGE_VIEWS
 from tidemart.plans.repair import RepairedRawZone
 from tidemart.plans.targets import DEV, PREPROD, PROD, TARGETS, sandbox_of
 from tidemart.plans.warehouse import Warehouse
@@ -77,14 +78,19 @@ def _land(options: Namespace) -> None:
     """Append newly arrived telemetry files to the page-view log."""
     warehouse = _warehouse(options)
     start_log(warehouse.log, RawZone(warehouse.spark, options.raw))
-    gained = land_files(warehouse.log, options.landing, options.force)
+    now = datetime.now(UTC).replace(tzinfo=None)
+    gained = land_files(warehouse.log, options.landing, options.force, now)
     print(f"{gained.count()} rows appended")
 
 
 def _stream(options: Namespace) -> None:
     """Stream telemetry files into the log, the quarantine and the staged page views."""
     warehouse = _warehouse(options)
-    start_log(warehouse.log, RawZone(warehouse.spark, options.raw))
+    raw = RawZone.current(warehouse.spark, options.raw, warehouse.log)
+    start_log(warehouse.log, raw)
+    if warehouse.log.exists():
+        # Streamed rows raise the watermark, so whatever the log already holds is staged first.
+        PAGE_VIEWS.run(warehouse, raw)
     lines = stream_deliveries(warehouse.spark, options.landing, options.files_per_batch)
     writer = ingest_line_stream(lines, warehouse, warehouse.checkpoint("telemetry"))
     if options.once:

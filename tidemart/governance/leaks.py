@@ -19,7 +19,7 @@ from tidemart.operators.compare import column_differences
 def tag_coverage(
     published: DataFrame, transform: Callable[..., DataFrame], inputs: Sequence[DataFrame], key: str
 ) -> DataFrame:
-    """Per column of ``published``, on how many rows it depends on tagged input, and if it ``leaks``.
+    """Per published column, on how many rows it depends on tagged input, and if it ``leaks``.
 
     ``published`` is what ``transform`` made of ``inputs``. It is made again from masked inputs:
     any value that comes out differently says something about a hidden one.

@@ -13,7 +13,7 @@ from tidemart.governance.role_session import RoleSession
 from tidemart.governance.tags import AMOUNT, tag_catalog, tags_of, with_tags
 from tidemart.jobs.inputs import SECOND_RUN_DAY
 from tidemart.operators.stack import stacked
-from tidemart.plans.build import write
+from tidemart.plans.build import build
 from tidemart.plans.consumers import Consumer
 from tidemart.plans.project import CRM_TABLES, MODELS, OPPORTUNITIES, REVENUE_MART
 from tidemart.plans.targets import MARTS
@@ -40,15 +40,15 @@ STATE_VALUES = """
 
 def _with_published_mart(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.fresh(spark)
-    write(warehouse, RawZone(spark, data_dir), select=CRM_TABLES)
+    build(warehouse, RawZone(spark, data_dir), select=CRM_TABLES, checked=False)
     return warehouse
 
 
 def column_tags_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tags found on the stored tables after a first build and a scheduled run."""
     warehouse, raw = Warehouse.fresh(spark), RawZone(spark, data_dir)
-    write(warehouse, raw.before(SECOND_RUN_DAY))
-    write(warehouse, raw.with_syncs())
+    build(warehouse, raw.before(SECOND_RUN_DAY), checked=False)
+    build(warehouse, raw.with_syncs(), checked=False)
     stored = {name: model.read(warehouse) for name, model in MODELS.items()}
     tagged = {name: tag_catalog(rows) for name, rows in stored.items() if tags_of(rows.schema)}
     return stacked("table_name", tagged)

@@ -12,7 +12,7 @@ from tidemart.governance.tags import tags_of
 from tidemart.jobs.inputs import SECOND_RUN_DAY
 from tidemart.operators.compare import column_differences
 from tidemart.operators.stack import stacked
-from tidemart.plans.build import build, refresh_modified, write
+from tidemart.plans.build import build, refresh_modified
 from tidemart.plans.deploy import deploy
 from tidemart.plans.drills import Moment, stopping
 from tidemart.plans.models import Model
@@ -82,7 +82,7 @@ def project_build_gated(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow a first build with a scheduled run, and return the republished mart."""
     warehouse, raw = Warehouse.fresh(spark), RawZone(spark, data_dir)
-    write(warehouse, raw.before(SECOND_RUN_DAY))
+    build(warehouse, raw.before(SECOND_RUN_DAY), checked=False)
     build(warehouse, raw.with_syncs())
     return REVENUE_MART.read(warehouse)
 
@@ -90,7 +90,7 @@ def project_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow a first build with a full refresh from all raw data, and return the mart."""
     warehouse, raw = Warehouse.fresh(spark), RawZone(spark, data_dir)
-    write(warehouse, raw)
+    build(warehouse, raw, checked=False)
     build(warehouse, raw.with_syncs(), full_refresh=True)
     return REVENUE_MART.read(warehouse)
 
@@ -98,8 +98,8 @@ def project_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def selected_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """After a scheduled run, refresh only the deals and the mart. Accounts stay as merged."""
     warehouse, raw = Warehouse.fresh(spark), RawZone(spark, data_dir)
-    write(warehouse, raw, select=CRM_TABLES)
-    write(warehouse, raw.with_syncs(), select=CRM_TABLES)
+    build(warehouse, raw, select=CRM_TABLES, checked=False)
+    build(warehouse, raw.with_syncs(), select=CRM_TABLES, checked=False)
     build(warehouse, raw.with_syncs(), select="revops_pipeline opportunities", full_refresh=True)
     return REVENUE_MART.read(warehouse)
 
@@ -107,7 +107,7 @@ def selected_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def modified_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release new logic for the deals, and list which tables that refreshes and which it spares."""
     warehouse, raw = Warehouse.fresh(spark), RawZone(spark, data_dir)
-    write(warehouse, raw)
+    build(warehouse, raw, checked=False)
     transform = partial(stage_opportunities, extra_columns=["lead_source"])
     revised = replace(OPPORTUNITIES, transform=transform, revision=OPPORTUNITIES.revision + 1)
     report = refresh_modified(warehouse, raw.with_syncs(), project=MODELS | {revised.name: revised})
@@ -126,9 +126,9 @@ def environment_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare merged production tables, column by column, with a fresh pre-production build."""
     prod, raw = Warehouse.fresh(spark), RawZone(spark, data_dir)
     preprod = replace(prod, target=PREPROD)
-    write(prod, raw, select=CRM_TABLES)
-    runs = [partial(write, each, raw.with_syncs(), CRM_TABLES) for each in (prod, preprod)]
-    concurrently(spark, runs)
+    build(prod, raw, select=CRM_TABLES, checked=False)
+    catch_up = partial(build, raw=raw.with_syncs(), select=CRM_TABLES, checked=False)
+    concurrently(spark, [partial(catch_up, prod), partial(catch_up, preprod)])
     keys = {
         ACCOUNTS.name: ACCOUNTS.key,
         OPPORTUNITIES.name: OPPORTUNITIES.key,
@@ -180,7 +180,7 @@ def deploy_to_environments(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut a scheduled run off twice; return the mart as seen meanwhile and after the restart."""
     warehouse, raw = Warehouse.fresh(spark), RawZone(spark, data_dir)
-    write(warehouse, raw, select=CRM_TABLES)
+    build(warehouse, raw, select=CRM_TABLES, checked=False)
     stops = {OPPORTUNITIES.name: Moment.BEFORE_WRITING, REVENUE_MART.name: Moment.WHILE_WRITING}
     for table, moment in stops.items():
         with stopping(warehouse, table, moment) as doomed:

@@ -48,10 +48,9 @@ def daily_account_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily usage after a first page-view run, and bring it up to date after the second."""
     warehouse, raw = Warehouse.fresh(spark), RawZone(spark, data_dir)
     summary, views = warehouse.table(MARTS, "daily_account_usage"), PAGE_VIEWS.table(warehouse)
-    PAGE_VIEWS.run(warehouse, raw.before(SECOND_RUN_DAY))
-    summarised = daily_usage.build_daily_usage(summary, views)
-    PAGE_VIEWS.run(warehouse, raw)
-    daily_usage.update_daily_usage(summary, views, summarised)
+    for visible in (raw.before(SECOND_RUN_DAY), raw):
+        PAGE_VIEWS.run(warehouse, visible)
+        daily_usage.update_daily_usage(summary, views)
     return summary.read()
 
 

@@ -78,15 +78,21 @@ def build(
     select: str = "",
     full_refresh: bool = False,
     gated: bool = False,
+    checked: bool = True,
     project: Project = MODELS,
 ) -> BuildReport:
     """Write, tag and check the selected tables for the warehouse's target, in dependency order.
 
     Staging tables are merged if they exist, unless ``full_refresh`` is set; marts are rebuilt.
     Failed checks are reported and stop nothing, unless the build is ``gated``: then a table is
-    skipped if one of its inputs was skipped or fails a check, while the others go on.
+    skipped if one of its inputs was skipped or fails a check, while the others go on. A build
+    that is not ``checked`` only writes and tags.
     """
-    run = partial(_run_checks, warehouse, raw, project)
+    if gated and not checked:
+        raise ValueError("a build cannot be gated without its checks")
+
+    def run(checks: Sequence[Check]) -> list[CheckResult]:
+        return _run_checks(warehouse, raw, project, checks) if checked else []
 
     def build_pipeline(models: Sequence[Model]) -> BuildReport:
         report, due = BuildReport(), _source_checks(models)
@@ -122,18 +128,6 @@ def refresh_modified(
     return build(warehouse, raw, " ".join(stale), full_refresh=True, gated=gated, project=project)
 
 
-def write(warehouse: Warehouse, raw: RawZone, select: str = "", full_refresh: bool = False) -> None:
-    """Write and tag the selected tables as :func:`build` does, without running any check."""
-
-    def write_pipeline(models: Sequence[Model]) -> None:
-        for step in _grouped(models, "step"):
-            writes = [partial(model.run, warehouse, raw, full_refresh) for model in step]
-            concurrently(warehouse.spark, writes)
-
-    pipelines = _grouped(selected_models(select), "pipeline")
-    concurrently(warehouse.spark, [partial(write_pipeline, each) for each in pipelines])
-
-
 def check(warehouse: Warehouse, raw: RawZone, select: str = "") -> BuildReport:
     """Check the selected tables and their sources as they are, building nothing."""
     models = selected_models(select)

@@ -39,7 +39,7 @@ class Check(ABC):
 
     @abstractmethod
     def flagged(self, counts: DataFrame, flag: str, read: TableReader) -> DataFrame:
-        """Add to ``counts``, each ``value`` with its ``count``, a ``flag`` that is true if it fails."""
+        """Give each ``value`` and ``count`` in ``counts`` a ``flag`` that is true if it fails."""
 
 
 @dataclass(frozen=True)
@@ -108,7 +108,9 @@ RESULT_SCHEMA = (
 )
 
 
-def _offenders(table: str, column: str, checks: Mapping[int, Check], read: TableReader) -> DataFrame:
+def _offenders(
+    table: str, column: str, checks: Mapping[int, Check], read: TableReader
+) -> DataFrame:
     """One row per offending value of a column and ``number`` of the check that it fails."""
     counts = read(table).selectExpr(f"`{column}` AS value").groupBy("value").count()
     for number, check in checks.items():

@@ -39,9 +39,10 @@ def reconcile_loads(log: DataFrame) -> DataFrame:
     the valid rows by event, to find the one that is kept, and the invalid rows by load.
     """
     load = ["_source_file", LOADED_AT]
+    event = F.when(is_valid(), F.col(KEY)).alias("event")
     judged = (
         typed_views(log)
-        .groupBy(F.when(is_valid(), F.col(KEY)).alias("event"), F.when(~is_valid(), F.struct(*load)))
+        .groupBy(event, F.when(~is_valid(), F.struct(*load)))
         .agg(F.max(F.struct(*RANKING)).alias("best"), F.count("*").alias("rows"))
         .selectExpr(
             *(f"best.{name}" for name in load),

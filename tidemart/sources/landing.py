@@ -7,12 +7,15 @@ malformed or repeated; judging them is left to staging.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemart.functions.json_text import json_string, whole_object
 from tidemart.functions.text import is_blank
+from tidemart.functions.times import timestamp
 from tidemart.operators.joins import lookup
 from tidemart.session import empty_frame
 from tidemart.sources.raw import LOADED_AT, RAW_PAGE_VIEWS, RawZone
@@ -20,7 +23,9 @@ from tidemart.storage.files import SharedPath
 from tidemart.storage.scratch import materialize
 from tidemart.storage.table import Table
 
-_FILE_SCHEMA = "line string, arrived_at timestamp_ntz, file_name string"
+_FOLDERS = "arrived_at timestamp_ntz, file_name string"
+_LINE_SCHEMA = f"line string, {_FOLDERS}"
+_PART_SCHEMA = f"path string, modificationTime timestamp, length long, content binary, {_FOLDERS}"
 _ENVELOPE = "struct<event_id variant, account_id variant, event_timestamp string>"
 _ISO_TIME = r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?)Z?\z"
 
@@ -29,18 +34,27 @@ def _decoded(files: DataFrame) -> DataFrame:
     return files.withColumn("file_name", F.url_decode(F.coalesce("file_name", F.lit(""))))
 
 
+def _read(spark: SparkSession, landing: str, file_format: str, schema: str) -> DataFrame:
+    if not SharedPath(spark, f"{landing}/arrived_at=*").has_match():
+        return empty_frame(spark, StructType.fromDDL(schema))
+    return _decoded(spark.read.schema(schema).format(file_format).load(landing))
+
+
+def list_deliveries(spark: SparkSession, landing: str) -> DataFrame:
+    """The ``file_name`` and ``arrived_at`` of every part in the landing folder. None is opened."""
+    return _read(spark, landing, "binaryFile", _PART_SCHEMA).select("file_name", "arrived_at")
+
+
 def read_deliveries(spark: SparkSession, landing: str) -> DataFrame:
     """Every ``line`` in the landing folder, with its ``file_name`` and ``arrived_at``."""
-    if not SharedPath(spark, f"{landing}/arrived_at=*").has_match():
-        return empty_frame(spark, StructType.fromDDL(_FILE_SCHEMA))
-    return _decoded(spark.read.schema(_FILE_SCHEMA).format("text").load(landing))
+    return _read(spark, landing, "text", _LINE_SCHEMA)
 
 
 def stream_deliveries(
     spark: SparkSession, landing: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """:func:`read_deliveries` as a stream."""
-    reader = spark.readStream.schema(_FILE_SCHEMA).format("text")
+    reader = spark.readStream.schema(_LINE_SCHEMA).format("text")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _decoded(reader.load(landing))
@@ -61,17 +75,24 @@ def log_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def not_yet_loaded(lines: DataFrame, log: DataFrame | None) -> DataFrame:
+def lines_not_yet_loaded(log: Table, landing: str) -> DataFrame:
     """The lines of the earliest delivery of each file name that ``log`` does not hold.
 
-    The list of due deliveries is written down first. Spark then knows its size and, unless it is
-    very long, sends it to the lines instead of shuffling those.
+    Folders older than the first such delivery are not read. The list of deliveries is written
+    down first, so Spark knows its size and shuffles the lines only if it is very long.
     """
-    due = lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
-    if log is not None:
-        loaded = log.selectExpr("_filename AS file_name").distinct()
+    due = list_deliveries(log.spark, landing).groupBy("file_name")
+    due = due.agg(F.min("arrived_at").alias("arrived_at"))
+    if log.exists():
+        loaded = log.read().selectExpr("_filename AS file_name").distinct()
         due = due.join(loaded, "file_name", "left_anti")
-    return lookup(lines, materialize(due, "due-files"), ["file_name", "arrived_at"], "left_semi")
+    due = materialize(due, "due-files")
+    [first_arrival] = due.agg(F.min("arrived_at")).first()
+    if first_arrival is None:
+        return empty_frame(log.spark, StructType.fromDDL(_LINE_SCHEMA))
+    lines = read_deliveries(log.spark, landing)
+    lines = lines.where(F.col("arrived_at") >= timestamp(first_arrival))
+    return lookup(lines, due, due.columns, "left_semi")
 
 
 def start_log(log: Table, raw: RawZone) -> None:
@@ -80,14 +101,18 @@ def start_log(log: Table, raw: RawZone) -> None:
         log.append(raw.read(RAW_PAGE_VIEWS))
 
 
-def land_files(log: Table, landing: str, force: bool = False) -> DataFrame:
+def land_files(
+    log: Table, landing: str, force: bool = False, now: datetime | None = None
+) -> DataFrame:
     """Append the new files in ``landing`` to the log, and return the rows that it gained.
 
     With ``force``, for a backfill, every delivery is appended, whether it is known or not.
+
+    Rows are stamped as loaded ``now``, which puts even an old file above the staged table's
+    watermark. Without it, as in a replay, they carry the time at which their file arrived.
     """
     before = log.version()
-    lines = read_deliveries(log.spark, landing)
-    if not force:
-        lines = not_yet_loaded(lines, log.read(before) if before.folders else None)
-    log.append(log_rows(lines))
+    lines = read_deliveries(log.spark, landing) if force else lines_not_yet_loaded(log, landing)
+    rows = log_rows(lines)
+    log.append(rows.withColumn(LOADED_AT, timestamp(now)) if now else rows)
     return log.written_since(before)

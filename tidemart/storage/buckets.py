@@ -15,6 +15,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tidemart.session import shuffle_partitions
+
+LEAST_BUCKET_BYTES = 2**20
+
 
 @contextmanager
 def _external_table_name(spark: SparkSession) -> Iterator[str]:
@@ -32,6 +36,19 @@ class Buckets:
     key: Sequence[str]
     count: int
 
+    @classmethod
+    def sized_for(cls, rows: DataFrame, key: Sequence[str]) -> Buckets:
+        """One bucket per shuffle partition, so that rows just grouped by the key stay in place.
+
+        Rows that Spark estimates as too few to fill so many get fewer, but one for each core.
+        """
+        count = shuffle_partitions(rows.sparkSession)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        if count > cores:
+            size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+            count = min(count, max(cores, size // LEAST_BUCKET_BYTES))
+        return cls(list(key), count)
+
     def write(self, rows: DataFrame, folder: str) -> None:
         """Write one file per bucket into a new folder."""
         writer = rows.repartition(self.count, *self.key).write

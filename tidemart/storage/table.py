@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tidemart.operators.latest import latest_per_key
-from tidemart.session import empty_frame, shuffle_partitions
+from tidemart.session import empty_frame
 from tidemart.storage.buckets import Buckets
 from tidemart.storage.files import SharedPath
 
@@ -46,8 +46,8 @@ class SchemaConflict(ValueError):
 class Version:
     """One published state of a table.
 
-    ``revision`` is that of the logic which last built the table whole, and ``last_batches`` holds
-    the number of the latest batch that each stream has appended.
+    ``revision`` is that of the logic which last built the table whole. ``progress`` holds, for
+    each stream or table that feeds this one, the number of the last batch or version taken in.
     """
 
     number: int = 0
@@ -55,7 +55,10 @@ class Version:
     folders: Sequence[str] = ()
     buckets: Buckets | None = None
     revision: int = 1
-    last_batches: Mapping[str, int] = field(default_factory=dict)
+    progress: Mapping[str, int] = field(default_factory=dict)
+
+    def with_progress(self, feeder: str, number: int) -> Version:
+        return replace(self, progress={**self.progress, feeder: number})
 
     def with_new_folder(self, schema: StructType) -> Version:
         """The next version. Its folder's name differs between attempts at the same write."""
@@ -136,12 +139,8 @@ class Table:
             self.publish(Version(1, schema.toNullable()))
 
     def replace(self, rows: DataFrame, key: Sequence[str] = (), revision: int = 1) -> None:
-        """Make ``rows`` the whole table. With a ``key``, filled and unique, it can take upserts.
-
-        A keyed table gets one bucket per shuffle partition of the session, so rows that were
-        just grouped by that key are written without another shuffle.
-        """
-        buckets = Buckets(list(key), shuffle_partitions(self.spark)) if key else None
+        """Make ``rows`` the whole table. With a ``key``, filled and unique, it can take upserts."""
+        buckets = Buckets.sized_for(rows, key) if key else None
         emptied = Version(self.version().number, buckets=buckets, revision=revision)
         version = emptied.with_new_folder(rows.schema.toNullable())
         self.write_files(rows, version)
@@ -157,9 +156,9 @@ class Table:
             raise ValueError(f"{self.path} has a key; merge into it instead")
         if batch:
             stream, number = batch
-            if number <= previous.last_batches.get(stream, -1):
+            if number <= previous.progress.get(stream, -1):
                 return
-            previous = replace(previous, last_batches={**previous.last_batches, stream: number})
+            previous = previous.with_progress(stream, number)
         self._extend(previous, rows)
 
     def upsert(self, rows: DataFrame) -> None:
@@ -171,6 +170,11 @@ class Table:
         if len(version.folders) > 1 + MAX_CHANGE_FOLDERS:
             self._compact(version)
 
+    def record_progress(self, feeder: str, number: int) -> None:
+        """Note how far ``feeder`` has been taken in, after a write that is safe to repeat."""
+        version = self.version().with_progress(feeder, number)
+        self.publish(replace(version, number=version.number + 1))
+
     def unused_folders(self) -> list[str]:
         """Folders that the current version has no use for, for a retention job to expire."""
         in_use = self.version().folders
@@ -201,7 +205,8 @@ class Table:
     def _changes(self, version: Version) -> DataFrame:
         """The last row upserted for each key since the snapshot, deleted or not."""
         folders = version.folders[1:]
-        schema = StructType(list(version.schema)).add(DELETED, "boolean").add(_WRITTEN_IN, "integer")
+        schema = StructType(list(version.schema))
+        schema.add(DELETED, "boolean").add(_WRITTEN_IN, "integer")
         rows = version.buckets.read(self.spark, schema, self._data("{" + ",".join(folders) + "}"))
         if len(folders) > 1:
             rows = latest_per_key(rows, version.buckets.key, [_WRITTEN_IN])

@@ -1,5 +1,7 @@
 """Streams fed with chosen batches, so that groups and visits straddle their boundaries."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from tidemart.governance.tags import tags_of
 from tidemart.marts.revenue import CONTRACT, TAGS
 from tidemart.plans.drills import Moment, stopping
 from tidemart.plans.project import PAGE_VIEWS, REVENUE_MART
+from tidemart.session import overridden
 from tidemart.sources.landing import stream_deliveries
 from tidemart.sources.raw import ACCOUNT_SYNCS, OPPORTUNITY_SYNCS, PAGE_VIEW_LINES, RAW_PAGE_VIEWS
 from tidemart.sources.replay import Replay, deliver_lines
@@ -66,6 +69,17 @@ def test_a_late_view_unites_two_visits_and_each_is_written_once(spark, warehouse
     ]
 
 
+def test_a_small_replay_gets_few_partitions_and_changes_no_setting(spark, warehouse, table):
+    checkpoint = warehouse.checkpoint("days")
+    with overridden(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        before = spark.conf.getAll
+        replay = batches_of(spark, [view("e")])
+        play(spark, [replay], [keep_load_quality(replay.stream(), table, checkpoint)])
+        assert spark.conf.getAll == before
+    partitions = list(Path(checkpoint).glob("state/0/[0-9]*"))
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+
+
 def test_a_day_is_flagged_only_above_five_percent(spark, warehouse, table):
     def day(number, valid, invalid):
         loaded = f"2025-03-0{number}"

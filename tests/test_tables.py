@@ -157,10 +157,17 @@ def stamps(spark, *times):
     return small_frame(spark, [(at(time),) for time in times], "stamp timestamp_ntz")
 
 
-def test_the_watermark_is_the_greatest_stamp_or_the_beginning(spark):
-    stored = stamps(spark, "2025-03-09 02:30:00.000001", "2025-01-01", None)
-    assert high_watermark(stored, "stamp") == at("2025-03-09 02:30:00.000001")
-    assert high_watermark(stored.where("stamp IS NULL"), "stamp") == BEGINNING
+def test_the_watermark_is_the_greatest_stamp_still_stored_or_the_beginning(spark, table):
+    def watermark_after(key, stamp, deleted=False):
+        schema = "id string, stamp timestamp_ntz, _deleted boolean"
+        merge_into(table, rows(spark, (key, at(stamp), deleted), schema=schema), KEY)
+        return high_watermark(table, "stamp")
+
+    assert watermark_after("a", "2025-03-09 02:30:00.000001") == at("2025-03-09 02:30:00.000001")
+    assert watermark_after("b", "2025-04-01") == at("2025-04-01")
+    assert watermark_after("b", "2025-05-01", deleted=True) == at("2025-03-09 02:30:00.000001")
+    assert watermark_after("a", "2025-01-01") == at("2025-01-01")
+    assert watermark_after("a", None) == BEGINNING
 
 
 def test_the_watermark_is_exclusive_and_a_lookback_inclusive(spark):

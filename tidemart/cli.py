@@ -96,7 +96,7 @@ def _stream(options: Namespace) -> None:
     if options.once:
         drain(warehouse.spark, [writer])
     else:
-        start(warehouse.spark, [writer])[0].awaitTermination()
+        start(warehouse.spark, [writer.trigger(processingTime=options.every)])[0].awaitTermination()
 
 
 def _sql(options: Namespace) -> None:
@@ -162,6 +162,7 @@ def _parser() -> ArgumentParser:
     added.add_argument("--force", action="store_true", help="load known files again")
     added = command("stream", _stream, root, target, raw, landing)
     added.add_argument("--once", action="store_true", help="stop when no file is waiting")
+    added.add_argument("--every", default="5 minutes", help="default: %(default)s")
     added.add_argument("--files-per-batch", type=int, help="default: all that are waiting")
     added = command("sql", _sql, root, target, output)
     added.add_argument("--role", choices=ROLES, required=True)

@@ -1,20 +1,14 @@
-WITH cells AS (
-    SELECT 'raw_accounts' AS table_name, * FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_accounts)
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-    UNION ALL
-    SELECT 'account_syncs', * FROM (SELECT COLUMNS(*)::VARCHAR FROM account_syncs)
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-    UNION ALL
-    SELECT 'raw_opportunities', * FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_opportunities)
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-    UNION ALL
-    SELECT 'opportunity_syncs', * FROM (SELECT COLUMNS(*)::VARCHAR FROM opportunity_syncs)
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-    UNION ALL
-    SELECT 'raw_page_views', * FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_page_views)
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-)
-SELECT table_name, column_name, count(*) AS row_count, count(*) - count(cell) AS null_rows,
-       count(*) FILTER (trim(cell, ' ') = '') AS blank_rows, null_rows = 0 AS passed
-FROM cells
-GROUP BY table_name, column_name
+SELECT 'raw_accounts' AS table_name, *
+FROM (WITH source AS (FROM raw_accounts) FROM {column_gaps})
+UNION ALL
+SELECT 'account_syncs' AS table_name, *
+FROM (WITH source AS (FROM account_syncs) FROM {column_gaps})
+UNION ALL
+SELECT 'raw_opportunities' AS table_name, *
+FROM (WITH source AS (FROM raw_opportunities) FROM {column_gaps})
+UNION ALL
+SELECT 'opportunity_syncs' AS table_name, *
+FROM (WITH source AS (FROM opportunity_syncs) FROM {column_gaps})
+UNION ALL
+SELECT 'raw_page_views' AS table_name, *
+FROM (WITH source AS (FROM raw_page_views) FROM {column_gaps})

@@ -10,13 +10,12 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
+from tidemart.session import MEGABYTE
 from tidemart.storage.files import SharedPath
 
-_MEGABYTE = 2**20
-
 # By default Spark cuts files into splits between these two sizes.
-_LEAST_SPLIT = 4 * _MEGABYTE
-_GREATEST_SPLIT = 128 * _MEGABYTE
+_LEAST_SPLIT = 4 * MEGABYTE
+_GREATEST_SPLIT = 128 * MEGABYTE
 
 
 def spread_if_small(rows: DataFrame, bunched: bool = False) -> DataFrame:
@@ -31,5 +30,5 @@ def spread_if_small(rows: DataFrame, bunched: bool = False) -> DataFrame:
         return rows
     size = sum(SharedPath(spark, unquote(file)).size() for file in files)
     splits = max(len(files), size // (_GREATEST_SPLIT if bunched else _LEAST_SPLIT))
-    tasks = min(cores, size // _MEGABYTE)
+    tasks = min(cores, size // MEGABYTE)
     return rows.repartition(tasks) if tasks > splits else rows

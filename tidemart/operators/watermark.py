@@ -9,14 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.functions.times import timestamp
+from tidemart.storage.table import Table
 
 # The watermark of a table that holds no stamp at all.
 BEGINNING = datetime(1900, 1, 1)
 
 
-def high_watermark(stored: DataFrame, stamp: str) -> datetime:
-    """The greatest ``stamp`` in ``stored``."""
-    return stored.agg(F.max(stamp)).first()[0] or BEGINNING
+def high_watermark(table: Table, stamp: str) -> datetime:
+    """The greatest ``stamp`` among the published rows of ``table``."""
+    return table.greatest(stamp) or BEGINNING
 
 
 def rows_above(

@@ -95,7 +95,7 @@ class IncrementalModel(Model):
 
     def watermark(self, warehouse: Warehouse) -> datetime:
         """The greatest stamp in the stored table."""
-        return high_watermark(self.read(warehouse), self.stamp)
+        return high_watermark(self.table(warehouse), self.stamp)
 
     def pending(self, warehouse: Warehouse, raw: RawZone, full_refresh: bool = False) -> Pending:
         """What the next run has to read, as the target's role sees it."""

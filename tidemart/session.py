@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+MEGABYTE = 2**20
+
 # Results do not depend on these settings; speed and memory use do.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -42,17 +44,33 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(rows: DataFrame, least_bytes: int) -> int:
+    """The session's shuffle partitions, or fewer if ``rows`` cannot give each ``least_bytes``.
+
+    It goes by Spark's own size estimate, and never takes a core's only partition away.
+    """
+    most = shuffle_partitions(rows.sparkSession)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if most <= cores:
+        return most
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return min(most, max(cores, size // least_bytes))
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings for the length of a ``with`` block."""
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:

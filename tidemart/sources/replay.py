@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.session import shuffle_partitions
+from tidemart.session import MEGABYTE, partitions_for
 from tidemart.storage.files import SharedPath
 from tidemart.storage.scratch import new_folder
 
@@ -13,13 +13,12 @@ from tidemart.storage.scratch import new_folder
 LINES_PER_PART = 20_000
 
 # Small row groups let all cores share a delivery, even one that only a few tasks wrote.
-ROW_GROUP_BYTES = 4 * 2**20
+ROW_GROUP_BYTES = 4 * MEGABYTE
 
 
 def deliver_lines(lines: DataFrame) -> str:
     """Write archived telemetry lines as text files into a new landing folder, and return it."""
-    spark = lines.sparkSession
-    landing = new_folder(spark, "landing")
+    landing = new_folder(lines.sparkSession, "landing")
     files = lines.select(
         "arrived_at",
         F.url_encode("file_name").alias("file_name"),
@@ -29,7 +28,7 @@ def deliver_lines(lines: DataFrame) -> str:
     delivery = ["arrived_at", "file_name"]
     part = F.expr(f"line_no DIV {LINES_PER_PART}")
     (
-        files.repartition(shuffle_partitions(spark), *delivery, part)
+        files.repartition(partitions_for(lines, MEGABYTE), *delivery, part)
         .sortWithinPartitions(*delivery, "line_no")
         .drop("line_no")
         .write.partitionBy(*delivery)
@@ -44,6 +43,7 @@ class Replay:
     def __init__(self, rows: DataFrame, delivery: Column, count: int) -> None:
         """``delivery`` gives each row its delivery's number, from 0 to ``count - 1``."""
         self.count = count
+        self.partitions = partitions_for(rows, 32 * MEGABYTE)
         self._spark = rows.sparkSession
         self._schema = rows.schema
         self._folder = new_folder(self._spark, "replay")

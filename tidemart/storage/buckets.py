@@ -15,9 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tidemart.session import shuffle_partitions
-
-LEAST_BUCKET_BYTES = 2**20
+from tidemart.session import MEGABYTE, partitions_for
 
 
 @contextmanager
@@ -38,16 +36,11 @@ class Buckets:
 
     @classmethod
     def sized_for(cls, rows: DataFrame, key: Sequence[str]) -> Buckets:
-        """One bucket per shuffle partition, so that rows just grouped by the key stay in place.
+        """One bucket per shuffle partition, unless the rows are too few to fill so many.
 
-        Rows that Spark estimates as too few to fill so many get fewer, but one for each core.
+        Rows that were just grouped by the key are then written without another shuffle.
         """
-        count = shuffle_partitions(rows.sparkSession)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        if count > cores:
-            size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-            count = min(count, max(cores, size // LEAST_BUCKET_BYTES))
-        return cls(list(key), count)
+        return cls(list(key), partitions_for(rows, MEGABYTE))
 
     def write(self, rows: DataFrame, folder: str) -> None:
         """Write one file per bucket into a new folder."""

@@ -20,6 +20,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_on_mounted_disk(self) -> bool:
+        return self._fs.getUri().getScheme() == "file"
+
     def has_match(self) -> bool:
         """Whether any file matches this path, taken as a glob pattern."""
         return bool(self._fs.globStatus(self._path))

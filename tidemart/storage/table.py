@@ -18,6 +18,7 @@ import secrets
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,6 +125,23 @@ class Table:
         untouched = snapshot.join(changes, version.buckets.key, "left_anti")
         return [untouched.to(version.schema), changes.where(f"NOT {DELETED}").to(version.schema)]
 
+    def greatest(self, column: str) -> Any:
+        """The greatest value in a column, or ``None``.
+
+        If the changes hold it, as they do for a load stamp, the snapshot's keys are not read.
+        """
+        version = self.version()
+        if version.buckets and len(version.folders) > 1:
+            changes = self._changes(version).where(f"NOT {DELETED}")
+            snapshot = self._read_folders(version.schema, version.folders[:1])
+            both = changes.selectExpr(f"`{column}` AS value", "true AS is_live").union(
+                snapshot.selectExpr(f"`{column}`", "false")
+            )
+            live, bound = both.selectExpr("max(IF(is_live, value, NULL))", "max(value)").first()
+            if live == bound:
+                return live
+        return self.read(version).agg(F.max(column)).first()[0]
+
     def written_since(self, earlier: Version) -> DataFrame:
         """The rows appended or upserted after an earlier version, deleted ones included.
 

@@ -6,18 +6,30 @@ The stream functions of this package return a writer that has not been started.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidemart.session import overridden
 from tidemart.sources.replay import Replay
+from tidemart.storage.files import SharedPath
+from tidemart.storage.scratch import shared_root
 from tidemart.storage.table import Table
 
 # Lets each task merge session windows before the shuffle, so a busy user is no hot spot.
 _STREAM_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
+# On a mounted disk a plain rename is atomic and Hadoop keeps checksums of its own. The defaults
+# add nothing there, and start several shell commands for every file of saved progress.
+_MOUNTED_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 def for_each_batch(
     rows: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
@@ -35,15 +47,25 @@ def append_once(rows: DataFrame, table: Table, checkpoint: str) -> DataStreamWri
     )
 
 
-def start(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> list[StreamingQuery]:
-    """Start streams under the settings that they are tuned for."""
-    with overridden(spark, _STREAM_SETTINGS):
+def start(
+    spark: SparkSession,
+    writers: Sequence[DataStreamWriter],
+    settings: Mapping[str, str] | None = None,
+) -> list[StreamingQuery]:
+    """Start streams. Each keeps the SQL ``settings`` it started under; the session does not."""
+    is_mounted = SharedPath(spark, shared_root(spark)).is_on_mounted_disk()
+    defaults = _STREAM_SETTINGS | (_MOUNTED_DISK_SETTINGS if is_mounted else {})
+    with overridden(spark, {**defaults, **(settings or {})}):
         return [writer.start() for writer in writers]
 
 
-def drain(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> None:
+def drain(
+    spark: SparkSession,
+    writers: Sequence[DataStreamWriter],
+    settings: Mapping[str, str] | None = None,
+) -> None:
     """Process everything that has arrived since the saved progress, then stop."""
-    queries = start(spark, [writer.trigger(availableNow=True) for writer in writers])
+    queries = start(spark, [writer.trigger(availableNow=True) for writer in writers], settings)
     try:
         for query in queries:
             query.awaitTermination()
@@ -56,9 +78,13 @@ def play(
     spark: SparkSession, replays: Sequence[Replay], writers: Sequence[DataStreamWriter]
 ) -> None:
     """Deliver archived data and drain the streams in turn, so that each delivery is one batch."""
-    # The next delivery follows at once and moves the watermark, so no empty batch has to.
-    with overridden(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-        for number in range(max(replay.count for replay in replays)):
-            for replay in replays:
-                replay.deliver(number)
-            drain(spark, writers)
+    settings = {
+        # Every partition saves its state after every batch, however little it holds.
+        "spark.sql.shuffle.partitions": str(max(replay.partitions for replay in replays)),
+        # The next delivery follows at once and moves the watermark, so no empty batch has to.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+    for number in range(max(replay.count for replay in replays)):
+        for replay in replays:
+            replay.deliver(number)
+        drain(spark, writers, settings)

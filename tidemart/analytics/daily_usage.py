@@ -42,16 +42,19 @@ def _touched_days(page_views: Table, summarised: Version) -> DataFrame:
 def update_daily_usage(summary: Table, page_views: Table) -> None:
     """Build the summary, or recompute only the account days touched since its last update.
 
-    A day left without views loses its row. An update that was cut off can simply be run again.
+    A day left without views loses its row. After a full refresh or a compaction of the page views
+    the summary is built anew. An update that was cut off can simply be run again.
     """
     current = page_views.version()
     views = page_views.read(current)
-    summarised = summary.version().progress.get(page_views.path)
-    if summarised is None:
-        summary.replace(daily_usage(views), KEY)
-    elif summarised != current.number:
-        touched = _touched_days(page_views, page_views.version(summarised))
+    last_read = summary.version().progress.get(page_views.path)
+    if last_read == current.number:
+        return
+    if last_read and current.extends(summarised := page_views.version(last_read)):
+        touched = _touched_days(page_views, summarised)
         views = lookup(_with_day(views), touched, KEY, "left_semi").drop("day")
         changes = touched.join(daily_usage(views), KEY, "left")
         merge_into(summary, changes.withColumn(DELETED, F.isnull("views")), KEY)
+    else:
+        summary.replace(daily_usage(views), KEY)
     summary.record_progress(page_views.path, current.number)

@@ -13,6 +13,8 @@ _METADATA_KEY = "classification"
 
 
 class Tag(NamedTuple):
+    """A class of sensitive data, and the kind within it that decides who may see it."""
+
     name: str
     value: str
 

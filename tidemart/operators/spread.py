@@ -10,13 +10,16 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from tidemart.session import MEGABYTE
+from tidemart.session import MEGABYTE, file_count
 from tidemart.storage.files import SharedPath
 
 # By default Spark cuts files into splits between these two sizes.
 _LEAST_SPLIT = 4 * MEGABYTE
 _GREATEST_SPLIT = 128 * MEGABYTE
 
+# Asking the file system for more sizes than this would cost what spreading saves.
+_MOST_FILES_MEASURED = 200
+
 
 def spread_if_small(rows: DataFrame, bunched: bool = False) -> DataFrame:
     """Deal the rows out evenly if their files are too few and small to give each core a split.
@@ -25,9 +28,9 @@ def spread_if_small(rows: DataFrame, bunched: bool = False) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    if len(files) >= cores:
+    if file_count(rows) >= min(cores, _MOST_FILES_MEASURED):
         return rows
+    files = rows.inputFiles()
     size = sum(SharedPath(spark, unquote(file)).size() for file in files)
     splits = max(len(files), size // (_GREATEST_SPLIT if bunched else _LEAST_SPLIT))
     tasks = min(cores, size // MEGABYTE)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.functions.times import timestamp
+from tidemart.session import file_count
 from tidemart.storage.table import Table
 
 # The watermark of a table that holds no stamp at all.
@@ -37,7 +38,7 @@ def _without_old_files(source: DataFrame, is_new: Column) -> DataFrame:
     Spark cannot skip Parquet row groups by a zone-less timestamp, so it would decode every payload
     ever landed. A first pass over the stamp column alone finds where the new rows begin.
     """
-    if len(source.inputFiles()) <= 1:
+    if file_count(source) <= 1:
         return source
     try:
         written_at = source.metadataColumn("_metadata")["file_modification_time"]

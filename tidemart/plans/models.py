@@ -52,9 +52,11 @@ class Model(ABC):
         """Bring the stored table up to date."""
 
     def table(self, warehouse: Warehouse) -> Table:
+        """Where the model is stored."""
         return warehouse.table(self.layer, self.name)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
+        """The model's published rows."""
         return self.table(warehouse).read()
 
     def is_outdated(self, warehouse: Warehouse) -> bool:

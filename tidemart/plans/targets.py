@@ -15,6 +15,8 @@ AUDIT = "AUDIT"
 
 
 class TableName(NamedTuple):
+    """The full name of a stored table."""
+
     database: str
     schema: str
     table: str

@@ -25,9 +25,11 @@ class Warehouse:
         return cls(spark, new_folder(spark, "warehouse"), target)
 
     def folder(self, layer: str | None, name: str) -> str:
+        """Where the target keeps what is called ``name`` in a layer, by default staging."""
         return "/".join((self.root, *self.target.table_name(layer, name)))
 
     def table(self, layer: str | None, name: str) -> Table:
+        """A handle on a table, which need not exist yet."""
         return Table(self.spark, self.folder(layer, name))
 
     @property

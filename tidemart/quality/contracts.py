@@ -12,6 +12,8 @@ MISSING_COLUMN, EXTRA_COLUMN, WRONG_TYPE = "missing_column", "extra_column", "wr
 
 
 class Breach(NamedTuple):
+    """What is wrong with one column."""
+
     problem: str
     column: str
 

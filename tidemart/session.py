@@ -44,10 +44,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def file_count(rows: DataFrame) -> int:
+    """How many files ``rows`` are read from, without fetching all their names into Python."""
+    return len(rows._jdf.inputFiles())
+
+
 def partitions_for(rows: DataFrame, least_bytes: int) -> int:
     """The session's shuffle partitions, or fewer if ``rows`` cannot give each ``least_bytes``.
 
-    It goes by Spark's own size estimate, and never takes a core's only partition away.
+    It goes by Spark's own size estimate, and leaves at least one partition for each core.
     """
     most = shuffle_partitions(rows.sparkSession)
     cores = rows.sparkSession.sparkContext.defaultParallelism

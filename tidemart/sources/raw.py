@@ -117,15 +117,19 @@ class RawZone:
         return SharedPath(self.spark, self._path(table)).exists()
 
     def as_role(self, role: str) -> RawZone:
+        """The same tables under the masks of ``role``."""
         return replace(self, role=role)
 
     def with_syncs(self) -> RawZone:
+        """The same tables once the CRM's sync feeds have started."""
         return replace(self, syncs=True)
 
     def before(self, cutoff: str | None) -> RawZone:
+        """The same tables with only the page views loaded before ``cutoff``."""
         return replace(self, loaded_before=cutoff)
 
     def with_log(self, log: Table) -> RawZone:
+        """The same tables with the page views of the landing job's ``log``."""
         return replace(self, log=log)
 
     def read(self, table: RawTable) -> DataFrame:

@@ -58,6 +58,10 @@ class Version:
     revision: int = 1
     progress: Mapping[str, int] = field(default_factory=dict)
 
+    def extends(self, earlier: Version) -> bool:
+        """Whether it only adds to an earlier version, with no refresh or compaction in between."""
+        return set(earlier.folders) <= set(self.folders)
+
     def with_progress(self, feeder: str, number: int) -> Version:
         return replace(self, progress={**self.progress, feeder: number})
 
@@ -101,6 +105,7 @@ class Table:
         self.path = path
 
     def exists(self) -> bool:
+        """Whether any version has been published."""
         return self._file("versions/*.json").has_match()
 
     def version(self, number: int | None = None) -> Version:
@@ -143,13 +148,11 @@ class Table:
         return self.read(version).agg(F.max(column)).first()[0]
 
     def written_since(self, earlier: Version) -> DataFrame:
-        """The rows appended or upserted after an earlier version, deleted ones included.
-
-        Rows that were rewritten in between, by a refresh or a compaction, count as well.
-        """
+        """The rows appended or upserted after an earlier version, deleted ones included."""
         current = self.version()
-        folders = set(current.folders) ^ set(earlier.folders)
-        return self._read_folders(current.schema, sorted(folders))
+        if not current.extends(earlier):
+            raise ValueError(f"{self.path} has been rewritten since version {earlier.number}")
+        return self._read_folders(current.schema, current.folders[len(earlier.folders) :])
 
     def create_if_absent(self, schema: StructType) -> None:
         """Make the table readable, as an empty one, ahead of its first write."""

@@ -88,6 +88,19 @@ def test_held_out_outcomes_do_not_reach_the_model(spark, awkward):
     assert altered == pytest.approx(real, abs=1e-6)
 
 
+def test_reported_quality_is_that_of_the_held_out_rows(spark, awkward):
+    scored = win_chances(refreshed_mart(spark, awkward), TEST_DEALS_FROM)
+    test = of_split(dicts(scored.rows), "test")
+    assert scored.quality == pytest.approx(
+        {
+            "rows": len(test),
+            "true_rate": fmean(row["won"] for row in test),
+            "predicted_rate": fmean(row["win_probability"] for row in test),
+            "roc_auc": area_under_roc(test, "won", "win_probability"),
+        }
+    )
+
+
 def test_a_single_outcome_is_predicted_for_all(spark, tmp_path):
     won = deal("won", stage_name=WON, close_date=date(2024, 1, 1))
     raw = raw_zone(spark, tmp_path, raw_opportunities=[won, deal("open")])

@@ -42,6 +42,12 @@ def test_page_views_are_parsed_once_and_reduced_before_their_only_shuffle(raw):
     assert "IsNotNull(event_id)" in plan
 
 
+def test_both_halves_of_the_session_summary_share_one_pass_over_the_log(spark, raw):
+    sessions = JOBS["session_summary"](spark, raw.folder)
+    sessions.collect()
+    assert plan_of(sessions).split("Initial Plan")[0].count("FileScan") == 1
+
+
 def test_a_merge_neither_shuffles_nor_sorts_the_stored_table(warehouse, raw, monkeypatch):
     PAGE_VIEWS.run(warehouse, raw.before("2025-04-01"))
     PAGE_VIEWS.run(warehouse, raw.before("2025-06-01"))

@@ -18,7 +18,7 @@ from tidemart.streaming import usage
 from tidemart.streaming.page_views import ingest_line_stream
 from tidemart.streaming.quality import keep_load_quality
 from tidemart.streaming.revenue import LiveMart
-from tidemart.streaming.runner import drain, play
+from tidemart.streaming.runner import drain, play, start
 
 
 def batches_of(spark, *batches):
@@ -109,6 +109,23 @@ def test_a_crash_among_the_writes_of_a_batch_doubles_no_line(spark, warehouse, m
     assert tuples(PAGE_VIEWS.read(warehouse), "event_id") == [("0",), ("1",), ("2",)]
 
 
+def test_a_running_stream_picks_up_the_first_file_of_an_empty_folder(spark, warehouse, tmp_path):
+    landing, waiting = tmp_path / "landing", tmp_path / "waiting"
+    landing.mkdir()
+    (waiting / "file_name=f").mkdir(parents=True)
+    (waiting / "file_name=f" / "part.jsonl").write_text(line("1"))
+    lines = stream_deliveries(spark, str(landing))
+    [query] = start(spark, [ingest_line_stream(lines, warehouse, warehouse.checkpoint("lines"))])
+    try:
+        query.processAllAvailable()
+        waiting.rename(landing / "arrived_at=2025-07-01 06%3A00%3A00")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    staged = tuples(PAGE_VIEWS.read(warehouse), "event_id", "_source_file", "_loaded_at")
+    assert staged == [("1", "f", at("2025-07-01 06:00"))]
+
+
 def test_the_live_mart_follows_deletes_and_accounts_through_a_crash(spark, warehouse, tmp_path):
     deals = [deal("doomed"), deal("orphan", account_id="late")]
     raw = raw_zone(spark, tmp_path, raw_accounts=[account("a")], raw_opportunities=deals)

@@ -15,21 +15,37 @@ VIEW_ORDER = ["event_timestamp", "event_id"]
 
 
 def summarise_sessions(views: DataFrame) -> DataFrame:
-    """One row per session, with its span, its size and the pages it began and ended on."""
+    """One row per session, with its span, its size and the pages it began and ended on.
+
+    Users and pages are counted apart: two distinct counts in one aggregate would make Spark sort
+    three copies of every view.
+    """
+    views = views.where("session_id IS NOT NULL")
     in_order = F.struct(*VIEW_ORDER, "page_name")
-    return (
-        views.where("session_id IS NOT NULL")
-        .groupBy(*SESSION)
-        .agg(
-            F.min("event_timestamp").alias("started_at"),
-            F.max("event_timestamp").alias("ended_at"),
-            F.count("*").alias("views"),
-            F.count_distinct("user_id").alias("users"),
-            F.count_distinct("page_name").alias("pages"),
-            F.expr("coalesce(sum(duration_ms), 0) AS duration_ms"),
-            F.min(in_order)["page_name"].alias("entry_page"),
-            F.max(in_order)["page_name"].alias("exit_page"),
-        )
+    by_user = views.groupBy(*SESSION, "user_id").agg(
+        F.count("*").alias("views"),
+        F.sum("duration_ms").alias("duration_ms"),
+        F.min(in_order).alias("first"),
+        F.max(in_order).alias("last"),
+    )
+    sessions = by_user.groupBy(*SESSION).agg(
+        F.sum("views").alias("views"),
+        F.count("*").alias("users"),
+        F.sum("duration_ms").alias("duration_ms"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+    )
+    pages = views.groupBy(*SESSION).agg(F.count_distinct("page_name").alias("pages"))
+    return sessions.join(pages, SESSION).selectExpr(
+        *SESSION,
+        "first.event_timestamp AS started_at",
+        "last.event_timestamp AS ended_at",
+        "views",
+        "users",
+        "pages",
+        "coalesce(duration_ms, 0) AS duration_ms",
+        "first.page_name AS entry_page",
+        "last.page_name AS exit_page",
     )
 
 

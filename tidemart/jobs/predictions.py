@@ -1,7 +1,9 @@
-"""Models of deals and accounts. Those that predict log their quality on held-out rows."""
+"""Models of deals and accounts. Those that predict report their quality on held-out rows."""
 
 from __future__ import annotations
 
+import json
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,19 +12,33 @@ from tidemart.jobs.inputs import refreshed_mart, staged_views
 from tidemart.ml.deals import sales_cycles, win_chances
 from tidemart.ml.inactivity import inactivity_risks
 from tidemart.ml.segments import usage_segments
+from tidemart.ml.training import Scored
+from tidemart.plans.warehouse import Warehouse
+
+logger = logging.getLogger(__name__)
 
 # Deals closed from this day on are held out.
 TEST_DEALS_FROM = date(2025, 1, 1)
 
 
+def _reported(name: str, scored: Scored) -> DataFrame:
+    """Log and store a model's quality, and return its predictions."""
+    quality = json.dumps(scored.quality)
+    path = Warehouse.fresh(scored.rows.sparkSession).keep_report(name, quality)
+    logger.info("%s on held-out rows: %s; see %s", name, quality, path)
+    return scored.rows
+
+
 def win_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deal's learned chance of being won, as an alternative to the fixed stage weights."""
-    return win_chances(refreshed_mart(spark, data_dir), TEST_DEALS_FROM).rows
+    mart = refreshed_mart(spark, data_dir)
+    return _reported("win_probability", win_chances(mart, TEST_DEALS_FROM))
 
 
 def days_to_close_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deal's expected days to close, to hold against the date that its owner entered."""
-    return sales_cycles(refreshed_mart(spark, data_dir), TEST_DEALS_FROM).rows
+    mart = refreshed_mart(spark, data_dir)
+    return _reported("days_to_close", sales_cycles(mart, TEST_DEALS_FROM))
 
 
 def account_usage_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,4 +49,4 @@ def account_usage_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_inactivity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active account's risk of going unseen for 30 days, learned in May, tested in June."""
     views = staged_views(spark, data_dir, "account_id", "event_timestamp")
-    return inactivity_risks(views, date(2025, 5, 1), date(2025, 6, 1)).rows
+    return _reported("inactivity_risk", inactivity_risks(views, date(2025, 5, 1), date(2025, 6, 1)))

@@ -54,7 +54,7 @@ def win_chances(mart: DataFrame, test_from: date) -> Scored:
         "opportunity_id", "split", "won", "estimate AS win_probability"
     )
     quality = training.chance_quality(rows, "won", "win_probability")
-    return training.scored("win probability", rows, quality)
+    return Scored(rows, quality)
 
 
 def sales_cycles(mart: DataFrame, test_from: date) -> Scored:
@@ -76,4 +76,4 @@ def sales_cycles(mart: DataFrame, test_from: date) -> Scored:
         "avg(abs(days_to_close - predicted_days)) AS mean_absolute_error",
         "avg(abs(days_to_close - median)) AS error_of_median",
     )
-    return training.scored("days to close", rows, quality.first().asDict())
+    return Scored(rows, quality.first().asDict())

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -13,8 +12,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-logger = logging.getLogger(__name__)
-
 IS_TRAIN, IS_TEST = "split = 'train'", "split = 'test'"
 
 
@@ -25,12 +22,6 @@ class Scored(NamedTuple):
     quality: Mapping[str, float | None]
 
 
-def scored(name: str, rows: DataFrame, quality: Mapping[str, float | None]) -> Scored:
-    """Log a model's quality and bundle it with its predictions."""
-    logger.info("%s on held-out rows: %s", name, quality)
-    return Scored(rows, quality)
-
-
 def _fit_and_predict(
     estimator: LogisticRegression | LinearRegression,
     rows: DataFrame,

@@ -6,7 +6,6 @@ import json
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
 from functools import partial
 from itertools import groupby
 from operator import attrgetter
@@ -19,7 +18,6 @@ from tidemart.plans.warehouse import Warehouse
 from tidemart.quality.checks import Check, CheckResult, run_checks
 from tidemart.session import concurrently
 from tidemart.sources.raw import RawZone
-from tidemart.storage.files import SharedPath
 
 logger = logging.getLogger(__name__)
 
@@ -165,10 +163,9 @@ def _run_checks(
 
 def _recorded(report: BuildReport, warehouse: Warehouse) -> BuildReport:
     """Log the outcome and keep the report beside the tables."""
-    name = f"{warehouse.folder(None, '_reports')}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}.json"
-    SharedPath(warehouse.spark, name).create_text(report.to_json())
+    path = warehouse.keep_report("run", report.to_json())
     if report.succeeded:
-        logger.info("the %s run succeeded; see %s", warehouse.target.name, name)
+        logger.info("the %s run succeeded; see %s", warehouse.target.name, path)
     else:
-        logger.warning("the %s run failed its checks; see %s", warehouse.target.name, name)
+        logger.warning("the %s run failed its checks; see %s", warehouse.target.name, path)
     return report

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 from tidemart.plans.targets import AUDIT, PROD, RAW, Target
+from tidemart.storage.files import SharedPath
 from tidemart.storage.scratch import new_folder
 from tidemart.storage.table import Table
 
@@ -42,6 +44,13 @@ class Warehouse:
         """The log rows that break the event contract."""
         return self.table(AUDIT, "rejected_page_views")
 
+    def keep_report(self, subject: str, content: str) -> str:
+        """Store a small JSON report beside the tables, and return its path."""
+        name = f"{subject}-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}.json"
+        path = f"{self.folder(AUDIT, '_reports')}/{name}"
+        SharedPath(self.spark, path).create_text(content)
+        return path
+
     def checkpoint(self, stream: str) -> str:
         """The folder in which the named stream saves its progress."""
         return f"{self.folder(None, '_streams')}/{stream}"

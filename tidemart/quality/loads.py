@@ -14,9 +14,10 @@ from tidemart.storage.scratch import materialize
 def repeated_events(log: DataFrame) -> DataFrame:
     """The events with several valid rows; ``versions`` above 1 means that these disagree.
 
-    Ids are counted first, so that only the payloads of repeated ids have to be parsed.
+    Ids are counted first, so that only the payloads of repeated ids have to be parsed. They
+    are written down, so that Spark knows their size and shuffles the log only if they are many.
     """
-    repeated = log.groupBy(KEY).count().where("count > 1").select(KEY)
+    repeated = materialize(log.groupBy(KEY).count().where("count > 1").select(KEY), "repeated-ids")
     return (
         valid_views(lookup(log, repeated, [KEY], "left_semi"))
         .groupBy(KEY)

@@ -1,8 +1,9 @@
 """Loading telemetry files into the append-only page-view log.
 
 A delivery is one JSON-lines file, in one or more parts, in the partition folder
-``<landing>/arrived_at=<time>/file_name=<URL-encoded name>/``. The log takes every line as it is,
-malformed or repeated; judging them is left to staging.
+``<landing>/arrived_at=<time>/file_name=<URL-encoded name>/``. A name is loaded once, so all its
+parts must appear together. The log takes every line as it is, malformed or repeated; judging them
+is left to staging.
 """
 
 from __future__ import annotations

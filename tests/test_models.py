@@ -156,3 +156,11 @@ def test_distances_cover_modules_too_rare_to_be_clustered_on(spark):
     views = [(f"account {i % 11}", f"module {i % (2 * LEADING_MODULES)}") for i in range(150)]
     found = usage_segments(small_frame(spark, views, "account_id string, module string"))
     assert_segments_describe(dicts(found), views)
+
+
+@pytest.mark.parametrize("modules", ["a", "aab"])
+def test_fewer_profiles_than_segments_get_one_each(spark, modules):
+    views = [(f"account {i}", module) for i, module in enumerate(modules)]
+    found = dicts(usage_segments(small_frame(spark, views, "account_id string, module string")))
+    assert [row["distance"] for row in found] == [0] * len(views)
+    assert len({row["segment"] for row in found}) == len(set(modules))

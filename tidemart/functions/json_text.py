@@ -14,6 +14,18 @@ _INTEGER = r"\A-?[0-9]+\z"
 _PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 
+def _ends_a_list(text: Column | str) -> Column:
+    """Whether ``text`` has a stray bracket that would end a list it is placed in."""
+    as_list = F.concat(F.lit("["), text)
+    return F.contains(text, F.lit("]")) & F.json_array_length(as_list).isNotNull()
+
+
+def json_schema(text: Column | str) -> Column:
+    """The keys and types in ``text``; null unless it is one JSON value without repeated keys."""
+    values = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when((values == 1) & ~_ends_a_list(text), F.schema_of_variant(F.try_parse_json(text)))
+
+
 def whole_object(text: Column | str, schema: str) -> Column:
     """Parse ``text`` as ``schema`` (a struct or map); null unless it is wholly one such object.
 
@@ -33,7 +45,7 @@ def whole_object(text: Column | str, schema: str) -> Column:
         return F.when(result["unreadable"].isNull() & ends_at_marker, F.get(items, 0))
 
     # Binding the parse to a lambda variable keeps Spark from repeating it for each use.
-    return F.get(F.transform(F.array(parsed), if_complete), 0)
+    return F.when(~_ends_a_list(text), F.get(F.transform(F.array(parsed), if_complete), 0))
 
 
 def json_type(value: Column) -> Column:

@@ -58,8 +58,9 @@ def usage_segments(views: DataFrame, segments: int = 5, seed: int = 7) -> DataFr
 
     profiles = materialize(_profiles(usage, leading), "module-profiles")
     if leading:
-        model = KMeans(k=segments, seed=seed, predictionCol="segment", tol=1e-3).fit(profiles)
-        accounts = model.transform(profiles)
+        # Unlike the default solver, this one copes with fewer distinct profiles than segments.
+        means = KMeans(k=segments, seed=seed, predictionCol="segment", tol=1e-3, solver="row")
+        accounts = means.fit(profiles).transform(profiles)
     else:
         accounts = profiles.withColumn("segment", F.lit(0))
     return _distances(usage, accounts.drop("features"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.functions.json_text import json_type, rounded_int, whole_object
+from tidemart.functions.json_text import json_schema, json_type, rounded_int, whole_object
 from tidemart.sources.raw import LOADED_AT, RAW_PAGE_VIEWS
 from tidemart.staging.page_views import duration_digits, is_valid, with_payload
 
@@ -57,8 +57,7 @@ def _payload_shapes(log: DataFrame) -> DataFrame:
 
     Text that has no schema, being malformed or having a key twice, stands only for itself.
     """
-    whole = F.concat(F.lit('{"body":'), "payload", F.lit(',"end":0}'))
-    shaped = log.withColumn("shape", F.schema_of_variant(F.try_parse_json(whole)))
+    shaped = log.withColumn("shape", json_schema("payload"))
     return shaped.groupBy("shape", F.expr("IF(shape IS NULL, payload, NULL)")).agg(
         F.any_value("payload").alias("payload"),
         F.count("*").alias("rows"),

@@ -20,6 +20,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def qualified(self) -> str:
+        """The absolute path with its file system, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toString()
+
     def is_on_mounted_disk(self) -> bool:
         return self._fs.getUri().getScheme() == "file"
 

@@ -7,6 +7,8 @@ left must equal a known text exactly, so an added or altered condition is never
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +24,12 @@ _COPYRIGHT_LINE = (
 )
 _LIST_NUMBER = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)][ \t]"
 _IGNORED = rf"(?m)^[^\p{{L}}\p{{N}}\n]{{0,40}}?(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})"
+_NOT_ONE_SPACE = r"[^a-z\p{L}\p{N}\n](?:[^a-z\p{L}\p{N}\n]+|(?<! ))"
 
 # Stems that mean the same, and the spelling that stands for both.
 EQUIVALENT_SPELLINGS = {
-    "&": "and",
-    "+": "plus",
+    "&": " and ",
+    "+": " plus ",
     "acknowledgement": "acknowledgment",
     "authoris": "authoriz",
     "centre": "center",
@@ -42,6 +45,14 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
+# The same for phrases, which a hyphen or a line break may part.
+EQUIVALENT_PHRASES = {
+    "copyright owner": "copyright holder",
+    "non commercial": "noncommercial",
+    "non infringement": "noninfringement",
+    "sub licens": "sublicens",
+}
+
 # Catalogues with more distinct texts than this, some 100 MB of digests, are joined by shuffle.
 BROADCAST_TEXTS = 1_000_000
 
@@ -60,25 +71,29 @@ def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(name.alias("license_id"), F.col("value").alias("text"))
 
 
-def canonical_lines(text: Column) -> Column:
-    """The text reduced to lower-case letters and digits, still with its line feeds."""
-    text = F.regexp_replace(F.lower(text), _IGNORED, "")
-    for variant, spelling in EQUIVALENT_SPELLINGS.items():
+def _respelled(text: Column, equivalents: Mapping[str, str]) -> Column:
+    for variant, spelling in equivalents.items():
         text = F.replace(text, F.lit(variant), F.lit(spelling))
-    return F.regexp_replace(F.replace(text, F.lit(" ")), r"[^a-z\p{L}\p{N}\n]+", "")
+    return text
+
+
+def canonical_lines(text: Column) -> Column:
+    """The lines that count, each as lower-case words and numbers with single spaces between."""
+    text = _respelled(F.regexp_replace(F.lower(text), _IGNORED, ""), EQUIVALENT_SPELLINGS)
+    lines = F.split(F.regexp_replace(text, _NOT_ONE_SPACE, " "), "\n")
+    return F.array_remove(F.transform(lines, lambda line: F.trim(line)), "")
 
 
-def _digest(lines: Column) -> Column:
-    joined = F.replace(lines, F.lit("\n"))
-    return F.sha2(F.replace(joined, F.lit("copyrightowner"), F.lit("copyrightholder")), 256)
+def _digest(canonical: Column) -> Column:
+    return F.sha2(_respelled(canonical, EQUIVALENT_PHRASES), 256)
 
 
 def _known_digests(catalogue: DataFrame) -> DataFrame:
     texts = catalogue.select("license_id", "text").dropna()
     digests = (
         evaluated(texts, lines=canonical_lines(F.col("text")))
-        .where(F.col("lines").rlike("[^\n]"))
-        .groupBy(_digest(F.col("lines")).alias("part_digest"))
+        .where(F.size("lines") > 0)
+        .groupBy(_digest(F.array_join("lines", " ")).alias("part_digest"))
         .agg(F.min("license_id").alias("license_id"))
     )
     known = materialize(digests, "licenses")
@@ -98,8 +113,8 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     """
     known = _known_digests(builtin_licenses(docs.sparkSession) if catalogue is None else catalogue)
     texts = docs.select(doc_id(), canonical_lines(or_empty("text")).alias("lines"))
-    line_digests = F.transform(F.split("lines", "\n"), lambda line: _digest(line))
-    parts = texts.withColumn("digest", _digest(F.col("lines"))).select(
+    line_digests = F.transform("lines", _digest)
+    parts = texts.withColumn("digest", _digest(F.array_join("lines", " "))).select(
         "doc_id",
         "digest",
         F.posexplode(F.array_prepend(line_digests, F.col("digest"))).alias("line", "part_digest"),

@@ -95,7 +95,9 @@ def _article_root(layout: Outline, prose: list[int]) -> int:
     node = 0
     for landmark in ("main", "article"):
         marked = [n for n in layout.nodes if tags[n] == landmark]
-        likely = [n for n in marked if headlines[n] or 3 * total[n] > total[node]]
+        # Teasers and comments use these tags too, but lie deeper and have no main headline.
+        prominent = [n for n in marked if headlines[n] or layout.parents[n] == node]
+        likely = [n for n in marked if total[n] and (n in prominent or 3 * total[n] > total[node])]
         node = max(likely, key=lambda n: (headlines[n] > 0, total[n]), default=node)
     while tags[node] != "article" and layout.children[node]:
         bulk = max(layout.children[node], key=total.__getitem__)

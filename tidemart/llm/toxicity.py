@@ -3,7 +3,8 @@
 A word enters the network as an embedding of itself and the mean embedding of its characters.
 Beside each comes its *evidence*: how surely the labels tie it to toxic documents. That lets a few
 hundred labels teach what embeddings alone would need many thousands for. The network reads all
-overlapping windows of a text in both directions, and the worst window gives the score.
+overlapping windows of a text in both directions. The worst window gives the score, tempered by
+the worst one elsewhere in the text as far as the labels show that a lone word misleads.
 
 Spark counts the evidence and scores the corpus. The weights are fitted in NumPy on a bounded
 sample; see :class:`Training`.
@@ -38,6 +39,9 @@ _WINDOWS_AT_ONCE = 512
 _TEXTS_PER_STEP, _WINDOWS_PER_TEXT = 32, 3
 _SHARPNESS = 3.0
 _NETWORK_RATE, _EMBEDDING_RATE = 0.02, 0.0005
+# Noise on the embeddings keeps the network from learning mislabelled texts by heart.
+_EMBEDDING_NOISE = 0.2
+_BLEND_PULL = np.array([3.0, 3.0, 0.1])
 
 
 @dataclass(frozen=True)
@@ -58,12 +62,16 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Row ``i`` of ``evidence`` and ``embeddings`` is for ``hashes[i]``; the last for all else."""
+    """Row ``i`` of ``evidence`` and ``embeddings`` is for ``hashes[i]``; the last for all else.
+
+    ``blend`` weighs a text's two peaks and a constant.
+    """
 
     hashes: np.ndarray
     evidence: np.ndarray
     embeddings: np.ndarray
     weights: gru.Weights
+    blend: np.ndarray
 
     def rows_of(self, hashes: np.ndarray) -> np.ndarray:
         found = pc.index_in(pa.array(hashes), pa.array(self.hashes))
@@ -72,14 +80,8 @@ class ToxicityModel:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The chance that each text is toxic."""
         reader = _Reader(self, texts, self.evidence)
-        vectors = reader.vectors(np.arange(len(reader.word_rows)))
-        cuts = range(_WINDOWS_AT_ONCE, reader.windows.shape[1], _WINDOWS_AT_ONCE)
-        logits = [
-            gru.forward(self.weights, vectors.take(some, axis=0).swapaxes(1, 2))[0]
-            for some in np.split(reader.windows, cuts, axis=1)
-        ]
-        worst = np.maximum.reduceat(np.concatenate(logits), reader.window_bounds[:-1])
-        return gru.sigmoid(worst.astype(float))
+        has_words = reader.windows[0, reader.window_bounds[:-1]] > 0
+        return gru.sigmoid(reader.peaks(self.weights) @ self.blend) * has_words
 
 
 class _Reader:
@@ -116,6 +118,19 @@ class _Reader:
         rows = np.concatenate([words, characters])
         return np.column_stack([np.bincount(rows, d, len(self._embeddings)) for d in shares.T])
 
+    def peaks(self, weights: gru.Weights) -> np.ndarray:
+        """Per text: its greatest logit, the greatest of the windows clear of that one, and a 1."""
+        vectors = self.vectors(np.arange(len(self.word_rows)))
+        cuts = range(_WINDOWS_AT_ONCE, self.windows.shape[1], _WINDOWS_AT_ONCE)
+        batches = (vectors.take(some, axis=0) for some in np.split(self.windows, cuts, axis=1))
+        logits = np.concatenate([gru.forward(weights, b.swapaxes(1, 2))[0] for b in batches])
+
+        def two_peaks(text: np.ndarray) -> tuple[float, float, int]:
+            ring = np.roll(text, -text.argmax())
+            return ring[0], ring[2:-1].max() if len(ring) > 3 else ring[0], 1
+
+        return np.array(list(map(two_peaks, np.split(logits, self.window_bounds[1:-1]))), float)
+
     def likeliest_windows(self) -> np.ndarray:
         """For each text, its window that has the word with the most evidence."""
         evidence = self.vectors(np.arange(len(self.word_rows)))[:, 2 * EMBEDDING_SIZE :].sum(axis=1)
@@ -139,6 +154,8 @@ def _fit(model: ToxicityModel, classes: list[_Reader], training: Training) -> No
     for step in range(training.steps):
         entries = list(map(draw, classes, likeliest))
         vectors = np.vstack(list(map(_Reader.vectors, classes, entries)))
+        embedded = vectors[:, : 2 * EMBEDDING_SIZE]
+        embedded += _EMBEDDING_NOISE * rng.standard_normal(embedded.shape, np.float32)
         windows = vectors.reshape(-1, WINDOW_WORDS, _FEATURES).transpose(1, 2, 0)
         logits, backward = gru.forward(model.weights, np.ascontiguousarray(windows))
 
@@ -156,6 +173,19 @@ def _fit(model: ToxicityModel, classes: list[_Reader], training: Training) -> No
         table.step({"embeddings": d_table}, _EMBEDDING_RATE * remaining)
 
 
+def _fit_blend(model: ToxicityModel, classes: list[_Reader]) -> None:
+    """Logistic regression on whole texts, by Newton's method, pulled towards the worst window."""
+    clean, toxic = (reader.peaks(model.weights) for reader in classes)
+    peaks, sizes = np.vstack([clean, toxic]), [len(clean), len(toxic)]
+    targets, shares = np.repeat([0, 1], sizes), np.repeat(min(sizes) / np.array(sizes), sizes)
+    start = model.blend.copy()
+    for _ in range(50):
+        chances = gru.sigmoid(peaks @ model.blend)
+        slope = peaks.T @ (shares * (chances - targets)) + _BLEND_PULL * (model.blend - start)
+        curvature = (peaks.T * shares * chances * (1 - chances)) @ peaks + np.diag(_BLEND_PULL)
+        model.blend[:] -= 0.25 * np.linalg.solve(curvature, slope)
+
+
 def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     """The distinct ``text`` and ``toxic`` of the ids drawn, with a random ``draw`` order."""
     order = F.xxhash64("doc_id", F.lit(training.seed))
@@ -230,9 +260,8 @@ def train_toxicity(
     rng = np.random.default_rng(training.seed)
     weights = gru.initial_weights(_FEATURES, HIDDEN_SIZE, rng)
     if not all(taken):
-        weights["output"][:], weights["bias"][:] = 0, prior
-        blank = np.zeros((1, EMBEDDING_SIZE), np.float32)
-        return ToxicityModel(np.zeros(0, np.int64), blank[:, 0], blank, weights)
+        blank, constant = np.zeros((1, EMBEDDING_SIZE), np.float32), np.array([0, 0, prior])
+        return ToxicityModel(np.zeros(0, np.int64), blank[:, 0], blank, weights, constant)
 
     vocabulary = _vocabulary(sample, characters[1] / sum(characters), training.vocabulary)
     evidence, *left_out = (
@@ -240,21 +269,23 @@ def train_toxicity(
         for name in ("evidence", "for_clean", "for_toxic")
     )
     embeddings = np.zeros((len(evidence), EMBEDDING_SIZE), np.float32)
-    model = ToxicityModel(vocabulary["hash"].to_numpy(), evidence, embeddings, weights)
+    hashes, worst_alone = vocabulary["hash"].to_numpy(), np.array([1.0, 0.0, 0.0])
+    model = ToxicityModel(hashes, evidence, embeddings, weights, worst_alone)
     texts = sample.where(f"draw IN ({', '.join(chosen)})").toArrow().sort_by("draw")
     classes = [
         _Reader(model, texts.filter(pc.field("toxic") == toxic)["text"].combine_chunks(), seen)
         for toxic, seen in zip((False, True), left_out)
     ]
     _fit(model, classes, training)
-    weights["bias"] += prior
+    _fit_blend(model, classes)
+    model.blend[-1] += prior
     return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per input row: ``doc_id`` and a ``score`` from 0 to 1, from its text alone.
 
-    A null or empty text is one blank window. Every window of a long text is read. Equal texts
+    A null or wordless text scores 0. Every window of a long text is read. Equal texts
     score alike; ids may be null or repeated, and other columns are ignored.
     """
 

@@ -26,7 +26,7 @@ def _mixed(hashes: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class WordInputs:
-    """Some texts, with each distinct word described once. Entry 0 is the blank that pads.
+    """Some texts, with each distinct word described once. Entry 0 stands in for a blank text.
 
     ``entries`` lists all words of all texts, which ``text_bounds`` separates. Each entry has one
     of ``word_hashes``, and the ``char_hashes`` between two ``char_bounds``.
@@ -65,14 +65,15 @@ class WordInputs:
         )
 
     def windows(self, length: int, stride: int) -> tuple[np.ndarray, np.ndarray]:
-        """Windows of entries that cover every word, one per column, and their bounds by text."""
+        """Windows of entries that cover every word, one per column, and their bounds by text.
+
+        A text's last window is filled up from its beginning, so there is no padding to learn from.
+        """
         sizes = np.diff(self.text_bounds)
         counts = 1 + -(-np.maximum(sizes - length, 0) // stride)
         text = np.repeat(np.arange(len(sizes)), counts)
-        starts = self.text_bounds[text] + stride * ranges(np.zeros_like(counts), counts)
-        positions = starts + np.arange(length)[:, None]
-        inside = positions < self.text_bounds[text + 1]
-        return self.entries.take(positions, mode="clip") * inside, bounds_of(counts)
+        offsets = stride * ranges(np.zeros_like(counts), counts) + np.arange(length)[:, None]
+        return self.entries[self.text_bounds[text] + offsets % sizes[text]], bounds_of(counts)
 
     def characters_of(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the characters of these entries lie in ``char_hashes``, and how many each has."""

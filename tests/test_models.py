@@ -17,7 +17,7 @@ from tidemart.jobs import predictions
 from tidemart.jobs.inputs import refreshed_mart
 from tidemart.jobs.predictions import TEST_DEALS_FROM
 from tidemart.ml.deals import win_chances
-from tidemart.ml.segments import LEADING_MODULES, usage_segments
+from tidemart.ml.segments import usage_segments
 from tidemart.session import small_frame
 
 
@@ -152,10 +152,25 @@ def test_five_segments_explain_much_of_the_usage_mix(spark, large):
     assert assert_segments_describe(found, views) <= 0.7
 
 
-def test_distances_cover_modules_too_rare_to_be_clustered_on(spark):
-    views = [(f"account {i % 11}", f"module {i % (2 * LEADING_MODULES)}") for i in range(150)]
-    found = usage_segments(small_frame(spark, views, "account_id string, module string"))
-    assert_segments_describe(dicts(found), views)
+def test_rare_modules_tell_accounts_apart_however_busy_the_others_are(spark):
+    bot = [("bot", f"busy {i}") for i in range(32)] * 50
+    views = bot + [(f"account {i}", f"rare {i % 5}") for i in range(200)]
+    found = dicts(usage_segments(small_frame(spark, views, "account_id string, module string")))
+    assert assert_segments_describe(found, views) < 0.01
+    assert {row["segment"] for row in found} == set(range(5))
+
+
+def test_each_of_very_many_owners_is_judged_by_their_own_deals(spark):
+    mart = spark.range(40_000 * 5).selectExpr(
+        "string(id) AS opportunity_id",
+        "string(id DIV 5) AS owner_id",
+        f"IF(id DIV 5 % 2 = 0, '{WON}', '{LOST}') AS stage_name",
+        "IF(id % 5 = 0, DATE'2025-02-01', DATE'2024-02-01') AS close_date",
+        "'Closed' AS pipeline_stage_bucket",
+        "100 AS amount",
+        *(f"string(NULL) AS {name}" for name in ("industry", "customer_tier", "billing_state")),
+    )
+    assert win_chances(mart, TEST_DEALS_FROM).quality["roc_auc"] == pytest.approx(1)
 
 
 @pytest.mark.parametrize("modules", ["a", "aab"])

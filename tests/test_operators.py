@@ -104,19 +104,32 @@ def test_page_rank_matches_plain_iteration(spark, links):
     assert found == pytest.approx(page_ranks(links, steps=7), abs=1e-12)
 
 
-@pytest.mark.parametrize("direct_solve_links", [0, 100], ids=["iterated", "solved"])
-def test_reach_probabilities_allow_for_loops_and_traps(spark, direct_solve_links):
+def test_reach_probabilities_allow_for_loops_and_traps(spark):
     links = [
         *(("a", "goal", 0.5), ("a", "b", 0.25), ("a", "trap", 0.25)),
         *(("b", "a", 0.25), ("b", "end", 0.75)),
         *(("trap", "loop", 1.0), ("loop", "trap", 1.0), ("goal", "end", 1.0)),
     ]
-    found = reach_probabilities(small_frame(spark, links, LINKS), "goal", direct_solve_links)
+    found = reach_probabilities(small_frame(spark, links, LINKS), "goal")
     reachable = dict(tuples(found.where("probability > 0")))
     assert reachable == pytest.approx({"goal": 1, "a": 8 / 15, "b": 2 / 15}, abs=1e-11)
     assert reachable == pytest.approx(reach_chances(links, "goal"), abs=1e-11)
 
 
+def test_a_slowly_leaking_loop_is_solved_exactly(spark):
+    links = [("a", "b", 0.998), ("a", "goal", 0.001), ("a", "end", 0.001), ("b", "a", 1.0)]
+    found = dict(tuples(reach_probabilities(small_frame(spark, links, LINKS), "goal")))
+    assert found == pytest.approx({"goal": 1, "a": 0.5, "b": 0.5}, abs=1e-15)
+
+
+def test_thousands_of_detours_are_bypassed_together(spark):
+    detours = [f"typo {i}" for i in range(2000)]
+    links = [("a", "goal", 0.5), *(("a", node, 0.5 / 2000) for node in detours)]
+    links += [(node, target, 0.5) for node in detours for target in ("a", "end")]
+    found = dict(tuples(reach_probabilities(small_frame(spark, links, LINKS), "goal")))
+    assert found == pytest.approx({"goal": 1, "a": 2 / 3, **dict.fromkeys(detours, 1 / 3)})
+
+
 def test_comparisons_tell_null_from_a_value_and_from_a_missing_row(spark):
     schema = "id string, value int"
     old = small_frame(spark, [("same", None), ("filled", None), ("gone", 1)], schema)

@@ -7,25 +7,45 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.functions.deals import is_closed, is_won
 from tidemart.ml import training
 from tidemart.ml.training import IS_TEST, IS_TRAIN, Scored
+from tidemart.operators.joins import lookup
 from tidemart.storage.scratch import materialize
 
 # With the amount, these are all that is known about a deal whatever its outcome.
 CATEGORIES = ("industry", "customer_tier", "billing_state", "owner_id")
 
-# Categories are hashed, so the model stays this size however many owners there are.
-FEATURE_SLOTS = 2**15
-
 _TYPICAL_AMOUNT = 20_000
 
+# A category is judged as if it also had this many average deals, so a rare one counts for little.
+_PRIOR_DEALS = 10
+
+# A training deal's features come from the other folds, so they cannot give its outcome away.
+_FOLDS = 10
+
 
-def _with_features(mart: DataFrame, split: Column, outcome: Column) -> DataFrame:
+def _with_effect(deals: DataFrame, train: DataFrame, category: str) -> DataFrame:
+    """Replace a category by how far the ``surplus`` of its training deals lies from zero.
+
+    Every value, null included, gets a figure of its own; one that was never seen gets zero.
+    """
+    key = F.struct(category).alias("key")
+    folds = train.groupBy(key, "fold").agg(F.sum("surplus").alias("sum"), F.count("*").alias("n"))
+    effects = (
+        f"sum(IF(fold = {i}, 0, sum)) / (sum(IF(fold = {i}, 0, n)) + {_PRIOR_DEALS})"
+        for i in range(_FOLDS + 1)
+    )
+    by_value = folds.groupBy("key").agg(F.expr(f"array({', '.join(effects)}) AS effects"))
+    joined = lookup(deals.select("*", key), by_value, ["key"])
+    return joined.withColumn(category, F.expr("coalesce(effects[fold], 0)")).drop("key", "effects")
+
+
+def _with_features(mart: DataFrame, split: Column, outcome: Column, label: Column) -> DataFrame:
     deals = mart.select(
         "opportunity_id",
         split.alias("split"),
@@ -34,12 +54,15 @@ def _with_features(mart: DataFrame, split: Column, outcome: Column) -> DataFrame
         F.expr(f"IF(amount > 0, ln(amount / {_TYPICAL_AMOUNT}), 0) AS deal_size"),
         F.expr("(amount > 0) IS TRUE AS is_priced"),
     )
-    hasher = FeatureHasher(
-        inputCols=[*CATEGORIES, "deal_size", "is_priced"],
-        outputCol="features",
-        numFeatures=FEATURE_SLOTS,
-    )
-    return hasher.transform(materialize(deals, "deal-features"))
+    fold = F.expr(f"IF({IS_TRAIN}, pmod(hash(opportunity_id), {_FOLDS}), {_FOLDS})")
+    deals = materialize(deals.withColumn("fold", fold), "deals")
+    train, label = deals.where(IS_TRAIN), label.cast("double")
+    [average] = train.agg(F.avg(label)).first()
+    for category in CATEGORIES:
+        deals = _with_effect(deals, train.withColumn("surplus", label - average), category)
+    columns = [*CATEGORIES, "deal_size", "is_priced"]
+    assembler = VectorAssembler(inputCols=columns, outputCol="features")
+    return assembler.transform(materialize(deals, "deal-features"))
 
 
 def _by_close_date(test_from: date) -> Column:
@@ -49,8 +72,8 @@ def _by_close_date(test_from: date) -> Column:
 def win_chances(mart: DataFrame, test_from: date) -> Scored:
     """Each deal's ``win_probability``, from a logistic regression on the earlier closed deals."""
     split = F.when(is_closed(), _by_close_date(test_from)).otherwise("score")
-    deals = _with_features(mart, split, F.when(is_closed(), is_won()).alias("won"))
-    rows = training.predict_chance(deals, F.col("won"), shrinkage=5.0).selectExpr(
+    deals = _with_features(mart, split, F.when(is_closed(), is_won()).alias("won"), F.col("won"))
+    rows = training.predict_chance(deals, F.col("won"), shrinkage=0.05).selectExpr(
         "opportunity_id", "split", "won", "estimate AS win_probability"
     )
     quality = training.chance_quality(rows, "won", "win_probability")
@@ -65,8 +88,8 @@ def sales_cycles(mart: DataFrame, test_from: date) -> Scored:
     """
     days = F.col("days_to_close")
     split = F.when(~is_closed(), "score").when(days >= 0, _by_close_date(test_from))
-    deals = _with_features(mart, split.otherwise("unused"), days)
-    rows = training.predict_value(deals, F.log1p(days), shrinkage=10.0).selectExpr(
+    deals = _with_features(mart, split.otherwise("unused"), days, F.log1p(days))
+    rows = training.predict_value(deals, F.log1p(days), shrinkage=0.5).selectExpr(
         "opportunity_id", "split", "days_to_close", "greatest(expm1(estimate), 0) AS predicted_days"
     )
     median = deals.where(IS_TRAIN).agg(F.percentile_approx(days, 0.5)).scalar()

@@ -3,26 +3,40 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tidemart.operators.joins import lookup
+from tidemart.operators.sequences import with_neighbours
 from tidemart.storage.scratch import materialize
 
-# For clustering, this many modules get a dimension each and any rarer ones share a last one.
-LEADING_MODULES = 32
 
+def _numbered_modules(usage: DataFrame) -> DataFrame:
+    """Every module with a ``dimension`` of its own, from 0."""
+    modules = usage.select("module", F.lit(0).alias("series")).distinct()
+    numbered = with_neighbours(modules, ["series"], ["module"], F.col("module"))
+    return materialize(numbered.selectExpr("module", "position - 1 AS dimension"), "modules")
 
-def _profiles(usage: DataFrame, leading: list[str]) -> DataFrame:
-    views = F.sum("count")
-    counts = [F.sum(F.when(F.col("module") == m, F.col("count")).otherwise(0)) for m in leading]
-    shares = [count / views for count in (*counts, views - sum(counts))]
-    return usage.groupBy("account_id").agg(
-        views.alias("views"),
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An MLlib vector. No function builds a sparse one, but its stored form can be parsed."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.struct(*(value.alias(name) for name, value in fields.items()))
+    return F.from_json(F.to_json(F.array(stored)), ArrayType(VectorUDT()))[0]
+
+
+def _profiles(usage: DataFrame, modules: DataFrame, size: int) -> DataFrame:
+    accounts = lookup(usage, modules, ["module"]).groupBy("account_id")
+    totals = accounts.agg(
+        F.sum("count").alias("views"),
         F.expr("min(struct(-count, module)).module AS top_module"),
-        array_to_vector(F.array(*shares)).alias("features"),
+        F.expr("sort_array(collect_list(struct(dimension, count))) AS used"),
     )
+    shares = F.expr("transform(used.count, count -> count / views)")
+    features = _sparse_vector(size, F.col("used.dimension"), shares)
+    return totals.withColumn("features", features).drop("used")
 
 
 def _distances(usage: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -53,11 +67,10 @@ def usage_segments(views: DataFrame, segments: int = 5, seed: int = 7) -> DataFr
     """Cluster accounts, with k-means, by each module's share of their views."""
     usage = views.where("module IS NOT NULL").groupBy("account_id", "module").count()
     usage = materialize(usage, "module-usage")
-    by_use = usage.groupBy("module").sum("count").orderBy(F.desc("sum(count)"), "module")
-    leading = [row.module for row in by_use.take(LEADING_MODULES)]
-
-    profiles = materialize(_profiles(usage, leading), "module-profiles")
-    if leading:
+    modules = _numbered_modules(usage)
+    size = modules.count()
+    profiles = materialize(_profiles(usage, modules, size), "module-profiles")
+    if size:
         # Unlike the default solver, this one copes with fewer distinct profiles than segments.
         means = KMeans(k=segments, seed=seed, predictionCol="segment", tol=1e-3, solver="row")
         accounts = means.fit(profiles).transform(profiles)

@@ -5,20 +5,15 @@ The shares that leave a source add up to 1.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.operators.joins import lookup
-from tidemart.session import small_frame
 from tidemart.storage.scratch import materialize
 
 # How many steps are chained in one plan before its result is written down.
 STEPS_PER_WRITE = 5
 
-# A chain with up to this many links is solved as one small linear system.
-DIRECT_SOLVE_LINKS = 1_000
-
 
 def with_shares(moves: DataFrame, source: str, count: str) -> DataFrame:
     """Add ``share``: each row's ``count`` as a fraction of all that leave the same ``source``."""
@@ -58,51 +53,44 @@ def page_rank(links: DataFrame, steps: int, damping: float = 0.85) -> DataFrame:
     return values.selectExpr("source.node", "value").where("node IS NOT NULL")
 
 
-def reach_probabilities(
-    links: DataFrame, goal: str, direct_solve_links: int = DIRECT_SOLVE_LINKS
-) -> DataFrame:
+def _without_loops(links: DataFrame) -> DataFrame:
+    """Merge parallel links, and spread each node's share of staying put over its other links."""
+    onward = links.where("source <> target AND share > 0").groupBy("source", "target")
+    merged = onward.agg(F.sum("share").alias("weight"))
+    return materialize(with_shares(merged, "source", "weight").drop("weight"), "links")
+
+
+def _independent_nodes(links: DataFrame, seed: int) -> DataFrame:
+    """Some nodes that walks pass through, no two of them linked; none only if there are none.
+
+    Those with the fewest ways through go first, since bypassing them adds the fewest links.
+    """
+    ends = links.selectExpr("stack(2, source, true, target, false) AS (node, leaves)")
+    ways = ends.groupBy("node").agg(F.expr("count_if(leaves) * count_if(NOT leaves) AS ways"))
+    ranks = ways.where("ways > 0").selectExpr("node", f"(ways, xxhash64(node, {seed}), node) AS r")
+    ranked = lookup(links, ranks.toDF("source", "source_rank"), ["source"], "inner")
+    ranked = lookup(ranked, ranks.toDF("target", "target_rank"), ["target"], "inner")
+    beaten = ranked.selectExpr("IF(source_rank > target_rank, source, target) AS node").distinct()
+    return materialize(ranks.join(beaten, "node", "left_anti").select("node"), "nodes")
+
+
+def reach_probabilities(links: DataFrame, goal: str) -> DataFrame:
     """The ``probability`` that a walk from each ``node`` ever reaches ``goal``.
 
-    Nodes from which it cannot be reached may be left out.
+    Nodes from which it cannot be reached are left out.
+
+    This is state elimination: each pass reroutes the links into some nodes to where those lead,
+    until every link ends where a walk stops. A bypassed node is never entered again, so the passes
+    come to an end, and the result is exact however slowly a loop leaks.
     """
-    links = materialize(links.where(F.col("source") != goal), "links")
-    if links.count() <= direct_solve_links:
-        return _solve_directly(links, goal)
-    return _iterate_to_convergence(links, goal)
-
-
-def _solve_directly(links: DataFrame, goal: str) -> DataFrame:
-    rows = links.collect()
-    nodes = [goal, *{row.source for row in rows}]
-    index = {node: i for i, node in enumerate(nodes)}
-    shares = np.zeros((len(nodes), len(nodes)))
-    for row in rows:
-        if row.target in index:
-            shares[index[row.source], index[row.target]] = row.share
-
-    # Closed loops that miss the goal would make the system singular, so they are cut first.
-    at_goal = np.arange(len(nodes)) == 0
-    leads_there = at_goal
-    while not np.array_equal(grown := at_goal | (shares @ leads_there > 0), leads_there):
-        leads_there = grown
-    shares[~leads_there] = 0
-
-    chances = np.linalg.solve(np.eye(len(nodes)) - shares, at_goal).clip(0, 1) * leads_there
-    solved = list(zip(nodes, chances.tolist()))
-    return small_frame(links.sparkSession, solved, "node string, probability double")
-
-
-def _iterate_to_convergence(links: DataFrame, goal: str, tolerance: float = 1e-13) -> DataFrame:
-    spark = links.sparkSession
-    stay = small_frame(spark, [(goal, goal, 1.0)], "source string, target string, share double")
-    links = links.unionByName(stay).withColumnRenamed("target", "node")
-    chances = small_frame(spark, [(goal, 1.0)], "node string, probability double")
-    while True:
-        before = chances
-        for _ in range(STEPS_PER_WRITE):
-            onward = lookup(links, chances, ["node"], "inner").groupBy("source")
-            chances = onward.agg(F.expr("sum(share * probability)")).toDF("node", "probability")
-        chances = materialize(chances, "reach")
-        gains = chances.join(before.toDF("node", "before"), "node", "left")
-        if gains.where(F.expr("probability - coalesce(before, 0)") > tolerance).isEmpty():
-            return chances
+    links, passes = _without_loops(links.where(F.col("source") != goal)), 0
+    while not (bypassed := _independent_nodes(links, passes)).isEmpty():
+        exits = lookup(links, bypassed.toDF("source"), ["source"], "left_semi")
+        exits = exits.selectExpr("source AS target", "target AS beyond", "share AS onward")
+        rerouted = lookup(links, exits, ["target"]).selectExpr(
+            "source", "coalesce(beyond, target) AS target", "share * coalesce(onward, 1) AS share"
+        )
+        links, passes = _without_loops(rerouted), passes + 1
+    arrivals = links.where(F.col("target") == goal).select("source", "share")
+    at_goal = links.sparkSession.range(1, numPartitions=1).select(F.lit(goal), F.lit(1.0))
+    return arrivals.union(at_goal).toDF("node", "probability")

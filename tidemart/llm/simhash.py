@@ -164,8 +164,11 @@ def drop_near_duplicates(
 
     The least id stays. A null id loses to any other, and a hash of the text settles a shared one.
     """
-    members = _families(docs, shingle_words, max_distance)
+    members = _families(docs, shingle_words, max_distance).groupBy("family", "key").count()
     rank = F.struct(F.col("key.doc_id").isNull(), "key")
-    winners = members.groupBy("family").agg(F.min(rank)["key"].alias("key")).select("key")
-    # Repeated rows merge before the shuffle, and the join reuses that shuffle.
-    return boxed(docs).dropDuplicates(["key"]).join(winners, "key").select("row.*")
+    winners = members.groupBy("family").agg(F.min(rank)["key"].alias("winner"))
+    judged = lookup(members, winners, ["family"]).withColumn("wins", F.expr("key = winner"))
+    exceptions = materialize(judged.where("count > 1 OR NOT wins").select("key", "wins"), "copies")
+    untouched = with_findings(docs, exceptions, "left_anti")
+    repeated = with_findings(docs, exceptions.where("wins"), "left_semi").dropDuplicates(["key"])
+    return untouched.union(repeated).select("row.*")

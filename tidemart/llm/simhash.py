@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 from tidemart.llm import golay
 from tidemart.llm.batches import as_bytes, slices
-from tidemart.llm.frames import boxed, document_key
+from tidemart.llm.frames import document_key, with_findings
 from tidemart.llm.text import or_empty
 from tidemart.operators.components import connected_components
 from tidemart.operators.joins import lookup

@@ -112,6 +112,10 @@ def test_user_id_is_any_json_value_but_null(spark):
         '{"user_id": ""}': "",
         '{"user_id": 17}': "17",
         '{"user_id": "null"}': "null",
+        '{"user_id": 12345678901234567890.5}': "12345678901234567890.5",
+        '{"a": "\\"1.5", "user_id": 12345678901234567891.5}': "12345678901234567891.5",
+        '{"user_id": "1.0E9", "a": 2.5}': "1.0E9",
+        '{"user_id": [12345678.5, "1.5", {"a": -1e400}]}': '[12345678.5,"1.5",{"a":-1e400}]',
         '{"user_id": "\\u00e9\\n"}': "é\n",
         '{"user_id": [1, {"a": true}]}': '[1,{"a":true}]',
         ' {"properties": 3, "user_id": " u "}\n': " u ",
@@ -150,8 +154,11 @@ def test_durations_become_integers_or_are_reported(spark):
         "0.49999999999999999999": 0,
         "2147483647.4": 2147483647,
         "null": None,
+        '12345678.5, "a": 1, "a": 2': 12345679,
+        "1e-999999999": 0,
     }
     problems = {
+        "1e400": "out_of_range",
         "2147483647.5": "out_of_range",
         '"-2147483649"': "out_of_range",
         "1e300": "out_of_range",
@@ -169,6 +176,7 @@ def test_durations_become_integers_or_are_reported(spark):
     staged = dict(tuples(stage_page_views(log), "event_id", "duration_ms"))
     assert staged == usable | dict.fromkeys(problems)
     assert dict(tuples(unusable_durations(log), "event_id", "problem")) == problems
+    assert dict(tuples(unusable_durations(log), "event_id", "raw_value"))["1e400"] == "1e400"
 
 
 def test_latest_valid_event_time_wins_then_latest_load(spark):
@@ -192,3 +200,14 @@ def test_a_key_given_twice_counts_once_among_the_payload_fields(spark):
     log = log_of(spark, ['{"a": 1, "a": 2}', '{"a": 3}', '{"a": 4} x', '{"a": 5}, "b": 6'])
     found = tuples(payload_fields(log), "field_name", "json_type", "row_count")
     assert found == [("a", "number", 2)]
+
+
+def test_a_key_given_twice_further_in_hides_no_payload_field(spark):
+    text = '{"big": 1e400, "list": [{"a": 1, "a": 2}], "properties": {"m": 1, "m": "{", "n": null}}'
+    assert tuples(payload_fields(log_of(spark, [text])), "level", "field_name", "json_type") == [
+        ("properties", "m", "string"),
+        ("properties", "n", "null"),
+        ("top", "big", "number"),
+        ("top", "list", "array"),
+        ("top", "properties", "object"),
+    ]

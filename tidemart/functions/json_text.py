@@ -10,8 +10,14 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
-_INTEGER = r"\A-?[0-9]+\z"
 _PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# How Spark prints a value that passed through a double, or a list or object that may hold one.
+_MAYBE_ROUNDED = r'\A(?:-?[0-9]+\.[0-9]|"-?Infinity"|[\[{])'
+
+# A code point that Unicode reserves for a program's own use.
+_NUMBER_MARK = "﷐"
 
 
 def _ends_a_list(text: Column | str) -> Column:
@@ -48,14 +54,18 @@ def whole_object(text: Column | str, schema: str) -> Column:
     return F.when(~_ends_a_list(text), F.get(F.transform(F.array(parsed), if_complete), 0))
 
 
+def without_string_values(document: Column) -> Column:
+    """Well-formed JSON with every string that is not a key made empty."""
+    return F.regexp_replace(document, rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}', '$1""')
+
+
 def json_type(value: Column) -> Column:
-    """Name the JSON type of a variant: string, number, boolean, null, object or array."""
-    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
+    """Name the JSON type of a value of :func:`without_string_values` that was read as text."""
     names = F.expr(
-        "map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null',"
-        " 'OBJECT', 'object', 'ARRAY', 'array')"
+        "map('', 'string', 't', 'boolean', 'f', 'boolean', '{', 'object', '[', 'array')"
     )
-    return F.coalesce(names[F.coalesce(spark_type, F.lit("VOID"))], F.lit("number"))
+    by_first_character = F.coalesce(names[F.left(value, F.lit(1))], F.lit("number"))
+    return F.when(value.isNull(), "null").otherwise(by_first_character)
 
 
 def json_string(value: Column) -> Column:
@@ -63,24 +73,33 @@ def json_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def number_text(document: Column | str, path: str) -> Column:
-    """The JSON number at ``path`` with all its digits; null if something else is there."""
-    value = F.to_json(F.try_variant_get(F.try_parse_json(document), path, "variant"))
-    return F.regexp_substr(value, F.lit(r"\A-?[0-9].*"))
+def maybe_rounded(field: Column) -> Column:
+    """Whether a value that was read as text may have lost digits on its way through a double."""
+    return field.rlike(_MAYBE_ROUNDED)
+
 
+def with_fractions_quoted(document: Column) -> Column:
+    """Well-formed JSON with every number that is no integer turned into a marked string."""
+    before = rf'(?:[^"0-9-]++|{_STRING}|-?[0-9]++(?![.eE]))*+'
+    return F.regexp_replace(document, rf"\G({before})([-+.eE0-9]++)", f'$1"{_NUMBER_MARK}$2"')
 
-def numeric_text(field: Column, document: Column | str, path: str) -> Column:
-    """The digits of a field that is a JSON number or a quoted plain decimal, else null.
 
-    ``field`` is the value at ``path``, already read as text. That settles integers. The few
-    other values are looked up in ``document`` again, since the text alone has lost both
-    precision and the difference between the number 1e9 and the string "1.0E9".
+def exact_text(field: Column, quoted: Column) -> Column:
+    """``field`` with its numbers as they were written.
+
+    ``quoted`` is the same value read from :func:`with_fractions_quoted`, or null if not needed.
     """
-    return F.when(field.rlike(_INTEGER), field).otherwise(
-        F.coalesce(number_text(document, path), F.when(field.rlike(_PLAIN_DECIMAL), field))
-    )
+    unquoted = F.regexp_replace(quoted, f'"?{_NUMBER_MARK}([-+.eE0-9]+)"?', "$1")
+    return F.when(quoted != field, unquoted).otherwise(field)
+
+
+def is_numeric(field: Column, quoted: Column) -> Column:
+    """Whether the value of :func:`exact_text` is a JSON number or a quoted plain decimal."""
+    return field.rlike(_PLAIN_DECIMAL) | ((quoted != field) & quoted.startswith(_NUMBER_MARK))
 
 
 def rounded_int(digits: Column) -> Column:
     """Round numeric text half away from zero; null outside the range of an int."""
-    return digits.try_cast("decimal(10,0)").try_cast("int")
+    # A double settles vast exponents, which a decimal would spell out digit by digit.
+    size = F.abs(digits.try_cast("double"))
+    return F.when(size < 0.1, 0).when(size < 1e10, digits.try_cast("decimal(10,0)").try_cast("int"))

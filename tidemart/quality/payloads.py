@@ -5,9 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.functions.json_text import json_schema, json_type, rounded_int, whole_object
+from tidemart.functions.json_text import (
+    json_schema,
+    json_type,
+    rounded_int,
+    whole_object,
+    without_string_values,
+)
 from tidemart.sources.raw import LOADED_AT, RAW_PAGE_VIEWS
-from tidemart.staging.page_views import duration_digits, is_valid, with_payload
+from tidemart.staging.page_views import is_valid, with_payload
+
+_MEMBERS = "map<string, string>"
 
 
 def rejected_views(log: DataFrame) -> DataFrame:
@@ -31,7 +39,7 @@ def rejected_views(log: DataFrame) -> DataFrame:
 def unusable_durations(log: DataFrame) -> DataFrame:
     """The valid log rows that state a duration which staging has to turn into null."""
     stated = with_payload(log, ["duration_ms"]).where(is_valid() & F.isnotnull("duration_ms"))
-    failed = stated.withColumn("digits", duration_digits())
+    failed = stated.withColumnRenamed("duration_digits", "digits")
     return failed.where(rounded_int(F.col("digits")).isNull()).selectExpr(
         "event_id",
         "_filename",
@@ -41,6 +49,18 @@ def unusable_durations(log: DataFrame) -> DataFrame:
     )
 
 
+def _members(document: Column) -> Column:
+    """An object's values as text, by key. Of a key given twice the last counts, as in staging."""
+
+    def last_of_each(entries: Column) -> Column:
+        keys = F.array_distinct(entries["key"])
+        places = F.transform(keys, lambda key: F.array_position(entries["key"], key).cast("int"))
+        return F.map_from_entries(F.transform(places, lambda place: entries[place - 1]))
+
+    backwards = F.reverse(F.map_entries(whole_object(document, _MEMBERS)))
+    return F.transform(F.array(backwards), last_of_each)[0]
+
+
 def _typed_fields(level: str, members: Column) -> Column:
     def describe(member: Column) -> Column:
         return F.struct(
@@ -68,12 +88,12 @@ def _payload_shapes(log: DataFrame) -> DataFrame:
 
 def payload_fields(log: DataFrame) -> DataFrame:
     """Every key and JSON type found at the top of a payload or in its properties."""
-    members = "map<string, variant>"
-    parsed = _payload_shapes(log).withColumn("top", whole_object("payload", members))
-    properties = F.col("top")["properties"].try_cast(members)
+    objects = _payload_shapes(log).where(whole_object("payload", _MEMBERS).isNotNull())
+    parsed = objects.withColumn("top", _members(without_string_values(F.col("payload"))))
+    properties = _members(F.col("top")["properties"])
     fields = F.concat(_typed_fields("top", F.col("top")), _typed_fields("properties", properties))
     return (
-        parsed.select(F.inline(F.array_distinct(fields)), "rows", "first", "last")
+        parsed.select(F.inline(fields), "rows", "first", "last")
         .groupBy("level", "field_name", "json_type")
         .agg(
             F.sum("rows").alias("row_count"),

@@ -3,11 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.functions.json_text import numeric_text, rounded_int, whole_object
+from tidemart.functions.json_text import (
+    exact_text,
+    is_numeric,
+    maybe_rounded,
+    rounded_int,
+    whole_object,
+    with_fractions_quoted,
+)
 from tidemart.operators.latest import all_filled, latest_per_key
 from tidemart.sources.raw import LOADED_AT
 
@@ -16,7 +25,6 @@ KEY = "event_id"
 # Fields at the top of the payload, and inside its "properties" object.
 TOP_FIELDS = ("user_id", "page_name", "session_id")
 PROPERTIES = ("module", "browser", "duration_ms")
-DURATION_PATH = "$.properties.duration_ms"
 
 # What an event says, as opposed to where and when it was loaded.
 CONTENT = ("account_id", "user_id", "event_timestamp", "page_name", "session_id", *PROPERTIES)
@@ -38,34 +46,43 @@ def _as_text(names: Sequence[str]) -> str:
 def with_payload(log: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     """Add ``user_id`` and the other named payload fields, as text, and ``is_object``.
 
-    Names outside ``TOP_FIELDS`` are looked up in the payload's properties. Each payload is parsed
-    once; only those whose properties are not an object are parsed again, without them.
+    Names outside ``TOP_FIELDS`` are looked up in the payload's properties. With ``duration_ms``
+    comes ``duration_digits``, which is null unless the duration is numeric.
+
+    An ordinary payload is parsed once. One whose properties are not an object is parsed again
+    without them, and one with a fraction in a named field again for its exact digits.
     """
     top = [name for name in TOP_FIELDS if name == "user_id" or name in fields]
     nested = [name for name in fields if name not in TOP_FIELDS]
-    parsed = whole_object("payload", f"struct<{_as_text(top)}>")
-    if nested:
+    paths = {name: f"`{name}`" for name in top} | {name: f"properties.`{name}`" for name in nested}
+
+    def parse(payload: Column) -> Column:
+        flat = whole_object(payload, f"struct<{_as_text(top)}>")
+        if not nested:
+            return flat
         properties = f"struct<{_as_text(nested)}>"
-        parsed = F.coalesce(
-            whole_object("payload", f"struct<{_as_text(top)}, properties {properties}>"),
-            parsed.withField("properties", F.lit(None).cast(properties)),
-        )
-    # Filters cannot be pushed through a generator, where they would repeat the parse.
-    return (
-        log.withColumn("_parsed", F.explode(F.array(parsed)))
-        .selectExpr(
-            "*",
-            "_parsed IS NOT NULL AS is_object",
-            *(f"_parsed.`{name}`" for name in top),
-            *(f"_parsed.properties.`{name}`" for name in nested),
+        return F.coalesce(
+            whole_object(payload, f"struct<{_as_text(top)}, properties {properties}>"),
+            flat.withField("properties", F.lit(None).cast(properties)),
         )
-        .drop("_parsed")
-    )
 
+    def readings(name: str) -> tuple[Column, Column]:
+        return F.col(f"_parsed.{paths[name]}"), F.col(f"_quoted.{paths[name]}")
+
+    def with_second_reading(parsed: Column) -> Column:
+        values = [*(parsed[name] for name in top), *(parsed["properties"][n] for n in nested)]
+        again = F.transform(F.array(with_fractions_quoted(F.col("payload"))), parse)[0]
+        needed = reduce(or_, map(maybe_rounded, values))
+        return F.struct(parsed.alias("_parsed"), F.when(needed, again).alias("_quoted"))
 
-def duration_digits() -> Column:
-    """The duration of a row from :func:`with_payload` as numeric text; null if it is no number."""
-    return numeric_text(F.col("duration_ms"), "payload", DURATION_PATH)
+    columns = {"is_object": F.isnotnull("_parsed")}
+    columns |= {name: exact_text(*readings(name)) for name in paths}
+    if "duration_ms" in paths:
+        numeric = is_numeric(*readings("duration_ms"))
+        columns["duration_digits"] = F.when(numeric, columns["duration_ms"])
+    # Filters cannot be pushed through a generator, where they would repeat the parse.
+    both = F.inline(F.transform(F.array(parse(F.col("payload"))), with_second_reading))
+    return log.select("*", both).withColumns(columns).drop("_parsed", "_quoted")
 
 
 def typed_views(log: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
@@ -73,8 +90,8 @@ def typed_views(log: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
     log = log.withColumnRenamed("_filename", "_source_file")
     views = with_payload(log, [name for name in columns if name not in log.columns])
     if "duration_ms" in columns:
-        views = views.withColumn("duration_ms", rounded_int(duration_digits()))
-    return views
+        views = views.withColumn("duration_ms", rounded_int(F.col("duration_digits")))
+    return views.drop("duration_digits")
 
 
 def valid_views(log: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:

@@ -80,7 +80,8 @@ def test_documents_or_spans_are_removed(spark):
     assert Counter(kept) == Counter(docs.where("doc_id > 1").collect())
     cut = cut_contaminated(docs, items)
     assert cut.dtypes == docs.dtypes
-    assert tuples(cut, "text", "n_chars") == [(None, None), ("- Keep: This, too.", 18), ("Clean.", 6)]
+    expected = [(None, None), ("- Keep: This, too.", 18), ("Clean.", 6)]
+    assert tuples(cut, "text", "n_chars") == expected
 
 
 def test_either_table_may_be_empty(spark):

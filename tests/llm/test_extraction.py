@@ -46,7 +46,7 @@ def unmarked_page(n):
         ("<header>h</header><article><header>T</header><p>x<footer>f</article>after", "T x"),
         ("<main><h1>T</h1><p>x<form>f</form><div id=userComments>long long text</div>", "T x"),
         ("<form class=has-sidebar><h1>T</h1><p>body text<aside>a</aside></form>", "T body text"),
-        ("<div><h1>T</h1></div><div class=x><p>the long body</div><div>end</div>", "T the long body"),
+        ("<div><h1>T</h1></div><div class=x><p>a long body</div><div>end</div>", "T a long body"),
         ("<article><ul><li><a href=/>Home</a></ul><p>see <a href=/>this</a>", "see this"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<p>cut off <a href='x", "cut off"),

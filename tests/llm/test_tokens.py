@@ -83,7 +83,7 @@ def test_a_damaged_file_is_refused():
 
 def test_shards_return_every_document_and_find_its_tokens(spark, tmp_path):
     rows = [*((40 - n, prose(n, 10 * n)) for n in range(40)), *odd_rows()]
-    shards = TokenShards(spark, str(tmp_path / "a b")).write(documents(spark, rows), shard_tokens=999)
+    shards = TokenShards(spark, f"{tmp_path}/a b").write(documents(spark, rows), shard_tokens=999)
     found = tuples(shards.documents(), "start", "doc_id", "ids")
     assert Counter(row[1:] for row in found) == Counter((i, packed(ids_of(t))) for i, t in rows)
     order = [-1 if doc_id is None else doc_id for _, doc_id, _ in found]

@@ -27,8 +27,8 @@ from tidemart.operators.joins import lookup
 from tidemart.session import MEGABYTE
 from tidemart.storage.scratch import materialize
 
-# Every ASCII character that is neither a digit nor a letter.
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Every ASCII character that is neither a letter nor a digit. The likeliest range is tested first.
+SEPARATORS = r"[^a-zA-Z0-9\x{80}-\x{10FFFF}]"
 
 WINDOW = 10
 BROADCAST_BYTES = 128 * MEGABYTE

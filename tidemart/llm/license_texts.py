@@ -126,7 +126,7 @@ NAMES = {
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 _SUBJECTS = ("", "This work is ", "This file is ", "This project is ")
-_VERBS = ("licensed", "released", "distributed")
+_VERBS = ("licensed under ", "released under ", "distributed under ")
 
 
 def known_texts() -> dict[str, list[str]]:
@@ -135,7 +135,7 @@ def known_texts() -> dict[str, list[str]]:
     for license_id, names in NAMES.items():
         parts = product(("", "the ", "a "), (license_id, *names), ("", " License"))
         titles = ["".join(title) for title in parts]
-        texts = [f"{s}{verb} under {title}" for s, verb, title in product(_SUBJECTS, _VERBS, titles)]
+        texts = ["".join(notice) for notice in product(_SUBJECTS, _VERBS, titles)]
         texts.append(f"SPDX-License-Identifier: {license_id}")
         if license_id in FULL_TEXTS:
             texts += [title + FULL_TEXTS[license_id] for title in ("", *titles)]

@@ -48,3 +48,11 @@ def split_buffer(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The stretches of ``data`` between neighbouring ``bounds`` as binary values, uncopied."""
     offsets = pa.array(bounds * data.itemsize, pa.int32()).buffers()[1]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(data)])
+
+
+def joined_buffer(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of :func:`split_buffer`: the bytes of values without nulls, and their bounds."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[values.offset :][: len(values) + 1]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]

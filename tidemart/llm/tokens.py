@@ -15,13 +15,12 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tidemart.llm.batches import as_bytes, bounds_of, split_buffer
+from tidemart.llm.batches import as_bytes, bounds_of, joined_buffer, split_buffer
 
 ID_TYPE = np.dtype("<u4")
 
-# How many distinct fragments a task remembers, and the longest that is worth remembering.
-_REMEMBERED = 400_000
-_LONGEST_REMEMBERED = 32
+# A task remembers the ids of this many bytes of distinct fragments.
+_REMEMBERED_BYTES = 6 * 2**20
 
 # The library is fastest on texts of about this many words.
 _FRAGMENTS_PER_CALL = 64
@@ -85,7 +84,8 @@ class Encoder:
         self._tokenizer.no_padding()
         self._token_bytes = token_bytes
         self._end_id = end_id
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.array([], pa.binary())
+        self._known_ids = pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts."""
@@ -102,42 +102,29 @@ class Encoder:
         return ids, bounds_of(list(map(len, encoded)))
 
     def _by_fragment(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        raw = as_bytes(texts)
-        data, text_bounds = np.frombuffer(b"".join(raw), np.uint8), bounds_of(list(map(len, raw)))
-        starts = _fragment_starts(data, text_bounds)
-        fragments = split_buffer(data, starts).dictionary_encode()
-        encoded = self._look_up(fragments.dictionary.to_pylist())
-        table = pa.LargeListArray.from_arrays(
-            bounds_of(list(map(len, encoded))) // ID_TYPE.itemsize,
-            np.frombuffer(b"".join(encoded), ID_TYPE),
-        )
-        in_order = table.take(fragments.indices)
+        data, text_bounds = joined_buffer(texts)
+        starts, known = _fragment_starts(data, text_bounds), len(self._known)
+        # The dictionary lists values in order of appearance, so the known ones keep their numbers.
+        coded = pa.concat_arrays([self._known, split_buffer(data, starts)]).dictionary_encode()
+        table = pa.concat_arrays([self._known_ids, self._encode_new(coded.dictionary[known:])])
+        if coded.dictionary.nbytes <= _REMEMBERED_BYTES:
+            self._known, self._known_ids = coded.dictionary, table
+        in_order = table.take(coded.indices[known:])
         bounds = in_order.offsets.to_numpy()[np.searchsorted(starts, text_bounds)]
         return in_order.values.to_numpy(), bounds
 
-    def _look_up(self, fragments: list[bytes]) -> list[bytes]:
-        known = list(map(self._known.get, fragments))
-        fresh = self._encode_new([f for f, ids in zip(fragments, known) if ids is None])
-        if len(self._known) < _REMEMBERED:
-            self._known.update((f, ids) for f, ids in fresh.items() if len(f) < _LONGEST_REMEMBERED)
-        return [ids or fresh[fragment] for fragment, ids in zip(fragments, known)]
-
-    def _encode_new(self, fragments: list[bytes]) -> dict[bytes, bytes]:
+    def _encode_new(self, fragments: pa.Array) -> pa.Array:
         """Fragments that open with a space and a visible character can share one call."""
-        blank = _MAY_BE_BLANK.tolist()
-        spaced, others = [], []
-        for fragment in fragments:
-            opens_word = len(fragment) > 1 and fragment[0] == 0x20 and not blank[fragment[1]]
-            (spaced if opens_word else others).append(fragment)
-        steps = range(0, len(spaced), _FRAGMENTS_PER_CALL)
-        calls = chain((b"".join(spaced[i : i + _FRAGMENTS_PER_CALL]) for i in steps), others)
-        ids = np.fromiter(chain.from_iterable(map(self._ids, calls)), ID_TYPE)
-
-        ordered = spaced + others
-        token_bounds = bounds_of(self._token_bytes[ids])
-        bounds = np.searchsorted(token_bounds, bounds_of(list(map(len, ordered))))
-        packed, offsets = ids.tobytes(), (bounds * ID_TYPE.itemsize).tolist()
-        return {f: packed[start:end] for f, start, end in zip(ordered, offsets, offsets[1:])}
+        data, bounds = joined_buffer(fragments)
+        first, second = data[bounds[:-1]], data[np.minimum(bounds[:-1] + 1, bounds[1:] - 1)]
+        spaced = (first == ord(" ")) & ~_MAY_BE_BLANK[second]
+        order, shared = np.argsort(~spaced, kind="stable"), spaced.sum()
+
+        data, bounds = joined_buffer(fragments.take(order))
+        calls = np.append(bounds[:shared:_FRAGMENTS_PER_CALL], bounds[shared:])
+        ids, _ = self._by_text(split_buffer(data, calls))
+        id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+        return pa.LargeListArray.from_arrays(id_bounds, ids).take(np.argsort(order))
 
 
 @dataclass(frozen=True)

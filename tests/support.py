@@ -144,3 +144,11 @@ def run_sql(folder: Path | str, statement: str) -> list[dict]:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def spoil(folder: Path | str, pattern: str = "*.parquet") -> None:
+    """Corrupt files on purpose, so that a test fails if anything opens them."""
+    files = list(Path(folder).rglob(pattern))
+    assert files
+    for file in files:
+        file.write_bytes(b"spoilt for the test")

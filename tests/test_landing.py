@@ -1,8 +1,14 @@
 """Loading telemetry files into the log. The corrupted lines are made up for the tests."""
 
-from tests.support import at, delivery, frame, line, tuples
+from pathlib import Path
+
+import pytest
+
+from tests.support import at, delivery, frame, line, raw_zone, spoil, tuples, view
+from tidemart.jobs.catalog import JOBS
+from tidemart.plans.project import PAGE_VIEWS
 from tidemart.sources import replay
-from tidemart.sources.landing import land_files, read_deliveries
+from tidemart.sources.landing import land_files, log_rows, read_deliveries, start_log
 from tidemart.sources.raw import PAGE_VIEW_LINES
 
 
@@ -12,7 +18,7 @@ def landing_with(spark, *deliveries):
 
 def test_lines_come_back_from_their_files_as_they_were(spark, monkeypatch):
     monkeypatch.setattr(replay, "LINES_PER_PART", 2)
-    names = ["plain.jsonl", "_hidden", ".dot", "a/b=c %41+é*", "007", ""]
+    names = ["a.jsonl", "_hidden", ".dot", "a/b=c %41+é*", "007", "", "長" * 26, "n" * 300, "~x"]
     texts = ["é", " x ", "x", "x", "\t"]
     rows = [row for name in names for row in delivery(name, "2025-03-09 02:30:00.5", *texts)]
     found = read_deliveries(spark, landing_with(spark, rows))
@@ -51,3 +57,47 @@ def test_malformed_lines_are_kept_with_what_can_be_read_of_them(spark, table):
 
 def test_an_empty_landing_folder_adds_nothing(table, tmp_path):
     assert land_files(table, str(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "job", ["page_view_files_landing", "page_view_files_forced_reload", "stream_files_to_staging"]
+)
+def test_long_names_and_byte_order_marks_survive(spark, tmp_path, job):
+    files = {"1": "n" * 300, "2": "長" * 26, "3": "short"}
+    marked = "\ufeff" + line("no event")
+    lines = [r for e, name in files.items() for r in delivery(name, "2025-07-01", marked, line(e))]
+    found = JOBS[job](spark, raw_zone(spark, tmp_path, page_view_lines=lines).folder)
+    found = found.withColumnRenamed("_filename", "_source_file").where("event_id IS NOT NULL")
+    assert dict(tuples(found, "event_id", "_source_file")) == files
+
+
+def test_a_later_load_reads_neither_the_log_nor_settled_folders(spark, table):
+    landing = landing_with(
+        spark, delivery("blank", "2025-07-01", " "), delivery("f", "2025-07-05", line("1"))
+    )
+    assert land_files(table, landing).count() == 1
+    spoil(table.path)
+    for day, name in (("01", "misplaced"), ("05", "late"), ("06", "blank")):
+        folder = Path(landing, f"arrived_at=2025-07-{day} 00%3A00%3A00", f"file_name={name}")
+        folder.mkdir(parents=True)
+        (folder / "part").write_text(line(name))
+    assert tuples(land_files(table, landing), "_filename") == [("late",)]
+
+
+def test_files_that_reached_the_log_but_not_the_ledger_are_not_loaded_again(spark, table):
+    land_files(table, landing_with(spark, delivery("f", "2025-07-01", line("1"))))
+    landing = landing_with(spark, delivery("g" * 300, "2025-07-02", line("2")))
+    table.append(log_rows(read_deliveries(spark, landing)))
+    assert land_files(table, landing).isEmpty()
+
+
+def test_a_small_batch_opens_no_old_file_of_the_log(spark, warehouse, tmp_path):
+    old = [view("old", "2025-01-01", "2025-01-02"), view("recent", "2025-06-01", "2025-06-02")]
+    raw = raw_zone(spark, tmp_path, raw_page_views=old).with_log(warehouse.log)
+    start_log(warehouse.log, raw)
+    PAGE_VIEWS.run(warehouse, raw)
+    land_files(warehouse.log, landing_with(spark, delivery("f", "2025-07-01", line("old"))))
+    spoil(warehouse.log.path, "*=2025-01-31/*.parquet")
+    PAGE_VIEWS.run(warehouse, raw)
+    staged = tuples(PAGE_VIEWS.read(warehouse), "event_id", "month(event_timestamp)")
+    assert staged == [("old", 7), ("recent", 6)]

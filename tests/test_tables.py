@@ -19,7 +19,8 @@ from tidemart.operators.merge import (
 )
 from tidemart.operators.watermark import BEGINNING, high_watermark, rows_above
 from tidemart.plans.warehouse import Warehouse
-from tidemart.session import overridden, small_frame
+from tidemart.session import input_bytes, overridden, small_frame
+from tidemart.storage import buckets
 from tidemart.storage import table as storage
 from tidemart.storage.scratch import materialize
 from tidemart.storage.table import SchemaConflict
@@ -124,6 +125,15 @@ def test_a_small_table_gets_no_more_buckets_than_there_are_cores(spark, table):
     assert table.version().buckets.count == spark.sparkContext.defaultParallelism
 
 
+def test_buckets_follow_the_size_of_a_table_unless_it_declares_them(spark, table, monkeypatch):
+    stored = materialize(spark.range(10_000).selectExpr("md5(string(id)) AS id"), "ids")
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", input_bytes(stored) // 11)
+    table.replace(stored, KEY)
+    assert table.version().buckets.count == 11
+    table.replace(stored, KEY, layout=buckets.Layout(buckets=3))
+    assert table.version().buckets.count == 3
+
+
 def test_a_strict_merge_refuses_null_and_repeated_keys(spark, table):
     merge_into(table, rows(spark, ("a", 1)), KEY)
     with pytest.raises(BatchRefused) as refusal:

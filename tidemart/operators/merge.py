@@ -13,10 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemart.storage.table import DELETED, Table
+from tidemart.session import MEGABYTE, input_bytes
+from tidemart.storage.buckets import Layout
+from tidemart.storage.scratch import materialize
+from tidemart.storage.table import DELETED, Table, Version
 
 INSERT, UPDATE, UNCHANGED = "insert", "update", "unchanged"
 
+# A batch with more Parquet bytes per bucket than this is sorted, since a hash table cannot spill.
+HASHED_BYTES = 16 * MEGABYTE
+
 # Given the batch's schema, the condition under which a batch row replaces the stored one.
 ReplaceRule = Callable[[T.StructType], Column]
 
@@ -120,10 +126,31 @@ def without_deleted(batch: DataFrame) -> DataFrame:
     return batch.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
 
 
+def _new_or_changed(
+    table: Table, version: Version, batch: DataFrame, replace_when: ReplaceRule
+) -> DataFrame:
+    """The batch rows to store. Laid out like the table's buckets, they make no stored row move."""
+    buckets, strategy = version.buckets, "merge"
+    if buckets.stamp:
+        # The batch is read twice: for the months that hold its keys, then to compare with those.
+        batch = materialize(batch, "batch")
+        if input_bytes(batch) <= HASHED_BYTES * buckets.count:
+            strategy = "shuffle_hash"
+    batch = batch.repartition(buckets.count, *buckets.key)
+    for stored in table.parts(version, near=batch.hint(strategy)):
+        paired = classify(batch.hint(strategy), stored, buckets.key, replace_when)
+        batch = paired.where(f"_action <> '{UNCHANGED}'").select("incoming.*")
+    return batch
+
+
 def merge_into(
-    table: Table, batch: DataFrame, key: Sequence[str], replace_when: ReplaceRule | None = None
+    table: Table,
+    batch: DataFrame,
+    key: Sequence[str],
+    replace_when: ReplaceRule | None = None,
+    layout: Layout = Layout(),
 ) -> None:
-    """Merge a batch with one row per key into ``table``, which is created if it is absent.
+    """Merge a batch with one row per key into ``table``, created with ``layout`` if absent.
 
     New keys are inserted. Stored keys are replaced, always or where ``replace_when`` holds. A
     batch row with a true ``_deleted`` column removes its key. Columns that only the batch has are
@@ -131,16 +158,12 @@ def merge_into(
     """
     version = table.version()
     if not version.folders:
-        table.replace(without_deleted(batch), key)
+        table.replace(without_deleted(batch), key, layout=layout)
         return
     if not version.buckets or list(key) != version.buckets.key:
         raise ValueError(f"{table.path} is not keyed on {list(key)}; it needs a full refresh")
-    # With the batch laid out like the table's buckets, no stored row crosses the network.
-    batch = batch.repartition(version.buckets.count, *key)
     if replace_when:
-        for stored in table.parts(version):
-            paired = classify(batch, stored.hint("merge"), key, replace_when)
-            batch = paired.where(f"_action <> '{UNCHANGED}'").select("incoming.*")
+        batch = _new_or_changed(table, version, batch, replace_when)
     if undelivered := [name for name in version.schema.names if name not in batch.columns]:
         batch = batch.join(table.read(version).select(*key, *undelivered), list(key), "left")
     table.upsert(batch)

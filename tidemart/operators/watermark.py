@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemart.functions.times import timestamp
 from tidemart.session import file_count
+from tidemart.storage.periods import period_of_file
 from tidemart.storage.table import Table
 
 # The watermark of a table that holds no stamp at all.
@@ -29,14 +30,15 @@ def rows_above(
         is_new = F.col(stamp) > timestamp(watermark)
     else:
         is_new = F.col(stamp) >= timestamp(watermark) - F.lit(lookback)
-    return _without_old_files(source, is_new).where(is_new)
+    first_day = (watermark - (lookback or timedelta(0))).date()
+    return _without_old_files(source, is_new, first_day).where(is_new)
 
 
-def _without_old_files(source: DataFrame, is_new: Column) -> DataFrame:
-    """Leave out the files written before the oldest one that has a new row.
+def _without_old_files(source: DataFrame, is_new: Column, first_day: date) -> DataFrame:
+    """Leave out the files of earlier periods, and those older than the first with a new row.
 
-    Spark cannot skip Parquet row groups by a zone-less timestamp, so it would decode every payload
-    ever landed. A first pass over the stamp column alone finds where the new rows begin.
+    Spark cannot skip Parquet row groups by a zone-less timestamp. Among the files that their
+    folder does not rule out, a pass over the stamp column alone finds where the new rows begin.
     """
     if file_count(source) <= 1:
         return source
@@ -44,5 +46,7 @@ def _without_old_files(source: DataFrame, is_new: Column) -> DataFrame:
         written_at = source.metadataColumn("_metadata")["file_modification_time"]
     except AnalysisException:
         return source
+    period = period_of_file(source)
+    source = source.where((period == "") | (period >= first_day.isoformat()))
     start = source.where(is_new).agg(F.min(F.unix_micros(written_at))).first()[0]
     return source.where(written_at >= F.timestamp_micros(F.lit(start).cast("bigint")))

@@ -19,6 +19,7 @@ from tidemart.plans.warehouse import Warehouse
 from tidemart.quality.checks import Check
 from tidemart.quality.contracts import enforce
 from tidemart.sources.raw import RawTable, RawZone
+from tidemart.storage.buckets import Layout
 from tidemart.storage.table import Table
 
 
@@ -90,6 +91,7 @@ class IncrementalModel(Model):
     transform: Callable[[DataFrame], DataFrame]
     replace_when: ReplaceRule | None = None
     lookback: timedelta | None = None
+    layout: Layout = Layout()
 
     @property
     def depends_on(self) -> tuple[str, ...]:
@@ -117,12 +119,12 @@ class IncrementalModel(Model):
             self.merge(warehouse, pending.rows)
             return
         rows = self.tagged(without_deleted(self.transform(pending.rows)), warehouse)
-        self.table(warehouse).replace(rows, [self.key], self.revision)
+        self.table(warehouse).replace(rows, [self.key], self.revision, self.layout)
 
     def merge(self, warehouse: Warehouse, source_rows: DataFrame) -> None:
         """Transform some source rows and merge them, whatever their stamps."""
         batch = self.tagged(self.transform(source_rows), warehouse)
-        merge_into(self.table(warehouse), batch, [self.key], self.replace_when)
+        merge_into(self.table(warehouse), batch, [self.key], self.replace_when, self.layout)
 
     def run(self, warehouse: Warehouse, raw: RawZone, full_refresh: bool = False) -> None:
         self.load(warehouse, self.pending(warehouse, raw, full_refresh))

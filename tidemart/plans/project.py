@@ -16,6 +16,7 @@ from tidemart.sources.raw import (
     SYNCED_AT,
 )
 from tidemart.staging import accounts, opportunities, page_views
+from tidemart.storage.buckets import Layout
 
 
 def key_checks(table: str, key: str) -> tuple[Check, ...]:
@@ -62,6 +63,7 @@ PAGE_VIEWS = IncrementalModel(
     stamp=LOADED_AT,
     transform=page_views.stage_page_views,
     replace_when=content_changed(page_views.CONTENT),
+    layout=Layout(stamp=LOADED_AT),
     checks=key_checks("page_views", page_views.KEY),
 )
 

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from dataclasses import replace
+
 from pyspark.sql import functions as F
 
 from tidemart.functions.times import timestamp
+from tidemart.operators.latest import latest_per_key
 from tidemart.plans.build import BuildReport, check
 from tidemart.plans.project import PAGE_VIEWS
 from tidemart.plans.targets import AUDIT
 from tidemart.plans.warehouse import Warehouse
 from tidemart.session import concurrently, small_frame
 from tidemart.sources.raw import LOADED_AT, RawZone
-from tidemart.staging.page_views import KEY, is_valid, with_payload
+from tidemart.staging.page_views import KEY, RANKING, valid_views
+from tidemart.storage.scratch import materialize
 from tidemart.storage.table import Table
 
+_FROM_PARSED = replace(PAGE_VIEWS, transform=lambda rows: latest_per_key(rows, [KEY], RANKING))
+
 _SCHEMA = (
     "run_no int, watermark timestamp_ntz, rows_read bigint, valid_rows bigint,"
     " inserted bigint, updated bigint, unchanged bigint, table_rows bigint"
@@ -26,26 +31,35 @@ def run_log_table(warehouse: Warehouse) -> Table:
     return warehouse.table(AUDIT, "page_view_runs")
 
 
-def _source_counts(log: DataFrame) -> Row:
-    valid_event = F.when(is_valid(), F.col(KEY))
-    counts = F.count("*"), F.count(valid_event), F.count_distinct(valid_event)
-    return with_payload(log).agg(*counts).first()
+def _size_before(table: Table, log: Table) -> int:
+    """The table's rows: from the last line of the log, unless something else has written since."""
+    number = table.version().number
+    if log.version().progress.get(table.path) == number:
+        return log.read().agg(F.max_by("table_rows", "run_no")).first()[0]
+    return table.read().count() if number else 0
 
 
 def logged_page_view_run(warehouse: Warehouse, raw: RawZone) -> BuildReport:
     """Run and check the page-view table, then add a line about that run to the log.
 
-    The figures come from queries of their own, since task metrics count a rerun stage twice.
+    Payloads are parsed once, for the merge and the figures alike. Those come from queries of
+    their own, since task metrics count a rerun stage twice.
     """
     spark, table, log = warehouse.spark, PAGE_VIEWS.table(warehouse), run_log_table(warehouse)
-    before = table.version()
     pending = PAGE_VIEWS.pending(warehouse, raw)
-    _, (rows_read, valid_rows, events), size_before = concurrently(
+    views, rows_read, size_before = concurrently(
+        spark,
+        [
+            lambda: materialize(valid_views(pending.rows), "valid-views"),
+            pending.rows.count,
+            lambda: _size_before(table, log),
+        ],
+    )
+    _, (valid_rows, events) = concurrently(
         spark,
         [
-            lambda: PAGE_VIEWS.load(warehouse, pending),
-            lambda: _source_counts(pending.rows),
-            lambda: table.read(before).count() if before.number else 0,
+            lambda: _FROM_PARSED.load(warehouse, pending._replace(rows=views)),
+            views.agg(F.count("*"), F.count_distinct(KEY)).first,
         ],
     )
 
@@ -62,5 +76,5 @@ def logged_page_view_run(warehouse: Warehouse, raw: RawZone) -> BuildReport:
     inserted = size - size_before
     outcome = (inserted, written - inserted, events - written, size)
     line = (log.version().number + 1, pending.watermark, rows_read, valid_rows, *outcome)
-    log.append(small_frame(spark, [line], _SCHEMA))
+    log.append(small_frame(spark, [line], _SCHEMA), (table.path, table.version().number))
     return report

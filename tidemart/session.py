@@ -16,6 +16,9 @@ T = TypeVar("T")
 
 MEGABYTE = 2**20
 
+# What Spark reports for an input that it cannot measure.
+_UNKNOWN_SIZE = 2**63 - 1
+
 # Results do not depend on these settings; speed and memory use do.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -49,6 +52,13 @@ def file_count(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
+def input_bytes(rows: DataFrame) -> int | None:
+    """The size of the files that ``rows`` are made from, or ``None`` if Spark does not know it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(leaves.apply(i).stats().sizeInBytes() for i in range(leaves.size()))
+    return size if size < _UNKNOWN_SIZE else None
+
+
 def partitions_for(rows: DataFrame, least_bytes: int) -> int:
     """The session's shuffle partitions, or fewer if ``rows`` cannot give each ``least_bytes``.
 

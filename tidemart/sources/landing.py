@@ -4,13 +4,17 @@ A delivery is one JSON-lines file, in one or more parts, in the partition folder
 ``<landing>/arrived_at=<time>/file_name=<URL-encoded name>/``. A name is loaded once, so all its
 parts must appear together. The log takes every line as it is, malformed or repeated; judging them
 is left to staging.
+
+A name too long for a folder is replaced there by ``~`` and a digest. Each line of such a file then
+starts with the URL-encoded name and a space, which are taken off again when it is read.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,12 +22,20 @@ from tidemart.functions.json_text import json_string, whole_object
 from tidemart.functions.text import is_blank
 from tidemart.functions.times import timestamp
 from tidemart.operators.joins import lookup
-from tidemart.session import empty_frame
+from tidemart.session import empty_frame, small_frame
 from tidemart.sources.raw import LOADED_AT, RAW_PAGE_VIEWS, RawZone
 from tidemart.storage.files import SharedPath
+from tidemart.storage.periods import by_day, by_month
 from tidemart.storage.scratch import materialize
 from tidemart.storage.table import Table
 
+# No file is added to an arrival folder once one that is this much younger has been loaded.
+SETTLING_TIME = timedelta(days=1)
+
+# Spark escapes the encoded name once more, and file systems allow 255 characters.
+_LONGEST_FOLDER_NAME = 140
+_DIGEST_MARK = "~"
+
 _FOLDERS = "arrived_at timestamp_ntz, file_name string"
 _LINE_SCHEMA = f"line string, {_FOLDERS}"
 _PART_SCHEMA = f"path string, modificationTime timestamp, length long, content binary, {_FOLDERS}"
@@ -31,24 +43,51 @@ _ENVELOPE = "struct<event_id variant, account_id variant, event_timestamp string
 _ISO_TIME = r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?)Z?\z"
 
 
-def _decoded(files: DataFrame) -> DataFrame:
-    return files.withColumn("file_name", F.url_decode(F.coalesce("file_name", F.lit(""))))
+def folder_and_line(file_name: Column, line: Column) -> tuple[Column, Column]:
+    """What a sender calls a file's folder, and what it writes there for one of its lines."""
+    encoded = F.url_encode(file_name)
+    fits = F.length(encoded) <= _LONGEST_FOLDER_NAME
+    digest = F.concat(F.lit(_DIGEST_MARK), F.sha2(file_name, 256))
+    # Readers drop a byte-order mark at the very start of a part, but not after a blank line.
+    plain = F.when(line.startswith("\ufeff"), F.concat(F.lit("\n"), line)).otherwise(line)
+    named = F.concat_ws(" ", encoded, line)
+    return F.when(fits, encoded).otherwise(digest), F.when(fits, plain).otherwise(named)
+
+
+def _decoded(lines: DataFrame) -> DataFrame:
+    is_long = F.col("file_name").startswith(_DIGEST_MARK)
+    name, line = (F.get(F.split("line", " ", 2), i) for i in range(2))
+    encoded = F.coalesce(F.when(is_long, name), "file_name", F.lit(""))
+    return lines.withColumns(
+        {"file_name": F.url_decode(encoded), "line": F.when(is_long, line).otherwise(F.col("line"))}
+    )
+
 
+def _folder_of(file_name: Column) -> Column:
+    return folder_and_line(file_name, F.lit(""))[0].alias("folder")
 
-def _read(spark: SparkSession, landing: str, file_format: str, schema: str) -> DataFrame:
-    if not SharedPath(spark, f"{landing}/arrived_at=*").has_match():
-        return empty_frame(spark, StructType.fromDDL(schema))
-    return _decoded(spark.read.schema(schema).format(file_format).load(landing))
 
+def _read(
+    spark: SparkSession, landing: str, arrivals: Sequence[str], file_format: str, schema: str
+) -> DataFrame:
+    """The files in some arrival folders, each with one spelling of its name as ``folder``."""
+    files = empty_frame(spark, StructType.fromDDL(schema))
+    if arrivals:
+        reader = spark.read.schema(schema).format(file_format).option("basePath", landing)
+        files = reader.load([f"{landing}/{name}" for name in arrivals])
+    name = F.coalesce("file_name", F.lit(""))
+    folder = F.when(name.startswith(_DIGEST_MARK), name).otherwise(_folder_of(F.url_decode(name)))
+    return files.withColumn("folder", folder)
 
-def list_deliveries(spark: SparkSession, landing: str) -> DataFrame:
-    """The ``file_name`` and ``arrived_at`` of every part in the landing folder. None is opened."""
-    return _read(spark, landing, "binaryFile", _PART_SCHEMA).select("file_name", "arrived_at")
+
+def _arrivals(spark: SparkSession, landing: str) -> list[str]:
+    return SharedPath(spark, f"{landing}/arrived_at=*").matches()
 
 
 def read_deliveries(spark: SparkSession, landing: str) -> DataFrame:
     """Every ``line`` in the landing folder, with its ``file_name`` and ``arrived_at``."""
-    return _read(spark, landing, "text", _LINE_SCHEMA)
+    lines = _read(spark, landing, _arrivals(spark, landing), "text", _LINE_SCHEMA)
+    return _decoded(lines).drop("folder")
 
 
 def stream_deliveries(
@@ -76,30 +115,47 @@ def log_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def lines_not_yet_loaded(log: Table, landing: str) -> DataFrame:
-    """The lines of the earliest delivery of each file name that ``log`` does not hold.
+def file_ledger(log: Table) -> Table:
+    """The small table of the deliveries that have been dealt with, by ``folder`` and arrival.
 
-    Folders older than the first such delivery are not read. The list of deliveries is written
-    down first, so Spark knows its size and shuffles the lines only if it is very long.
+    It first catches up with whatever else wrote to the log, or was cut off after doing so. Only
+    those rows are read, and usually there are none.
+    """
+    ledger, current = Table(log.spark, f"{log.path}_files"), log.version()
+    ledger.create_if_absent(StructType.fromDDL("folder string, arrived_at timestamp_ntz"))
+    known = ledger.version().progress.get("log", 0)
+    if known < current.number:
+        rows = log.written_since(log.version(known)) if known else log.read(current)
+        names = rows.select("_filename").dropna().distinct()
+        ledger.append(names.select(_folder_of(F.col("_filename"))), ("log", current.number))
+    return ledger
+
+
+def _unsettled_arrivals(seen: DataFrame, landing: str) -> list[str]:
+    """The arrival folders that are new, or may still gain files. The others are never listed."""
+    spark = seen.sparkSession
+    folders = small_frame(spark, [(name,) for name in _arrivals(spark, landing)], "name string")
+    time = F.url_decode(F.substring_index("name", "=", -1)).cast("timestamp_ntz")
+    newest = seen.agg(F.max("arrived_at")).scalar()
+    settled = seen.where(F.col("arrived_at") < newest - F.lit(SETTLING_TIME))
+    unsettled = folders.join(settled, time == F.col("arrived_at"), "left_anti")
+    return [row.name for row in unsettled.collect()]
+
+
+def _first_deliveries(lines: DataFrame, deliveries: DataFrame, seen: DataFrame) -> DataFrame:
+    """The lines of the earliest delivery of each file name that has not been ``seen``.
+
+    The list is written down, so Spark knows its size and shuffles lines only if it is very long.
     """
-    due = list_deliveries(log.spark, landing).groupBy("file_name")
-    due = due.agg(F.min("arrived_at").alias("arrived_at"))
-    if log.exists():
-        loaded = log.read().selectExpr("_filename AS file_name").distinct()
-        due = due.join(loaded, "file_name", "left_anti")
-    due = materialize(due, "due-files")
-    [first_arrival] = due.agg(F.min("arrived_at")).first()
-    if first_arrival is None:
-        return empty_frame(log.spark, StructType.fromDDL(_LINE_SCHEMA))
-    lines = read_deliveries(log.spark, landing)
-    lines = lines.where(F.col("arrived_at") >= timestamp(first_arrival))
+    due = deliveries.groupBy("folder").agg(F.min("arrived_at").alias("arrived_at"))
+    due = materialize(due.join(seen, "folder", "left_anti"), "due-files")
     return lookup(lines, due, due.columns, "left_semi")
 
 
 def start_log(log: Table, raw: RawZone) -> None:
     """Begin a log that does not exist yet as a copy of the raw one, which is never written to."""
     if not log.exists() and raw.has(RAW_PAGE_VIEWS):
-        log.append(raw.read(RAW_PAGE_VIEWS))
+        log.append(by_month(raw.read(RAW_PAGE_VIEWS), LOADED_AT))
 
 
 def land_files(
@@ -112,8 +168,16 @@ def land_files(
     Rows are stamped as loaded ``now``, which puts even an old file above the staged table's
     watermark. Without it, as in a replay, they carry the time at which their file arrived.
     """
-    before = log.version()
-    lines = read_deliveries(log.spark, landing) if force else lines_not_yet_loaded(log, landing)
-    rows = log_rows(lines)
-    log.append(rows.withColumn(LOADED_AT, timestamp(now)) if now else rows)
+    spark, before, ledger = log.spark, log.version(), file_ledger(log)
+    seen = ledger.read()
+    arrivals = _arrivals(spark, landing) if force else _unsettled_arrivals(seen, landing)
+    listed = _read(spark, landing, arrivals, "binaryFile", _PART_SCHEMA).select(*seen.columns)
+    deliveries = materialize(listed.distinct().join(seen, seen.columns, "left_anti"), "deliveries")
+    if not force and deliveries.isEmpty():
+        return empty_frame(spark, StructType.fromDDL(RAW_PAGE_VIEWS.schema))
+
+    lines = _read(spark, landing, arrivals, "text", _LINE_SCHEMA)
+    rows = log_rows(_decoded(lines if force else _first_deliveries(lines, deliveries, seen)))
+    log.append(by_day(rows.withColumn(LOADED_AT, timestamp(now)) if now else rows, LOADED_AT))
+    ledger.append(deliveries, ("log", log.version().number))
     return log.written_since(before)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.session import MEGABYTE, partitions_for
+from tidemart.sources.landing import folder_and_line
 from tidemart.storage.files import SharedPath
 from tidemart.storage.scratch import new_folder
 
@@ -19,12 +20,8 @@ ROW_GROUP_BYTES = 4 * MEGABYTE
 def deliver_lines(lines: DataFrame) -> str:
     """Write archived telemetry lines as text files into a new landing folder, and return it."""
     landing = new_folder(lines.sparkSession, "landing")
-    files = lines.select(
-        "arrived_at",
-        F.url_encode("file_name").alias("file_name"),
-        "line_no",
-        F.translate("line", "\r\n", "  ").alias("line"),
-    )
+    folder, line = folder_and_line(F.col("file_name"), F.translate("line", "\r\n", "  "))
+    files = lines.select("arrived_at", folder.alias("file_name"), "line_no", line.alias("line"))
     delivery = ["arrived_at", "file_name"]
     part = F.expr(f"line_no DIV {LINES_PER_PART}")
     (
@@ -74,3 +71,7 @@ class Replay:
         waiting = SharedPath(self._spark, f"{self._folder}/waiting/delivery={number}")
         if waiting.exists():
             waiting.move_to(f"{self._folder}/landing/{number}")
+
+    def conclude(self, rows: DataFrame) -> None:
+        """Let some closing rows into the landing folder, after all deliveries."""
+        rows.write.parquet(f"{self._folder}/landing/{self.count}")

@@ -15,7 +15,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tidemart.session import MEGABYTE, partitions_for
+from tidemart.session import MEGABYTE, input_bytes, shuffle_partitions
+from tidemart.storage.periods import PERIOD, by_month
+
+BUCKET_BYTES = 256 * MEGABYTE
 
 
 @contextmanager
@@ -27,24 +30,39 @@ def _external_table_name(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+@dataclass(frozen=True)
+class Layout:
+    """What a table asks of its files: a fixed number of ``buckets``, and months of a ``stamp``."""
+
+    buckets: int | None = None
+    stamp: str | None = None
+
+
 @dataclass(frozen=True)
 class Buckets:
-    """Rows hashed on ``key`` into ``count`` files, each sorted by the key."""
+    """Rows hashed on ``key`` into ``count`` sorted files; so many per month of any ``stamp``."""
 
     key: Sequence[str]
     count: int
+    stamp: str | None = None
 
     @classmethod
-    def sized_for(cls, rows: DataFrame, key: Sequence[str]) -> Buckets:
-        """One bucket per shuffle partition, unless the rows are too few to fill so many.
+    def sized_for(cls, rows: DataFrame, key: Sequence[str], layout: Layout = Layout()) -> Buckets:
+        """Unless the layout fixes them, one bucket per 256 MB of input, or enough for the cores.
 
-        Rows that were just grouped by the key are then written without another shuffle.
+        Rows of unknown size, such as a stream's first batch, get one per shuffle partition.
         """
-        return cls(list(key), partitions_for(rows, MEGABYTE))
+        spark, size = rows.sparkSession, input_bytes(rows)
+        count = shuffle_partitions(spark)
+        if size is not None:
+            count = max(min(count, spark.sparkContext.defaultParallelism), size // BUCKET_BYTES)
+        most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        return cls(list(key), layout.buckets or min(count, most), layout.stamp)
 
     def write(self, rows: DataFrame, folder: str) -> None:
-        """Write one file per bucket into a new folder."""
-        writer = rows.repartition(self.count, *self.key).write
+        """Write the files into a new folder."""
+        rows = rows.repartition(self.count, *self.key)
+        writer = by_month(rows, self.stamp).write.partitionBy(PERIOD) if self.stamp else rows.write
         writer = writer.bucketBy(self.count, *self.key).sortBy(*self.key)
         with _external_table_name(rows.sparkSession) as name:
             writer.saveAsTable(name, format="parquet", path=folder)
@@ -55,7 +73,8 @@ class Buckets:
         location = folders.replace("'", r"\'")
         with _external_table_name(spark) as name:
             spark.sql(
-                f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet CLUSTERED BY ({key})"
+                f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet"
+                f" OPTIONS (recursiveFileLookup true) CLUSTERED BY ({key})"
                 f" SORTED BY ({key}) INTO {self.count} BUCKETS LOCATION '{location}'"
             )
-            return spark.table(name).to(schema)
+            return spark.table(name)

@@ -26,8 +26,9 @@ from pyspark.sql.types import StructField, StructType
 
 from tidemart.operators.latest import latest_per_key
 from tidemart.session import empty_frame
-from tidemart.storage.buckets import Buckets
+from tidemart.storage.buckets import BUCKET_BYTES, Buckets, Layout
 from tidemart.storage.files import SharedPath
+from tidemart.storage.periods import PERIOD, period_of_file
 
 DELETED = "_deleted"
 _WRITTEN_IN = "_written_in"
@@ -117,17 +118,29 @@ class Table:
         """The rows of ``version``, by default the current one. Later writes do not alter them."""
         return reduce(DataFrame.union, self.parts(version or self.version()))
 
-    def parts(self, version: Version) -> list[DataFrame]:
-        """The rows of a version in one or two parts that share no key and are each sorted by it."""
+    def parts(self, version: Version, near: DataFrame | None = None) -> list[DataFrame]:
+        """The rows of a version in one or two parts that share no key.
+
+        Of a snapshot filed by month, only the months that hold a key of ``near`` are included.
+        Finding those reads the key column alone.
+        """
         if not version.number:
             raise FileNotFoundError(f"no table has been built at {self.path}")
         if not version.buckets:
             return [self._read_folders(version.schema, version.folders)]
+        key = version.buckets.key
         snapshot = version.buckets.read(self.spark, version.schema, self._data(version.folders[0]))
+        if near is not None and version.buckets.stamp:
+            month = period_of_file(snapshot)
+            matched = near.select(key).join(snapshot.select(*key, month.alias("_month")), key)
+            [months] = matched.agg(F.collect_set("_month")).first()
+            snapshot = snapshot.where(month.isin(months))
         if len(version.folders) == 1:
-            return [snapshot]
+            return [snapshot.to(version.schema)]
         changes = self._changes(version)
-        untouched = snapshot.join(changes, version.buckets.key, "left_anti")
+        # A bucket spread over months is not sorted as a whole, so the changed keys are hashed.
+        changed = changes.hint("shuffle_hash") if version.buckets.stamp else changes
+        untouched = snapshot.join(changed, key, "left_anti")
         return [untouched.to(version.schema), changes.where(f"NOT {DELETED}").to(version.schema)]
 
     def greatest(self, column: str) -> Any:
@@ -159,9 +172,11 @@ class Table:
         if not self.exists():
             self.publish(Version(1, schema.toNullable()))
 
-    def replace(self, rows: DataFrame, key: Sequence[str] = (), revision: int = 1) -> None:
+    def replace(
+        self, rows: DataFrame, key: Sequence[str] = (), revision: int = 1, layout: Layout = Layout()
+    ) -> None:
         """Make ``rows`` the whole table. With a ``key``, filled and unique, it can take upserts."""
-        buckets = Buckets.sized_for(rows, key) if key else None
+        buckets = Buckets.sized_for(rows, key, layout) if key else None
         emptied = Version(self.version().number, buckets=buckets, revision=revision)
         version = emptied.with_new_folder(rows.schema.toNullable())
         self.write_files(rows, version)
@@ -203,17 +218,21 @@ class Table:
 
     def write_files(self, rows: DataFrame, version: Version) -> None:
         """First step of a write: fill the last folder of a version that is not published yet."""
-        if version.buckets:
-            version.buckets.write(rows, self._data(version.folders[-1]))
+        folder = self._data(version.folders[-1])
+        if not version.buckets:
+            rows.write.parquet(folder, partitionBy=PERIOD if PERIOD in rows.columns else None)
+        elif len(version.folders) == 1:
+            version.buckets.write(rows, folder)
         else:
-            rows.write.parquet(self._data(version.folders[-1]))
+            replace(version.buckets, stamp=None).write(rows, folder)
 
     def publish(self, version: Version) -> None:
         """Second step of a write: show the version to readers."""
         self._file(f"versions/{version.number:09d}.json").create_text(version.to_json())
 
     def _extend(self, previous: Version, rows: DataFrame) -> Version:
-        version = previous.with_new_folder(widen(previous.schema, rows.drop(DELETED).schema))
+        columns = rows.drop(DELETED, PERIOD).schema
+        version = previous.with_new_folder(widen(previous.schema, columns))
         if version.buckets:
             deleted = F.expr(f"{DELETED} IS TRUE" if DELETED in rows.columns else "false")
             rows = rows.withColumns({DELETED: deleted, _WRITTEN_IN: F.lit(version.number)})
@@ -236,14 +255,18 @@ class Table:
     def _compact(self, version: Version) -> None:
         snapshot, *changes = (self._file(f"data/{name}").size() for name in version.folders)
         if sum(changes) >= SNAPSHOT_REWRITE_SHARE * snapshot:
-            self.replace(self.read(version), version.buckets.key, version.revision)
+            buckets = version.buckets
+            count = max(buckets.count, (snapshot + sum(changes)) // BUCKET_BYTES)
+            layout = Layout(count, buckets.stamp)
+            self.replace(self.read(version), buckets.key, version.revision, layout)
         else:
             self._extend(replace(version, folders=version.folders[:1]), self._changes(version))
 
     def _read_folders(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(self._data, folders))
+        reader = self.spark.read.schema(schema)
+        return reader.parquet(*map(self._data, folders), recursiveFileLookup=True)
 
     def _data(self, folder: str) -> str:
         return f"{self.path}/data/{folder}"

@@ -14,7 +14,9 @@ from tidemart.plans.warehouse import Warehouse
 from tidemart.quality.payloads import rejected_views
 from tidemart.session import concurrently
 from tidemart.sources.landing import log_rows
+from tidemart.sources.raw import LOADED_AT
 from tidemart.staging.page_views import RANKING
+from tidemart.storage.periods import by_day
 from tidemart.streaming.runner import for_each_batch
 
 # Keeps each event's highest-ranking row, so the table equals a full rebuild in any arrival order.
@@ -38,7 +40,7 @@ def ingest_line_stream(lines: DataFrame, warehouse: Warehouse, checkpoint: str)
         batch.persist()
         try:
             writes = [
-                lambda: warehouse.log.append(batch, (checkpoint, number)),
+                lambda: warehouse.log.append(by_day(batch, LOADED_AT), (checkpoint, number)),
                 lambda: warehouse.quarantine.append(rejected_views(batch), (checkpoint, number)),
                 lambda: ORDER_FREE_PAGE_VIEWS.merge(warehouse, batch),
             ]

@@ -1,5 +1,6 @@
 """Tags, masks, queries by role and access for other teams."""
 
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -10,6 +11,7 @@ from tidemart.governance.leaks import tag_coverage
 from tidemart.governance.masking import ADMIN, ANALYST, READER, masked, publish_for_roles
 from tidemart.governance.role_session import RoleSession
 from tidemart.governance.tags import AMOUNT, ARR, Tag, tags_of, with_tags
+from tidemart.jobs.catalog import JOBS
 from tidemart.plans.build import build
 from tidemart.plans.consumers import Consumer
 from tidemart.plans.project import CRM_TABLES, TAG_DEMO
@@ -77,6 +79,22 @@ def test_hidden_values_cannot_affect_a_query(spark, figures, query, for_analyst,
         assert tuples(session.sql(query)) == expected
 
 
+def test_what_a_role_derives_and_stores_stays_masked_for_others(spark, table, figures):
+    query = "SELECT id, amount + 0 AS a, amount + arr AS b FROM figures"
+    table.replace(RoleSession(spark, ADMIN, {"figures": figures}).sql(query))
+    assert tuples(masked(table.read(), ANALYST))[0] == ("a", 10, None)
+    analyst = RoleSession(spark, ANALYST, {"figures": figures})
+    table.replace(analyst.sql(query))
+    assert tuples(masked(table.read(), READER))[0] == ("a", None, None)
+    assert tags_of(analyst.sql("SELECT id FROM figures WHERE amount > 15").schema) == {"id": AMOUNT}
+
+
+def test_the_audit_notices_an_amount_that_decides_between_tied_rows(spark, tmp_path):
+    tied = [deal("d", amount=Decimal(9), close_date=date(2025, 1, 1)), deal("d", amount=Decimal(1))]
+    audit = JOBS["tag_leak_audit"](spark, raw_zone(spark, tmp_path, raw_opportunities=tied).folder)
+    assert tuples(audit.where("leaks"), "column_name") == [("close_date",), ("days_to_close",)]
+
+
 def test_a_role_cannot_reach_the_files_or_change_settings(spark, table, figures):
     table.replace(figures)
     session = RoleSession(spark, READER, {"figures": table.read()})

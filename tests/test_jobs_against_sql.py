@@ -9,6 +9,7 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.support import bag, dicts, raw_zone, run_sql
+from tidemart.governance.tags import tags_of
 from tidemart.jobs.catalog import JOBS
 from tidemart.jobs.expected import expected_sql, has_expected_sql
 
@@ -26,10 +27,17 @@ def folders(spark, sample_data, tmp_path_factory) -> dict[str, str]:
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
-    """Starts the jobs of all selected tests, a few at a time: one small job leaves cores idle."""
+    """Starts the jobs of all selected tests, a few at a time: one small job leaves cores idle.
+
+    Whatever money a job returns must be tagged.
+    """
 
     def run(tables: str, name: str) -> list[dict]:
-        return dicts(JOBS[name](spark.newSession(), folders[tables]))
+        rows = JOBS[name](spark.newSession(), folders[tables])
+        found, tags = dicts(rows), tags_of(rows.schema)
+        money = {column for column, kind in rows.dtypes if kind.startswith("decimal")}
+        assert all(row[column] is None for column in money - tags.keys() for row in found)
+        return found
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [(item.callspec.params["tables"], item.callspec.params["name"]) for item in selected]

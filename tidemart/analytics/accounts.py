@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemart.functions.deals import is_closed, is_won, money_total
 from tidemart.functions.times import timestamp
+from tidemart.governance.tags import tags_of, with_tags
 from tidemart.operators.components import connected_components
 from tidemart.operators.joins import lookup
 from tidemart.operators.sequences import as_of
@@ -29,13 +30,14 @@ def account_summaries(
         F.max("event_timestamp").alias("last_seen"),
     )
     quiet = F.isnull("last_seen") | (F.col("last_seen") < timestamp(quiet_since))
-    return (
+    summaries = (
         accounts.select("account_id", "account_name", "customer_tier")
         .join(deals, "account_id", "left")
         .join(usage, "account_id", "left")
         .fillna(0)
         .withColumn("gone_quiet", (F.col("won_deals") > 0) & quiet)
     )
+    return with_tags(summaries, tags_of(deals.schema))
 
 
 def usage_ahead_of_close(mart: DataFrame, views: DataFrame, days: int = 30) -> DataFrame:

@@ -7,6 +7,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidemart.governance.tags import AMOUNT, tagged
+
 MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(38,2)"
 
@@ -41,9 +43,9 @@ def stage_bucket(stage: Column) -> Column:
     return _by_stage(stage, STAGE_BUCKETS, LATE)
 
 
-def weighted_amount(amount: Column, stage: Column) -> Column:
+def weighted_amount(amount: Column, stage: Column, default: Decimal = DEFAULT_WEIGHT) -> Column:
     """The forecast value: the amount times the stage's weight, rounded to cents."""
-    return (amount * _by_stage(stage, STAGE_WEIGHTS, DEFAULT_WEIGHT)).cast(MONEY)
+    return (amount * _by_stage(stage, STAGE_WEIGHTS, default)).cast(MONEY)
 
 
 def days_to_close(created: Column, close_date: Column) -> Column:
@@ -62,6 +64,6 @@ def is_closed() -> Column:
 
 
 def money_total(amount: str, where: Column | None = None) -> Column:
-    """Sum a money column over the rows that meet ``where``; 0 if there is nothing to sum."""
+    """The tagged sum of a money column over the rows that meet ``where``; 0 if there are none."""
     values = F.col(amount) if where is None else F.when(where, F.col(amount))
-    return F.coalesce(F.sum(values), F.lit(0)).cast(MONEY_TOTAL)
+    return tagged(F.coalesce(F.sum(values), F.lit(0)).cast(MONEY_TOTAL), AMOUNT)

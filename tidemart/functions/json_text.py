@@ -17,7 +17,7 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _MAYBE_ROUNDED = r'\A(?:-?[0-9]+\.[0-9]|"-?Infinity"|[\[{])'
 
 # A code point that Unicode reserves for a program's own use.
-_NUMBER_MARK = "﷐"
+_NUMBER_MARK = "\ufdd0"
 
 
 def _ends_a_list(text: Column | str) -> Column:

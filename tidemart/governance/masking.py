@@ -6,7 +6,7 @@ each role the files made by :func:`publish_for_roles`, or queries through ``Role
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,9 @@ from tidemart.storage.table import Table
 
 READER, ANALYST, DEVELOPER, ADMIN = ROLES = ("reader", "analyst", "developer", "admin")
 
+# The session setting that names a role whose masks apply to every raw table that is read.
+ROLE_SETTING = "spark.tidemart.role"
+
 # The roles that see the real values under each tag. Any other tag is hidden from everyone.
 EXEMPT_ROLES = {
     AMOUNT: {ANALYST, DEVELOPER, ADMIN},
@@ -33,15 +36,19 @@ def hidden_columns(schema: StructType, role: str) -> list[str]:
     return [name for name, tag in tags_of(schema).items() if role not in EXEMPT_ROLES.get(tag, ())]
 
 
-def masked(rows: DataFrame, role: str) -> DataFrame:
-    """The rows as ``role`` sees them: hidden columns are null but keep their types and tags."""
-    hidden = [rows.schema[name] for name in hidden_columns(rows.schema, role)]
-    for column in hidden:
+def blanked(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Make some columns null. They keep their types and tags."""
+    for column in [rows.schema[name] for name in columns]:
         rows = rows.withColumn(column.name, F.lit(None).cast(column.dataType))
         rows = rows.withMetadata(column.name, column.metadata)
     return rows
 
 
+def masked(rows: DataFrame, role: str) -> DataFrame:
+    """The rows as ``role`` sees them: hidden columns are null."""
+    return blanked(rows, hidden_columns(rows.schema, role))
+
+
 def publish_for_roles(table: Table, copy_for: Callable[[str], Table]) -> Mapping[str, Table]:
     """Return the table that each role should be granted.
 

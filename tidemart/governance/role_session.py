@@ -6,7 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemart.governance.masking import masked
+from tidemart.governance.masking import EXEMPT_ROLES, blanked, masked
+from tidemart.governance.tags import Tag, tags_of, with_tags
 from tidemart.session import empty_frame
 
 # Settings that change what a query means, and so carry over from the caller's session.
@@ -18,6 +19,30 @@ def _moved_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
     return empty_frame(spark, rows.schema).union(rows)
 
 
+def _session_with(spark: SparkSession, tables: Mapping[str, DataFrame]) -> SparkSession:
+    session = spark.newSession()
+    for name in _INHERITED_SETTINGS:
+        session.conf.set(name, spark.conf.get(name))
+    session.conf.set("spark.sql.runSQLOnFiles", "false")
+    for name, rows in tables.items():
+        _moved_to(session, rows).createTempView(name)
+    return session
+
+
+def _query(session: SparkSession, query: str) -> DataFrame:
+    # Only a query can stand in brackets, so commands such as SET or INSERT are rejected.
+    return session.sql(f"(\n{query}\n)")
+
+
+def _without(tag: Tag, rows: DataFrame) -> DataFrame:
+    return blanked(rows, (name for name, own in tags_of(rows.schema).items() if own == tag))
+
+
+def _computed_alike(ours: DataFrame, theirs: DataFrame, column: str) -> bool:
+    a, b = (rows.select(f"`{column}`")._jdf.queryExecution() for rows in (ours, theirs))
+    return a.optimizedPlan().sameResult(b.optimizedPlan())
+
+
 class RoleSession:
     """A Spark session of its own, in which each governed table exists only in masked form.
 
@@ -28,21 +53,30 @@ class RoleSession:
 
     def __init__(self, spark: SparkSession, role: str, tables: Mapping[str, DataFrame]) -> None:
         self._caller = spark
-        self._session = spark.newSession()
-        for name in _INHERITED_SETTINGS:
-            self._session.conf.set(name, spark.conf.get(name))
-        self._session.conf.set("spark.sql.runSQLOnFiles", "false")
-        for name, rows in tables.items():
-            _moved_to(self._session, masked(rows, role)).createTempView(name)
+        seen = {name: masked(rows, role) for name, rows in tables.items()}
+        self._session = _session_with(spark, seen)
+        strictest_last = sorted(EXEMPT_ROLES, key=lambda tag: -len(EXEMPT_ROLES[tag]))
+        self._blind = {
+            tag: _session_with(spark, {name: _without(tag, rows) for name, rows in seen.items()})
+            for tag in strictest_last
+            if role in EXEMPT_ROLES[tag]
+        }
 
     def sql(self, query: str) -> DataFrame:
-        """Run a query, and hand the result to the caller's session."""
-        return _moved_to(self._caller, self._query(query))
+        """Run a query, and hand the result to the caller's session, tagged for storing.
+
+        The query is also planned, but not run, with each tag's columns null. A result column whose
+        plan then differs draws on them, if only through a filter, and takes the strictest such tag.
+        """
+        result = _query(self._session, query)
+        tags = tags_of(result.schema)
+        for tag, session in self._blind.items():
+            blind = _query(session, query)
+            affected = (name for name in result.columns if not _computed_alike(result, blind, name))
+            tags |= dict.fromkeys(affected, tag)
+        return with_tags(_moved_to(self._caller, result), tags)
 
     def derive(self, name: str, query: str) -> None:
         """Define a table by a query. Each role derives its own, from its own masked inputs."""
-        self._query(query).createTempView(name)
-
-    def _query(self, query: str) -> DataFrame:
-        # Only a query can stand in brackets, so commands such as SET or INSERT are rejected.
-        return self._session.sql(f"(\n{query}\n)")
+        for session in (self._session, *self._blind.values()):
+            _query(session, query).createTempView(name)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,6 +48,11 @@ def with_tags(rows: DataFrame, tags: Mapping[str, Tag]) -> DataFrame:
     return rows
 
 
+def tagged(value: Column, tag: Tag) -> Column:
+    """A computed value with a tag, which it keeps when it is given a name."""
+    return value.alias(tag.value, metadata={_METADATA_KEY: tag._asdict()})
+
+
 def tag_catalog(rows: DataFrame) -> DataFrame:
     """One row per tagged column, with the number of values that its tag protects."""
     entries = [

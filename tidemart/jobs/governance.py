@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemart.analytics.revenue import territory_totals
 from tidemart.governance.leaks import tag_coverage
-from tidemart.governance.masking import ANALYST, ROLES, masked, publish_for_roles
+from tidemart.governance.masking import ADMIN, ANALYST, ROLES, masked, publish_for_roles
 from tidemart.governance.role_session import RoleSession
-from tidemart.governance.tags import AMOUNT, tag_catalog, tags_of, with_tags
+from tidemart.governance.tags import ARR, tag_catalog, tags_of, with_tags
 from tidemart.jobs.inputs import SECOND_RUN_DAY
 from tidemart.operators.stack import stacked
 from tidemart.plans.build import build
 from tidemart.plans.consumers import Consumer
-from tidemart.plans.project import CRM_TABLES, MODELS, OPPORTUNITIES, REVENUE_MART
+from tidemart.plans.project import ACCOUNTS, CRM_TABLES, MODELS, OPPORTUNITIES, REVENUE_MART
 from tidemart.plans.targets import MARTS
 from tidemart.plans.warehouse import Warehouse
 from tidemart.sources.raw import RAW_ACCOUNTS, RAW_OPPORTUNITIES, RawZone
@@ -56,10 +54,15 @@ def column_tags_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which mart columns depend on financial data, and whether each of those is tagged."""
-    warehouse = _with_published_mart(spark, data_dir)
-    inputs = [model.read(warehouse) for model in REVENUE_MART.inputs]
-    transform = partial(REVENUE_MART.transform, spark)
-    return tag_coverage(REVENUE_MART.read(warehouse), transform, inputs, OPPORTUNITIES.key)
+    published = REVENUE_MART.read(_with_published_mart(spark, data_dir))
+    raw = RawZone(spark, data_dir)
+
+    def from_sources(deals: DataFrame, accounts: DataFrame) -> DataFrame:
+        staged = OPPORTUNITIES.transform(deals), ACCOUNTS.transform(accounts)
+        return REVENUE_MART.transform(spark, *staged)
+
+    sources = [raw.read(RAW_OPPORTUNITIES), raw.read(RAW_ACCOUNTS)]
+    return tag_coverage(published, from_sources, sources, OPPORTUNITIES.key)
 
 
 def masked_mart_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +92,9 @@ def masked_raw_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
         seen = {name: financials(masked(rows, role)) for name, rows in sources.items()}
         return stacked("table_name", seen)
 
-    return stacked("role", {role: seen_by(role) for role in ROLES})
+    # The column mixes both kinds of value, so it takes the stricter tag.
+    all_roles = stacked("role", {role: seen_by(role) for role in ROLES})
+    return with_tags(all_roles, {"financial_value": ARR})
 
 
 def masking_on_any_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +109,8 @@ def masking_on_any_query(spark: SparkSession, data_dir: str) -> DataFrame:
         session.derive("account_values", ACCOUNT_VALUES)
         return session.sql(STATE_VALUES)
 
-    return stacked("role", {role: answer(role) for role in ROLES})
+    answers = {role: answer(role) for role in ROLES}
+    return with_tags(stacked("role", answers), tags_of(answers[ADMIN].schema))
 
 
 def published_mart_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,5 +118,5 @@ def published_mart_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
     team = Consumer(_with_published_mart(spark, data_dir), "territories", ANALYST)
     totals = territory_totals(team.read(REVENUE_MART.name))
     table = team.table("territory_totals")
-    table.replace(with_tags(totals, {"won_amount": AMOUNT, "open_weighted_amount": AMOUNT}))
+    table.replace(totals)
     return table.read()

@@ -1,6 +1,12 @@
-WITH mart AS {revenue_mart_build}
-SELECT column_name,
-       if(column_name LIKE '%amount', (SELECT count(amount) FROM mart), 0) AS dependent_rows,
-       column_name LIKE '%amount' AS tagged,
-       false AS leaks
-FROM (DESCRIBE FROM mart)
+WITH earlier AS {revenue_mart_build},
+     later AS (
+         WITH deals AS (
+                  WITH source AS (SELECT * REPLACE (amount + NULL AS amount) FROM raw_opportunities)
+                  FROM {staged_deals}
+              ),
+              accounts AS {stg_accounts_full_build}
+         FROM {mart_rows}
+     )
+SELECT column_name, differing_rows AS dependent_rows, column_name LIKE '%amount' AS tagged,
+       dependent_rows > 0 AND NOT tagged AS leaks
+FROM {column_differences}

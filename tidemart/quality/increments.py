@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.functions.times import timestamp
+from tidemart.governance.tags import AMOUNT, with_tags
 from tidemart.operators.compare import differences
 from tidemart.operators.joins import lookup
 from tidemart.operators.latest import all_filled
@@ -85,7 +86,7 @@ def page_view_drift(merged: DataFrame, rebuilt: DataFrame) -> DataFrame:
 
 def opportunity_drift(merged: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """The deals on which the incrementally kept table and a full rebuild disagree."""
-    return differences(merged, rebuilt, opportunities.KEY).selectExpr(
+    drift = differences(merged, rebuilt, opportunities.KEY).selectExpr(
         opportunities.KEY,
         "CASE WHEN new IS NULL THEN 'lingering' WHEN old IS NULL THEN 'missing'"
         " ELSE 'different' END AS drift",
@@ -94,3 +95,4 @@ def opportunity_drift(merged: DataFrame, rebuilt: DataFrame) -> DataFrame:
         "old.amount AS merged_amount",
         "new.amount AS rebuilt_amount",
     )
+    return with_tags(drift, {"merged_amount": AMOUNT, "rebuilt_amount": AMOUNT})

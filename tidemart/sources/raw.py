@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.functions.times import timestamp
-from tidemart.governance.masking import ADMIN, masked
+from tidemart.governance.masking import ADMIN, ROLE_SETTING, masked
 from tidemart.governance.tags import AMOUNT, ARR, Tag, with_tags
 from tidemart.storage.files import SharedPath
 from tidemart.storage.table import Table
@@ -133,14 +133,15 @@ class RawZone:
         return replace(self, log=log)
 
     def read(self, table: RawTable) -> DataFrame:
-        """One raw table under its declared schema, tagged, and masked for the zone's role."""
+        """One raw table under its declared schema, tagged, and masked for zone and session."""
         if table is RAW_PAGE_VIEWS and self.log and self.log.exists():
             rows = self.log.read()
         else:
             rows = self.spark.read.schema(table.schema).parquet(self._path(table))
         if table is RAW_PAGE_VIEWS and self.loaded_before:
             rows = rows.where(F.col(LOADED_AT) < timestamp(self.loaded_before))
-        return masked(with_tags(rows, table.tags), self.role)
+        rows = masked(with_tags(rows, table.tags), self.role)
+        return masked(rows, self.spark.conf.get(ROLE_SETTING, ADMIN))
 
     def history(self, table: RawTable) -> DataFrame:
         """Every visible row of a source, snapshot and syncs together: what a full build reads."""

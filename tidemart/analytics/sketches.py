@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # 2^14 registers give HyperLogLog a standard error below 1 percent.
@@ -13,6 +13,9 @@ USER_SKETCH_BITS = 14
 # Percentiles are off by at most one in this many of a group's rows.
 PERCENTILE_ACCURACY = 2_000
 
+# The tasks' sketches are first merged into this many, so the last merge does not grow with them.
+MERGE_GROUPS = 256
+
 
 def daily_user_sketches(views: DataFrame) -> DataFrame:
     """Per day and module, the exact views and a sketch of the users."""
@@ -59,13 +62,23 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.00
     most_possible = int(2 / share) + 1
     # The sketch's counts are off by at most 3.5 / tracked of all rows.
     tracked = 16 * most_possible
-    sketches = ", ".join(
-        f"'{name}', approx_top_k(`{name}`, {most_possible}, {tracked})" for name in columns
-    )
+
+    def sketch(name: str) -> Column:
+        # Marked, so that null and empty values are items like any other.
+        item = f"coalesce(concat('=', `{name}`), '-')"
+        return F.expr(f"approx_top_k_accumulate({item}, {tracked})").alias(name)
+
+    def leaders(name: str) -> str:
+        return f"approx_top_k_estimate(approx_top_k_combine(`{name}`, {tracked}), {most_possible})"
+
+    by_task = rows.groupBy(F.spark_partition_id() % MERGE_GROUPS)
+    groups = by_task.agg(F.count("*").alias("total"), *map(sketch, columns))
+    sketches = ", ".join(f"'{name}', {leaders(name)}" for name in columns)
     return (
-        rows.selectExpr("count(*) AS total", f"map({sketches}) AS sketches")
+        groups.groupBy(F.lit("all"))
+        .agg(F.sum("total").alias("total"), F.expr(f"map({sketches}) AS sketches"))
         .selectExpr("total", "explode(sketches) AS (column_name, top)")
         .selectExpr("total", "column_name", "inline(top) AS (key_value, views)")
-        .where(F.isnotnull("key_value") & (F.col("views") >= F.col("total") * cut))
-        .drop("total")
+        .where((F.col("key_value") != "-") & (F.col("views") >= F.col("total") * cut))
+        .selectExpr("column_name", "substr(key_value, 2) AS key_value", "views")
     )

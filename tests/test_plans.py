@@ -2,16 +2,24 @@
 
 import pytest
 
-from tests.support import plan_of
+from tests.support import plan_of, spoil
 from tidemart.jobs.catalog import JOBS
 from tidemart.operators.joins import lookup
 from tidemart.operators.spread import spread_if_small
 from tidemart.plans.project import PAGE_VIEWS
 from tidemart.session import overridden
-from tidemart.sources.raw import RAW_ACCOUNTS, RAW_PAGE_VIEWS, RawZone
+from tidemart.sources.raw import (
+    ACCOUNT_SYNCS,
+    OPPORTUNITY_SYNCS,
+    RAW_ACCOUNTS,
+    RAW_PAGE_VIEWS,
+    RawZone,
+)
 from tidemart.staging.accounts import stage_accounts
 from tidemart.staging.page_views import stage_page_views
+from tidemart.storage.scratch import materialize
 from tidemart.storage.table import Table
+from tidemart.streaming.revenue import LiveMart
 
 
 @pytest.fixture
@@ -38,7 +46,8 @@ def test_page_views_are_parsed_once_and_reduced_before_their_only_shuffle(raw):
     plan = plan_of(stage_page_views(raw.read(RAW_PAGE_VIEWS), ["user_id", "page_name"]))
     after_shuffle, before_shuffle = plan.split("Exchange")
     assert "partial_max" in before_shuffle and "payload" not in after_shuffle
-    assert plan.count("from_json") == 1
+    always, only_for_fractions = plan.split("RLIKE(lambda", 1)
+    assert always.count("from_json") == only_for_fractions.count("from_json") == 1
     assert "IsNotNull(event_id)" in plan
 
 
@@ -54,10 +63,18 @@ def test_a_merge_neither_shuffles_nor_sorts_the_stored_table(warehouse, raw, mon
     plans = []
     monkeypatch.setattr(Table, "upsert", lambda _, rows: plans.append(plan_of(rows)))
     PAGE_VIEWS.run(warehouse, raw)
-    batch_alone = plan_of(stage_page_views(raw.read(RAW_PAGE_VIEWS)))
     assert plans[0].count("Bucketed: true") == 3
     assert plans[0].count("Exchange") == 1
-    assert plans[0].count("Sort [") == batch_alone.count("Sort [")
+    assert "SortMergeJoin" not in plans[0]
+
+
+def test_a_merge_reads_whole_rows_only_from_the_months_that_hold_its_keys(warehouse, raw):
+    PAGE_VIEWS.run(warehouse, raw)
+    table = PAGE_VIEWS.table(warehouse)
+    keys = materialize(table.read().where("month(_loaded_at) = 2").limit(3), "keys")
+    [stored] = table.parts(table.version(), near=keys)
+    spoil(table.path, "*=2025-0[!2]-*/*.parquet")
+    assert {row["_loaded_at"].month for row in stored.collect()} == {2}
 
 
 def test_counting_a_merged_table_by_key_needs_no_shuffle(warehouse, raw):
@@ -66,6 +83,28 @@ def test_counting_a_merged_table_by_key_needs_no_shuffle(warehouse, raw):
     assert "Exchange" not in plan_of(PAGE_VIEWS.read(warehouse).groupBy("event_id").count())
 
 
+def shuffled_scans(plan, shuffled=False):
+    """The scans of stored tables whose rows reach a shuffle before any semi-join thins them."""
+    line = plan.simpleString(1000)
+    shuffled = line.startswith("Exchange") or (shuffled and "LeftSemi" not in line)
+    if shuffled and "/newest_" in line:
+        yield line.split("ReadSchema")[1]
+    for i in range(plan.children().size()):
+        yield from shuffled_scans(plan.children().apply(i), shuffled)
+
+
+def test_a_batch_of_syncs_shuffles_no_whole_table_s_wide_rows(spark, warehouse, raw):
+    mart, syncs = LiveMart(warehouse), (raw.read(ACCOUNT_SYNCS), raw.read(OPPORTUNITY_SYNCS))
+    mart.initialise(raw)
+    mart.apply(*syncs)
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        deals = mart.affected_deals(*(rows.select(rows.columns[0]) for rows in syncs))
+        changes = mart.changes(materialize(deals, "deals"))
+        plans = [rows._jdf.queryExecution().executedPlan() for rows in (deals, changes)]
+    scans = [scan for plan in plans for scan in shuffled_scans(plan)]
+    assert scans and not any("created_date" in scan or "industry" in scan for scan in scans)
+
+
 def test_a_hot_key_is_split_even_when_the_other_side_was_just_grouped(spark):
     ids = spark.range(0, 60_000, 1, 8)
     rows = ids.selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS filler")

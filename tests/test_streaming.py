@@ -5,10 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tests.crashes import Moment, crashing
 from tests.support import account, at, deal, delivery, frame, line, payload, raw_zone, tuples, view
 from tidemart.governance.tags import tags_of
 from tidemart.marts.revenue import CONTRACT, TAGS
-from tidemart.plans.drills import Moment, stopping
 from tidemart.plans.project import PAGE_VIEWS, REVENUE_MART
 from tidemart.session import overridden
 from tidemart.sources.landing import stream_deliveries
@@ -58,10 +58,12 @@ def test_a_late_view_unites_two_visits_and_each_is_written_once(spark, warehouse
         [view("6", "2025-03-09 10:10", "2025-03-09 10:10")],
     )
     checkpoint = warehouse.checkpoint("visits")
-    play(spark, [replay], [usage.keep_visits(replay.stream(), table, checkpoint)])
-    assert table.read().count() == 2
+    writer = usage.keep_visits(replay.stream(), table, checkpoint)
+    play(spark, [replay], [writer])
+    assert table.read().count() == 2 and any(Path(checkpoint).rglob("*.changelog"))
+    replay.conclude(usage.end_of_log(spark))
     for _ in range(2):
-        usage.close_open_visits(table, checkpoint)
+        drain(spark, [writer])
     assert tuples(table.read(), "started_at", "ended_at", "views") == [
         (at("2025-03-01 10:00"), at("2025-03-01 11:00"), 3),
         (at("2025-03-01 11:30:00.000001"), at("2025-03-01 11:30:00.000001"), 1),
@@ -99,9 +101,9 @@ def test_a_crash_among_the_writes_of_a_batch_doubles_no_line(spark, warehouse, m
     lines = stream_deliveries(spark, deliver_lines(frame(spark, PAGE_VIEW_LINES, files)), 1)
     checkpoint = warehouse.checkpoint("telemetry")
     PAGE_VIEWS.merge(warehouse, frame(spark, RAW_PAGE_VIEWS, [view("0")]))
-    with stopping(warehouse, PAGE_VIEWS.name, moment) as doomed:
-        drain(spark, [ingest_line_stream(lines, doomed, checkpoint)])
-    assert doomed.stopped.is_set() and warehouse.log.read().count() == 2
+    with crashing(PAGE_VIEWS.name, moment):
+        drain(spark, [ingest_line_stream(lines, warehouse, checkpoint)])
+    assert warehouse.log.read().count() == 2
 
     drain(spark, [ingest_line_stream(lines, warehouse, checkpoint)])
     assert warehouse.log.read().count() == 4
@@ -131,15 +133,15 @@ def test_the_live_mart_follows_deletes_and_accounts_through_a_crash(spark, wareh
     raw = raw_zone(spark, tmp_path, raw_accounts=[account("a")], raw_opportunities=deals)
     LiveMart(warehouse).initialise(raw)
 
-    def apply(into, accounts, deals):
+    def apply(accounts, deals):
         syncs = frame(spark, ACCOUNT_SYNCS, accounts), frame(spark, OPPORTUNITY_SYNCS, deals)
-        LiveMart(into).apply(*syncs)
+        LiveMart(warehouse).apply(*syncs)
 
     first = [account("late", account_name="New")], [deal("doomed", "2025-05-01", is_deleted=True)]
-    with stopping(warehouse, REVENUE_MART.name, Moment.BEFORE_WRITING) as doomed:
-        apply(doomed, *first)
-    apply(warehouse, *first)
-    apply(warehouse, [account("late", "2025-01-01")], [deal("doomed", "2025-04-01")])
+    with crashing(REVENUE_MART.name, Moment.BEFORE_WRITING):
+        apply(*first)
+    apply(*first)
+    apply([account("late", "2025-01-01")], [deal("doomed", "2025-04-01")])
 
     mart = REVENUE_MART.read(warehouse)
     assert tuples(mart, "opportunity_id", "account_name") == [("orphan", "New")]

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tidemart.functions.times import timestamp
 from tidemart.jobs.inputs import SECOND_RUN_DAY, page_view_log
 from tidemart.plans.build import check
-from tidemart.plans.drills import Moment, stopping
 from tidemart.plans.project import PAGE_VIEWS, REVENUE_MART
 from tidemart.plans.targets import AUDIT, MARTS
 from tidemart.plans.warehouse import Warehouse
@@ -25,11 +24,7 @@ from tidemart.sources.raw import (
 )
 from tidemart.sources.replay import Replay, deliver_lines
 from tidemart.streaming import usage
-from tidemart.streaming.page_views import (
-    ORDER_FREE_PAGE_VIEWS,
-    ingest_line_stream,
-    merge_log_stream,
-)
+from tidemart.streaming.page_views import ingest_line_stream, merge_log_stream
 from tidemart.streaming.quality import keep_load_quality
 from tidemart.streaming.revenue import LiveMart
 from tidemart.streaming.runner import append_once, drain, play
@@ -49,26 +44,6 @@ def stream_page_views_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return PAGE_VIEWS.read(warehouse)
 
 
-def stream_page_views_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log out of order and crash once. The table still equals a full rebuild."""
-    warehouse = Warehouse.fresh(spark)
-    replay = Replay.unordered(page_view_log(spark, data_dir), BATCHES)
-    log, checkpoint = replay.stream(), warehouse.checkpoint("page_views")
-
-    def catch_up(into: Warehouse) -> None:
-        drain(spark, [merge_log_stream(log, into, checkpoint, ORDER_FREE_PAGE_VIEWS)])
-
-    replay.deliver(0)
-    catch_up(warehouse)
-    replay.deliver(1)
-    with stopping(warehouse, PAGE_VIEWS.name, Moment.AFTER_WRITING) as doomed:
-        catch_up(doomed)
-    for number in range(2, BATCHES):
-        replay.deliver(number)
-    catch_up(warehouse)
-    return PAGE_VIEWS.read(warehouse)
-
-
 def stream_files_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the waiting telemetry files into a new log, quarantine and page-view table."""
     warehouse = Warehouse.fresh(spark)
@@ -117,8 +92,10 @@ def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.fresh(spark)
     table, checkpoint = warehouse.table(MARTS, "visits"), warehouse.checkpoint("visits")
     replay = Replay.in_order_of(page_view_log(spark, data_dir), LOADED_AT, BATCHES)
-    play(spark, [replay], [usage.keep_visits(replay.stream(), table, checkpoint)])
-    usage.close_open_visits(table, checkpoint)
+    writer = usage.keep_visits(replay.stream(), table, checkpoint)
+    play(spark, [replay], [writer])
+    replay.conclude(usage.end_of_log(spark))
+    drain(spark, [writer])
     return table.read()
 
 

@@ -45,9 +45,9 @@ NEWEST_DEALS = IncrementalModel(
 )
 
 
-def _synced_keys(syncs: DataFrame, key: str, flag: str) -> DataFrame:
-    """Written down, so that Spark knows their size and moves no deal to meet a few keys."""
-    return materialize(syncs.selectExpr(key, f"true AS {flag}").distinct(), "synced-keys")
+def _keys(rows: DataFrame, key: str) -> DataFrame:
+    """Written down, so that Spark knows their size and moves nothing to meet a few keys."""
+    return materialize(rows.select(key).distinct(), "keys")
 
 
 @dataclass(frozen=True)
@@ -82,19 +82,31 @@ class LiveMart:
             [
                 lambda: NEWEST_ACCOUNTS.merge(warehouse, account_syncs),
                 lambda: NEWEST_DEALS.merge(warehouse, deal_syncs),
-                lambda: _synced_keys(account_syncs, accounts.KEY, "account_synced"),
-                lambda: _synced_keys(deal_syncs, opportunities.KEY, "deal_synced"),
+                lambda: _keys(account_syncs, accounts.KEY),
+                lambda: _keys(deal_syncs, opportunities.KEY),
             ],
         )
-        deals = NEWEST_DEALS.read(warehouse).join(synced_deals, opportunities.KEY, "left")
-        affected = (
-            lookup(deals, synced_accounts, [accounts.KEY])
-            .where("deal_synced OR (account_synced AND NOT is_deleted)")
-            .withColumn(DELETED, F.expr("is_deleted IS NOT FALSE"))
-        )
-        staged = opportunities.clean_opportunities(affected, [DELETED])
-        changes = REVENUE_MART.tagged(revenue_mart(staged, self._accounts(), [DELETED]), warehouse)
-        merge_into(REVENUE_MART.table(warehouse), changes, [opportunities.KEY])
+        affected = materialize(self.affected_deals(synced_accounts, synced_deals), "deals")
+        merge_into(REVENUE_MART.table(warehouse), self.changes(affected), [opportunities.KEY])
+
+    def affected_deals(self, account_ids: DataFrame, deal_ids: DataFrame) -> DataFrame:
+        """The stored deals with these ids, and the live ones of these accounts.
+
+        At most the two id columns of all deals are shuffled; whole rows stay in their buckets.
+        """
+        deals = NEWEST_DEALS.read(self.warehouse)
+        live = opportunities.live_only(deals).select(opportunities.KEY, accounts.KEY)
+        of_accounts = lookup(live, account_ids, [accounts.KEY], "left_semi")
+        wanted = deal_ids.union(of_accounts.select(opportunities.KEY))
+        return deals.join(wanted, opportunities.KEY, "left_semi")
+
+    def changes(self, deals: DataFrame) -> DataFrame:
+        """The mart rows of some stored deals. Accounts are cut to theirs before the wide join."""
+        marked = deals.withColumn(DELETED, F.expr("is_deleted IS NOT FALSE"))
+        ids = deals.select(accounts.KEY).distinct()
+        needed = self._accounts().join(ids, accounts.KEY, "left_semi")
+        rows = revenue_mart(opportunities.clean_opportunities(marked, [DELETED]), needed, [DELETED])
+        return REVENUE_MART.tagged(rows, self.warehouse)
 
     def follow(
         self, account_syncs: DataFrame, deal_syncs: DataFrame, checkpoint: str

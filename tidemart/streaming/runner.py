@@ -17,8 +17,15 @@ from tidemart.storage.files import SharedPath
 from tidemart.storage.scratch import shared_root
 from tidemart.storage.table import Table
 
-# Lets each task merge session windows before the shuffle, so a busy user is no hot spot.
-_STREAM_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_STREAM_SETTINGS = {
+    # Lets each task merge session windows before the shuffle, so a busy user is no hot spot.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # A day of event ids does not fit the heap. RocksDB keeps it on disk and saves only changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 # On a mounted disk a plain rename is atomic and Hadoop keeps checksums of its own. The defaults
 # add nothing there, and start several shell commands for every file of saved progress.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,7 +17,6 @@ from tidemart.functions.times import from_instant, start_of_hour, to_instant
 from tidemart.operators.merge import merge_into
 from tidemart.sources.raw import LOADED_AT
 from tidemart.staging.page_views import valid_views
-from tidemart.storage.files import SharedPath
 from tidemart.storage.table import Table
 from tidemart.streaming.runner import append_once, for_each_batch
 
@@ -95,10 +94,17 @@ def keep_visits(log: DataFrame, table: Table, checkpoint: str) -> DataStreamWrit
     return append_once(visits(log), table, checkpoint)
 
 
-def close_open_visits(table: Table, checkpoint: str) -> None:
-    """Append the visits that :func:`keep_visits` still holds, when its log has ended for good."""
-    if not SharedPath(table.spark, f"{checkpoint}/commits/[0-9]*").has_match():
-        return
-    state = table.spark.read.format("statestore").load(checkpoint)
-    held = state.select("key.account_id", "key.user_id", "value.min", "value.max", "value.count")
-    table.append(held.toDF(*table.version().schema.names), (f"{checkpoint} closed", 0))
+def end_of_log(spark: SparkSession) -> DataFrame:
+    """The last row to deliver to a log that has ended for good, so that all its visits close.
+
+    It moves the watermark past every real view. Its own visit never closes, so it is not written.
+    """
+    end = F.lit("9999-01-01").cast("timestamp_ntz")
+    marker = {
+        "event_id": F.lit(""),
+        "account_id": F.lit(""),
+        "event_timestamp": end,
+        "payload": F.lit('{"user_id": ""}'),
+        LOADED_AT: end,
+    }
+    return spark.range(1, numPartitions=1).withColumns(marker).drop("id")

@@ -6,11 +6,12 @@ from pathlib import Path
 
 import pytest
 
+from tests.crashes import Moment, crashing
 from tests.support import account, deal, payload, raw_zone, tuples, view
 from tidemart.governance.tags import AMOUNT, ARR, tags_of
+from tidemart.jobs.project import incremental_run_gated
 from tidemart.plans.build import build, check, refresh_modified
 from tidemart.plans.deploy import deploy
-from tidemart.plans.drills import Moment, stopping
 from tidemart.plans.project import (
     ACCOUNTS,
     CRM_TABLES,
@@ -116,6 +117,32 @@ def test_gates_stop_only_what_lies_downstream(warehouse, tmp_path, faulty, faile
     assert report.succeeded == (not faulty)
 
 
+def test_bad_sync_keys_hold_back_their_table_and_the_mart_until_repaired(spark, tmp_path):
+    later, late = "2025-04-01", "2025-01-01"
+    raw = raw_zone(
+        spark,
+        tmp_path,
+        raw_accounts=[account("a")] * 2,
+        raw_opportunities=[deal("d")],
+        account_syncs=[account(None, later), account("b", later), account("b", late)],
+        opportunity_syncs=[deal("e", later, account_id="b")] * 2,
+    )
+    runs = incremental_run_gated(spark, raw.folder)
+    independent = "table_name IN ('page_views', 'tag_demo')"
+    assert tuples(runs.where(independent), "status", "pending_rows") == [("ok", None)] * 6
+    assert tuples(runs.where(f"NOT {independent}")) == [
+        ("all_repaired", "accounts", 1, 0, 0, "ok", 2),
+        ("all_repaired", "opportunities", 0, 0, 0, "ok", 2),
+        ("all_repaired", "revops_pipeline", None, None, None, "ok", 2),
+        ("as_landed", "accounts", 2, 1, 0, "skipped", 1),
+        ("as_landed", "opportunities", 2, 0, 2, "skipped", 1),
+        ("as_landed", "revops_pipeline", None, None, None, "skipped", 1),
+        ("deals_repaired", "accounts", 2, 1, 0, "skipped", 1),
+        ("deals_repaired", "opportunities", 1, 0, 0, "ok", 2),
+        ("deals_repaired", "revops_pipeline", None, None, None, "skipped", 1),
+    ]
+
+
 def test_a_new_revision_stays_due_until_it_has_been_refreshed(warehouse, raw):
     project = MODELS | {ACCOUNTS.name: replace(ACCOUNTS, revision=2)}
     build(warehouse, raw, checked=False)
@@ -161,10 +188,9 @@ def test_a_stopped_merge_shows_all_of_its_rows_or_none(warehouse, tmp_path, mome
     log = [view(f"e{day}", loaded=f"2025-03-{day}") for day in range(10, 30)]
     raw = raw_zone(warehouse.spark, tmp_path, raw_page_views=log)
     PAGE_VIEWS.run(warehouse, raw.before("2025-03-12"))
-    with stopping(warehouse, PAGE_VIEWS.name, moment) as doomed:
-        PAGE_VIEWS.run(doomed, raw)
+    with crashing(PAGE_VIEWS.name, moment):
+        PAGE_VIEWS.run(warehouse, raw)
 
-    assert doomed.stopped.is_set()
     state = PAGE_VIEWS.read(warehouse).count(), PAGE_VIEWS.watermark(warehouse).day
     assert state == ((20, 29) if moment is Moment.AFTER_WRITING else (2, 11))
     assert bool(PAGE_VIEWS.table(warehouse).unused_folders()) == (moment is Moment.WHILE_WRITING)

@@ -77,4 +77,22 @@ def test_deploy_skips_other_branches(run, raw, tmp_path):
 
 def test_jobs_are_listed_and_run_by_name(run, raw):
     assert [text.split()[0] for text in run("jobs").splitlines()] == list(JOBS)
-    assert "Late Stage" in run("run", "forecast_rollup", "--raw", raw)
+    for_reader = run("run", "forecast_rollup", "--raw", raw)
+    assert "Late Stage" in for_reader and ".00" not in for_reader
+    assert "100.00" in run("run", "forecast_rollup", "--raw", raw, "--role", "analyst")
+
+
+def test_a_deployment_of_modified_tables_spares_the_others(run, raw, tmp_path):
+    options = ("--branch", "main", "--root", tmp_path / "root", "--dev-raw", raw, "--prod-raw", raw)
+    run("deploy", *options, "--select", "accounts", "page_views", "tag_demo")
+    report = json.loads(run("deploy", *options, "--modified"))
+    assert list(report["tables"]) == ["opportunities", "revops_pipeline"]
+
+
+def test_a_backfill_recovers_a_load_below_the_watermark(spark, run, raw, prod, tmp_path):
+    run("build", *prod, "--raw", raw, "--select", "page_views")
+    log = [view("recovered", loaded="2025-02-28 23:59"), view("outside", loaded="2025-03-01")]
+    later = raw_zone(spark, tmp_path / "later", raw_page_views=log).folder
+    run("backfill", *prod, "--raw", later, "--first-day", "2025-02-01", "--last-day", "2025-02-28")
+    shown = run("sql", *prod, "--role", "reader", "SELECT event_id FROM page_views")
+    assert "logged" in shown and "recovered" in shown and "outside" not in shown

@@ -6,20 +6,21 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
-from tidemart.governance.masking import ROLES
+from tidemart.governance.masking import READER, ROLE_SETTING, ROLES, masked
 from tidemart.governance.role_session import RoleSession
 from tidemart.jobs.catalog import JOBS
+from tidemart.plans.backfill import reload_days
 from tidemart.plans.build import BuildReport, build, check, refresh_modified
-from tidemart.plans.deploy import deploy
+from tidemart.plans.deploy import ALL, MODIFIED, deploy
 from tidemart.plans.project import MODELS, PAGE_VIEWS
 from tidemart.plans.repair import RepairedRawZone
 from tidemart.plans.targets import DEV, PREPROD, PROD, TARGETS, sandbox_of
 from tidemart.plans.warehouse import Warehouse
-from tidemart.session import get_session
+from tidemart.session import get_session, overridden
 from tidemart.sources.landing import land_files, start_log, stream_deliveries
 from tidemart.sources.raw import RawZone
 from tidemart.streaming.page_views import ingest_line_stream
@@ -67,13 +68,21 @@ def _deploy(options: Namespace) -> int:
     """Build the environment that a branch is deployed to, if there is one."""
     folders = {PREPROD.database: options.dev_raw, PROD.database: options.prod_raw}
     zones = {name: RawZone.current(get_session(), folder) for name, folder in folders.items()}
-    select = " ".join(options.select)
+    select, scope = " ".join(options.select), MODIFIED if options.modified else ALL
     report = deploy(
-        options.branch, options.root, zones, select, options.full_refresh, options.gated
+        options.branch, options.root, zones, select, options.full_refresh, options.gated, scope
     )
     return _conclude(report) if report else 0
 
 
+def _backfill(options: Namespace) -> int:
+    """Reload past load days into the staged page views, without a full refresh."""
+    warehouse = _warehouse(options)
+    raw = RawZone.current(warehouse.spark, options.raw, warehouse.log)
+    reload_days(warehouse, raw, options.first_day, options.last_day)
+    return _conclude(check(warehouse, raw, PAGE_VIEWS.name))
+
+
 def _land(options: Namespace) -> None:
     """Append newly arrived telemetry files to the page-view log."""
     warehouse = _warehouse(options)
@@ -116,8 +125,10 @@ def _unused(options: Namespace) -> None:
 
 
 def _run(options: Namespace) -> None:
-    """Run one self-contained job on a folder of raw tables."""
-    _emit(JOBS[options.job](get_session(), options.raw), options)
+    """Run one self-contained job on a folder of raw tables, under the masks of a role."""
+    spark = get_session()
+    with overridden(spark, {ROLE_SETTING: options.role}):
+        _emit(masked(JOBS[options.job](spark, options.raw), options.role), options)
 
 
 def _jobs(options: Namespace) -> None:
@@ -138,6 +149,7 @@ def _parser() -> ArgumentParser:
     select.add_argument("--select", nargs="+", choices=MODELS, default=[], help="default: all")
     writing.add_argument("--full-refresh", action="store_true", help="rebuild from all raw data")
     writing.add_argument("--gated", action="store_true", help="skip tables whose inputs fail")
+    writing.add_argument("--modified", action="store_true", help="refresh only revised tables")
     landing.add_argument("--landing", required=True, help="the folder that files arrive in")
     output.add_argument("--output", help="write all rows to this new Parquet folder")
 
@@ -151,13 +163,15 @@ def _parser() -> ArgumentParser:
         return added
 
     added = command("build", _build, root, target, raw, select, writing)
-    added.add_argument("--modified", action="store_true", help="refresh only revised tables")
     added.add_argument("--repair-keys", action="store_true", help="read one CRM row per key")
     command("check", _check, root, target, raw, select)
     added = command("deploy", _deploy, root, select, writing)
     added.add_argument("--branch", required=True, help="the branch that was merged into")
     added.add_argument("--dev-raw", required=True, help="the raw tables of pre-production")
     added.add_argument("--prod-raw", required=True, help="the raw tables of production")
+    added = command("backfill", _backfill, root, target, raw)
+    added.add_argument("--first-day", required=True, type=date.fromisoformat, help="YYYY-MM-DD")
+    added.add_argument("--last-day", required=True, type=date.fromisoformat, help="included")
     added = command("land", _land, root, target, raw, landing)
     added.add_argument("--force", action="store_true", help="load known files again")
     added = command("stream", _stream, root, target, raw, landing)
@@ -168,7 +182,9 @@ def _parser() -> ArgumentParser:
     added.add_argument("--role", choices=ROLES, required=True)
     added.add_argument("query")
     command("unused", _unused, root, target)
-    command("run", _run, raw, output).add_argument("job", choices=JOBS, metavar="job")
+    added = command("run", _run, raw, output)
+    added.add_argument("--role", choices=ROLES, default=READER, help="default: %(default)s")
+    added.add_argument("job", choices=JOBS, metavar="job")
     command("jobs", _jobs)
     return parser
 

@@ -3,25 +3,26 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemart.functions.deals import weighted_amount
 from tidemart.governance.tags import tags_of
 from tidemart.jobs.inputs import SECOND_RUN_DAY
 from tidemart.operators.compare import column_differences
 from tidemart.operators.stack import stacked
-from tidemart.plans.build import build, refresh_modified
-from tidemart.plans.deploy import deploy
-from tidemart.plans.drills import Moment, stopping
+from tidemart.plans.build import Project, build, refresh_modified
+from tidemart.plans.deploy import MODIFIED, deploy
 from tidemart.plans.models import Model
 from tidemart.plans.project import ACCOUNTS, CRM_TABLES, MODELS, OPPORTUNITIES, REVENUE_MART
 from tidemart.plans.repair import RepairedRawZone
-from tidemart.plans.targets import DEV, PREPROD, TARGETS
+from tidemart.plans.targets import DEV, PREPROD, PROD, TARGETS
 from tidemart.plans.warehouse import Warehouse
-from tidemart.session import concurrently
-from tidemart.sources.raw import RawZone
+from tidemart.session import concurrently, small_frame
+from tidemart.sources.raw import ACCOUNT_SYNCS, OPPORTUNITY_SYNCS, RawZone
 from tidemart.staging.opportunities import stage_opportunities
 
 
@@ -87,6 +88,44 @@ def project_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return REVENUE_MART.read(warehouse)
 
 
+def _gated_run(warehouse: Warehouse, raw: RawZone) -> DataFrame:
+    """Make one gated run: per table its pending rows and their faults, its status and its size."""
+    synced = (ACCOUNTS, OPPORTUNITIES)
+    counts = [lambda model=model: model.pending(warehouse, raw).rows.count() for model in synced]
+    pending = concurrently(warehouse.spark, counts)
+    report = build(warehouse, raw, gated=True)
+    waiting = {
+        model.name: (rows, *(found.failing_rows for found in report.checks_of(model.source.name)))
+        for model, rows in zip(synced, pending)
+    }
+    sizes = concurrently(warehouse.spark, [m.read(warehouse).count for m in MODELS.values()])
+    return small_frame(
+        warehouse.spark,
+        [
+            (name, *waiting.get(name, (None, None, None)), report.status(name), size)
+            for name, size in zip(MODELS, sizes)
+        ],
+        "table_name string, pending_rows bigint, null_key_rows bigint, repeated_key_rows bigint,"
+        " status string, row_count bigint",
+    )
+
+
+def incremental_run_gated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate the scheduled run on its sync rows: as landed, then as the feeds get repaired."""
+    warehouse = Warehouse.fresh(spark)
+    build(warehouse, RawZone(spark, data_dir).before(SECOND_RUN_DAY), checked=False)
+    repairs = {
+        "as_landed": (),
+        "deals_repaired": (OPPORTUNITY_SYNCS.name,),
+        "all_repaired": (OPPORTUNITY_SYNCS.name, ACCOUNT_SYNCS.name),
+    }
+    runs = {
+        name: _gated_run(warehouse, RepairedRawZone(spark, data_dir, syncs=True, repaired=feeds))
+        for name, feeds in repairs.items()
+    }
+    return stacked("run_name", runs)
+
+
 def project_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow a first build with a full refresh from all raw data, and return the mart."""
     warehouse, raw = Warehouse.fresh(spark), RawZone(spark, data_dir)
@@ -177,14 +216,37 @@ def deploy_to_environments(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked("target", {each.target.name: inventory(each) for each in warehouses})
 
 
-def project_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut a scheduled run off twice; return the mart as seen meanwhile and after the restart."""
-    warehouse, raw = Warehouse.fresh(spark), RawZone(spark, data_dir)
-    build(warehouse, raw, select=CRM_TABLES, checked=False)
-    stops = {OPPORTUNITIES.name: Moment.BEFORE_WRITING, REVENUE_MART.name: Moment.WHILE_WRITING}
-    for table, moment in stops.items():
-        with stopping(warehouse, table, moment) as doomed:
-            build(doomed, raw.with_syncs(), select=CRM_TABLES)
-    stopped = REVENUE_MART.read(warehouse)
-    build(warehouse, raw.with_syncs(), select=CRM_TABLES)
-    return stacked("phase", {"stopped": stopped, "resumed": REVENUE_MART.read(warehouse)})
+def _with_stricter_stages() -> Project:
+    """A revision: stages lose outer tabs and no-break spaces too, and unknown ones weigh less."""
+
+    def stage_deals(raw: DataFrame) -> DataFrame:
+        trimmed = F.btrim("stage_name", F.lit(" \t\u00a0"))
+        return OPPORTUNITIES.transform(raw).withColumn("stage_name", trimmed)
+
+    def cautious_mart(spark: SparkSession, *inputs: DataFrame) -> DataFrame:
+        weighted = weighted_amount(F.col("amount"), F.col("stage_name"), Decimal("0.40"))
+        return REVENUE_MART.transform(spark, *inputs).withColumn("weighted_amount", weighted)
+
+    changes = (OPPORTUNITIES, stage_deals), (REVENUE_MART, cautious_mart)
+    return MODELS | {
+        model.name: replace(model, transform=transform, revision=model.revision + 1)
+        for model, transform in changes
+    }
+
+
+def deploy_modified_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll a revision out to pre-production, then production; show both marts after each step."""
+    prod, raw = Warehouse.fresh(spark), RawZone(spark, data_dir)
+    preprod = replace(prod, target=PREPROD)
+    raw_zones = {PREPROD.database: raw, PROD.database: raw.with_syncs()}
+
+    def start_production() -> None:
+        for zone in (raw.before(SECOND_RUN_DAY), raw.with_syncs()):
+            build(prod, zone, checked=False)
+
+    def marts_after(branch: str) -> DataFrame:
+        deploy(branch, prod.root, raw_zones, scope=MODIFIED, project=_with_stricter_stages())
+        return stacked("target", {w.target.name: REVENUE_MART.read(w) for w in (preprod, prod)})
+
+    concurrently(spark, [start_production, partial(build, preprod, raw, checked=False)])
+    return stacked("branch", {branch: marts_after(branch) for branch in ("dev", "main")})

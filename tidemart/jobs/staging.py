@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemart.jobs.inputs import SECOND_RUN_DAY
 from tidemart.plans.build import build
-from tidemart.plans.drills import Moment, stopping
 from tidemart.plans.models import Model
 from tidemart.plans.project import ACCOUNTS, OPPORTUNITIES, PAGE_VIEWS
 from tidemart.plans.run_log import logged_page_view_run, run_log_table
@@ -63,14 +62,3 @@ def page_views_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     for cutoff in ("2025-02-01", "2025-03-01", "2025-04-01", "2025-05-01", "2025-06-01", None):
         logged_page_view_run(warehouse, raw.before(cutoff))
     return run_log_table(warehouse).read()
-
-
-def page_views_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut a page-view merge off twice, then let it finish. No event is lost or doubled."""
-    warehouse, raw = Warehouse.fresh(spark), RawZone(spark, data_dir)
-    PAGE_VIEWS.run(warehouse, raw.before(SECOND_RUN_DAY))
-    for moment in (Moment.BEFORE_WRITING, Moment.WHILE_WRITING):
-        with stopping(warehouse, PAGE_VIEWS.name, moment) as doomed:
-            build(doomed, raw, select=PAGE_VIEWS.name)
-    build(warehouse, raw, select=PAGE_VIEWS.name)
-    return PAGE_VIEWS.read(warehouse)

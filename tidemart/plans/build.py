@@ -12,7 +12,7 @@ from operator import attrgetter
 
 from pyspark.sql import DataFrame
 
-from tidemart.plans.models import Model
+from tidemart.plans.models import IncrementalModel, Model, Pending
 from tidemart.plans.project import MODELS, SOURCE_CHECKS, SOURCES
 from tidemart.plans.warehouse import Warehouse
 from tidemart.quality.checks import Check, CheckResult, run_checks
@@ -85,15 +85,25 @@ def build(
     Failed checks are reported and stop nothing, unless the build is ``gated``: then a table is
     skipped if one of its inputs was skipped or fails a check, while the others go on. A build
     that is not ``checked`` only writes and tags.
+
+    Where a table is merged, its source is checked on the rows that the merge is about to read.
     """
     if gated and not checked:
         raise ValueError("a build cannot be gated without its checks")
 
-    def run(checks: Sequence[Check]) -> list[CheckResult]:
-        return _run_checks(warehouse, raw, project, checks) if checked else []
-
     def build_pipeline(models: Sequence[Model]) -> BuildReport:
         report, due = BuildReport(), _source_checks(models)
+        staged = [model for model in models if isinstance(model, IncrementalModel)]
+        reads = [partial(model.pending, warehouse, raw, full_refresh) for model in staged]
+        found = list(zip(staged, concurrently(warehouse.spark, reads)))
+        pending = {model.source.name: rows for model, rows in found}
+        writes = {model.name: partial(model.run, warehouse, raw) for model in models}
+        writes |= {model.name: partial(model.load, warehouse, rows) for model, rows in found}
+
+        def run(checks: Sequence[Check]) -> list[CheckResult]:
+            meaningful = [rule for rule in checks if not set(rule.parents) & set(report.skipped)]
+            return _run_checks(warehouse, raw, project, meaningful, pending) if checked else []
+
         for step in _grouped(models, "step"):
             if gated:
                 report.checks += run(due)
@@ -101,8 +111,8 @@ def build(
                 blocked = [m for m in step if any(report.status(n) != OK for n in m.depends_on)]
                 report.skipped += [model.name for model in blocked]
             ready = [model for model in step if model.name not in report.skipped]
-            writes = [partial(model.run, warehouse, raw, full_refresh) for model in ready]
-            report.checks += concurrently(warehouse.spark, [partial(run, due), *writes])[0]
+            actions = [partial(run, due), *(writes[model.name] for model in ready)]
+            report.checks += concurrently(warehouse.spark, actions)[0]
             report.written += [model.name for model in ready]
             due = _table_checks(ready)
         report.checks += run(due)
@@ -129,7 +139,8 @@ def refresh_modified(
 def check(warehouse: Warehouse, raw: RawZone, select: str = "") -> BuildReport:
     """Check the selected tables and their sources as they are, building nothing."""
     models = selected_models(select)
-    results = _run_checks(warehouse, raw, MODELS, _source_checks(models) + _table_checks(models))
+    checks = _source_checks(models) + _table_checks(models)
+    results = _run_checks(warehouse, raw, MODELS, checks, pending={})
     return _recorded(BuildReport(checks=results), warehouse)
 
 
@@ -148,11 +159,17 @@ def _table_checks(models: Iterable[Model]) -> list[Check]:
 
 
 def _run_checks(
-    warehouse: Warehouse, raw: RawZone, project: Project, checks: Sequence[Check]
+    warehouse: Warehouse,
+    raw: RawZone,
+    project: Project,
+    checks: Sequence[Check],
+    pending: Mapping[str, Pending],
 ) -> list[CheckResult]:
     """A relationship to a table that has not been built is left out."""
 
     def read(name: str) -> DataFrame:
+        if name in pending and pending[name].watermark is not None:
+            return pending[name].rows
         return raw.read(SOURCES[name]) if name in SOURCES else project[name].read(warehouse)
 
     def has_parents(rule: Check) -> bool:

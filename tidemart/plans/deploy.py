@@ -5,13 +5,16 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 
-from tidemart.plans.build import BuildReport, build
+from tidemart.plans.build import BuildReport, Project, build, refresh_modified
+from tidemart.plans.project import MODELS
 from tidemart.plans.targets import BRANCH_TARGETS
 from tidemart.plans.warehouse import Warehouse
 from tidemart.sources.raw import RawZone
 
 logger = logging.getLogger(__name__)
 
+ALL, MODIFIED = SCOPES = ("all", "modified")
+
 
 def deploy(
     branch: str,
@@ -20,15 +23,24 @@ def deploy(
     select: str = "",
     full_refresh: bool = False,
     gated: bool = False,
+    scope: str = ALL,
+    project: Project = MODELS,
 ) -> BuildReport | None:
     """Build for the branch's target, or do nothing if the branch is not a deployed one.
 
-    ``raw_zones`` holds each database's raw tables; a target reads only its own.
+    ``raw_zones`` holds each database's raw tables; a target reads only its own. The
+    ``modified`` scope makes its own selection: it fully refreshes the tables whose revision in
+    ``project`` is not the stored one, and those built from them, and writes no other.
     """
+    if scope not in SCOPES or (scope == MODIFIED and select):
+        raise ValueError(f"the scope is {ALL!r}, or {MODIFIED!r} without a selection")
     target = BRANCH_TARGETS.get(branch)
     if target is None:
         logger.info("branch %s is not deployed anywhere", branch)
         return None
     raw = raw_zones[target.database]
     warehouse = Warehouse(raw.spark, root, target)
-    return build(warehouse, raw.with_log(warehouse.log), select, full_refresh, gated)
+    raw = raw.with_log(warehouse.log)
+    if scope == MODIFIED:
+        return refresh_modified(warehouse, raw, gated, project)
+    return build(warehouse, raw, select, full_refresh, gated, project=project)

@@ -2,18 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
-from tidemart.sources.raw import RAW_ACCOUNTS, RAW_OPPORTUNITIES, RawTable, RawZone
+from tidemart.sources.raw import (
+    ACCOUNT_SYNCS,
+    OPPORTUNITY_SYNCS,
+    RAW_ACCOUNTS,
+    RAW_OPPORTUNITIES,
+    RawTable,
+    RawZone,
+)
 from tidemart.staging.accounts import newest_accounts
 from tidemart.staging.opportunities import newest_opportunities
 
-_REPAIRS = {RAW_ACCOUNTS.name: newest_accounts, RAW_OPPORTUNITIES.name: newest_opportunities}
+_REPAIRS = {
+    RAW_ACCOUNTS.name: newest_accounts,
+    ACCOUNT_SYNCS.name: newest_accounts,
+    RAW_OPPORTUNITIES.name: newest_opportunities,
+    OPPORTUNITY_SYNCS.name: newest_opportunities,
+}
 
 
+@dataclass(frozen=True)
 class RepairedRawZone(RawZone):
-    """Shows each CRM snapshot as its newest row per filled key. The files are left as they are."""
+    """Shows the ``repaired`` CRM tables as their newest row per filled key. No file is changed."""
+
+    repaired: Collection[str] = tuple(_REPAIRS)
 
     def read(self, table: RawTable) -> DataFrame:
         rows = super().read(table)
-        return _REPAIRS[table.name](rows) if table.name in _REPAIRS else rows
+        return _REPAIRS[table.name](rows) if table.name in self.repaired else rows

@@ -7,7 +7,9 @@ import pytest
 
 from tests.llm.corpora import documents, odd_rows, prose, split
 from tests.support import dicts, tuples
+from tidemart.llm import frames
 from tidemart.llm.repeats import RepeatRules, find_repeats, remove_repeats
+from tidemart.session import overridden
 
 
 def by_every_window(rows, size):
@@ -32,7 +34,9 @@ def assert_exact(spark, rows, rules):
     return {row["doc_id"]: [(s["start"], s["end"]) for s in row["spans"]] for row in found}
 
 
-def test_planted_passages_are_cut_at_their_exact_edges(spark):
+@pytest.mark.parametrize("broadcast_bytes", [10**6, -1], ids=["broadcast", "shuffled"])
+def test_planted_passages_are_cut_at_their_exact_edges(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(frames, "BROADCAST_FINDINGS_BYTES", broadcast_bytes)
     a, b = split(prose("a", 200)), split(prose("b", 200))
     texts = [
         a,
@@ -44,7 +48,8 @@ def test_planted_passages_are_cut_at_their_exact_edges(spark):
         b[100:] * 2,
     ]
     rows = [*enumerate(map(" ".join, texts)), (7, "\t\n".join(a)), (None, " ".join(a))]
-    spans = assert_exact(spark, [*rows, *odd_rows(), *odd_rows(9100)], RepeatRules())
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": str(broadcast_bytes)}):
+        spans = assert_exact(spark, [*rows, *odd_rows(), *odd_rows(9100)], RepeatRules())
     expected = [[], [], [(1, 51)], [], [(1, 56)], [(0, 99), (100, 200)], [], [(0, 200)]]
     assert [spans[doc_id] for doc_id in range(8)] == expected
 

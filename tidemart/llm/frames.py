@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.operators.joins import lookup
+from tidemart.session import MEGABYTE
+
+BROADCAST_FINDINGS_BYTES = 64 * MEGABYTE
 
 
 def doc_id() -> Column:
@@ -27,8 +30,15 @@ def boxed(docs: DataFrame) -> DataFrame:
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join :func:`boxed` documents to ``findings``, which has at most one row per ``key``."""
-    return lookup(boxed(docs), findings, ["key"], how)
+    """Join :func:`boxed` documents to stored ``findings``, which have one row per ``key`` at most.
+
+    The findings, numbers and arrays of small structs, are measured first. Up to a fixed size they
+    are broadcast, so that no text moves; beyond it both sides are shuffled, with the same result.
+    """
+    arrays = [F.size(name) for name, kind in findings.dtypes if kind.startswith("array")]
+    [size] = findings.agg(F.sum(48 * sum(arrays, F.lit(2)).cast("long"))).first()
+    is_small = (size or 0) <= BROADCAST_FINDINGS_BYTES
+    return lookup(boxed(docs), F.broadcast(findings) if is_small else findings, ["key"], how)
 
 
 def with_text(docs: DataFrame, text: Column) -> Column:

@@ -137,7 +137,7 @@ def _shared_anchors(texts: DataFrame, rules: RepeatRules) -> DataFrame:
     )
 
 
-def _with_words(seeds: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_words(seeds: DataFrame, docs: DataFrame) -> DataFrame:
     """Add the ``passage`` of each seed's context. A document is split into words only once."""
     wanted = seeds.groupBy("key").agg(
         F.collect_set(F.struct("anchor", "start", "before", "size")).alias("seeds")
@@ -150,8 +150,8 @@ def _with_words(seeds: DataFrame, texts: DataFrame) -> DataFrame:
 
         return F.transform("seeds", read)
 
-    holders = lookup(texts, materialize(wanted, "wanted"), ["key"], "inner")
-    return holders.select("key", F.inline(let(words_of(F.col("text")), passages)))
+    holders = with_findings(docs.select("doc_id", "text"), materialize(wanted, "wanted"), "inner")
+    return holders.select("key", F.inline(let(words_of(F.col("row.text")), passages)))
 
 
 def _agreement(ours: Column, theirs: Column) -> Column:
@@ -212,7 +212,7 @@ def _repeats(docs: DataFrame, rules: RepeatRules) -> DataFrame:
     copies = seeds.where("copy").select("key", span(start, start + F.col("size")).alias("span"))
 
     originals = seeds.where("NOT copy").withColumn("doc_id", F.col("key.doc_id"))
-    contexts = materialize(_with_words(_with_earliest(originals, ["anchor"]), texts), "contexts")
+    contexts = materialize(_with_words(_with_earliest(originals, ["anchor"]), docs), "contexts")
     extended = materialize(_extended(contexts), "extended")
     long_enough = F.col("match.end") - F.col("match.start") >= rules.min_words
     matches = extended.where(long_enough & (F.col("source") < F.col("key.doc_id"))).select(

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tidemart.llm import gru
 from tidemart.llm.batches import bounds_of, slices
 from tidemart.llm.frames import doc_id
-from tidemart.llm.text import or_empty
+from tidemart.llm.text import let, or_empty, words_of
 from tidemart.llm.word_inputs import WordInputs
 from tidemart.storage.scratch import materialize
 
@@ -131,28 +131,32 @@ class _Reader:
 
         return np.array(list(map(two_peaks, np.split(logits, self.window_bounds[1:-1]))), float)
 
-    def likeliest_windows(self) -> np.ndarray:
-        """For each text, its window that has the word with the most evidence."""
+    def likeliest_windows(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each text, its window that has the word with the most evidence, and that evidence."""
         evidence = self.vectors(np.arange(len(self.word_rows)))[:, 2 * EMBEDDING_SIZE :].sum(axis=1)
         by_text = np.split(evidence[self.windows].max(axis=0), self.window_bounds[1:-1])
-        return self.window_bounds[:-1] + [windows.argmax() for windows in by_text]
+        windows = self.window_bounds[:-1] + list(map(np.argmax, by_text))
+        return windows, np.array(list(map(np.max, by_text)), float)
 
 
 def _fit(model: ToxicityModel, classes: list[_Reader], training: Training) -> None:
     """Fit to equally many clean and toxic texts, each scored by a soft maximum of its windows."""
     rng = np.random.default_rng(training.seed)
     network, table = gru.Adam(model.weights), gru.Adam({"embeddings": model.embeddings})
-    likeliest = [reader.likeliest_windows() for reader in classes]
+    likeliest, (suspicion, _) = zip(*map(_Reader.likeliest_windows, classes))
+    # Clean texts that look toxic are rare but teach the most, so they get half the draws.
+    emphasis = suspicion**2 + np.mean(suspicion**2) + 1e-9
+    chances = [emphasis / emphasis.sum(), None]
     targets = np.repeat([0, 1], _TEXTS_PER_STEP)
 
-    def draw(reader: _Reader, first: np.ndarray) -> np.ndarray:
-        texts, bounds = rng.integers(len(first), size=_TEXTS_PER_STEP), reader.window_bounds
+    def draw(reader: _Reader, first: np.ndarray, chance: np.ndarray | None) -> np.ndarray:
+        texts, bounds = rng.choice(len(first), _TEXTS_PER_STEP, p=chance), reader.window_bounds
         chosen = rng.integers(bounds[texts], bounds[texts + 1], (_WINDOWS_PER_TEXT, len(texts)))
         chosen[0] = first[texts]
         return reader.windows.T[chosen.T].ravel()
 
     for step in range(training.steps):
-        entries = list(map(draw, classes, likeliest))
+        entries = list(map(draw, classes, likeliest, chances))
         vectors = np.vstack(list(map(_Reader.vectors, classes, entries)))
         embedded = vectors[:, : 2 * EMBEDDING_SIZE]
         embedded += _EMBEDDING_NOISE * rng.standard_normal(embedded.shape, np.float32)
@@ -186,8 +190,21 @@ def _fit_blend(model: ToxicityModel, classes: list[_Reader]) -> None:
         model.blend[:] -= 0.25 * np.linalg.solve(curvature, slope)
 
 
+def _least_shingle(seed: int) -> Column:
+    """A MinHash value, which near copies mostly share and other texts hardly ever."""
+
+    def least(words: Column) -> Column:
+        hashes = F.transform(words, lambda _, i: F.xxhash64(F.lit(seed), F.slice(words, i + 1, 3)))
+        return F.array_min(hashes)
+
+    return let(words_of(F.col("text")), least)
+
+
 def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
-    """The distinct ``text`` and ``toxic`` of the ids drawn, with a random ``draw`` order."""
+    """The ``text`` and ``toxic`` of the ids drawn, with a random ``draw`` order.
+
+    Near copies are thinned out, or every word of a much-copied toxic text would look toxic.
+    """
     order = F.xxhash64("doc_id", F.lit(training.seed))
     clean, toxic = (
         labels.where(wanted).orderBy(order).limit(training.documents_per_class)
@@ -195,8 +212,11 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) ->
     )
     texts = docs.select(doc_id(), or_empty("text").alias("text"))
     drawn = texts.join(F.broadcast(clean.union(toxic)), "doc_id")
-    distinct = drawn.groupBy(F.xxhash64("text", F.lit(training.seed)).alias("draw"), "text")
-    return materialize(distinct.agg(F.max("toxic").alias("toxic")), "labelled")
+    drawn = drawn.withColumn("draw", F.xxhash64("text", "toxic", F.lit(training.seed)))
+    for seed in range(2):
+        alike = drawn.withColumn("alike", _least_shingle(seed)).groupBy("toxic", "alike")
+        drawn = alike.agg(F.min(F.struct("draw", "text")).alias("first")).select("toxic", "first.*")
+    return materialize(drawn, "labelled")
 
 
 def _feature_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,9 +260,9 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts of ``docs`` whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
-    Null labels and ids are ignored. Copies of a text count once, and as toxic if any label says
-    so. Unless both classes have a text within the character bound, the model gives every text the
-    smoothed share of toxic labels, which is 0.1 without any.
+    Null labels and ids are ignored. An id is toxic if any of its labels says so, and copies of a
+    text count once per class. Unless both classes have a text within the character bound, the
+    model gives every text with words the smoothed share of toxic labels, 0.1 without any.
     """
     known = labels.select(doc_id(), F.col("toxic").cast("boolean").alias("toxic")).dropna()
     known = materialize(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "labels")

@@ -24,6 +24,8 @@ def test_only_touched_days_are_rewritten_and_an_emptied_day_goes(spark, warehous
     assert tuples(table.read(), "account_id", "day(day)", "views") == [("a", 1, 1), ("b", 2, 2)]
     assert tuples(table.written_since(first), "day(day)") == [(2,), (3,)]
 
+    second = table.version()
     PAGE_VIEWS.run(warehouse, raw, full_refresh=True)
     update_daily_usage(table, views)
     assert tuples(table.read()) == tuples(daily_usage(views.read()))
+    assert tuples(table.written_since(second), "day(day)") == [(2,), (3,)]

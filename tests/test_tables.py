@@ -134,6 +134,18 @@ def test_buckets_follow_the_size_of_a_table_unless_it_declares_them(spark, table
     assert table.version().buckets.count == 3
 
 
+def test_a_reader_registers_folders_only_if_its_catalog_lacks_them(spark, tmp_path, monkeypatch):
+    table = storage.Table(spark, str(tmp_path), "own_files")
+    schema, by_month = "id string, stamp timestamp_ntz", buckets.Layout(stamp="stamp")
+    expected = [("a", at("2025-01-01")), ("b", None), ("c", at("2025-02-01"))]
+    for batch in (expected[:2], expected[2:]):
+        merge_into(table, rows(spark, *batch, schema=schema), KEY, layout=by_month)
+    with monkeypatch.context() as patch:
+        patch.setattr(spark, "sql", None)
+        assert tuples(table.read()) == expected
+    assert tuples(storage.Table(spark, table.path, "fresh_files").read()) == expected
+
+
 def test_a_strict_merge_refuses_null_and_repeated_keys(spark, table):
     merge_into(table, rows(spark, ("a", 1)), KEY)
     with pytest.raises(BatchRefused) as refusal:

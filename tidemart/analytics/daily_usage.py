@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemart.operators.compare import differences
 from tidemart.operators.joins import lookup
 from tidemart.operators.merge import merge_into
 from tidemart.storage.scratch import materialize
 from tidemart.storage.table import DELETED, Table, Version
 
 KEY = ["account_id", "day"]
+_SUMMARISED = ["event_id", "account_id", "event_timestamp", "user_id", "session_id", "duration_ms"]
 
 
 def _with_day(views: DataFrame) -> DataFrame:
@@ -31,10 +33,16 @@ def daily_usage(views: DataFrame) -> DataFrame:
     )
 
 
-def _touched_days(page_views: Table, summarised: Version) -> DataFrame:
+def _touched_days(page_views: Table, summarised: Version, current: Version) -> DataFrame:
     """An event that a correction moved touches both the day it left and the day it joined."""
-    written = page_views.written_since(summarised)
-    replaced = page_views.read(summarised).join(written, "event_id", "left_semi")
+    before = page_views.read(summarised).select(_SUMMARISED)
+    if current.extends(summarised):
+        written = page_views.written_since(summarised)
+        replaced = before.join(written, "event_id", "left_semi")
+    else:
+        changed = materialize(differences(before, page_views.read(current), "event_id"), "changed")
+        written = changed.where("new IS NOT NULL").select("new.*")
+        replaced = changed.where("old IS NOT NULL").select("old.*")
     touched = _with_day(written).select(*KEY).union(_with_day(replaced).select(*KEY))
     return materialize(touched.distinct(), "touched-days")
 
@@ -42,16 +50,17 @@ def _touched_days(page_views: Table, summarised: Version) -> DataFrame:
 def update_daily_usage(summary: Table, page_views: Table) -> None:
     """Build the summary, or recompute only the account days touched since its last update.
 
-    A day left without views loses its row. After a full refresh or a compaction of the page views
-    the summary is built anew. An update that was cut off can simply be run again.
+    A day left without views loses its row. After a compaction or a full refresh of the page views,
+    their two states are compared bucket by bucket; only if the earlier one has been expired is the
+    summary built anew. An update that was cut off can simply be run again.
     """
     current = page_views.version()
     views = page_views.read(current)
     last_read = summary.version().progress.get(page_views.path)
     if last_read == current.number:
         return
-    if last_read and current.extends(summarised := page_views.version(last_read)):
-        touched = _touched_days(page_views, summarised)
+    if last_read and page_views.still_has(summarised := page_views.version(last_read)):
+        touched = _touched_days(page_views, summarised, current)
         views = lookup(_with_day(views), touched, KEY, "left_semi").drop("day")
         changes = touched.join(daily_usage(views), KEY, "left")
         merge_into(summary, changes.withColumn(DELETED, F.isnull("views")), KEY)

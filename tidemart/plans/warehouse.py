@@ -32,7 +32,7 @@ class Warehouse:
 
     def table(self, layer: str | None, name: str) -> Table:
         """A handle on a table, which need not exist yet."""
-        return Table(self.spark, self.folder(layer, name))
+        return Table(self.spark, self.folder(layer, name), f"{self.target.database}_files")
 
     @property
     def log(self) -> Table:

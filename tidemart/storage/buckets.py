@@ -1,16 +1,17 @@
 """Bucketed, sorted Parquet folders.
 
 Joins, windows and aggregates on the bucket key need no shuffle. Spark offers bucketing only
-through its catalog, so each call registers the folders as an external table for just as long as
-it needs to. The files are the only lasting state.
+through its catalog, so a folder is registered as an external table when it is written, in the
+namespace of its environment. A reader registers it only if its own catalog does not last between
+sessions. These entries show unmasked rows: grant the namespace as you would the files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
-from uuid import uuid4
+from hashlib import sha256
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,14 +21,15 @@ from tidemart.storage.periods import PERIOD, by_month
 
 BUCKET_BYTES = 256 * MEGABYTE
 
+_REGISTERING = Lock()
 
-@contextmanager
-def _external_table_name(spark: SparkSession) -> Iterator[str]:
-    name = f"spark_catalog.default.tidemart_{uuid4().hex}"
-    try:
-        yield name
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+def _entry(namespace: str, folder: str) -> str:
+    return f"spark_catalog.`{namespace}`.folder_{sha256(folder.encode()).hexdigest()[:32]}"
+
+
+def _create_namespace(spark: SparkSession, namespace: str) -> None:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS spark_catalog.`{namespace}`")
 
 
 @dataclass(frozen=True)
@@ -59,22 +61,27 @@ class Buckets:
         most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
         return cls(list(key), layout.buckets or min(count, most), layout.stamp)
 
-    def write(self, rows: DataFrame, folder: str) -> None:
+    def write(self, rows: DataFrame, folder: str, namespace: str) -> None:
         """Write the files into a new folder."""
         rows = rows.repartition(self.count, *self.key)
         writer = by_month(rows, self.stamp).write.partitionBy(PERIOD) if self.stamp else rows.write
         writer = writer.bucketBy(self.count, *self.key).sortBy(*self.key)
-        with _external_table_name(rows.sparkSession) as name:
-            writer.saveAsTable(name, format="parquet", path=folder)
-
-    def read(self, spark: SparkSession, schema: StructType, folders: str) -> DataFrame:
-        """Read the folders that match a glob pattern, as one partition per bucket."""
-        key = ", ".join(f"`{name}`" for name in self.key)
-        location = folders.replace("'", r"\'")
-        with _external_table_name(spark) as name:
-            spark.sql(
-                f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet"
-                f" OPTIONS (recursiveFileLookup true) CLUSTERED BY ({key})"
-                f" SORTED BY ({key}) INTO {self.count} BUCKETS LOCATION '{location}'"
-            )
-            return spark.table(name)
+        _create_namespace(rows.sparkSession, namespace)
+        writer.saveAsTable(_entry(namespace, folder), format="parquet", path=folder)
+
+    def read(
+        self, spark: SparkSession, schema: StructType, folder: str, namespace: str
+    ) -> DataFrame:
+        """Read a folder or glob as one partition per bucket. It may lack newer columns."""
+        name = _entry(namespace, folder)
+        with _REGISTERING:
+            if not spark.catalog.tableExists(name):
+                key = ", ".join(f"`{column}`" for column in self.key)
+                location = folder.replace("'", r"\'")
+                _create_namespace(spark, namespace)
+                spark.sql(
+                    f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet"
+                    f" OPTIONS (recursiveFileLookup true) CLUSTERED BY ({key})"
+                    f" SORTED BY ({key}) INTO {self.count} BUCKETS LOCATION '{location}'"
+                )
+        return spark.table(name)

@@ -99,11 +99,15 @@ def widen(stored: StructType, incoming: StructType) -> StructType:
 
 
 class Table:
-    """A handle on the table stored at ``path``. It keeps no state of its own."""
+    """A handle on the table stored at ``path``. It keeps no state of its own.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    The folders of a keyed table are registered in the catalog, under ``namespace``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, namespace: str = "tidemart") -> None:
         self.spark = spark
         self.path = path
+        self.namespace = namespace
 
     def exists(self) -> bool:
         """Whether any version has been published."""
@@ -114,6 +118,10 @@ class Table:
         name = f"{number:09d}.json" if number else self._file("versions/*.json").last_match()
         return Version.from_json(self._file(f"versions/{name}").read_text()) if name else Version()
 
+    def still_has(self, version: Version) -> bool:
+        """Whether none of an earlier version's folders has been expired."""
+        return all(self._file(f"data/{folder}").exists() for folder in version.folders)
+
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of ``version``, by default the current one. Later writes do not alter them."""
         return reduce(DataFrame.union, self.parts(version or self.version()))
@@ -129,7 +137,7 @@ class Table:
         if not version.buckets:
             return [self._read_folders(version.schema, version.folders)]
         key = version.buckets.key
-        snapshot = version.buckets.read(self.spark, version.schema, self._data(version.folders[0]))
+        snapshot = self._read_buckets(version, version.schema, version.folders[0])
         if near is not None and version.buckets.stamp:
             month = period_of_file(snapshot)
             matched = near.select(key).join(snapshot.select(*key, month.alias("_month")), key)
@@ -222,9 +230,9 @@ class Table:
         if not version.buckets:
             rows.write.parquet(folder, partitionBy=PERIOD if PERIOD in rows.columns else None)
         elif len(version.folders) == 1:
-            version.buckets.write(rows, folder)
+            version.buckets.write(rows, folder, self.namespace)
         else:
-            replace(version.buckets, stamp=None).write(rows, folder)
+            replace(version.buckets, stamp=None).write(rows, folder, self.namespace)
 
     def publish(self, version: Version) -> None:
         """Second step of a write: show the version to readers."""
@@ -239,6 +247,9 @@ class Table:
         self.write_files(rows, version)
         if version.buckets and not self._file(f"data/{version.folders[-1]}/*.parquet").has_match():
             version = replace(version, folders=previous.folders)
+        if version.buckets and len(version.folders) > 2:
+            # Registers the folders of changes together, so that no reader has to.
+            self._changes(version)
         self.publish(version)
         return version
 
@@ -247,7 +258,8 @@ class Table:
         folders = version.folders[1:]
         schema = StructType(list(version.schema))
         schema.add(DELETED, "boolean").add(_WRITTEN_IN, "integer")
-        rows = version.buckets.read(self.spark, schema, self._data("{" + ",".join(folders) + "}"))
+        pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
+        rows = self._read_buckets(version, schema, pattern).to(schema)
         if len(folders) > 1:
             rows = latest_per_key(rows, version.buckets.key, [_WRITTEN_IN])
         return rows.drop(_WRITTEN_IN)
@@ -262,6 +274,9 @@ class Table:
         else:
             self._extend(replace(version, folders=version.folders[:1]), self._changes(version))
 
+    def _read_buckets(self, version: Version, schema: StructType, folder: str) -> DataFrame:
+        return version.buckets.read(self.spark, schema, self._data(folder), self.namespace)
+
     def _read_folders(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, schema)

@@ -48,7 +48,7 @@ def pieces_of(doc_id, text, size):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_the_encoder_gives_the_ids_of_whole_texts(spark, name):
-    encoder = Encoder(*Vocabulary(name).broadcast(spark).value)
+    encoder = Encoder.of(Vocabulary(name).broadcast(spark))
 
     @settings(max_examples=400)
     @given(st.lists(st.lists(st.sampled_from(AWKWARD_PARTS)).map("".join) | st.text(), min_size=1))

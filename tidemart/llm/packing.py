@@ -85,7 +85,7 @@ def _pieces(docs: DataFrame, vocabulary: Vocabulary, size: int) -> DataFrame:
     settings = vocabulary.broadcast(docs.sparkSession)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(*settings.value)
+        encoder = Encoder.of(settings)
         for batch in slices(batches):
             ids, bounds = encoder.encode(batch["text"])
             totals = np.diff(bounds)

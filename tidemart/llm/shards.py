@@ -145,7 +145,7 @@ class TokenShards:
 
         def write_part(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part, offset = TaskContext.get().partitionId(), 0
-            shards = _filled_shards(batches, Encoder(*settings.value), shard_tokens)
+            shards = _filled_shards(batches, Encoder.of(settings), shard_tokens)
             for number, shard in enumerate(shards):
                 name, size = f"shard-{part:06d}-{number:05d}.wavelet", len(shard.matrix)
                 shard.save(f"{folder}/{name}")

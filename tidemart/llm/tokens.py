@@ -19,7 +19,7 @@ from tidemart.llm.batches import as_bytes, bounds_of, joined_buffer, split_buffe
 
 ID_TYPE = np.dtype("<u4")
 
-# A task remembers the ids of this many bytes of distinct fragments.
+# An encoder remembers the ids of this many bytes of distinct fragments.
 _REMEMBERED_BYTES = 6 * 2**20
 
 # The library is fastest on texts of about this many words.
@@ -72,7 +72,7 @@ def _encodes_by_fragment(definition: dict) -> bool:
 
 
 class Encoder:
-    """Encodes the texts of one task, each followed by ``end_id``.
+    """Encodes texts, each followed by ``end_id``.
 
     Most words recur. Given ``token_bytes``, the length of every token of a byte-level tokenizer,
     it therefore asks the tokenizer only about fragments that it has not met. The ids are the same.
@@ -87,6 +87,17 @@ class Encoder:
         self._known = pa.array([], pa.binary())
         self._known_ids = pa.array([], pa.large_list(pa.uint32()))
 
+    @classmethod
+    def of(cls, vocabulary: Broadcast) -> Encoder:
+        """The encoder of a broadcast :class:`Vocabulary`.
+
+        It is kept with the worker's copy of the broadcast, so later tasks there find it warm.
+        """
+        shared = vocabulary.value
+        if "encoder" not in shared:
+            shared["encoder"] = cls(*shared["arguments"])
+        return shared["encoder"]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts."""
         by_fragment = self._token_bytes is not None
@@ -138,7 +149,7 @@ class Vocabulary:
     end_id: int = 2
 
     def broadcast(self, spark: SparkSession) -> Broadcast:
-        """Send the arguments of an :class:`Encoder` to the executors, which need no file."""
+        """Send the vocabulary to the executors, for :meth:`Encoder.of`. They need no file."""
         file = Path(os.environ.get("TOKENIZER_DIR", ""), self.path)
         definition = file.read_text(encoding="utf-8")
         parsed, token_bytes = json.loads(definition), None
@@ -148,4 +159,4 @@ class Vocabulary:
             # A byte-level vocabulary spells each byte with one character.
             token_bytes = np.zeros(max(ids.values()) + 1, np.int32)
             token_bytes[list(ids.values())] = list(map(len, ids))
-        return spark.sparkContext.broadcast((definition, token_bytes, self.end_id))
+        return spark.sparkContext.broadcast({"arguments": (definition, token_bytes, self.end_id)})

@@ -72,11 +72,12 @@ def test_mined_rules_are_the_shortest_confident_combinations(spark):
     ]
 
 
-def test_a_long_shared_path_does_not_explode_the_search(spark):
-    path = "/".join(a + b for a, b in product("abcdefgh", repeat=2))
-    rows = [(f"x://{host}/{path}/{n}", host == "bad") for host in ("bad", "ok") for n in range(5)]
-    mined = mine_block_rules(labels(spark, rows), MiningRules(basket_tokens=6))
-    assert tuples(mined, "rule", "confidence") == [(["host:bad"], 1.0)]
+def test_a_combination_is_found_at_both_ends_of_a_long_shared_path(spark):
+    path = "/".join(a + b for a, b in product("bcdefg", repeat=2))
+    ends = product(("aa", "ab"), ("za", "zb"), range(3))
+    rows = [(f"x://test/{a}/{path}/{z}/{n}", (a, z) == ("aa", "zb")) for a, z, n in ends]
+    mined = mine_block_rules(labels(spark, rows))
+    assert tuples(mined, "rule", "support", "confidence") == [(["path:aa", "path:zb"], 3, 1.0)]
 
 
 def test_seed_labels_take_whole_host_words_and_blocking_rules(spark):

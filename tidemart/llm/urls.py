@@ -22,9 +22,11 @@ from tidemart.operators.joins import lookup
 from tidemart.storage.scratch import materialize
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
-_BLOCKED = "label:blocked"
 _RULE_FIELDS = "anchor: string, rule: array<string>, support: long, confidence: double"
 
+# FP-growth's work doubles with each token of a basket, so a long URL fills several of this size.
+_BASKET_TOKENS = 9
+
 # Host words that mark gambling, adult, pharmacy, advertising and link-farm sites.
 UNWANTED_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam", "xxx")
 
@@ -42,16 +44,14 @@ class SiteRule:
 class MiningRules:
     """When a combination of tokens becomes a rule.
 
-    The blocked URLs that have it must number ``min_count``, make up ``min_support`` of all
-    labelled URLs, and make up ``min_confidence`` of those that have it. Combinations grow as two
-    to the power of a URL's tokens, so candidates are drawn from the ``basket_tokens`` most
-    telling tokens of each. Support and confidence are then counted on all tokens.
+    It has up to ``rule_tokens`` tokens. The blocked URLs that have it must number ``min_count``,
+    make up ``min_support`` of all labelled URLs, and ``min_confidence`` of those that have it.
     """
 
+    rule_tokens: int = 3
     min_support: float = 0.001
     min_count: int = 3
     min_confidence: float = 0.95
-    basket_tokens: int = 12
 
 
 def url_host(url: Column) -> Column:
@@ -109,12 +109,26 @@ def _matches(urls: DataFrame, index: DataFrame) -> DataFrame:
     return lookup(postings, index, ["anchor"], "inner").where(complete)
 
 
+def _baskets(urls: DataFrame, rule_tokens: int) -> DataFrame:
+    """Small baskets of ``items``, such that any ``rule_tokens`` tokens of a URL share one.
+
+    The tokens are cut into chunks, and a basket is a choice of that many chunks. Most URLs fill
+    just one. In the others a combination is counted too often, which the recount puts right.
+    """
+    width = max(1, _BASKET_TOKENS // rule_tokens)
+    chunk, chunks = F.col("chunk"), F.greatest(F.ceil(F.size("tokens") / width), F.lit(rule_tokens))
+    rows = urls.select("tokens", F.lit(-1).alias("chunk"), F.slice("tokens", 1, 0).alias("items"))
+    for to_choose in range(rule_tokens, 0, -1):
+        later = F.sequence(chunk + 1, (chunks - to_choose).cast("int"))
+        items = F.concat("items", F.slice("tokens", chunk * width + 1, width))
+        rows = rows.withColumn("chunk", F.explode(later)).withColumn("items", items)
+    return rows.select("items")
+
+
 def _shortest(rules: DataFrame) -> DataFrame:
-    """Drop each rule that is another rule plus one token: it could never match anything more."""
-    shorter = F.transform("rule", lambda token: F.array_remove("rule", token))
-    redundant = rules.select("rule", F.explode(shorter).alias("shorter")).join(
-        rules.select(F.col("rule").alias("shorter")), "shorter", "left_semi"
-    )
+    """Drop each rule that contains another: it could never match anything more."""
+    containing = _matches(rules.select(F.col("rule").alias("tokens")), rules)
+    redundant = containing.where("tokens <> rule").select(F.col("tokens").alias("rule"))
     return rules.join(redundant, "rule", "left_anti")
 
 
@@ -130,41 +144,39 @@ def mine_block_rules(labels: DataFrame, mining: MiningRules = MiningRules()) ->
     least = max(mining.min_count, math.ceil(mining.min_support * examples.count()), 1)
 
     postings = examples.select("url", "blocked", F.explode("tokens").alias("token"))
-    counted = postings.groupBy("token").agg(
-        F.count("*").alias("seen"), F.count_if("blocked").alias("support")
-    )
+    counts = F.count("*").alias("seen"), F.count_if("blocked").alias("support")
+    counted = postings.groupBy("token").agg(*counts)
     frequent = materialize(counted.where(F.col("support") >= least), "url-tokens")
-    telling = F.sort_array(F.collect_list(F.struct(F.expr("seen / support"), "token")))["token"]
-    label = F.when(F.col("blocked"), F.array(F.lit(_BLOCKED))).otherwise(F.array())
-    baskets = materialize(
-        lookup(postings, frequent, ["token"], "inner")
+    if frequent.isEmpty():
+        return literal_frame(labels.sparkSession, [], _RULE_FIELDS)
+    reduced = materialize(
+        lookup(postings, frequent, ["token"], "left_semi")
         .groupBy("url", "blocked")
-        .agg(F.concat(F.slice(telling, 1, mining.basket_tokens), label).alias("items"))
-        .select("items"),
-        "baskets",
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+        .drop("url"),
+        "urls",
     )
-    size = baskets.count()
-    if size < least:
-        return literal_frame(labels.sparkSession, [], _RULE_FIELDS)
 
+    baskets = materialize(_baskets(reduced.where("blocked"), mining.rule_tokens), "baskets")
     # Half a basket below the count, so that rounding cannot raise it.
-    growth = FPGrowth(minSupport=(least - 0.5) / size, minConfidence=mining.min_confidence)
-    found = growth.fit(baskets).associationRules.where(F.col("consequent")[0] == _BLOCKED)
-    rules = materialize(found.select(F.sort_array("antecedent").alias("rule")), "url-rules")
+    growth = FPGrowth(minSupport=(least - 0.5) / baskets.count())
     index = (
-        _shortest(rules)
+        growth.fit(baskets)
+        .freqItemsets.where(F.size("items") <= mining.rule_tokens)
+        .select(F.sort_array("items").alias("rule"))
         .withColumn("token", F.explode("rule"))
         .join(frequent, "token")
         .groupBy("rule")
         .agg(F.min(F.struct("seen", "token"))["token"].alias("anchor"))
     )
-    support = F.count_if("blocked")
+    alike = reduced.groupBy("tokens").agg(*counts)
     measured = (
-        _matches(examples, materialize(index, "url-index"))
+        _matches(alike, materialize(index, "url-index"))
         .groupBy("anchor", "rule")
-        .agg(support.alias("support"), (support / F.count("*")).alias("confidence"))
+        .agg(F.expr("sum(support) AS support"), F.expr("sum(support) / sum(seen) AS confidence"))
+        .where((F.col("support") >= least) & (F.col("confidence") >= mining.min_confidence))
     )
-    return materialize(measured.where(F.col("confidence") >= mining.min_confidence), "url-rules")
+    return materialize(_shortest(materialize(measured, "url-rules")), "url-rules")
 
 
 def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], mined: DataFrame) -> DataFrame:

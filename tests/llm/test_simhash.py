@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 
 from tests.llm.corpora import documents, odd_rows, prose, table
 from tests.support import tuples
-from tidemart.llm import golay
+from tidemart.llm import golay, simhash
 from tidemart.llm.simhash import drop_near_duplicates, group_near_duplicates, link_fingerprints
 
 
@@ -50,19 +50,22 @@ def test_decoding_corrects_up_to_three_errors():
 
 
 @pytest.mark.parametrize("distance", [0, 1, 3, 4, 5])
-def test_probes_reach_a_home_however_the_differing_bits_fall(distance):
-    rng, prober = random.Random(distance), golay.Prober(distance)
+@pytest.mark.parametrize("wide", [False, True])
+def test_probes_reach_a_home_however_the_differing_bits_fall(distance, wide):
+    rng, keys = random.Random(distance), golay.GolayKeys(distance, wide)
     segments = range(22), range(22, 43), range(43, 64)
     spreads = [s for s in product(range(distance + 1), repeat=3) if sum(s) <= distance]
     for spread in spreads * 25:
         value = signed(rng.getrandbits(64))
         near = flipped(value, [b for s, n in zip(segments, spread) for b in rng.sample(s, n)])
-        probes = prober(np.array([value]))[1]
+        probes = keys.probes(np.array([value]))[1]
         assert len(set(probes)) == len(probes)
-        assert set(probes) & set(golay.home_keys(np.array([near]))[1])
+        assert set(probes) & set(keys.homes(np.array([near]))[1])
 
 
-def test_chains_and_a_crowd_over_many_blocks_lose_no_link(spark):
+@pytest.mark.parametrize("wide_from", [0, 10**9], ids=["wide keys", "narrow keys"])
+def test_chains_and_a_crowd_over_many_blocks_lose_no_link(spark, monkeypatch, wide_from):
+    monkeypatch.setattr(simhash, "WIDE_KEYS_FROM", wide_from)
     rng = random.Random(1)
     values = [flipped(-77, rng.sample(range(0, 64, 2), rng.randrange(8))) for _ in range(300)]
     for _ in range(30):

@@ -7,10 +7,15 @@ differing bits of two fingerprints fall, some pair of segments holds at most two
 So a fingerprint is filed under one *home* key per pair of segments, made of their two indices,
 and *probes* the keys of all codewords that so few flips can reach. Any two fingerprints within
 the distance meet: a probe of each is a home of the other.
+
+Two indices make 24 bits, too few to keep billions of fingerprints apart. *Wide* keys therefore add
+bits that the same pigeonhole shows to be equal: a segment without flips, or else one of several
+parts of the third segment. They find the same links with more probes and far fewer chance meetings.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from itertools import combinations, product
 
 import numpy as np
@@ -19,8 +24,9 @@ import numpy as np
 GENERATOR = 0b1100_0111_0101
 LENGTH, INDEX_BITS, CHECK_BITS = 23, 12, 11
 
-SEGMENT_BITS = (22, 21, 21)
+SEGMENTS = (range(0, 22), range(22, 43), range(43, 64))
 _PAIRS = ((0, 1), (1, 2), (2, 0))
+_SCATTER = 0x2545F4914F6CDD1D
 
 
 def _patterns(bits: int, weight: int) -> np.ndarray:
@@ -49,11 +55,10 @@ def decode(words: np.ndarray) -> np.ndarray:
     return (words ^ _ERRORS[_syndromes(words)]) >> CHECK_BITS
 
 
-def _flip_budgets(max_distance: int) -> list[tuple[int, int]]:
-    """The flips to allow in a pair's two segments, so that every spread of flips suits a pair."""
+def _flip_budgets(max_distance: int) -> set[tuple[int, int]]:
+    """For every spread of flips over the segments, those of the pair that has the fewest."""
     spreads = (s for s in product(range(max_distance + 1), repeat=3) if sum(s) <= max_distance)
-    needed = {min((s[i] + s[j], s[i], s[j]) for i, j in _PAIRS)[1:] for s in spreads}
-    return sorted({less for a, b in needed for less in product(range(a + 1), range(b + 1))})
+    return {min((s[i] + s[j], s[i], s[j]) for i, j in _PAIRS)[1:] for s in spreads}
 
 
 def _shells(most_flips: int) -> list[np.ndarray]:
@@ -65,7 +70,7 @@ def _shells(most_flips: int) -> list[np.ndarray]:
     seen = np.zeros((len(_ERRORS), 1 << INDEX_BITS), bool)
     shells = []
     for flips in range(most_flips + 1):
-        changes = np.sort(decode(_ERRORS[:, None] ^ _patterns(max(SEGMENT_BITS), flips)))
+        changes = np.sort(decode(_ERRORS[:, None] ^ _patterns(len(SEGMENTS[0]), flips)))
         new = ~seen[rows, changes] & (np.diff(changes, prepend=-1) > 0)
         seen[rows, changes] = True
         padded = -np.sort(-np.where(new, changes, -1))
@@ -73,40 +78,64 @@ def _shells(most_flips: int) -> list[np.ndarray]:
     return shells
 
 
+def _mask(bits: Iterable[int]) -> np.int64:
+    return np.uint64(sum(1 << bit for bit in bits)).view(np.int64)
+
+
 def _segments(fingerprints: np.ndarray) -> list[np.ndarray]:
-    shifts = np.cumsum((0, *SEGMENT_BITS))
-    return [(fingerprints >> at) & ((1 << bits) - 1) for at, bits in zip(shifts, SEGMENT_BITS)]
+    return [(fingerprints >> bits.start) & ((1 << len(bits)) - 1) for bits in SEGMENTS]
 
 
-def _key(pair: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return ((pair << 2 * INDEX_BITS) | (first << INDEX_BITS) | second).astype(np.int32)
+def _salt(fingerprints: np.ndarray, mask: np.int64) -> np.ndarray:
+    """A hash of which bits must be equal and of their values; 0 if none must."""
+    return (((fingerprints & mask) * _SCATTER) ^ mask) * _SCATTER
 
 
-def home_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The three keys under which each fingerprint is filed, as (fingerprints, keys)."""
-    indices = list(map(decode, _segments(fingerprints)))
-    keys = [_key(pair, indices[i], indices[j]) for pair, (i, j) in enumerate(_PAIRS)]
-    return np.tile(fingerprints, len(_PAIRS)), np.concatenate(keys)
+def _key(pair: int, first: np.ndarray, second: np.ndarray, salt: np.ndarray) -> np.ndarray:
+    return ((pair << 2 * INDEX_BITS) | (first << INDEX_BITS) | second) + salt
 
 
-class Prober:
-    """Lists the home keys that fingerprints within ``max_distance`` bits could be found under."""
+class GolayKeys:
+    """The keys for one ``max_distance``. Both methods return (fingerprints, keys), row by row."""
 
-    def __init__(self, max_distance: int) -> None:
+    def __init__(self, max_distance: int, wide: bool = False) -> None:
         if not 0 <= max_distance <= 6:
             raise ValueError("the distance must be from 0 to 6 bits")
-        self._budgets = _flip_budgets(max_distance)
-        self._shells = _shells(max(map(max, self._budgets)))
 
-    def __call__(self, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each fingerprint's probes, without repeats, as (fingerprints, keys)."""
+        def equal_parts(pair: int, a: int, b: int) -> list[range]:
+            (i, j), parts = _PAIRS[pair], max_distance - a - b + 1
+            if a and b:
+                return [SEGMENTS[3 - i - j][part::parts] for part in range(parts)]
+            return [SEGMENTS[j if a else i]]
+
+        budgets = _flip_budgets(max_distance)
+        self._shells = _shells(max(map(max, budgets)))
+        self._searches = {
+            (pair, _mask(bits), *shells)
+            for pair, (a, b) in product(range(len(_PAIRS)), budgets)
+            for bits in (equal_parts(pair, a, b) if wide else [()])
+            for shells in product(range(a + 1), range(b + 1))
+        }
+
+    def homes(self, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The keys under which each fingerprint is filed."""
+        indices = list(map(decode, _segments(fingerprints)))
+        keys = [
+            _key(pair, *(indices[segment] for segment in _PAIRS[pair]), _salt(fingerprints, mask))
+            for pair, mask in sorted({search[:2] for search in self._searches})
+        ]
+        return np.tile(fingerprints, len(keys)), np.concatenate(keys)
+
+    def probes(self, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The keys under which those within the distance of each fingerprint may be filed."""
         segments = _segments(fingerprints)
         indices, syndromes = list(map(decode, segments)), list(map(_syndromes, segments))
         owners, keys = [], []
-        for (pair, (i, j)), (a, b) in product(enumerate(_PAIRS), self._budgets):
+        for pair, mask, a, b in sorted(self._searches):
+            i, j = _PAIRS[pair]
             first, second = self._shells[a][syndromes[i]], self._shells[b][syndromes[j]]
             row, x, y = np.nonzero((first >= 0)[:, :, None] & (second >= 0)[:, None, :])
             owners.append(fingerprints[row])
             reached = indices[i][row] ^ first[row, x], indices[j][row] ^ second[row, y]
-            keys.append(_key(pair, *reached))
+            keys.append(_key(pair, *reached, _salt(owners[-1], mask)))
         return np.concatenate(owners), np.concatenate(keys)

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tidemart.llm import golay
 from tidemart.llm.batches import as_bytes, slices
 from tidemart.llm.frames import document_key, with_findings
+from tidemart.llm.golay import GolayKeys
 from tidemart.llm.text import or_empty
 from tidemart.operators.components import connected_components
 from tidemart.operators.joins import lookup
@@ -31,6 +31,9 @@ MAX_DISTANCE = 4
 BLOCK_SIZE = 512
 _SEED = 42
 
+# From about this many distinct fingerprints on, wide keys save more than their probes cost.
+WIDE_KEYS_FROM = 2**29
+
 _HASHES_AT_ONCE = 2**15
 _FINGERPRINTS_AT_ONCE = 2**11
 
@@ -67,7 +70,7 @@ def _keyed(
                 owners, keys = keys_of(values[first : first + _FINGERPRINTS_AT_ONCE])
                 yield pa.record_batch({"fingerprint": owners, "bucket": keys})
 
-    return fingerprints.mapInArrow(expand, "fingerprint long, bucket int")
+    return fingerprints.mapInArrow(expand, "fingerprint long, bucket long")
 
 
 def _cluster_labels(members: np.ndarray, max_distance: int) -> np.ndarray:
@@ -102,7 +105,7 @@ def _clusters(homes: DataFrame, max_distance: int, block_size: int) -> DataFrame
         .groupBy("bucket", block)
         .agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
         .select("bucket", "members")
-        .mapInArrow(split, "bucket int, members array<long>")
+        .mapInArrow(split, "bucket long, members array<long>")
     )
 
 
@@ -114,19 +117,19 @@ def link_fingerprints(
     Fingerprints link at ``max_distance`` or fewer differing bits. Those that are their own label
     are left out, and so are nulls.
     """
-    prober = golay.Prober(max_distance)
     present = fingerprints.select("fingerprint").dropna()
     # Eight bytes here become over a hundred probes, so their size must not decide the task count.
     tasks = shuffle_partitions(fingerprints.sparkSession)
     distinct = materialize(present.distinct().repartition(tasks), "fingerprints")
-    clusters = _clusters(_keyed(distinct, golay.home_keys), max_distance, block_size)
+    keys = GolayKeys(max_distance, wide=distinct.count() >= WIDE_KEYS_FROM)
+    clusters = _clusters(_keyed(distinct, keys.homes), max_distance, block_size)
     probe, leader = F.col("fingerprint"), F.col("members")[0]
 
     def is_near(member: Column) -> Column:
         return F.bit_count(member.bitwiseXOR(probe)) <= max_distance
 
     links = (
-        _keyed(distinct, prober)
+        _keyed(distinct, keys.probes)
         .join(clusters.hint("shuffle_hash"), "bucket")
         .where((probe != leader) & F.exists("members", is_near))
         .select(probe, leader.alias("leader"))

@@ -25,8 +25,12 @@ from tidemart.llm.batches import ranges, slices, split_buffer
 from tidemart.llm.frames import doc_id
 from tidemart.llm.text import or_empty
 from tidemart.llm.tokens import Encoder, Vocabulary
+from tidemart.session import overridden
 from tidemart.storage.scratch import materialize
 
+# A batch of texts is held several times over, beside an encoder that needs room of its own.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 
 @dataclass(frozen=True)
 class PackingRules:
@@ -124,7 +128,8 @@ def pack_documents(
     numbered = _pieces(docs, vocabulary, rules.tokens).withColumn(
         "number", F.monotonically_increasing_id()
     )
-    pieces = materialize(numbered, "pieces", compression="zstd")
+    with overridden(docs.sparkSession, _SMALL_BATCHES):
+        pieces = materialize(numbered, "pieces", compression="zstd")
     is_full = F.col("length") == rules.tokens
     partial = pieces.where(~is_full)
     groups = max(1, math.ceil(partial.count() / rules.group_pieces))

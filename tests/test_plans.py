@@ -73,8 +73,9 @@ def test_a_merge_reads_whole_rows_only_from_the_months_that_hold_its_keys(wareho
     table = PAGE_VIEWS.table(warehouse)
     keys = materialize(table.read().where("month(_loaded_at) = 2").limit(3), "keys")
     [stored] = table.parts(table.version(), near=keys)
-    spoil(table.path, "*=2025-0[!2]-*/*.parquet")
+    spoil(table.path, "*=2025-0[!26]-*/*.parquet")
     assert {row["_loaded_at"].month for row in stored.collect()} == {2}
+    assert PAGE_VIEWS.watermark(warehouse).month == 6
 
 
 def test_counting_a_merged_table_by_key_needs_no_shuffle(warehouse, raw):

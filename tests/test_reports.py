@@ -6,6 +6,7 @@ from decimal import Decimal
 from tests.support import account, at, deal, frame, payload, tuples, view
 from tidemart.analytics import accounts, engagement, forecast, revenue, sessions
 from tidemart.functions.deals import LOST, WON
+from tidemart.governance.tags import tags_of
 from tidemart.marts.revenue import revenue_mart
 from tidemart.quality import loads
 from tidemart.sources.raw import RAW_ACCOUNTS, RAW_OPPORTUNITIES, RAW_PAGE_VIEWS
@@ -33,8 +34,9 @@ def test_owners_tied_at_the_last_place_are_all_listed(spark):
         deal(str(i), owner_id=str(i), stage_name=WON, amount=Decimal(amount))
         for i, amount in enumerate(amounts)
     ]
-    found = tuples(revenue.top_owners(mart_of(spark, deals)), "position", "won_amount")
-    assert found[8:] == [(9, 12), (10, 5), (10, 5)]
+    leaders = revenue.top_owners(mart_of(spark, deals))
+    assert tuples(leaders, "position", "won_amount")[8:] == [(9, 12), (10, 5), (10, 5)]
+    assert tags_of(leaders.schema).keys() == {"position", "won_amount"}
 
 
 def test_the_median_of_an_even_number_of_wins_ignores_losses(spark):

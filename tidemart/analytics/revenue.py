@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemart.functions.deals import is_closed, is_won, money_total
+from tidemart.governance.tags import AMOUNT, tagged
 
 
 def territory_totals(mart: DataFrame) -> DataFrame:
@@ -71,7 +72,8 @@ def top_owners(mart: DataFrame, places: int = 10) -> DataFrame:
         .agg(F.count("*").alias("won_deals"), money_total("amount").alias("won_amount"))
     )
     best_first = Window.partitionBy("quarter_start").orderBy(F.desc("won_amount"))
-    return totals.withColumn("position", F.rank().over(best_first)).where(f"position <= {places}")
+    position = tagged(F.rank().over(best_first), AMOUNT)
+    return totals.withColumn("position", position).where(f"position <= {places}")
 
 
 def open_deals_by_day(mart: DataFrame, first_day: date, last_day: date) -> DataFrame:

@@ -154,15 +154,20 @@ class Table:
     def greatest(self, column: str) -> Any:
         """The greatest value in a column, or ``None``.
 
-        If the changes hold it, as they do for a load stamp, the snapshot's keys are not read.
+        If the changes hold it, as they do for a load stamp, the snapshot's keys are not read. If
+        the snapshot is filed by that column, only its last month is read at all.
         """
         version = self.version()
-        if version.buckets and len(version.folders) > 1:
-            changes = self._changes(version).where(f"NOT {DELETED}")
-            snapshot = self._read_folders(version.schema, version.folders[:1])
-            both = changes.selectExpr(f"`{column}` AS value", "true AS is_live").union(
-                snapshot.selectExpr(f"`{column}`", "false")
-            )
+        if version.buckets:
+            folder = version.folders[0]
+            if column == version.buckets.stamp:
+                folder += f"/{self._file(f'data/{folder}/{PERIOD}=[0-9]*').last_match() or ''}"
+            snapshot = self._read_folders(version.schema, [folder])
+            both = snapshot.selectExpr(f"`{column}` AS value", "true AS is_live")
+            if len(version.folders) > 1:
+                changes = self._changes(version).where(f"NOT {DELETED}")
+                both = both.withColumn("is_live", F.lit(False))
+                both = both.union(changes.selectExpr(f"`{column}`", "true"))
             live, bound = both.selectExpr("max(IF(is_live, value, NULL))", "max(value)").first()
             if live == bound:
                 return live

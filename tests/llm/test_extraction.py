@@ -48,6 +48,7 @@ def unmarked_page(n):
         ("<form class=has-sidebar><h1>T</h1><p>body text<aside>a</aside></form>", "T body text"),
         ("<div><h1>T</h1></div><div class=x><p>a long body</div><div>end</div>", "T a long body"),
         ("<article><ul><li><a href=/>Home</a></ul><p>see <a href=/>this</a>", "see this"),
+        ("&#" + "9" * 5000 + ";", "\ufffd"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<p>cut off <a href='x", "cut off"),
     ],

@@ -44,6 +44,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+_VAST_NUMBER = re.compile(r"&#[0-9]{100,};?")
 
 # As in browsers, elements nested deeper than this hang side by side. Their text is not lost.
 _MAX_DEPTH = 100
@@ -119,7 +120,7 @@ class _TreeBuilder:
         self._in_link = False
 
     def text(self, raw: str) -> None:
-        self._pending.append(text := unescape(raw))
+        self._pending.append(text := unescape(_VAST_NUMBER.sub("\ufffd", raw)))
         self._link_chars += len(text) * self._in_link
 
     def tag(self, tag: str, attributes: str, is_end: bool) -> None:

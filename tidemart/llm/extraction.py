@@ -69,9 +69,10 @@ def induce_wrappers(
     A text is constant if the same node holds it on ``constant_share`` of the host's pages, and on
     at least ``min_pages``. Copies of one article count as one page.
     """
-    hosted = pages.select(_host(), "html").where("host <> '' AND html <> ''")
+    hosted = pages.select(_host(), or_empty("html").alias("html"))
     outlines = materialize(
-        hosted.mapInArrow(_outlines, _OUTLINES)
+        hosted.where("host <> '' AND html <> ''")
+        .mapInArrow(_outlines, _OUTLINES)
         .groupBy("host", "body")
         .agg(F.min(F.struct("shape", "blocks")).alias("page"))
         .select("host", "page.*"),

@@ -13,8 +13,8 @@ WHITESPACE = r"\x20\x09-\x0D"
 
 
 def or_empty(column: str) -> Column:
-    """A text column with the empty string for null."""
-    return F.coalesce(column, F.lit(""))
+    """A text column with the empty string for null, and U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
 def words_of(text: Column, separators: str = WHITESPACE) -> Column:

@@ -100,7 +100,8 @@ class _Reader:
 
     def vectors(self, entries: np.ndarray) -> np.ndarray:
         """Per entry: word embedding, character embedding, and three measures of evidence."""
-        words, characters, lengths = self._rows(entries)
+        distinct, places = np.unique(entries, return_inverse=True)
+        words, characters, lengths = self._rows(distinct)
         starts, evidence = bounds_of(lengths)[:-1], self._evidence[characters]
         spelling = [*(column[characters] for column in self._embeddings.T), evidence]
         columns = [
@@ -109,10 +110,12 @@ class _Reader:
             np.maximum.reduceat(evidence, starts),
             self._evidence[words],
         ]
-        return np.column_stack(columns).astype(np.float32)
+        return np.column_stack(columns).astype(np.float32)[places]
 
     def embedding_gradient(self, entries: np.ndarray, d_vectors: np.ndarray) -> np.ndarray:
-        words, characters, lengths = self._rows(entries)
+        distinct, places = np.unique(entries, return_inverse=True)
+        words, characters, lengths = self._rows(distinct)
+        d_vectors = np.column_stack([np.bincount(places, d) for d in d_vectors.T])
         d_spelling = d_vectors[:, EMBEDDING_SIZE : 2 * EMBEDDING_SIZE] / lengths[:, None]
         shares = np.vstack([d_vectors[:, :EMBEDDING_SIZE], np.repeat(d_spelling, lengths, axis=0)])
         rows = np.concatenate([words, characters])
@@ -271,7 +274,8 @@ def train_toxicity(
 
     sample = _labelled_sample(docs, known, training)
     characters, taken, chosen = [0, 0], [0, 0], []
-    for draw, toxic, length in sorted(sample.select("draw", "toxic", F.length("text")).collect()):
+    sizes = sample.select("draw", "toxic", F.length("text")).orderBy("draw")
+    for draw, toxic, length in sizes.take(2 * training.documents_per_class):
         characters[toxic] += length
         if taken[toxic] + length <= training.characters_per_class:
             taken[toxic] += length

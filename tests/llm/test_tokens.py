@@ -5,6 +5,7 @@ import os
 import zlib
 from collections import Counter
 from functools import cache
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -60,6 +61,18 @@ def test_the_encoder_gives_the_ids_of_whole_texts(spark, name):
     agree()
 
 
+@pytest.mark.parametrize(
+    "setting, value", [("_BYTE_HASHES", np.zeros(2**16, np.uint32)), ("_REMEMBERED_BYTES", 200)]
+)
+def test_colliding_slots_and_a_full_memory_change_no_id(spark, monkeypatch, setting, value):
+    monkeypatch.setattr(f"tidemart.llm.tokens.{setting}", value)
+    encoder = Encoder.of(Vocabulary().broadcast(spark))
+    for length in [*range(6), 2]:
+        texts = list(map("".join, product(["\n", " ", ".", "a", "'s", "\xa0"], repeat=length)))
+        ids, _ = encoder.encode(pa.array(texts))
+        assert ids.tolist() == [token for text in texts for token in ids_of(text)]
+
+
 @pytest.mark.parametrize("size, symbols", [(1, 1), (512, 2), (1500, 256), (3000, 257), (20_000, 2)])
 def test_the_matrix_answers_like_a_plain_array(size, symbols):
     tokens = (np.random.default_rng(size).integers(symbols, size=size) * 300).astype("<u4")

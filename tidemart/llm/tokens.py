@@ -11,16 +11,21 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tidemart.llm.batches import as_bytes, bounds_of, joined_buffer, split_buffer
+from tidemart.llm.batches import as_bytes, bounds_of, joined_buffer, ranges, split_buffer
 
 ID_TYPE = np.dtype("<u4")
 
 # An encoder remembers the ids of this many bytes of distinct fragments.
-_REMEMBERED_BYTES = 6 * 2**20
+_REMEMBERED_BYTES = 10 * 2**20
+_SLOTS = 2**22
+
+# Tabulation hashing: a random number for each byte value at each place in a fragment.
+_BYTE_HASHES = np.random.default_rng(0).integers(_SLOTS, size=2**16, dtype=np.uint32)
 
 # The library is fastest on texts of about this many words.
 _FRAGMENTS_PER_CALL = 64
@@ -39,17 +44,30 @@ _MAY_BE_BLANK = _byte_set(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
 def _fragment_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Offsets at which byte-level BPE begins a new token whatever the text around them.
 
-    These are the start of a text, a space before a visible character, and a stop after a letter.
+    These are the start of a text, a space before a visible character, both sides of a line feed
+    before one, and a stop after a letter.
     """
     cut = np.zeros(len(data) + 1, bool)
-    cut[:-2] = (data[:-1] == ord(" ")) & ~_MAY_BE_BLANK[data[1:]]
-    cut[bounds[1:] - 1] = False
-    stops = np.flatnonzero(_ENDS_WORD[data[1:]])
-    cut[stops[_LETTER[data[stops]]] + 1] = True
+    marks = np.flatnonzero(data[:-1] < ord("A"))
+    mark, before_visible = data[marks], ~_MAY_BE_BLANK.take(data[marks + 1])
+    line_feeds = marks[(mark == ord("\n")) & before_visible]
+    cut[marks] = (mark == ord(" ")) & before_visible
+    cut[line_feeds] = cut[line_feeds + 1] = True
+    last = bounds[1:][np.diff(bounds) > 0] - 1
+    cut[last[_MAY_BE_BLANK[data[last]]]] = False
+    stops = marks[_ENDS_WORD.take(mark)]
+    cut[stops[_LETTER[data[stops - 1]]]] = True
     cut[bounds] = True
     return np.flatnonzero(cut)
 
 
+def _slots_of(fragments: pa.Array) -> np.ndarray:
+    """A hash below ``_SLOTS`` of each fragment. None of them is empty."""
+    data, bounds = joined_buffer(fragments)
+    places = ranges(np.zeros(len(fragments), int), np.diff(bounds)).astype(np.uint16)
+    return np.bitwise_xor.reduceat(_BYTE_HASHES.take((places << 8) | data), bounds[:-1])
+
+
 def _encodes_by_fragment(definition: dict) -> bool:
     """Whether this tokenizer gives a text the ids of its fragments, one after another."""
 
@@ -84,8 +102,10 @@ class Encoder:
         self._tokenizer.no_padding()
         self._token_bytes = token_bytes
         self._end_id = end_id
-        self._known = pa.array([], pa.binary())
-        self._known_ids = pa.array([], pa.large_list(pa.uint32()))
+        # A slot names the last fragment that was hashed to it; at first, one that never occurs.
+        self._known = pa.array([b""], pa.binary())
+        self._known_ids = pa.array([[]], pa.large_list(pa.uint32()))
+        self._known_in_slot = np.zeros(_SLOTS, np.int32)
 
     @classmethod
     def of(cls, vocabulary: Broadcast) -> Encoder:
@@ -114,16 +134,25 @@ class Encoder:
 
     def _by_fragment(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = joined_buffer(texts)
-        starts, known = _fragment_starts(data, text_bounds), len(self._known)
-        # The dictionary lists values in order of appearance, so the known ones keep their numbers.
-        coded = pa.concat_arrays([self._known, split_buffer(data, starts)]).dictionary_encode()
-        table = pa.concat_arrays([self._known_ids, self._encode_new(coded.dictionary[known:])])
-        if coded.dictionary.nbytes <= _REMEMBERED_BYTES:
-            self._known, self._known_ids = coded.dictionary, table
-        in_order = table.take(coded.indices[known:])
+        starts = _fragment_starts(data, text_bounds)
+        coded = split_buffer(data, starts).dictionary_encode()
+        in_order = self._encode_distinct(coded.dictionary).take(coded.indices)
         bounds = in_order.offsets.to_numpy()[np.searchsorted(starts, text_bounds)]
         return in_order.values.to_numpy(), bounds
 
+    def _encode_distinct(self, fragments: pa.Array) -> pa.Array:
+        """The ids of each fragment. A remembered one counts only if all its bytes agree."""
+        slots = _slots_of(fragments)
+        numbers = self._known_in_slot[slots]
+        new = pc.indices_nonzero(pc.not_equal(self._known.take(numbers), fragments)).to_numpy()
+        numbers[new] = len(self._known) + np.arange(len(new))
+        unknown = fragments.take(new)
+        table = pa.concat_arrays([self._known_ids, self._encode_new(unknown)])
+        if self._known.nbytes + unknown.nbytes <= _REMEMBERED_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, unknown]), table
+            self._known_in_slot[slots[new]] = numbers[new]
+        return table.take(numbers)
+
     def _encode_new(self, fragments: pa.Array) -> pa.Array:
         """Fragments that open with a space and a visible character can share one call."""
         data, bounds = joined_buffer(fragments)

@@ -48,6 +48,15 @@ def unmarked_page(n):
         ("<form class=has-sidebar><h1>T</h1><p>body text<aside>a</aside></form>", "T body text"),
         ("<div><h1>T</h1></div><div class=x><p>a long body</div><div>end</div>", "T a long body"),
         ("<article><ul><li><a href=/>Home</a></ul><p>see <a href=/>this</a>", "see this"),
+        ("<form><nav>n</nav><div><h2>T</h2><p>body text</div><footer>f</footer>", "T body text"),
+        ("<div class='page has-sidebar'><div><h2>T</h2><p>body</div><p id=sidebar>s", "T body"),
+        ("<article class='tag-social category-ads'><h2>T</h2><p>body</article>", "T body"),
+        ("<div><h1>T</h1><p>body</div><div id=disqus_thread><p>a much longer remark", "T body"),
+        ("<article><p>x<div role=alert>notice</div><ol class=commentlist><li>remark", "x"),
+        ("<article><h2 id=related-work>Related</h2><p>x<h3 id=comments>3 remarks", "Related x"),
+        ("<p>a <span class=ad>b<span>c</span>d</span>e<i hidden>f</i><video>g</video>", "a e"),
+        ("<p>a<span hidden>never closed<p>b <span hidden />c<img hidden> d", "a b c d"),
+        ("<p>a<script src=/lib/>code</script> <svg/>b", "a b"),
         ("&#" + "9" * 5000 + ";", "\ufffd"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<p>cut off <a href='x", "cut off"),

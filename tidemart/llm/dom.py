@@ -22,9 +22,13 @@ _BLOCKS = HEADINGS | frozenset(
 )
 
 # Elements whose content is never shown as text.
-_UNSEEN = "iframe noscript script style svg template textarea title".split()
+_UNSEEN = "audio canvas iframe noscript script style svg template textarea title video".split()
 _END_OF_UNSEEN = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.I) for tag in _UNSEEN}
 
+# Label words of hidden elements and adverts, which are left out even in the middle of a sentence.
+INTRUSIONS = frozenset("[hidden] ad ads adsbygoogle advert advertisement adverts sponsored".split())
+_SPANS = frozenset("a b em font i ins label small span strong".split())
+
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
     "li": {"li"},
@@ -43,6 +47,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Class names that tell of an element's topic or surroundings, and not of what it is.
+_CIRCUMSTANCE = re.compile(r"(?<![\w-])(?:category|has|no|tag|with|without)[-_][\w-]+")
+_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/$""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _VAST_NUMBER = re.compile(r"&#[0-9]{100,};?")
 
@@ -103,7 +110,10 @@ def _label(tag: str, attributes: str) -> str:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role"):
-            words.update(map(str.lower, _NAME_PART.findall(value)))
+            parts = _NAME_PART.findall(_CIRCUMSTANCE.sub("", value))
+            spells_heading = name == "id" and tag in HEADINGS and len(parts) > 1
+            if not spells_heading:
+                words.update(map(str.lower, parts))
         elif name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
             words.add("[hidden]")
     return " ".join([tag, *sorted(words)])
@@ -118,12 +128,18 @@ class _TreeBuilder:
         self._pending: list[str] = []
         self._link_chars = 0
         self._in_link = False
+        # The tag and block depth of an open intrusion, and of the like spans inside it.
+        self._muted: list[tuple[str, int]] = []
 
     def text(self, raw: str) -> None:
+        if self._muted:
+            return
         self._pending.append(text := unescape(_VAST_NUMBER.sub("\ufffd", raw)))
         self._link_chars += len(text) * self._in_link
 
     def tag(self, tag: str, attributes: str, is_end: bool) -> None:
+        if tag in _SPANS:
+            self._span(tag, attributes, is_end)
         if tag == "a":
             self._in_link = not is_end and "href" in attributes.lower()
         elif tag in ("br", "hr"):
@@ -142,6 +158,15 @@ class _TreeBuilder:
             self.blocks.append((self._open[-1], text, min(self._link_chars, len(text))))
         self._pending, self._link_chars = [], 0
 
+    def _span(self, tag: str, attributes: str, is_end: bool) -> None:
+        if self._muted and tag != self._muted[0][0]:
+            return
+        if is_end:
+            del self._muted[-1:]
+        elif self._muted or not INTRUSIONS.isdisjoint(_label(tag, attributes).split()):
+            if not _SELF_CLOSING.search(attributes):
+                self._muted.append((tag, len(self._open)))
+
     def _start(self, tag: str, attributes: str) -> None:
         if self._open[-1].tag == "p" and tag not in ("button", "select"):
             self._close()
@@ -155,6 +180,8 @@ class _TreeBuilder:
     def _close(self) -> str:
         tag = self._open.pop().tag
         self._open_tags[tag] -= 1
+        while self._muted and self._muted[-1][1] > len(self._open):
+            self._muted.pop()
         return tag
 
 
@@ -190,7 +217,7 @@ def parse(html: str) -> tuple[str, list[Block]]:
         at = markup.end()
         slash, tag, attributes = markup.groups("")
         tag = tag.lower()
-        if tag in _END_OF_UNSEEN and not slash and not attributes.endswith("/"):
+        if tag in _END_OF_UNSEEN and not slash and not _SELF_CLOSING.search(attributes):
             at = _END_OF_UNSEEN[tag].search(html, at).end()
         else:
             builder.tag(tag, attributes, bool(slash))

@@ -12,16 +12,17 @@ from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
-from tidemart.llm.dom import HEADINGS, Block, Outline, align
+from tidemart.llm.dom import HEADINGS, INTRUSIONS, Block, Outline, align
 
 # Tags, and words in a class, id or role, that announce something other than the article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
-_FURNITURE_WORDS = frozenset(
-    """[hidden] ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply share sidebar social
-    sponsor sponsored subscribe toolbar widget""".split()
+_FURNITURE_WORDS = INTRUSIONS | frozenset(
+    """alert alertdialog banner breadcrumb breadcrumbs comment commentlist comments complementary
+    consent contentinfo cookie cookies dialog disqus footer gdpr header masthead menu modal nav
+    navbar navigation newsletter notice pagination popup promo related replies reply share sidebar
+    signup social sponsor subscribe toolbar widget""".split()
 )
+_LANDMARK_TAGS = frozenset("article aside footer nav".split())
 _PROSE_TAGS = HEADINGS | {"blockquote", "p", "pre"}
 
 # A page less like its site's layout than this is read on its own.
@@ -48,19 +49,22 @@ def digest(text: str) -> int:
 def furniture(outline: Outline, prose: list[int]) -> list[bool]:
     """Which nodes lie in something that is marked up as a menu, an advert or the like.
 
-    Two things are let off: an article's own header, and an outer frame with such a name.
+    Two things are let off: an article's own header, and an outer frame with such a name, like the
+    form in which some sites wrap the whole page.
     """
     tags, total = outline.tags, outline.subtree_sums(prose)
     in_article = outline.inherited([tag in ("article", "main") for tag in tags])
     mains = outline.subtree_sums([tag == "main" for tag in tags])
     headlines = outline.subtree_sums([tag == "h1" for tag in tags])
+    landmarks = outline.subtree_sums([tag in _LANDMARK_TAGS for tag in tags])
 
     def is_marked(node: int) -> bool:
         tag, *words = outline.labels[node].split()
         marks = _FURNITURE_WORDS.intersection(words) | (_FURNITURE_TAGS & {tag})
         if in_article[node]:
             marks -= {"header"}
-        is_frame = mains[node] or (headlines[node] and 2 * total[node] > total[0])
+        holds_page = headlines[node] or (tag == "form" and landmarks[node])
+        is_frame = mains[node] or (holds_page and 2 * total[node] > total[0])
         return bool(marks) and not is_frame
 
     return outline.inherited(list(map(is_marked, outline.nodes)))

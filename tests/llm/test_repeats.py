@@ -7,7 +7,6 @@ import pytest
 
 from tests.llm.corpora import documents, odd_rows, prose, split
 from tests.support import dicts, tuples
-from tidemart.llm import frames
 from tidemart.llm.repeats import RepeatRules, find_repeats, remove_repeats
 from tidemart.session import overridden
 
@@ -35,8 +34,7 @@ def assert_exact(spark, rows, rules):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [10**6, -1], ids=["broadcast", "shuffled"])
-def test_planted_passages_are_cut_at_their_exact_edges(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(frames, "BROADCAST_FINDINGS_BYTES", broadcast_bytes)
+def test_planted_passages_are_cut_at_their_exact_edges(spark, broadcast_bytes):
     a, b = split(prose("a", 200)), split(prose("b", 200))
     texts = [
         a,

@@ -8,10 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemart.llm.sieve import sieve
 from tidemart.operators.joins import lookup
-from tidemart.session import MEGABYTE
-
-BROADCAST_FINDINGS_BYTES = 64 * MEGABYTE
 
 
 def doc_id() -> Column:
@@ -32,13 +30,14 @@ def boxed(docs: DataFrame) -> DataFrame:
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join :func:`boxed` documents to stored ``findings``, which have one row per ``key`` at most.
 
-    The findings, numbers and arrays of small structs, are measured first. Up to a fixed size they
-    are broadcast, so that no text moves; beyond it both sides are shuffled, with the same result.
+    Only documents that a filter of bounded size suspects of having findings are shuffled. They
+    stream past the hashed findings, so no text is sorted. The others stay where they were read.
     """
-    arrays = [F.size(name) for name, kind in findings.dtypes if kind.startswith("array")]
-    [size] = findings.agg(F.sum(48 * sum(arrays, F.lit(2)).cast("long"))).first()
-    is_small = (size or 0) <= BROADCAST_FINDINGS_BYTES
-    return lookup(boxed(docs), F.broadcast(findings) if is_small else findings, ["key"], how)
+    suspects, others = sieve(boxed(docs), findings, "key")
+    joined = lookup(suspects, findings.hint("shuffle_hash"), ["key"], how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(others, allowMissingColumns=True)
 
 
 def with_text(docs: DataFrame, text: Column) -> Column:

@@ -58,7 +58,7 @@ def page_views_change_detection(spark: SparkSession, data_dir: str) -> DataFrame
     """Preview the second page-view run: which events are new, changed or merely sent again."""
     warehouse, raw = Warehouse.fresh(spark), RawZone(spark, data_dir)
     PAGE_VIEWS.run(warehouse, raw.before(SECOND_RUN_DAY))
-    batch = PAGE_VIEWS.transform(PAGE_VIEWS.pending(warehouse, raw).rows)
+    batch = PAGE_VIEWS.transform(PAGE_VIEWS.spread(PAGE_VIEWS.pending(warehouse, raw)))
     return increments.preview_page_view_merge(batch, PAGE_VIEWS.read(warehouse))
 
 

@@ -13,19 +13,26 @@ def all_filled(columns: Sequence[str]) -> str:
     return " AND ".join(f"`{name}` IS NOT NULL" for name in columns)
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], ranking: Sequence[str]) -> DataFrame:
+def latest_per_key(
+    rows: DataFrame, key: Sequence[str], ranking: Sequence[str], partitions: int | None = None
+) -> DataFrame:
     """Keep the row of each filled key that is greatest by the ``ranking`` columns, nulls lowest.
 
     The other columns break the remaining ties in their own order, so row order never matters.
 
     This is an aggregate rather than a window. Each task therefore sends at most one row per key,
     however many copies there are, and Spark knows the result to be unique on the key.
+
+    With ``partitions``, the rows are hashed on the key into so many first, and reduced there. The
+    result then fits as many buckets without another shuffle, but a key's copies meet in one task.
     """
     compared = [name for name in dict.fromkeys([*ranking, *rows.columns]) if name not in key]
     fields = ", ".join(f"`{name}`" for name in compared)
+    rows = rows.where(all_filled(key))
+    if partitions:
+        rows = rows.repartition(partitions, *key)
     return (
-        rows.where(all_filled(key))
-        .groupBy(*key)
+        rows.groupBy(*key)
         .agg(F.expr(f"max(struct({fields})) AS _row"))
         .selectExpr(*(f"`{name}`" if name in key else f"_row.`{name}`" for name in rows.columns))
     )

@@ -10,7 +10,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from tidemart.session import MEGABYTE, file_count
+from tidemart.session import MEGABYTE, file_count, input_bytes
 from tidemart.storage.files import SharedPath
 
 # By default Spark cuts files into splits between these two sizes.
@@ -20,6 +20,10 @@ _GREATEST_SPLIT = 128 * MEGABYTE
 # Asking the file system for more sizes than this would cost what spreading saves.
 _MOST_FILES_MEASURED = 200
 
+# Hot keys are looked for in this share of the rows. Fewer sightings there may be chance.
+_SAMPLED_SHARE = 0.001
+_LEAST_SIGHTINGS = 10
+
 
 def spread_if_small(rows: DataFrame, bunched: bool = False) -> DataFrame:
     """Deal the rows out evenly if their files are too few and small to give each core a split.
@@ -35,3 +39,17 @@ def spread_if_small(rows: DataFrame, bunched: bool = False) -> DataFrame:
     splits = max(len(files), size // (_GREATEST_SPLIT if bunched else _LEAST_SPLIT))
     tasks = min(cores, size // MEGABYTE)
     return rows.repartition(tasks) if tasks > splits else rows
+
+
+def has_hot_key(rows: DataFrame, key: str, partitions: int) -> bool:
+    """Whether one filled key has more rows than an even one of ``partitions`` would get.
+
+    This is an estimate, fit only for choosing between plans that give the same rows. An input of
+    a single split has no hot key, since one task reads all of it in any case.
+    """
+    size = input_bytes(rows)
+    if size is not None and size <= _LEAST_SPLIT:
+        return False
+    seen = rows.selectExpr(f"`{key}` AS value").dropna().sample(_SAMPLED_SHARE, seed=0)
+    limit = f"greatest(sum(count) / {partitions}, {_LEAST_SIGHTINGS})"
+    return bool(seen.groupBy("value").count().selectExpr(f"max(count) > {limit}").first()[0])

@@ -6,20 +6,21 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
+from inspect import signature
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tidemart.governance.tags import Tag, with_tags
 from tidemart.operators.merge import ReplaceRule, merge_into, without_deleted
-from tidemart.operators.spread import spread_if_small
+from tidemart.operators.spread import has_hot_key, spread_if_small
 from tidemart.operators.watermark import high_watermark, rows_above
 from tidemart.plans.targets import MARTS, STAGING
 from tidemart.plans.warehouse import Warehouse
 from tidemart.quality.checks import Check
 from tidemart.quality.contracts import enforce
 from tidemart.sources.raw import RawTable, RawZone
-from tidemart.storage.buckets import Layout
+from tidemart.storage.buckets import Buckets, Layout
 from tidemart.storage.table import Table
 
 
@@ -82,13 +83,16 @@ class IncrementalModel(Model):
     """Built whole the first time; later runs merge the source rows above its watermark.
 
     A merge never revisits old rows, so a change to ``transform`` needs a full refresh.
+
+    A ``transform`` that copies the key from the source unchanged should take ``partitions`` and
+    pass it to ``latest_per_key``. Rows are then shuffled once, straight into the table's buckets.
     """
 
     layer: str = STAGING
     source: RawTable
     key: str
     stamp: str
-    transform: Callable[[DataFrame], DataFrame]
+    transform: Callable[..., DataFrame]
     replace_when: ReplaceRule | None = None
     lookback: timedelta | None = None
     layout: Layout = Layout()
@@ -109,16 +113,28 @@ class IncrementalModel(Model):
         else:
             watermark = self.watermark(warehouse)
             rows = rows_above(raw.feed(self.source), self.stamp, watermark, self.lookback)
-        if self.source.holds_json:
-            rows = spread_if_small(rows, bunched=watermark is not None)
         return Pending(rows, watermark)
 
+    def spread(self, pending: Pending) -> DataFrame:
+        """The pending rows, laid out for parsing if they hold JSON."""
+        if not self.source.holds_json:
+            return pending.rows
+        return spread_if_small(pending.rows, bunched=pending.watermark is not None)
+
+    def reduces_in(self, buckets: Buckets, source_rows: DataFrame) -> bool:
+        """Whether rows can go to their buckets unreduced. Those of a hot key must not."""
+        takes_partitions = "partitions" in signature(self.transform).parameters
+        return takes_partitions and not has_hot_key(source_rows, self.key, buckets.count)
+
     def load(self, warehouse: Warehouse, pending: Pending) -> None:
         """Merge the rows above a watermark, or replace the table with the whole source."""
         if pending.watermark is not None:
-            self.merge(warehouse, pending.rows)
+            self.merge(warehouse, self.spread(pending))
             return
-        rows = self.tagged(without_deleted(self.transform(pending.rows)), warehouse)
+        buckets = Buckets.sized_for(pending.rows, [self.key], self.layout)
+        options = {"partitions": buckets.count} if self.reduces_in(buckets, pending.rows) else {}
+        staged = self.transform(self.spread(pending), **options)
+        rows = self.tagged(without_deleted(staged), warehouse)
         self.table(warehouse).replace(rows, [self.key], self.revision, self.layout)
 
     def merge(self, warehouse: Warehouse, source_rows: DataFrame) -> None:

@@ -19,7 +19,7 @@ logger = logging.getLogger(__name__)
 def build_page_views_strictly(warehouse: Warehouse, raw: RawZone) -> DataFrame:
     """Store and return the pending durations that cannot be cast; load only if there are none."""
     findings = warehouse.table(AUDIT, "unusable_durations")
-    findings.replace(unusable_durations(PAGE_VIEWS.pending(warehouse, raw).rows))
+    findings.replace(unusable_durations(PAGE_VIEWS.spread(PAGE_VIEWS.pending(warehouse, raw))))
     problems = findings.read()
     if problems.isEmpty():
         build(warehouse, raw, select=PAGE_VIEWS.name)

@@ -15,13 +15,15 @@ ATTRIBUTES = ("account_name", "industry", "billing_state", "customer_tier")
 RANKING = (SYNCED_AT, *ATTRIBUTES, "created_date")
 
 
-def newest_accounts(raw: DataFrame, per_stamp: bool = False) -> DataFrame:
+def newest_accounts(
+    raw: DataFrame, per_stamp: bool = False, partitions: int | None = None
+) -> DataFrame:
     """The winning raw row of each account, or of each account and sync stamp.
 
     Rows that tie up to the restricted ``arr`` stage alike, so that column is never read.
     """
     key = [KEY, SYNCED_AT] if per_stamp else [KEY]
-    return latest_per_key(raw.drop("arr"), key, RANKING)
+    return latest_per_key(raw.drop("arr"), key, RANKING, partitions)
 
 
 def clean_accounts(raw: DataFrame) -> DataFrame:
@@ -37,6 +39,6 @@ def clean_accounts(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_accounts(raw: DataFrame) -> DataFrame:
+def stage_accounts(raw: DataFrame, partitions: int | None = None) -> DataFrame:
     """One clean row per account."""
-    return clean_accounts(newest_accounts(raw))
+    return clean_accounts(newest_accounts(raw, partitions=partitions))

@@ -29,10 +29,12 @@ RANKING = (
 )
 
 
-def newest_opportunities(raw: DataFrame, per_stamp: bool = False) -> DataFrame:
+def newest_opportunities(
+    raw: DataFrame, per_stamp: bool = False, partitions: int | None = None
+) -> DataFrame:
     """The winning raw row, deleted or not, of each deal, or of each deal and sync stamp."""
     key = [KEY, SYNCED_AT] if per_stamp else [KEY]
-    return latest_per_key(raw, key, RANKING)
+    return latest_per_key(raw, key, RANKING, partitions)
 
 
 def live_only(raw: DataFrame) -> DataFrame:
@@ -56,12 +58,15 @@ def clean_opportunities(raw: DataFrame, extra_columns: Sequence[str] = ()) -> Da
     )
 
 
-def stage_opportunities(raw: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
+def stage_opportunities(
+    raw: DataFrame, extra_columns: Sequence[str] = (), partitions: int | None = None
+) -> DataFrame:
     """One clean row per live deal.
 
     Deletes are filtered out here, so merging these rows never removes a deal that is stored.
     """
-    return clean_opportunities(live_only(newest_opportunities(raw)), extra_columns)
+    newest = newest_opportunities(raw, partitions=partitions)
+    return clean_opportunities(live_only(newest), extra_columns)
 
 
 def stage_opportunities_and_deletes(raw: DataFrame) -> DataFrame:

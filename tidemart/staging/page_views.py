@@ -100,7 +100,9 @@ def valid_views(log: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
     return views.selectExpr(*(f"`{name}`" for name in columns))
 
 
-def stage_page_views(log: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
+def stage_page_views(
+    log: DataFrame, columns: Sequence[str] = COLUMNS, partitions: int | None = None
+) -> DataFrame:
     """One row per valid event.
 
     A name in ``columns`` that the table does not have is read from the payload's properties and
@@ -110,5 +112,5 @@ def stage_page_views(log: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFr
     ranking = [*RANKING, *(name for name in columns if name not in COLUMNS)]
     while len(ranking) > 1 and ranking[-1] not in columns:
         ranking.pop()
-    latest = latest_per_key(valid_views(log, [KEY, *ranking]), [KEY], ranking)
+    latest = latest_per_key(valid_views(log, [KEY, *ranking]), [KEY], ranking, partitions)
     return latest.selectExpr(*(f"`{name}`" for name in columns))

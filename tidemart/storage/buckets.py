@@ -19,7 +19,11 @@ from pyspark.sql.types import StructType
 from tidemart.session import MEGABYTE, input_bytes, shuffle_partitions
 from tidemart.storage.periods import PERIOD, by_month
 
-BUCKET_BYTES = 256 * MEGABYTE
+# One task sorts a bucket, and rows take five to ten times their Parquet size in memory.
+BUCKET_BYTES = 32 * MEGABYTE
+
+# Spark's default, Snappy, leaves random ids at their full length.
+COMPRESSION = "zstd"
 
 _REGISTERING = Lock()
 
@@ -50,7 +54,7 @@ class Buckets:
 
     @classmethod
     def sized_for(cls, rows: DataFrame, key: Sequence[str], layout: Layout = Layout()) -> Buckets:
-        """Unless the layout fixes them, one bucket per 256 MB of input, or enough for the cores.
+        """Unless the layout fixes them, one bucket per 32 MB of input, or enough for the cores.
 
         Rows of unknown size, such as a stream's first batch, get one per shuffle partition.
         """
@@ -66,6 +70,7 @@ class Buckets:
         rows = rows.repartition(self.count, *self.key)
         writer = by_month(rows, self.stamp).write.partitionBy(PERIOD) if self.stamp else rows.write
         writer = writer.bucketBy(self.count, *self.key).sortBy(*self.key)
+        writer = writer.option("compression", COMPRESSION)
         _create_namespace(rows.sparkSession, namespace)
         writer.saveAsTable(_entry(namespace, folder), format="parquet", path=folder)
 

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tidemart.operators.latest import latest_per_key
 from tidemart.session import empty_frame
-from tidemart.storage.buckets import BUCKET_BYTES, Buckets, Layout
+from tidemart.storage.buckets import BUCKET_BYTES, COMPRESSION, Buckets, Layout
 from tidemart.storage.files import SharedPath
 from tidemart.storage.periods import PERIOD, period_of_file
 
@@ -233,7 +233,8 @@ class Table:
         """First step of a write: fill the last folder of a version that is not published yet."""
         folder = self._data(version.folders[-1])
         if not version.buckets:
-            rows.write.parquet(folder, partitionBy=PERIOD if PERIOD in rows.columns else None)
+            period = PERIOD if PERIOD in rows.columns else None
+            rows.write.parquet(folder, partitionBy=period, compression=COMPRESSION)
         elif len(version.folders) == 1:
             version.buckets.write(rows, folder, self.namespace)
         else:

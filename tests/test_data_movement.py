@@ -8,10 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import account, deal, plan_of, raw_zone, tuples, view
-from tidemart.jobs import project
+from tidemart.jobs import project, staging
 from tidemart.operators import spread
 from tidemart.plans.project import PAGE_VIEWS
-from tidemart.session import overridden
+from tidemart.session import overridden, small_frame
 from tidemart.storage.table import Table
 
 
@@ -89,5 +89,21 @@ def test_a_hot_key_is_reduced_before_it_is_shuffled(
     for cutoff in ("2025-02-01", None):
         model.run(warehouse, raw.before(cutoff))
     assert ("partial_max" in writes[0][1].split("Exchange")[-1]) == is_hot
+    assert ("/batch-" in writes[1][1]) == is_hot
     stored = tuples(model.read(warehouse), "event_id", "month(_loaded_at)")
     assert stored == [(key, 2) for key in sorted(set(keys))]
+
+
+def test_scheduled_runs_merge_their_parsed_rows_without_moving_them_again(spark, raw, writes):
+    log = staging.page_views_scheduled_runs(spark, raw.folder)
+    assert shuffles(writes) == [0] * 6
+    assert tuples(log, "table_rows", "updated") == [(2, 0), *((size, 1) for size in range(3, 8))]
+
+
+def test_a_reader_of_a_merged_table_pays_only_for_its_columns(spark, table):
+    schema = "id string, note string"
+    table.replace(small_frame(spark, [("a", "first"), ("b", "first")], schema), ["id"])
+    for changes in ([("a", "second"), ("c", "second")], [("a", None), ("d", "third")]):
+        table.upsert(small_frame(spark, changes, schema))
+    assert "note" not in plan_of(table.read().select("id"))
+    assert tuples(table.read()) == [("a", None), ("b", "first"), ("c", "second"), ("d", "third")]

@@ -14,7 +14,11 @@ def all_filled(columns: Sequence[str]) -> str:
 
 
 def latest_per_key(
-    rows: DataFrame, key: Sequence[str], ranking: Sequence[str], partitions: int | None = None
+    rows: DataFrame,
+    key: Sequence[str],
+    ranking: Sequence[str],
+    partitions: int | None = None,
+    count_as: str | None = None,
 ) -> DataFrame:
     """Keep the row of each filled key that is greatest by the ``ranking`` columns, nulls lowest.
 
@@ -25,14 +29,17 @@ def latest_per_key(
 
     With ``partitions``, the rows are hashed on the key into so many first, and reduced there. The
     result then fits as many buckets without another shuffle, but a key's copies meet in one task.
+
+    ``count_as`` names a further column, for the number of rows that each key had.
     """
     compared = [name for name in dict.fromkeys([*ranking, *rows.columns]) if name not in key]
     fields = ", ".join(f"`{name}`" for name in compared)
     rows = rows.where(all_filled(key))
     if partitions:
         rows = rows.repartition(partitions, *key)
-    return (
-        rows.groupBy(*key)
-        .agg(F.expr(f"max(struct({fields})) AS _row"))
-        .selectExpr(*(f"`{name}`" if name in key else f"_row.`{name}`" for name in rows.columns))
-    )
+    kept = [f"`{name}`" if name in key else f"_row.`{name}`" for name in rows.columns]
+    totals = [F.expr(f"max(struct({fields})) AS _row")]
+    if count_as:
+        kept.append(f"`{count_as}`")
+        totals.append(F.count("*").alias(count_as))
+    return rows.groupBy(*key).agg(*totals).selectExpr(*kept)

@@ -23,6 +23,9 @@ INSERT, UPDATE, UNCHANGED = "insert", "update", "unchanged"
 # A batch with more Parquet bytes per bucket than this is sorted, since a hash table cannot spill.
 HASHED_BYTES = 16 * MEGABYTE
 
+# The same bound in rows, for a batch that is not on disk.
+HASHED_ROWS = 200_000
+
 # Given the batch's schema, the condition under which a batch row replaces the stored one.
 ReplaceRule = Callable[[T.StructType], Column]
 
@@ -127,17 +130,24 @@ def without_deleted(batch: DataFrame) -> DataFrame:
 
 
 def _new_or_changed(
-    table: Table, version: Version, batch: DataFrame, replace_when: ReplaceRule
+    table: Table,
+    version: Version,
+    batch: DataFrame,
+    replace_when: ReplaceRule,
+    batch_keys: DataFrame | None,
 ) -> DataFrame:
     """The batch rows to store. Laid out like the table's buckets, they make no stored row move."""
-    buckets, strategy = version.buckets, "merge"
-    if buckets.stamp:
+    buckets, fits = version.buckets, False
+    if buckets.stamp and batch_keys is not None:
+        fits = batch_keys.count() <= HASHED_ROWS * buckets.count
+    elif buckets.stamp:
         # The batch is read twice: for the months that hold its keys, then to compare with those.
         batch = materialize(batch, "batch")
-        if input_bytes(batch) <= HASHED_BYTES * buckets.count:
-            strategy = "shuffle_hash"
-    batch = batch.repartition(buckets.count, *buckets.key)
-    for stored in table.parts(version, near=batch.hint(strategy)):
+        fits = input_bytes(batch) <= HASHED_BYTES * buckets.count
+    strategy = "shuffle_hash" if fits else "merge"
+    near = buckets.deal(batch if batch_keys is None else batch_keys)
+    batch = buckets.deal(batch)
+    for stored in table.parts(version, near=near.hint(strategy)):
         paired = classify(batch.hint(strategy), stored, buckets.key, replace_when)
         batch = paired.where(f"_action <> '{UNCHANGED}'").select("incoming.*")
     return batch
@@ -149,12 +159,16 @@ def merge_into(
     key: Sequence[str],
     replace_when: ReplaceRule | None = None,
     layout: Layout = Layout(),
+    batch_keys: DataFrame | None = None,
 ) -> None:
     """Merge a batch with one row per key into ``table``, created with ``layout`` if absent.
 
     New keys are inserted. Stored keys are replaced, always or where ``replace_when`` holds. A
     batch row with a true ``_deleted`` column removes its key. Columns that only the batch has are
     added to the table; those that only the table has keep their stored values.
+
+    ``batch_keys`` are rows, cheap to read, that hold at least every key of the batch. They spare
+    a table filed by month a scratch copy of the batch.
     """
     version = table.version()
     if not version.folders:
@@ -163,7 +177,7 @@ def merge_into(
     if not version.buckets or list(key) != version.buckets.key:
         raise ValueError(f"{table.path} is not keyed on {list(key)}; it needs a full refresh")
     if replace_when:
-        batch = _new_or_changed(table, version, batch, replace_when)
+        batch = _new_or_changed(table, version, batch, replace_when, batch_keys)
     if undelivered := [name for name in version.schema.names if name not in batch.columns]:
         batch = batch.join(table.read(version).select(*key, *undelivered), list(key), "left")
     table.upsert(batch)

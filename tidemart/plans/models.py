@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tidemart.governance.tags import Tag, with_tags
+from tidemart.operators.latest import all_filled
 from tidemart.operators.merge import ReplaceRule, merge_into, without_deleted
 from tidemart.operators.spread import has_hot_key, spread_if_small
 from tidemart.operators.watermark import high_watermark, rows_above
@@ -129,7 +130,7 @@ class IncrementalModel(Model):
     def load(self, warehouse: Warehouse, pending: Pending) -> None:
         """Merge the rows above a watermark, or replace the table with the whole source."""
         if pending.watermark is not None:
-            self.merge(warehouse, self.spread(pending))
+            self.merge(warehouse, pending.rows)
             return
         buckets = Buckets.sized_for(pending.rows, [self.key], self.layout)
         options = {"partitions": buckets.count} if self.reduces_in(buckets, pending.rows) else {}
@@ -138,9 +139,20 @@ class IncrementalModel(Model):
         self.table(warehouse).replace(rows, [self.key], self.revision, self.layout)
 
     def merge(self, warehouse: Warehouse, source_rows: DataFrame) -> None:
-        """Transform some source rows and merge them, whatever their stamps."""
+        """Transform some source rows and merge them, whatever their stamps.
+
+        New rows lie in few files. Sending them to their buckets before the transform lets one
+        shuffle both spread that work over all cores and bring them to the stored rows.
+        """
+        table, key, keys = self.table(warehouse), [self.key], None
+        buckets = table.version().buckets or Buckets.sized_for(source_rows, key, self.layout)
+        if self.reduces_in(buckets, source_rows):
+            keyed = source_rows.where(all_filled(key))
+            keys, source_rows = keyed.select(key), keyed.repartition(buckets.count, *key)
+        elif self.source.holds_json:
+            source_rows = spread_if_small(source_rows, bunched=True)
         batch = self.tagged(self.transform(source_rows), warehouse)
-        merge_into(self.table(warehouse), batch, [self.key], self.replace_when, self.layout)
+        merge_into(table, batch, key, self.replace_when, self.layout, keys)
 
     def run(self, warehouse: Warehouse, raw: RawZone, full_refresh: bool = False) -> None:
         self.load(warehouse, self.pending(warehouse, raw, full_refresh))

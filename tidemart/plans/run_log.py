@@ -4,21 +4,30 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.functions.times import timestamp
-from tidemart.operators.latest import latest_per_key
+from tidemart.operators.latest import all_filled, latest_per_key
 from tidemart.plans.build import BuildReport, check
+from tidemart.plans.models import Pending
 from tidemart.plans.project import PAGE_VIEWS
 from tidemart.plans.targets import AUDIT
 from tidemart.plans.warehouse import Warehouse
 from tidemart.session import concurrently, small_frame
 from tidemart.sources.raw import LOADED_AT, RawZone
 from tidemart.staging.page_views import KEY, RANKING, valid_views
-from tidemart.storage.scratch import materialize
+from tidemart.storage.buckets import Buckets
 from tidemart.storage.table import Table
 
-_FROM_PARSED = replace(PAGE_VIEWS, transform=lambda rows: latest_per_key(rows, [KEY], RANKING))
+_COPIES = "_copies"
+
+# The scratch rows are one per event already, and keep their key.
+_FROM_PARSED = replace(
+    PAGE_VIEWS,
+    source=replace(PAGE_VIEWS.source, holds_json=False),
+    transform=lambda events, partitions=None: events.drop(_COPIES),
+)
 
 _SCHEMA = (
     "run_no int, watermark timestamp_ntz, rows_read bigint, valid_rows bigint,"
@@ -39,6 +48,16 @@ def _size_before(table: Table, log: Table) -> int:
     return table.read().count() if number else 0
 
 
+def _parsed(pending: Pending, buckets: Buckets, namespace: str) -> DataFrame:
+    """Each pending event and its number of valid rows, in scratch space bucketed as the table."""
+    if PAGE_VIEWS.reduces_in(buckets, pending.rows):
+        rows = buckets.deal(pending.rows.where(all_filled([KEY])))
+    else:
+        rows = PAGE_VIEWS.spread(pending)
+    events = latest_per_key(valid_views(rows), [KEY], RANKING, count_as=_COPIES)
+    return buckets.materialize(events, "valid-views", namespace)
+
+
 def logged_page_view_run(warehouse: Warehouse, raw: RawZone) -> BuildReport:
     """Run and check the page-view table, then add a line about that run to the log.
 
@@ -47,10 +66,12 @@ def logged_page_view_run(warehouse: Warehouse, raw: RawZone) -> BuildReport:
     """
     spark, table, log = warehouse.spark, PAGE_VIEWS.table(warehouse), run_log_table(warehouse)
     pending = PAGE_VIEWS.pending(warehouse, raw)
+    buckets = table.version().buckets or Buckets.sized_for(pending.rows, [KEY], PAGE_VIEWS.layout)
+    model = replace(_FROM_PARSED, layout=replace(PAGE_VIEWS.layout, buckets=buckets.count))
     views, rows_read, size_before = concurrently(
         spark,
         [
-            lambda: materialize(valid_views(pending.rows), "valid-views"),
+            lambda: _parsed(pending, buckets, table.namespace),
             pending.rows.count,
             lambda: _size_before(table, log),
         ],
@@ -58,8 +79,8 @@ def logged_page_view_run(warehouse: Warehouse, raw: RawZone) -> BuildReport:
     _, (valid_rows, events) = concurrently(
         spark,
         [
-            lambda: _FROM_PARSED.load(warehouse, pending._replace(rows=views)),
-            views.agg(F.count("*"), F.count_distinct(KEY)).first,
+            lambda: model.load(warehouse, pending._replace(rows=views)),
+            views.selectExpr(f"coalesce(sum({_COPIES}), 0)", "count(*)").first,
         ],
     )
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from tidemart.session import MEGABYTE, input_bytes, shuffle_partitions
 from tidemart.storage.periods import PERIOD, by_month
+from tidemart.storage.scratch import new_folder
 
 # One task sorts a bucket, and rows take five to ten times their Parquet size in memory.
 BUCKET_BYTES = 32 * MEGABYTE
@@ -65,9 +66,19 @@ class Buckets:
         most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
         return cls(list(key), layout.buckets or min(count, most), layout.stamp)
 
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """One partition per bucket. Rows that already lie that way are not moved."""
+        return rows.repartition(self.count, *self.key)
+
+    def materialize(self, rows: DataFrame, label: str, namespace: str) -> DataFrame:
+        """Write ``rows`` to scratch space and read them back, still in these buckets."""
+        folder = new_folder(rows.sparkSession, label)
+        Buckets(self.key, self.count).write(rows, folder, namespace)
+        return self.read(rows.sparkSession, rows.schema, folder, namespace)
+
     def write(self, rows: DataFrame, folder: str, namespace: str) -> None:
         """Write the files into a new folder."""
-        rows = rows.repartition(self.count, *self.key)
+        rows = self.deal(rows)
         writer = by_month(rows, self.stamp).write.partitionBy(PERIOD) if self.stamp else rows.write
         writer = writer.bucketBy(self.count, *self.key).sortBy(*self.key)
         writer = writer.option("compression", COMPRESSION)

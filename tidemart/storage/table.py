@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tidemart.operators.latest import latest_per_key
+from tidemart.operators.latest import all_filled
 from tidemart.session import empty_frame
 from tidemart.storage.buckets import BUCKET_BYTES, COMPRESSION, Buckets, Layout
 from tidemart.storage.files import SharedPath
@@ -130,7 +130,7 @@ class Table:
         """The rows of a version in one or two parts that share no key.
 
         Of a snapshot filed by month, only the months that hold a key of ``near`` are included.
-        Finding those reads the key column alone.
+        Finding those reads the key column alone. Changes to its other keys may be left out too.
         """
         if not version.number:
             raise FileNotFoundError(f"no table has been built at {self.path}")
@@ -138,24 +138,25 @@ class Table:
             return [self._read_folders(version.schema, version.folders)]
         key = version.buckets.key
         snapshot = self._read_buckets(version, version.schema, version.folders[0])
-        if near is not None and version.buckets.stamp:
+        near = near if version.buckets.stamp else None
+        if near is not None:
             month = period_of_file(snapshot)
             matched = near.select(key).join(snapshot.select(*key, month.alias("_month")), key)
             [months] = matched.agg(F.collect_set("_month")).first()
             snapshot = snapshot.where(month.isin(months))
         if len(version.folders) == 1:
             return [snapshot.to(version.schema)]
-        changes = self._changes(version)
+        changes, changed = self._changes(version, near), self._upserted(version).select(key)
         # A bucket spread over months is not sorted as a whole, so the changed keys are hashed.
-        changed = changes.hint("shuffle_hash") if version.buckets.stamp else changes
+        changed = changed.hint("shuffle_hash") if version.buckets.stamp else changed
         untouched = snapshot.join(changed, key, "left_anti")
         return [untouched.to(version.schema), changes.where(f"NOT {DELETED}").to(version.schema)]
 
     def greatest(self, column: str) -> Any:
         """The greatest value in a column, or ``None``.
 
-        If the changes hold it, as they do for a load stamp, the snapshot's keys are not read. If
-        the snapshot is filed by that column, only its last month is read at all.
+        If the last upsert holds it, as it does for a load stamp, no keys are compared. If the
+        snapshot is filed by that column, only its last month is read at all.
         """
         version = self.version()
         if version.buckets:
@@ -165,9 +166,11 @@ class Table:
             snapshot = self._read_folders(version.schema, [folder])
             both = snapshot.selectExpr(f"`{column}` AS value", "true AS is_live")
             if len(version.folders) > 1:
-                changes = self._changes(version).where(f"NOT {DELETED}")
+                last = replace(version, folders=[version.folders[0], version.folders[-1]])
                 both = both.withColumn("is_live", F.lit(False))
-                both = both.union(changes.selectExpr(f"`{column}`", "true"))
+                for state, is_live in ((version, "false"), (last, all_filled(version.buckets.key))):
+                    changes = self._upserted(state).where(f"NOT {DELETED}")
+                    both = both.union(changes.selectExpr(f"`{column}`", is_live))
             live, bound = both.selectExpr("max(IF(is_live, value, NULL))", "max(value)").first()
             if live == bound:
                 return live
@@ -255,20 +258,33 @@ class Table:
             version = replace(version, folders=previous.folders)
         if version.buckets and len(version.folders) > 2:
             # Registers the folders of changes together, so that no reader has to.
-            self._changes(version)
+            self._upserted(version)
         self.publish(version)
         return version
 
-    def _changes(self, version: Version) -> DataFrame:
-        """The last row upserted for each key since the snapshot, deleted or not."""
+    def _upserted(self, version: Version) -> DataFrame:
+        """Every row upserted since the snapshot, with the number of the version that wrote it."""
         folders = version.folders[1:]
         schema = StructType(list(version.schema))
         schema.add(DELETED, "boolean").add(_WRITTEN_IN, "integer")
         pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
-        rows = self._read_buckets(version, schema, pattern).to(schema)
-        if len(folders) > 1:
-            rows = latest_per_key(rows, version.buckets.key, [_WRITTEN_IN])
-        return rows.drop(_WRITTEN_IN)
+        return self._read_buckets(version, schema, pattern).to(schema)
+
+    def _changes(self, version: Version, near: DataFrame | None = None) -> DataFrame:
+        """The last row upserted for each key, or at least for those of ``near``, deleted or not.
+
+        A version writes a key once, so no ties arise and each column can be picked on its own.
+        A reader then pays only for the columns that it uses.
+        """
+        key, rows = version.buckets.key, self._upserted(version)
+        if len(version.folders) == 2:
+            return rows.drop(_WRITTEN_IN)
+        schema = rows.drop(_WRITTEN_IN).schema
+        if near is not None:
+            rows = rows.join(near.select(key), key, "left_semi")
+        others = [name for name in schema.names if name not in key]
+        last = [F.max_by(f"`{name}`", _WRITTEN_IN).alias(name) for name in others]
+        return rows.where(all_filled(key)).groupBy(*key).agg(*last).to(schema)
 
     def _compact(self, version: Version) -> None:
         snapshot, *changes = (self._file(f"data/{name}").size() for name in version.folders)

@@ -107,3 +107,8 @@ def test_a_reader_of_a_merged_table_pays_only_for_its_columns(spark, table):
         table.upsert(small_frame(spark, changes, schema))
     assert "note" not in plan_of(table.read().select("id"))
     assert tuples(table.read()) == [("a", None), ("b", "first"), ("c", "second"), ("d", "third")]
+
+
+def test_rolling_out_a_revision_shuffles_once_for_each_write(spark, raw, writes):
+    project.deploy_modified_scope(spark, raw.folder)
+    assert shuffles(writes) == [1] * 11

@@ -219,9 +219,9 @@ def deploy_to_environments(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_stricter_stages() -> Project:
     """A revision: stages lose outer tabs and no-break spaces too, and unknown ones weigh less."""
 
-    def stage_deals(raw: DataFrame) -> DataFrame:
+    def stage_deals(raw: DataFrame, partitions: int | None = None) -> DataFrame:
         trimmed = F.btrim("stage_name", F.lit(" \t\u00a0"))
-        return OPPORTUNITIES.transform(raw).withColumn("stage_name", trimmed)
+        return OPPORTUNITIES.transform(raw, partitions=partitions).withColumn("stage_name", trimmed)
 
     def cautious_mart(spark: SparkSession, *inputs: DataFrame) -> DataFrame:
         weighted = weighted_amount(F.col("amount"), F.col("stage_name"), Decimal("0.40"))

@@ -12,7 +12,12 @@ from tidemart.jobs import project, staging
 from tidemart.operators import spread
 from tidemart.plans.project import PAGE_VIEWS
 from tidemart.session import overridden, small_frame
+from tidemart.sources.raw import RAW_PAGE_VIEWS
+from tidemart.sources.replay import Replay
+from tidemart.storage import scratch
 from tidemart.storage.table import Table
+from tidemart.streaming.page_views import ORDER_FREE_PAGE_VIEWS, merge_log_stream
+from tidemart.streaming.runner import play
 
 
 @pytest.fixture(autouse=True)
@@ -112,3 +117,17 @@ def test_a_reader_of_a_merged_table_pays_only_for_its_columns(spark, table):
 def test_rolling_out_a_revision_shuffles_once_for_each_write(spark, raw, writes):
     project.deploy_modified_scope(spark, raw.folder)
     assert shuffles(writes) == [1] * 11
+
+
+def test_a_replayed_stream_is_compact_and_copies_no_batch(
+    spark, raw, warehouse, writes, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(scratch, "shared_root", lambda _: f"{tmp_path}/shared")
+    replay = Replay.in_order_of(raw.read(RAW_PAGE_VIEWS), "_loaded_at", 2)
+    checkpoint = warehouse.checkpoint("page_views")
+    writer = merge_log_stream(replay.stream(), warehouse, checkpoint, ORDER_FREE_PAGE_VIEWS)
+    play(spark, [replay], [writer])
+    [deliveries] = tmp_path.glob("shared/tidemart/*")
+    assert codecs(deliveries) == {"ZSTD"}
+    assert shuffles(writes) == [1, 1]
+    assert PAGE_VIEWS.read(warehouse).count() == 7

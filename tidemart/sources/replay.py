@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemart.session import MEGABYTE, partitions_for
 from tidemart.sources.landing import folder_and_line
+from tidemart.storage.buckets import COMPRESSION
 from tidemart.storage.files import SharedPath
 from tidemart.storage.scratch import new_folder
 
@@ -45,7 +46,8 @@ class Replay:
         self._schema = rows.schema
         self._folder = new_folder(self._spark, "replay")
         writer = rows.withColumn("delivery", delivery.cast("int")).write.partitionBy("delivery")
-        writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(f"{self._folder}/waiting")
+        writer = writer.option("parquet.block.size", ROW_GROUP_BYTES)
+        writer.parquet(f"{self._folder}/waiting", compression=COMPRESSION)
         SharedPath(self._spark, f"{self._folder}/landing").make_folder()
 
     @classmethod

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import account, deal, plan_of, raw_zone, tuples, view
-from tidemart.jobs import project, staging
+from tidemart.jobs import merges, project, staging
 from tidemart.operators import spread
 from tidemart.plans.project import PAGE_VIEWS
 from tidemart.session import overridden, small_frame
@@ -131,3 +131,10 @@ def test_a_replayed_stream_is_compact_and_copies_no_batch(
     assert codecs(deliveries) == {"ZSTD"}
     assert shuffles(writes) == [1, 1]
     assert PAGE_VIEWS.read(warehouse).count() == 7
+
+
+def test_a_new_payload_field_is_merged_and_backfilled_straight_from_the_log(spark, raw, writes):
+    devices = merges.payload_field_backfill(spark, raw.folder)
+    assert shuffles(writes) == [1, 1, 1]
+    assert all("raw_page_views" in plan for _, plan, _ in writes)
+    assert devices.count() == 7

@@ -138,3 +138,9 @@ def test_a_new_payload_field_is_merged_and_backfilled_straight_from_the_log(spar
     assert shuffles(writes) == [1, 1, 1]
     assert all("raw_page_views" in plan for _, plan, _ in writes)
     assert devices.count() == 7
+
+
+def test_a_full_refresh_shuffles_snapshot_and_syncs_once(spark, raw, writes):
+    mart = project.project_full_refresh(spark, raw.folder)
+    assert shuffles(writes) == [1] * 6
+    assert tuples(mart, "opportunity_id") == [("d",)]

@@ -144,3 +144,9 @@ def test_a_full_refresh_shuffles_snapshot_and_syncs_once(spark, raw, writes):
     mart = project.project_full_refresh(spark, raw.folder)
     assert shuffles(writes) == [1] * 6
     assert tuples(mart, "opportunity_id") == [("d",)]
+
+
+def test_gated_builds_shuffle_the_log_once_each(spark, raw, writes):
+    report = project.project_build_gated(spark, raw.folder)
+    assert shuffles(writes, "page_views") == [1, 1]
+    assert set(tuples(report, "status")) == {("ok",)}

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import account, deal, plan_of, raw_zone, tuples, view
+from tests.support import account, deal, payload, plan_of, raw_zone, tuples, view
 from tidemart.jobs import merges, project, staging
 from tidemart.operators import spread
 from tidemart.plans.project import PAGE_VIEWS
@@ -140,6 +140,30 @@ def test_a_new_payload_field_is_merged_and_backfilled_straight_from_the_log(spar
     assert devices.count() == 7
 
 
+def test_a_backfill_is_compared_with_the_merged_table_without_a_shuffle(spark, tmp_path):
+    # Events made up for the test, as id, day, page and device. The merge reads those of June.
+    events = [
+        ("old", "2025-05-15", "a/home", "phone"),
+        ("changed", "2025-05-15", "a/home", "phone"),
+        ("changed", "2025-06-15", "a/edit", "tablet"),
+        ("new", "2025-06-15", "a/home", "desktop"),
+        ("unknown", "2025-06-15", "a/home", None),
+        (None, "2025-06-15", "a/home", "phone"),
+    ]
+    log = [view(key, day, day, payload=payload(page=p, device=d)) for key, day, p, d in events]
+    resent = view("old", "2025-05-15", "2025-06-15", payload=payload(device="kiosk"))
+    raw = raw_zone(spark, tmp_path, raw_page_views=[*log, resent])
+    devices = merges.payload_field_backfill(spark, raw.folder)
+    assert devices.columns == ["event_id", "device_after_merge", "device_after_refresh"]
+    assert tuples(devices) == [
+        ("changed", "tablet", "tablet"),
+        ("new", "desktop", "desktop"),
+        ("old", None, "kiosk"),
+        ("unknown", None, None),
+    ]
+    assert "Exchange" not in plan_of(devices)
+
+
 def test_a_full_refresh_shuffles_snapshot_and_syncs_once(spark, raw, writes):
     mart = project.project_full_refresh(spark, raw.folder)
     assert shuffles(writes) == [1] * 6

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemart.jobs.inputs import SECOND_RUN_DAY
+from tidemart.operators.joins import lookup_in_parts
 from tidemart.operators.merge import BatchRefused, merge_strictly, ranks_higher
 from tidemart.operators.stack import stacked
 from tidemart.plans.models import Model
@@ -52,13 +53,18 @@ def payload_field_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, raw = Warehouse.fresh(spark), RawZone(spark, data_dir)
     transform = partial(page_views.stage_page_views, columns=[*page_views.COLUMNS, "device"])
     with_device = replace(PAGE_VIEWS, transform=transform)
+    table = with_device.table(warehouse)
 
     PAGE_VIEWS.run(warehouse, raw.before(SECOND_RUN_DAY))
     with_device.run(warehouse, raw)
-    merged = with_device.read(warehouse).selectExpr("event_id", "device AS device_after_merge")
+    merged = [
+        part.selectExpr("event_id", "device AS device_after_merge")
+        for part in table.parts(table.version())
+    ]
     with_device.run(warehouse, raw, full_refresh=True)
     rebuilt = with_device.read(warehouse).selectExpr("event_id", "device AS device_after_refresh")
-    return merged.join(rebuilt, "event_id", "right")
+    both = lookup_in_parts(rebuilt, merged, ["event_id"])
+    return both.select("event_id", "device_after_merge", "device_after_refresh")
 
 
 def merge_duplicate_key_guard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins in which one key may hold a large share of the rows."""
+"""Joins in which one key may hold a large share of the rows, or one side lies in parts."""
 
 from __future__ import annotations
 
@@ -21,3 +21,16 @@ def lookup(rows: DataFrame, details: DataFrame, key: Sequence[str], how: str = "
         details.withColumn("_key_hash", digest), ["_key_hash", *key], how
     )
     return joined.drop("_key_hash")
+
+
+def lookup_in_parts(rows: DataFrame, parts: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """Left-join ``rows`` to the union of ``parts``, which have the same columns and share no key.
+
+    Spark shuffles a union for a join even if every part is bucketed on the key. Joining the parts
+    one after the other moves no row, provided that ``rows`` lie in the same buckets.
+    """
+    details = [name for name in parts[0].columns if name not in key]
+    labels = [f"_part_{number}" for number in range(len(parts))]
+    for label, part in zip(labels, parts):
+        rows = rows.join(part.select(*key, F.struct(*details).alias(label)), list(key), "left")
+    return rows.withColumns({name: F.coalesce(*labels)[name] for name in details}).drop(*labels)

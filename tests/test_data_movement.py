@@ -170,6 +170,31 @@ def test_a_full_refresh_shuffles_snapshot_and_syncs_once(spark, raw, writes):
     assert tuples(mart, "opportunity_id") == [("d",)]
 
 
+def test_a_full_refresh_shuffles_only_the_rows_of_a_hot_key_twice(
+    spark, warehouse, tmp_path, writes, monkeypatch
+):
+    # Events made up for the test: a faulty sender leaves the id of every third one empty.
+    log = [view(str(number) if number % 3 else "") for number in range(600)]
+    log += [view(key, "2025-03-02", payload=payload(page="a/edit")) for key in ("", "1", None)]
+    log += [view("", "2025-03-03", account_id=None)]
+    raw = raw_zone(spark, tmp_path, raw_page_views=log)
+    buckets = spark.sparkContext.defaultParallelism + 6
+    size = (tmp_path / "raw_page_views.parquet").stat().st_size
+    monkeypatch.setattr("tidemart.storage.buckets.BUCKET_BYTES", size // buckets)
+    monkeypatch.setattr(spread, "_LEAST_SPLIT", 1)
+    monkeypatch.setattr(spread, "_SAMPLED_SHARE", 0.5)
+
+    PAGE_VIEWS.run(warehouse, raw, full_refresh=True)
+    [(_, plan, count)] = writes
+    _, into_buckets, hot_rows = plan.split("Exchange")
+    assert f", {count})" in into_buckets.splitlines()[0]
+    assert "Not(EqualTo(event_id,))" in into_buckets and "partial_max" not in into_buckets
+    assert "EqualTo(event_id,)" in hot_rows and "partial_max" in hot_rows
+    pages = {str(number): "a/home" for number in range(600) if number % 3}
+    pages |= {"": "a/edit", "1": "a/edit"}
+    assert tuples(PAGE_VIEWS.read(warehouse), "event_id", "page_name") == sorted(pages.items())
+
+
 def test_gated_builds_shuffle_the_log_once_each(spark, raw, writes):
     report = project.project_build_gated(spark, raw.folder)
     assert shuffles(writes, "page_views") == [1, 1]

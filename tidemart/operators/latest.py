@@ -43,3 +43,14 @@ def latest_per_key(
         kept.append(f"`{count_as}`")
         totals.append(F.count("*").alias(count_as))
     return rows.groupBy(*key).agg(*totals).selectExpr(*kept)
+
+
+def thin_out(rows: DataFrame, key: str, ranking: Sequence[str], hot_keys: Sequence) -> DataFrame:
+    """Leave each of ``hot_keys`` only its latest row, and every other filled key all of its rows.
+
+    :func:`latest_per_key` picks the same rows afterwards, and no hot key crowds its ``partitions``.
+    """
+    if not hot_keys:
+        return rows
+    is_hot = F.col(f"`{key}`").isin(*hot_keys)
+    return rows.where(~is_hot).union(latest_per_key(rows.where(is_hot), [key], ranking))

@@ -41,6 +41,15 @@ def spread_if_small(rows: DataFrame, bunched: bool = False) -> DataFrame:
     return rows.repartition(tasks) if tasks > splits else rows
 
 
+def _sightings(rows: DataFrame, key: str) -> DataFrame:
+    seen = rows.selectExpr(f"`{key}` AS value").dropna().sample(_SAMPLED_SHARE, seed=0)
+    return seen.groupBy("value").count()
+
+
+def _even_share(partitions: int) -> str:
+    return f"greatest(sum(count) / {partitions}, {_LEAST_SIGHTINGS})"
+
+
 def has_hot_key(rows: DataFrame, key: str, partitions: int) -> bool:
     """Whether one filled key has more rows than an even one of ``partitions`` would get.
 
@@ -50,6 +59,12 @@ def has_hot_key(rows: DataFrame, key: str, partitions: int) -> bool:
     size = input_bytes(rows)
     if size is not None and size <= _LEAST_SPLIT:
         return False
-    seen = rows.selectExpr(f"`{key}` AS value").dropna().sample(_SAMPLED_SHARE, seed=0)
-    limit = f"greatest(sum(count) / {partitions}, {_LEAST_SIGHTINGS})"
-    return bool(seen.groupBy("value").count().selectExpr(f"max(count) > {limit}").first()[0])
+    is_skewed = f"max(count) > {_even_share(partitions)}"
+    return bool(_sightings(rows, key).selectExpr(is_skewed).first()[0])
+
+
+def find_hot_keys(rows: DataFrame, key: str, partitions: int) -> list:
+    """The keys that are hot as :func:`has_hot_key` judges it; always fewer than ``partitions``."""
+    seen = _sightings(rows, key)
+    [limit] = seen.selectExpr(_even_share(partitions)).first()
+    return [row["value"] for row in seen.where(seen["count"] > limit).collect()]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 from inspect import signature
 from typing import NamedTuple
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tidemart.governance.tags import Tag, with_tags
 from tidemart.operators.latest import all_filled
 from tidemart.operators.merge import ReplaceRule, merge_into, without_deleted
-from tidemart.operators.spread import has_hot_key, spread_if_small
+from tidemart.operators.spread import find_hot_keys, has_hot_key, spread_if_small
 from tidemart.operators.watermark import high_watermark, rows_above
 from tidemart.plans.targets import MARTS, STAGING
 from tidemart.plans.warehouse import Warehouse
@@ -87,6 +87,7 @@ class IncrementalModel(Model):
 
     A ``transform`` that copies the key from the source unchanged should take ``partitions`` and
     pass it to ``latest_per_key``. Rows are then shuffled once, straight into the table's buckets.
+    If it also takes ``hot_keys`` for ``thin_out``, a build reduces just those keys beforehand.
     """
 
     layer: str = STAGING
@@ -127,16 +128,26 @@ class IncrementalModel(Model):
         takes_partitions = "partitions" in signature(self.transform).parameters
         return takes_partitions and not has_hot_key(source_rows, self.key, buckets.count)
 
+    def _build_options(self, buckets: Buckets, source_rows: DataFrame) -> dict:
+        """What ``transform`` needs to reduce a whole source in its buckets, if it can do so."""
+        if self.reduces_in(buckets, source_rows):
+            return {"partitions": buckets.count}
+        if "hot_keys" not in signature(self.transform).parameters:
+            return {}
+        hot_keys = find_hot_keys(source_rows, self.key, buckets.count)
+        return {"partitions": buckets.count, "hot_keys": hot_keys}
+
     def load(self, warehouse: Warehouse, pending: Pending) -> None:
         """Merge the rows above a watermark, or replace the table with the whole source."""
         if pending.watermark is not None:
             self.merge(warehouse, pending.rows)
             return
         buckets = Buckets.sized_for(pending.rows, [self.key], self.layout)
-        options = {"partitions": buckets.count} if self.reduces_in(buckets, pending.rows) else {}
+        options = self._build_options(buckets, pending.rows)
         staged = self.transform(self.spread(pending), **options)
         rows = self.tagged(without_deleted(staged), warehouse)
-        self.table(warehouse).replace(rows, [self.key], self.revision, self.layout)
+        layout = replace(self.layout, buckets=buckets.count) if options else self.layout
+        self.table(warehouse).replace(rows, [self.key], self.revision, layout)
 
     def merge(self, warehouse: Warehouse, source_rows: DataFrame) -> None:
         """Transform some source rows and merge them, whatever their stamps.

@@ -17,7 +17,7 @@ from tidemart.functions.json_text import (
     whole_object,
     with_fractions_quoted,
 )
-from tidemart.operators.latest import all_filled, latest_per_key
+from tidemart.operators.latest import all_filled, latest_per_key, thin_out
 from tidemart.sources.raw import LOADED_AT
 
 KEY = "event_id"
@@ -101,7 +101,10 @@ def valid_views(log: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
 
 
 def stage_page_views(
-    log: DataFrame, columns: Sequence[str] = COLUMNS, partitions: int | None = None
+    log: DataFrame,
+    columns: Sequence[str] = COLUMNS,
+    partitions: int | None = None,
+    hot_keys: Sequence[str] = (),
 ) -> DataFrame:
     """One row per valid event.
 
@@ -112,5 +115,6 @@ def stage_page_views(
     ranking = [*RANKING, *(name for name in columns if name not in COLUMNS)]
     while len(ranking) > 1 and ranking[-1] not in columns:
         ranking.pop()
-    latest = latest_per_key(valid_views(log, [KEY, *ranking]), [KEY], ranking, partitions)
+    views = thin_out(valid_views(log, [KEY, *ranking]), KEY, ranking, hot_keys)
+    latest = latest_per_key(views, [KEY], ranking, partitions)
     return latest.selectExpr(*(f"`{name}`" for name in columns))

Count a logged run from its own rows (page_views_scheduled_runs)

Symptom: page_views_scheduled_runs read 72.1 million rows to load a log of 1.7 million, and each run cost more than the last.
Evidence: Each run rescanned the whole table for its log line (9.1 million rows in all), scanned the log once to count it and once for hot keys (8.4 million each), and read its parsed batch and the last upsert again for facts it already had.
Fix: Get each figure once. A merge marks the rows it inserts, so the log line comes from the rows just written; one pass counts the pending rows and looks for a hot key, and the load is told the counts; the watermark reads each change folder once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1983 -> 933 s, shuffle 2.10 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 14.36 -> 8.54 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 7587 -> 3910 s, shuffle 13.46 -> 13.46 GB, spill 0.00 -> 0.00 GB, read 97.41 -> 53.07 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 1395 -> 1081 s, shuffle 2.12 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 15.62 -> 8.55 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tidemart.session import MEGABYTE, input_bytes
 from tidemart.storage.buckets import Layout
 from tidemart.storage.scratch import materialize
-from tidemart.storage.table import DELETED, Table, Version
+from tidemart.storage.table import DELETED, INSERTED, Table, Version
 
 INSERT, UPDATE, UNCHANGED = "insert", "update", "unchanged"
 
@@ -135,21 +135,29 @@ def _new_or_changed(
     batch: DataFrame,
     replace_when: ReplaceRule,
     batch_keys: DataFrame | None,
+    key_rows: int | None,
 ) -> DataFrame:
-    """The batch rows to store. Laid out like the table's buckets, they make no stored row move."""
+    """The batch rows to store, those of new keys marked as ``_inserted``.
+
+    Laid out like the table's buckets, they make no stored row move.
+    """
     buckets, fits = version.buckets, False
     if buckets.stamp and batch_keys is not None:
-        fits = batch_keys.count() <= HASHED_ROWS * buckets.count
+        key_rows = batch_keys.count() if key_rows is None else key_rows
+        fits = key_rows <= HASHED_ROWS * buckets.count
     elif buckets.stamp:
         # The batch is read twice: for the months that hold its keys, then to compare with those.
         batch = materialize(batch, "batch")
         fits = input_bytes(batch) <= HASHED_BYTES * buckets.count
     strategy = "shuffle_hash" if fits else "merge"
     near = buckets.deal(batch if batch_keys is None else batch_keys)
-    batch = buckets.deal(batch)
+    batch, is_new = buckets.deal(batch), F.lit(True)
+    incoming = [f"incoming.`{name}`" for name in batch.columns]
     for stored in table.parts(version, near=near.hint(strategy)):
         paired = classify(batch.hint(strategy), stored, buckets.key, replace_when)
-        batch = paired.where(f"_action <> '{UNCHANGED}'").select("incoming.*")
+        inserted = (is_new & F.isnull("_matched")).alias(INSERTED)
+        batch = paired.where(f"_action <> '{UNCHANGED}'").select(*incoming, inserted)
+        is_new = F.col(INSERTED)
     return batch
 
 
@@ -160,6 +168,7 @@ def merge_into(
     replace_when: ReplaceRule | None = None,
     layout: Layout = Layout(),
     batch_keys: DataFrame | None = None,
+    key_rows: int | None = None,
 ) -> None:
     """Merge a batch with one row per key into ``table``, created with ``layout`` if absent.
 
@@ -168,7 +177,7 @@ def merge_into(
     added to the table; those that only the table has keep their stored values.
 
     ``batch_keys`` are rows, cheap to read, that hold at least every key of the batch. They spare
-    a table filed by month a scratch copy of the batch.
+    a table filed by month a scratch copy of the batch. ``key_rows`` is their number, if known.
     """
     version = table.version()
     if not version.folders:
@@ -177,12 +186,21 @@ def merge_into(
     if not version.buckets or list(key) != version.buckets.key:
         raise ValueError(f"{table.path} is not keyed on {list(key)}; it needs a full refresh")
     if replace_when:
-        batch = _new_or_changed(table, version, batch, replace_when, batch_keys)
+        batch = _new_or_changed(table, version, batch, replace_when, batch_keys, key_rows)
     if undelivered := [name for name in version.schema.names if name not in batch.columns]:
         batch = batch.join(table.read(version).select(*key, *undelivered), list(key), "left")
     table.upsert(batch)
 
 
+def count_merged(table: Table, before: Version) -> tuple[int, int]:
+    """How many rows a merge with a ``replace_when`` rule inserted into ``before``, and updated.
+
+    This reads one column of the rows that the merge wrote, however large the table is.
+    """
+    written = table.upsert_after(before)
+    return tuple(written.agg(F.count_if(INSERTED), F.count_if(~F.col(INSERTED))).first())
+
+
 def merge_strictly(table: Table, batch: DataFrame, key: Sequence[str]) -> KeyAudit:
     """:func:`merge_into` for a batch of unknown quality: raise if its keys are not clean."""
     audit = audit_keys(batch, key)

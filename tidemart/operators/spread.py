@@ -6,9 +6,11 @@ enough to keep every core busy are never moved.
 
 from __future__ import annotations
 
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemart.session import MEGABYTE, file_count, input_bytes
 from tidemart.storage.files import SharedPath
@@ -41,30 +43,56 @@ def spread_if_small(rows: DataFrame, bunched: bool = False) -> DataFrame:
     return rows.repartition(tasks) if tasks > splits else rows
 
 
+class KeyCounts(NamedTuple):
+    """The exact numbers of ``rows`` and of ``keyed`` ones, and what a sample of the keys shows."""
+
+    rows: int
+    keyed: int
+    sightings: int
+    most_sightings: int
+
+    @classmethod
+    def of_unique(cls, rows: int) -> KeyCounts:
+        """The counts of so many rows that each have a key of their own."""
+        return cls(rows, rows, rows, min(rows, 1))
+
+
 def _sightings(rows: DataFrame, key: str) -> DataFrame:
-    seen = rows.selectExpr(f"`{key}` AS value").dropna().sample(_SAMPLED_SHARE, seed=0)
-    return seen.groupBy("value").count()
+    """The ``count`` of each sampled key. All other rows are counted under a null ``value``."""
+    value = f"IF(rand(0) < {_SAMPLED_SHARE}, `{key}`, NULL) AS value"
+    seen = rows.selectExpr(value, f"`{key}` AS key").groupBy("value")
+    return seen.agg(F.count("*").alias("count"), F.count("key").alias("keyed"))
+
+
+def _even_share(counts: KeyCounts, partitions: int) -> float:
+    return max(counts.sightings / partitions, _LEAST_SIGHTINGS)
 
 
-def _even_share(partitions: int) -> str:
-    return f"greatest(sum(count) / {partitions}, {_LEAST_SIGHTINGS})"
+def count_keys(rows: DataFrame, key: str) -> KeyCounts:
+    """Count the rows and look for a hot key, in one pass over the key column."""
+    sighted = "IF(value IS NULL, 0, count)"
+    totals = ("sum(count)", "sum(keyed)", f"sum({sighted})", f"max({sighted})")
+    return KeyCounts(*(total or 0 for total in _sightings(rows, key).selectExpr(*totals).first()))
 
 
-def has_hot_key(rows: DataFrame, key: str, partitions: int) -> bool:
+def has_hot_key(
+    rows: DataFrame, key: str, partitions: int, counts: KeyCounts | None = None
+) -> bool:
     """Whether one filled key has more rows than an even one of ``partitions`` would get.
 
     This is an estimate, fit only for choosing between plans that give the same rows. An input of
-    a single split has no hot key, since one task reads all of it in any case.
+    a single split has no hot key, since one task reads all of it in any case. Rows whose
+    ``counts`` are known are not read again.
     """
     size = input_bytes(rows)
     if size is not None and size <= _LEAST_SPLIT:
         return False
-    is_skewed = f"max(count) > {_even_share(partitions)}"
-    return bool(_sightings(rows, key).selectExpr(is_skewed).first()[0])
+    counts = counts or count_keys(rows, key)
+    return counts.most_sightings > _even_share(counts, partitions)
 
 
 def find_hot_keys(rows: DataFrame, key: str, partitions: int) -> list:
     """The keys that are hot as :func:`has_hot_key` judges it; always fewer than ``partitions``."""
-    seen = _sightings(rows, key)
-    [limit] = seen.selectExpr(_even_share(partitions)).first()
-    return [row["value"] for row in seen.where(seen["count"] > limit).collect()]
+    limit = _even_share(count_keys(rows, key), partitions)
+    hot = _sightings(rows, key).where(F.isnotnull("value") & (F.col("count") > limit))
+    return [row["value"] for row in hot.collect()]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tidemart.governance.tags import Tag, with_tags
 from tidemart.operators.latest import all_filled
 from tidemart.operators.merge import ReplaceRule, merge_into, without_deleted
-from tidemart.operators.spread import find_hot_keys, has_hot_key, spread_if_small
+from tidemart.operators.spread import KeyCounts, find_hot_keys, has_hot_key, spread_if_small
 from tidemart.operators.watermark import high_watermark, rows_above
 from tidemart.plans.targets import MARTS, STAGING
 from tidemart.plans.warehouse import Warehouse
@@ -73,10 +73,14 @@ class Model(ABC):
 
 
 class Pending(NamedTuple):
-    """The source rows that a run reads. Without a ``watermark`` they are the whole source."""
+    """The source rows that a run reads. Without a ``watermark`` they are the whole source.
+
+    A caller that knows their ``counts`` spares the run a pass over them.
+    """
 
     rows: DataFrame
     watermark: datetime | None
+    counts: KeyCounts | None = None
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -123,33 +127,37 @@ class IncrementalModel(Model):
             return pending.rows
         return spread_if_small(pending.rows, bunched=pending.watermark is not None)
 
-    def reduces_in(self, buckets: Buckets, source_rows: DataFrame) -> bool:
+    def reduces_in(
+        self, buckets: Buckets, source_rows: DataFrame, counts: KeyCounts | None = None
+    ) -> bool:
         """Whether rows can go to their buckets unreduced. Those of a hot key must not."""
         takes_partitions = "partitions" in signature(self.transform).parameters
-        return takes_partitions and not has_hot_key(source_rows, self.key, buckets.count)
+        return takes_partitions and not has_hot_key(source_rows, self.key, buckets.count, counts)
 
-    def _build_options(self, buckets: Buckets, source_rows: DataFrame) -> dict:
+    def _build_options(self, buckets: Buckets, pending: Pending) -> dict:
         """What ``transform`` needs to reduce a whole source in its buckets, if it can do so."""
-        if self.reduces_in(buckets, source_rows):
+        if self.reduces_in(buckets, pending.rows, pending.counts):
             return {"partitions": buckets.count}
         if "hot_keys" not in signature(self.transform).parameters:
             return {}
-        hot_keys = find_hot_keys(source_rows, self.key, buckets.count)
+        hot_keys = find_hot_keys(pending.rows, self.key, buckets.count)
         return {"partitions": buckets.count, "hot_keys": hot_keys}
 
     def load(self, warehouse: Warehouse, pending: Pending) -> None:
         """Merge the rows above a watermark, or replace the table with the whole source."""
         if pending.watermark is not None:
-            self.merge(warehouse, pending.rows)
+            self.merge(warehouse, pending.rows, pending.counts)
             return
         buckets = Buckets.sized_for(pending.rows, [self.key], self.layout)
-        options = self._build_options(buckets, pending.rows)
+        options = self._build_options(buckets, pending)
         staged = self.transform(self.spread(pending), **options)
         rows = self.tagged(without_deleted(staged), warehouse)
         layout = replace(self.layout, buckets=buckets.count) if options else self.layout
         self.table(warehouse).replace(rows, [self.key], self.revision, layout)
 
-    def merge(self, warehouse: Warehouse, source_rows: DataFrame) -> None:
+    def merge(
+        self, warehouse: Warehouse, source_rows: DataFrame, counts: KeyCounts | None = None
+    ) -> None:
         """Transform some source rows and merge them, whatever their stamps.
 
         New rows lie in few files. Sending them to their buckets before the transform lets one
@@ -157,13 +165,14 @@ class IncrementalModel(Model):
         """
         table, key, keys = self.table(warehouse), [self.key], None
         buckets = table.version().buckets or Buckets.sized_for(source_rows, key, self.layout)
-        if self.reduces_in(buckets, source_rows):
+        if self.reduces_in(buckets, source_rows, counts):
             keyed = source_rows.where(all_filled(key))
             keys, source_rows = keyed.select(key), keyed.repartition(buckets.count, *key)
         elif self.source.holds_json:
             source_rows = spread_if_small(source_rows, bunched=True)
         batch = self.tagged(self.transform(source_rows), warehouse)
-        merge_into(table, batch, key, self.replace_when, self.layout, keys)
+        key_rows = counts.keyed if counts else None
+        merge_into(table, batch, key, self.replace_when, self.layout, keys, key_rows)
 
     def run(self, warehouse: Warehouse, raw: RawZone, full_refresh: bool = False) -> None:
         self.load(warehouse, self.pending(warehouse, raw, full_refresh))

@@ -7,15 +7,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.functions.times import timestamp
 from tidemart.operators.latest import all_filled, latest_per_key
+from tidemart.operators.merge import count_merged
+from tidemart.operators.spread import KeyCounts, count_keys
 from tidemart.plans.build import BuildReport, check
 from tidemart.plans.models import Pending
 from tidemart.plans.project import PAGE_VIEWS
 from tidemart.plans.targets import AUDIT
 from tidemart.plans.warehouse import Warehouse
 from tidemart.session import concurrently, small_frame
-from tidemart.sources.raw import LOADED_AT, RawZone
+from tidemart.sources.raw import RawZone
 from tidemart.staging.page_views import KEY, RANKING, valid_views
 from tidemart.storage.buckets import Buckets
 from tidemart.storage.table import Table
@@ -50,7 +51,7 @@ def _size_before(table: Table, log: Table) -> int:
 
 def _parsed(pending: Pending, buckets: Buckets, namespace: str) -> DataFrame:
     """Each pending event and its number of valid rows, in scratch space bucketed as the table."""
-    if PAGE_VIEWS.reduces_in(buckets, pending.rows):
+    if PAGE_VIEWS.reduces_in(buckets, pending.rows, pending.counts):
         rows = buckets.deal(pending.rows.where(all_filled([KEY])))
     else:
         rows = PAGE_VIEWS.spread(pending)
@@ -62,40 +63,28 @@ def logged_page_view_run(warehouse: Warehouse, raw: RawZone) -> BuildReport:
     """Run and check the page-view table, then add a line about that run to the log.
 
     Payloads are parsed once, for the merge and the figures alike. Those come from queries of
-    their own, since task metrics count a rerun stage twice.
+    their own, since task metrics count a rerun stage twice. They read only the run's own rows,
+    and also tell the merge what it has to know about them.
     """
     spark, table, log = warehouse.spark, PAGE_VIEWS.table(warehouse), run_log_table(warehouse)
-    pending = PAGE_VIEWS.pending(warehouse, raw)
-    buckets = table.version().buckets or Buckets.sized_for(pending.rows, [KEY], PAGE_VIEWS.layout)
+    before, pending = table.version(), PAGE_VIEWS.pending(warehouse, raw)
+    buckets = before.buckets or Buckets.sized_for(pending.rows, [KEY], PAGE_VIEWS.layout)
     model = replace(_FROM_PARSED, layout=replace(PAGE_VIEWS.layout, buckets=buckets.count))
-    views, rows_read, size_before = concurrently(
-        spark,
-        [
-            lambda: _parsed(pending, buckets, table.namespace),
-            pending.rows.count,
-            lambda: _size_before(table, log),
-        ],
-    )
-    _, (valid_rows, events) = concurrently(
-        spark,
-        [
-            lambda: model.load(warehouse, pending._replace(rows=views)),
-            views.selectExpr(f"coalesce(sum({_COPIES}), 0)", "count(*)").first,
-        ],
+    counts, size_before = concurrently(
+        spark, [lambda: count_keys(pending.rows, KEY), lambda: _size_before(table, log)]
     )
-
-    # Every row that the run wrote, and no other, lies above the watermark that it started from.
-    is_written = F.col(LOADED_AT) > timestamp(pending.watermark) if pending.watermark else True
-    report, (size, written) = concurrently(
+    views = _parsed(pending._replace(counts=counts), buckets, table.namespace)
+    valid_rows, events = views.selectExpr(f"coalesce(sum({_COPIES}), 0)", "count(*)").first()
+    model.load(warehouse, Pending(views, pending.watermark, KeyCounts.of_unique(events)))
+    report, (inserted, updated) = concurrently(
         spark,
         [
             lambda: check(warehouse, raw, select=PAGE_VIEWS.name),
-            lambda: table.read().agg(F.count("*"), F.count_if(F.lit(is_written))).first(),
+            lambda: count_merged(table, before) if before.folders else (events, 0),
         ],
     )
 
-    inserted = size - size_before
-    outcome = (inserted, written - inserted, events - written, size)
-    line = (log.version().number + 1, pending.watermark, rows_read, valid_rows, *outcome)
+    outcome = (inserted, updated, events - inserted - updated, size_before + inserted)
+    line = (log.version().number + 1, pending.watermark, counts.rows, valid_rows, *outcome)
     log.append(small_frame(spark, [line], _SCHEMA), (table.path, table.version().number))
     return report

@@ -31,6 +31,7 @@ from tidemart.storage.files import SharedPath
 from tidemart.storage.periods import PERIOD, period_of_file
 
 DELETED = "_deleted"
+INSERTED = "_inserted"
 _WRITTEN_IN = "_written_in"
 
 # Beyond this many folders of changes, an upsert compacts them.
@@ -166,9 +167,13 @@ class Table:
             snapshot = self._read_folders(version.schema, [folder])
             both = snapshot.selectExpr(f"`{column}` AS value", "true AS is_live")
             if len(version.folders) > 1:
-                last = replace(version, folders=[version.folders[0], version.folders[-1]])
+                *earlier, last = version.folders
+                states = [([earlier[0], last], all_filled(version.buckets.key))]
+                if len(earlier) > 1:
+                    states.append((earlier, "false"))
                 both = both.withColumn("is_live", F.lit(False))
-                for state, is_live in ((version, "false"), (last, all_filled(version.buckets.key))):
+                for folders, is_live in states:
+                    state = replace(version, folders=folders)
                     changes = self._upserted(state).where(f"NOT {DELETED}")
                     both = both.union(changes.selectExpr(f"`{column}`", is_live))
             live, bound = both.selectExpr("max(IF(is_live, value, NULL))", "max(value)").first()
@@ -183,6 +188,15 @@ class Table:
             raise ValueError(f"{self.path} has been rewritten since version {earlier.number}")
         return self._read_folders(current.schema, current.folders[len(earlier.folders) :])
 
+    def upsert_after(self, earlier: Version) -> DataFrame:
+        """The rows of the upsert that followed a version, even if they were compacted since.
+
+        They have the ``_inserted`` that they were upserted with, which no other read shows.
+        """
+        version = self.version(earlier.number + 1)
+        schema = StructType(list(version.schema)).add(INSERTED, "boolean")
+        return self._read_folders(schema, version.folders[len(earlier.folders) :])
+
     def create_if_absent(self, schema: StructType) -> None:
         """Make the table readable, as an empty one, ahead of its first write."""
         if not self.exists():
@@ -248,7 +262,7 @@ class Table:
         self._file(f"versions/{version.number:09d}.json").create_text(version.to_json())
 
     def _extend(self, previous: Version, rows: DataFrame) -> Version:
-        columns = rows.drop(DELETED, PERIOD).schema
+        columns = rows.drop(DELETED, INSERTED, PERIOD).schema
         version = previous.with_new_folder(widen(previous.schema, columns))
         if version.buckets:
             deleted = F.expr(f"{DELETED} IS TRUE" if DELETED in rows.columns else "false")

@@ -1,9 +1,11 @@
 """How often loads read their sources and the stored table. All rows are made up for the tests."""
 
+import os
+
 import pytest
 
 from tests.support import at, payload, plan_of, raw_zone, spoil, tuples, view
-from tidemart.operators import spread
+from tidemart.operators import spread, watermark
 from tidemart.operators.merge import content_changed, count_merged, merge_into
 from tidemart.plans.project import PAGE_VIEWS
 from tidemart.plans.run_log import logged_page_view_run, run_log_table
@@ -91,3 +93,42 @@ def test_one_pass_counts_rows_exactly_and_takes_no_null_for_a_hot_key(spark, mon
         assert (counts.rows, counts.keyed) == (300_000, keyed)
         assert spread.has_hot_key(rows, "id", 20, counts) == bool(hot_keys)
         assert spread.find_hot_keys(rows, "id", 20) == hot_keys
+
+
+def files_of(spark, folder, *days):
+    """One file for each list of days in January, oldest first, read as one source."""
+    for age, some in enumerate(days):
+        stamps = [(day and at(f"2025-01-0{day}"),) for day in some]
+        rows = small_frame(spark, stamps, "stamp timestamp_ntz")
+        rows.coalesce(1).write.parquet(f"{folder}/{age}")
+        os.utime(next(folder.glob(f"{age}/*.parquet")), (1000 * age, 1000 * age))
+    return spark.read.parquet(f"{folder}/*")
+
+
+def test_a_younger_file_without_new_rows_is_not_read_again(spark, tmp_path):
+    folder = tmp_path / "odd name %41+é"
+    source = files_of(spark, folder, [2, 9, 9], [3, None], [8, None], [1])
+    new = watermark.rows_above(source, "stamp", at("2025-01-05"))
+    nothing = watermark.rows_above(source, "stamp", at("2025-01-09"))
+    for age in "13":
+        spoil(folder / age)
+    assert tuples(new, "day(stamp)") == [(8,), (9,), (9,)]
+    assert tuples(nothing) == []
+
+
+def test_files_too_many_to_list_are_all_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(watermark, "_MOST_FILES_LISTED", 1)
+    source = files_of(spark, tmp_path, [1], [9], [2], [7], [8])
+    new = watermark.rows_above(source, "stamp", at("2025-01-05"))
+    spoil(tmp_path / "0")
+    assert tuples(new, "day(stamp)") == [(7,), (8,), (9,)]
+
+
+def test_a_merge_counts_its_rows_while_it_looks_for_a_hot_key(warehouse, tmp_path, monkeypatch):
+    log = [view(key, day, day) for day in ("2025-01-15", "2025-02-15") for key in (day, "", None)]
+    raw = raw_zone(warehouse.spark, tmp_path, raw_page_views=log * 2)
+    PAGE_VIEWS.run(warehouse, raw.before("2025-02-01"))
+    monkeypatch.setattr(type(PAGE_VIEWS.read(warehouse)), "count", None)
+    PAGE_VIEWS.run(warehouse, raw)
+    stored = tuples(PAGE_VIEWS.read(warehouse), "event_id", "month(_loaded_at)")
+    assert stored == [("", 2), ("2025-01-15", 1), ("2025-02-15", 2)]

@@ -16,6 +16,9 @@ from tidemart.storage.table import Table
 # The watermark of a table that holds no stamp at all.
 BEGINNING = datetime(1900, 1, 1)
 
+# More files than this are selected by their age, since a list of them would weigh on the plan.
+_MOST_FILES_LISTED = 10_000
+
 
 def high_watermark(table: Table, stamp: str) -> datetime:
     """The greatest ``stamp`` among the published rows of ``table``."""
@@ -35,18 +38,23 @@ def rows_above(
 
 
 def _without_old_files(source: DataFrame, is_new: Column, first_day: date) -> DataFrame:
-    """Leave out the files of earlier periods, and those older than the first with a new row.
+    """Leave out the files that hold no new row, so that no later pass opens them.
 
     Spark cannot skip Parquet row groups by a zone-less timestamp. Among the files that their
-    folder does not rule out, a pass over the stamp column alone finds where the new rows begin.
+    folder does not rule out, a pass over the stamp column alone finds those with new rows. If
+    they are too many to list, every file from the oldest of them onwards is kept.
     """
     if file_count(source) <= 1:
         return source
     try:
-        written_at = source.metadataColumn("_metadata")["file_modification_time"]
+        file = source.metadataColumn("_metadata")
     except AnalysisException:
         return source
-    period = period_of_file(source)
-    source = source.where((period == "") | (period >= first_day.isoformat()))
-    start = source.where(is_new).agg(F.min(F.unix_micros(written_at))).first()[0]
-    return source.where(written_at >= F.timestamp_micros(F.lit(start).cast("bigint")))
+    period, digest = period_of_file(source), F.xxhash64(file["file_path"])
+    written_at = F.unix_micros(file["file_modification_time"])
+    recent = source.where((period == "") | (period >= first_day.isoformat()))
+    files = recent.where(is_new).select(written_at.alias("written_at"), digest.alias("digest"))
+    found = files.distinct().orderBy("written_at").take(_MOST_FILES_LISTED + 1)
+    if len(found) > _MOST_FILES_LISTED:
+        return recent.where(written_at >= found[0].written_at)
+    return source.where(digest.isin([row.digest for row in found]))

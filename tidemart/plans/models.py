@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame
 from tidemart.governance.tags import Tag, with_tags
 from tidemart.operators.latest import all_filled
 from tidemart.operators.merge import ReplaceRule, merge_into, without_deleted
-from tidemart.operators.spread import KeyCounts, find_hot_keys, has_hot_key, spread_if_small
+from tidemart.operators.spread import (
+    KeyCounts,
+    count_keys,
+    find_hot_keys,
+    has_hot_key,
+    spread_if_small,
+)
 from tidemart.operators.watermark import high_watermark, rows_above
 from tidemart.plans.targets import MARTS, STAGING
 from tidemart.plans.warehouse import Warehouse
@@ -164,7 +170,11 @@ class IncrementalModel(Model):
         shuffle both spread that work over all cores and bring them to the stored rows.
         """
         table, key, keys = self.table(warehouse), [self.key], None
-        buckets = table.version().buckets or Buckets.sized_for(source_rows, key, self.layout)
+        stored = table.version().buckets
+        buckets = stored or Buckets.sized_for(source_rows, key, self.layout)
+        if stored and stored.stamp and self.replace_when:
+            # Such a merge needs the number of rows as well, so one pass finds that and any hot key.
+            counts = counts or count_keys(source_rows, self.key)
         if self.reduces_in(buckets, source_rows, counts):
             keyed = source_rows.where(all_filled(key))
             keys, source_rows = keyed.select(key), keyed.repartition(buckets.count, *key)

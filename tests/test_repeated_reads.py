@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from tests.support import at, payload, plan_of, raw_zone, spoil, tuples, view
+from tests.support import at, delivery, line, payload, plan_of, raw_zone, spoil, tuples, view
+from tidemart.jobs.landing import page_view_files_forced_reload
 from tidemart.operators import spread, watermark
 from tidemart.operators.merge import content_changed, count_merged, merge_into
 from tidemart.plans.project import PAGE_VIEWS
@@ -21,7 +22,7 @@ def scans(spark, monkeypatch):
     collect, write = frame.collect, Buckets.write
 
     def noted(rows):
-        found.extend(line for line in plan_of(rows).splitlines() if "FileScan" in line)
+        found.extend(node for node in plan_of(rows).splitlines() if "FileScan" in node)
         return rows
 
     monkeypatch.setattr(frame, "collect", lambda rows: collect(noted(rows)))
@@ -132,3 +133,19 @@ def test_a_merge_counts_its_rows_while_it_looks_for_a_hot_key(warehouse, tmp_pat
     PAGE_VIEWS.run(warehouse, raw)
     stored = tuples(PAGE_VIEWS.read(warehouse), "event_id", "month(_loaded_at)")
     assert stored == [("", 2), ("2025-01-15", 1), ("2025-02-15", 2)]
+
+
+@pytest.mark.parametrize(("resent", "key_passes"), [(0, 3), (500, 2)], ids=["small", "large"])
+def test_only_a_small_reload_looks_for_its_months_first(spark, tmp_path, scans, resent, key_passes):
+    january, june = "2025-01-15T10:00:00", "2025-06-15T10:00:00"
+    log = [view(str(number), january, january) for number in range(500)]
+    log += [view(key, june, june) for key in ("", "", None)]
+    lines = [line(str(number), january) for number in range(resent)]
+    lines += [line(""), line("new"), line("new"), line(None), line("cut off")[:-1], " "]
+    files = delivery("views.jsonl", "2025-07-01", *lines)
+    raw = raw_zone(spark, tmp_path, raw_page_views=log, page_view_lines=files)
+    staged = page_view_files_forced_reload(spark, raw.folder)
+    keyed = [scan for scan in scans if "ReadSchema: struct<event_id" in scan]
+    assert passes(keyed, "/page_views/data/000000001") == key_passes
+    months = {str(number): 1 for number in range(500)} | {"": 7, "new": 7}
+    assert tuples(staged, "event_id", "month(_loaded_at)") == sorted(months.items())

@@ -141,19 +141,21 @@ def _new_or_changed(
 
     Laid out like the table's buckets, they make no stored row move.
     """
-    buckets, fits = version.buckets, False
+    buckets, size = version.buckets, None
     if buckets.stamp and batch_keys is not None:
         key_rows = batch_keys.count() if key_rows is None else key_rows
-        fits = key_rows <= HASHED_ROWS * buckets.count
+        size = key_rows * HASHED_BYTES // HASHED_ROWS
     elif buckets.stamp:
         # The batch is read twice: for the months that hold its keys, then to compare with those.
         batch = materialize(batch, "batch")
-        fits = input_bytes(batch) <= HASHED_BYTES * buckets.count
+        size = input_bytes(batch)
+    fits = size is not None and size <= HASHED_BYTES * buckets.count
     strategy = "shuffle_hash" if fits else "merge"
     near = buckets.deal(batch if batch_keys is None else batch_keys)
     batch, is_new = buckets.deal(batch), F.lit(True)
     incoming = [f"incoming.`{name}`" for name in batch.columns]
-    for stored in table.parts(version, near=near.hint(strategy)):
+    # Stored rows stream past a hashed batch. Where they would be sorted, they are always narrowed.
+    for stored in table.parts(version, near.hint(strategy), size if fits else 0):
         paired = classify(batch.hint(strategy), stored, buckets.key, replace_when)
         inserted = (is_new & F.isnull("_matched")).alias(INSERTED)
         batch = paired.where(f"_action <> '{UNCHANGED}'").select(*incoming, inserted)

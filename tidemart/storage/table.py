@@ -40,6 +40,10 @@ MAX_CHANGE_FOLDERS = 16
 # Compaction rewrites the snapshot only once the changes amount to this share of its bytes.
 SNAPSHOT_REWRITE_SHARE = 0.2
 
+# Finding the months that hold a batch's keys takes a scan and a shuffle of the batch, and a pass
+# over all stored keys. That is done only for a batch below this share of the snapshot's bytes.
+SMALL_BATCH_SHARE = 0.1
+
 
 class SchemaConflict(ValueError):
     """New rows give a stored column another type, which takes a full refresh."""
@@ -127,11 +131,14 @@ class Table:
         """The rows of ``version``, by default the current one. Later writes do not alter them."""
         return reduce(DataFrame.union, self.parts(version or self.version()))
 
-    def parts(self, version: Version, near: DataFrame | None = None) -> list[DataFrame]:
+    def parts(
+        self, version: Version, near: DataFrame | None = None, batch_bytes: int = 0
+    ) -> list[DataFrame]:
         """The rows of a version in one or two parts that share no key.
 
         Of a snapshot filed by month, only the months that hold a key of ``near`` are included.
         Finding those reads the key column alone. Changes to its other keys may be left out too.
+        If ``batch_bytes`` show them to be the keys of a large batch, every month is included.
         """
         if not version.number:
             raise FileNotFoundError(f"no table has been built at {self.path}")
@@ -140,7 +147,7 @@ class Table:
         key = version.buckets.key
         snapshot = self._read_buckets(version, version.schema, version.folders[0])
         near = near if version.buckets.stamp else None
-        if near is not None:
+        if near is not None and self._is_small_batch(version, batch_bytes):
             month = period_of_file(snapshot)
             matched = near.select(key).join(snapshot.select(*key, month.alias("_month")), key)
             [months] = matched.agg(F.collect_set("_month")).first()
@@ -276,6 +283,9 @@ class Table:
         self.publish(version)
         return version
 
+    def _is_small_batch(self, version: Version, batch_bytes: int) -> bool:
+        return batch_bytes <= SMALL_BATCH_SHARE * self._file(f"data/{version.folders[0]}").size()
+
     def _upserted(self, version: Version) -> DataFrame:
         """Every row upserted since the snapshot, with the number of the version that wrote it."""
         folders = version.folders[1:]
